@@ -80,6 +80,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once for each row.
 
     The optimizer copies a projected expression into every filter that uses it, which would parse
-    each payload several times. It does not look through a generator.
+    each payload several times. It leaves alone one that mentions the task's number.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, F.when(F.spark_partition_id() >= 0, value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` applied to `value`, which is computed once however often `body` mentions it."""
+    return F.transform(F.array(value), body)[0]

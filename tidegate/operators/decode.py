@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-from tidegate.execution import with_column_once
+from tidegate.execution import let, with_column_once
 from tidegate.functions.clock import event_time
 from tidegate.functions.json_members import (
     STANDARD_JSON,
@@ -37,6 +37,7 @@ SENTINEL = "error"
 MALFORMED_MESSAGE = "malformed message at"
 
 _SMALLEST_MICROSECONDS = 10**15
+_MAYBE_OBJECT = r'\A\s*+\{\s*+"[^}]*+\}'
 _UNPARSED = "_unparsed"
 
 
@@ -47,19 +48,23 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """
     schema = StructType([*message_format.fields]).add(_UNPARSED, StringType())
     options = STANDARD_JSON | {"columnNameOfCorruptRecord": _UNPARSED}
-    rows = with_column_once(as_text(messages), "_typed", F.from_json("payload", schema, options))
-
-    # Only the few payloads that the typed parser refuses are parsed again, to learn why. That
-    # also clears those whose mistyped field is repeated with a proper value.
-    typed = F.col("_typed")
-    refused = typed[_UNPARSED].isNotNull()
-    rows = with_column_once(rows, "_members", F.when(refused, parse_members(F.col("payload"))))
-    problem = F.when(typed.isNull(), EMPTY).when(
-        refused, malformation(F.col("_members"), message_format)
-    )
-    is_good = F.col("problem").isNull()
-    fields = {name: F.when(is_good, typed[name]) for name in message_format.fields.names}
-    rows = rows.withColumn("problem", problem).withColumns(fields).drop("_typed", "_members")
+    payload = F.col("payload")
+
+    def judged(typed: Column) -> Column:
+        # Only the few payloads that the typed parser refuses are parsed again, to learn why. That
+        # also clears those whose mistyped field is repeated with a proper value.
+        members = F.when(payload.rlike(_MAYBE_OBJECT), parse_members(payload))
+        reason = let(members, lambda found: malformation(found, message_format))
+        problem = F.when(typed.isNull(), EMPTY).when(typed[_UNPARSED].isNotNull(), reason)
+        return F.struct(problem.alias("problem"), typed.alias("fields"))
+
+    parsed = let(F.from_json(payload, schema, options), judged)
+    rows = with_column_once(as_text(messages), "_parsed", parsed)
+    fields = {
+        name: F.expr(f"if(_parsed.problem IS NULL, _parsed.fields.`{name}`, NULL)")
+        for name in message_format.fields.names
+    }
+    rows = rows.withColumns(fields | {"problem": F.col("_parsed.problem")}).drop("_parsed")
     return _with_event_time(rows, message_format)
 
 

@@ -7,6 +7,7 @@ here; rows stay in Spark.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import cached_property
 from typing import Any, Self, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -240,10 +241,13 @@ class PartitionedTable:
     def _overwrite(self, staged: str, partitions: Collection[str]) -> None:
         """Copy staged partitions over the table's, file by file; a retry finds them still there."""
         if partitions:
-            session = side_session(self.spark, _ONE_TASK_PER_FILE)
-            rows = read_partitions(session, staged, self.schema, partitions)
+            rows = read_partitions(self._file_by_file, staged, self.schema, partitions)
             overwrite_partitions(rows, self.path, self.keys)
 
+    @cached_property
+    def _file_by_file(self) -> SparkSession:
+        return side_session(self.spark, _ONE_TASK_PER_FILE)
+
     def _empty(self, partitions: Sequence[str]) -> None:
         """Publish that partitions have no rows any more. A folder that has to stay holds none."""
         if not self._made_by:

@@ -100,6 +100,8 @@ class Flow:
 
     def _process_or_note_failure(self, rows: DataFrame, batch_id: int) -> None:
         try:
+            # The session of a batch is the running query's own copy, so this affects nothing else.
+            rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
             self.process(rows, batch_id)
         except Exception as failure:
             self._failure = failure

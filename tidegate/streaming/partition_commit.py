@@ -154,7 +154,8 @@ class PartitionCommitSink(TableSink):
             if self._event_id:
                 rows = without_repeats(rows, self._event_id, self.table.read(stored))
             n_bytes = sum(piece.n_bytes for piece in due)
-            changes.append(self.table.stage_append(rows, stored, n_bytes))
+            change = self.table.stage_append(rows, stored, n_bytes)
+            changes.append(change | {"marked": []} if self.table.mark in self.policies else change)
         return {
             "changes": changes,
             "first": sorted(first),
