@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -45,18 +45,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
-    """A session like `spark` with some settings changed, leaving `spark` as it is."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in (spark.conf.getAll | dict(overrides)).items():
-        if inherited.get(name) != value and (name in overrides or _is_settable(spark, name)):
-            session.conf.set(name, value)
-    return session
-
-
-def _is_settable(spark: SparkSession, name: str) -> bool:
-    return not name.startswith("spark.") or spark.conf.isModifiable(name)
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a setting another default for the length of a block. A value of the user's wins."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)
 
 
 def local_frame(
@@ -82,9 +81,4 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     The optimizer copies a projected expression into every filter that uses it, which would parse
     each payload several times. It leaves alone one that mentions the task's number.
     """
-    return rows.withColumn(name, F.when(F.spark_partition_id() >= 0, value))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` applied to `value`, which is computed once however often `body` mentions it."""
-    return F.transform(F.array(value), body)[0]
+    return rows.withColumn(name, F.when(F.expr("spark_partition_id() >= 0"), value))

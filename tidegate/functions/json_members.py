@@ -27,7 +27,7 @@ def utf8_text(raw: Column) -> Column:
     return F.make_valid_utf8(raw.cast("string"))
 
 
-def parse_members(text: Column) -> Column:
+def parse_members(text: Column | str) -> Column:
     """The tagged members of the object that `text` begins with, repeats included; else null."""
     tagged = F.regexp_replace(text, STRING_TOKEN, f'"{_TAG}$1')
     return F.from_json(tagged, "map<string, string>", STANDARD_JSON)
@@ -38,7 +38,7 @@ def has_member(members: Column, name: str) -> Column:
     return F.map_contains_key(members, _TAG + name)
 
 
-def member(members: Column, name: str) -> Column:
+def member(members: Column | str, name: str) -> Column:
     """The tagged value of the last member of that name; null if it is absent or null."""
     from_end = F.array_position(F.reverse(F.map_keys(members)), _TAG + name)
     return F.get(F.map_values(members), (F.size(members) - from_end).cast("int"))

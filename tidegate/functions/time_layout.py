@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
@@ -77,3 +78,12 @@ class TimeLayout:
 DAILY = TimeLayout(("logday",), DAY)
 HOURLY = TimeLayout(("logday", "h"), HOUR)
 MINUTELY = TimeLayout(("logday", "h", "m"), MINUTE)
+LAYOUTS = {"day": DAILY, "hour": HOURLY, "minute": MINUTELY}
+
+
+def layout_with_keys(keys: Sequence[str]) -> TimeLayout:
+    """The layout of a table that has those partition columns."""
+    for layout in LAYOUTS.values():
+        if layout.keys == tuple(keys):
+            return layout
+    raise ValueError(f"the partition columns {list(keys)} are not those of a time layout")

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.execution import parallelism
+from tidegate.execution import cached, parallelism
 from tidegate.functions.folder_names import folder_spelling
 from tidegate.jobs.base import Job
 from tidegate.jobs.settings import StreamSettings
 from tidegate.operators.decode import as_text
 from tidegate.operators.segments import RollRule, number_segments
-from tidegate.storage.scratch import materialize
+from tidegate.storage.scratch import file_writer, materialize
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES
 from tidegate.streaming.text_archive import ARCHIVE_ROLL, TextArchiveSink
 
@@ -60,24 +60,24 @@ def write_segments(records: DataFrame, path: str, rule: RollRule = ARCHIVE_ROLL)
     numbered = number_segments(
         sized, ["shard_id"], ["sequence_no"], rule, size="size", time="arrived_at"
     )
-    segments = materialize(
-        numbered.groupBy("shard_id", "segment_no").agg(
-            F.min("sequence_no").alias("first_sequence_no"),
-            F.max("sequence_no").alias("last_sequence_no"),
-            F.min_by("arrived_at", "sequence_no").alias("opened_at"),
-            F.count("*").alias("n_records"),
-            F.sum("size").alias("n_bytes"),
+    with cached(numbered):
+        segments = materialize(
+            numbered.groupBy("shard_id", "segment_no").agg(
+                F.min("sequence_no").alias("first_sequence_no"),
+                F.max("sequence_no").alias("last_sequence_no"),
+                F.min_by("arrived_at", "sequence_no").alias("opened_at"),
+                F.count("*").alias("n_records"),
+                F.sum("size").alias("n_bytes"),
+            )
         )
-    )
-    n_bytes = segments.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
-    n_tasks = max(parallelism(records.sparkSession), n_bytes // TARGET_FILE_BYTES)
-    file = ["shard", "segment_no"]
-    (
-        numbered.withColumn("shard", folder_spelling(F.col("shard_id")))
-        .repartition(n_tasks, *file)
-        .sortWithinPartitions(*file, "sequence_no")
-        .select(F.col("payload").cast("string"), *file)
-        .write.partitionBy(*file)
-        .text(path)
-    )
+        n_bytes = segments.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
+        n_tasks = max(parallelism(records.sparkSession), n_bytes // TARGET_FILE_BYTES)
+        file = ["shard", "segment_no"]
+        lines = (
+            numbered.withColumn("shard", folder_spelling(F.col("shard_id")))
+            .repartition(n_tasks, *file)
+            .sortWithinPartitions(*file, "sequence_no")
+            .select(F.col("payload").cast("string"), *file)
+        )
+        file_writer(lines).partitionBy(*file).text(path)
     return segments

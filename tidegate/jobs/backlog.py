@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import json
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.execution import lookup_frame
 from tidegate.jobs.table_ingest import TableIngest
 from tidegate.operators.running import sum_of, with_preceding
-from tidegate.storage.files import FileSystem, literal_glob
+from tidegate.storage.files import literal_glob
+from tidegate.storage.partitions import list_partitions
+from tidegate.storage.scratch import Scratch, file_writer
 
-_RANGE = "round_no int, topic_partition bigint, _first bigint, _last bigint"
 _REPORT = """
     round_no int, n_read bigint, n_stored bigint, watermark bigint,
     n_committed bigint, n_republished bigint
@@ -24,46 +23,47 @@ def drain_backlog(job: TableIngest, backlog: DataFrame, limit: int) -> DataFrame
     """Feed `backlog` to a job in batches of at most `limit` messages from each topic partition.
 
     Returns what each batch, numbered by `round_no`, read, stored, committed and published again.
-    The offset ranges are fixed at the first call and kept with the job's checkpoint, which must
-    serve nothing else; a later call continues with the first unfinished batch.
+    The first call cuts the backlog into batches in one pass and keeps them with the job's
+    checkpoint, which must serve nothing else; a later call continues with the first unfinished one.
     """
-    folder = job.flow.state_folder("backlog")
-    files = FileSystem(job.spark, folder)
-    files.make_folder(f"{folder}/reports")
-    if not files.exists(f"{folder}/ranges.json"):
-        files.create_text(f"{folder}/ranges.json", json.dumps(_offset_ranges(backlog, limit)))
+    if limit < 1:
+        raise ValueError("the limit must be at least one message")
+    state = Scratch(job.spark, job.flow.state_folder("backlog"))
+    pointer, reports = f"{state.root}/batches.txt", f"{state.root}/reports"
+    if not state.exists(pointer):
+        folder = state.new_path("batches")
+        file_writer(_in_batches(backlog, limit)).partitionBy("batch").parquet(folder)
+        state.create_text(pointer, folder)
+    batches = state.read_text(pointer)
 
-    planned = json.loads(files.read_text(f"{folder}/ranges.json"))
-    for number, ranges in groupby(planned, key=lambda entry: entry[0]):
-        report_path = f"{folder}/reports/{number:09d}.json"
-        if files.exists(report_path):
-            continue
-        messages = (
-            backlog.join(lookup_frame(job.spark, list(ranges), _RANGE), "topic_partition")
-            .where("topic_offset BETWEEN _first AND _last")
-            .select(backlog.columns)
-        )
-        batch = job.flow.process(job.prepare(messages), number)
-        state = job.sink.state()
-        report = {
-            "round_no": number,
-            "n_read": batch.n_messages,
-            "n_stored": batch.n_messages - sum(batch.problems.values()),
-            "watermark": state.watermark,
-            "n_committed": len(state.first_committed),
-            "n_republished": len(state.republished),
-        }
-        files.create_text(report_path, json.dumps(report))
+    state.make_folder(reports)
+    for name in list_partitions(state, batches, ["batch"]):
+        report = f"{reports}/{name.replace('=', '-')}.json"
+        if not state.exists(report):
+            reader = job.spark.read.schema(backlog.schema)
+            messages = reader.parquet(literal_glob(f"{batches}/{name}"))
+            state.create_text(report, _ingest(job, messages, int(name.removeprefix("batch="))))
+        state.discard_published(f"{batches}/{name}")
+    done = job.spark.read.schema(_REPORT).json(literal_glob(reports))
+    return done.withColumn("watermark", F.timestamp_seconds("watermark"))
 
-    reports = job.spark.read.schema(_REPORT).json(literal_glob(f"{folder}/reports"))
-    return reports.withColumn("watermark", F.timestamp_seconds("watermark"))
 
+def _in_batches(backlog: DataFrame, limit: int) -> DataFrame:
+    """The messages with the number of their `batch`, padded so that it sorts as text."""
+    ranked = with_preceding(backlog, ["topic_partition"], ["topic_offset"], rank=sum_of(F.lit(1)))
+    return ranked.selectExpr(*backlog.columns, f"lpad(rank div {limit} + 1, 12, '0') AS batch")
 
-def _offset_ranges(backlog: DataFrame, limit: int) -> list[tuple[int, int, int, int]]:
-    """The batch number, topic partition, and first and last offset of each range, in order."""
-    positions = backlog.select("topic_partition", "topic_offset")
-    ranked = with_preceding(positions, ["topic_partition"], ["topic_offset"], rank=sum_of(F.lit(1)))
-    ranges = ranked.groupBy(F.expr(f"rank div {limit} + 1"), "topic_partition").agg(
-        F.min("topic_offset"), F.max("topic_offset")
-    )
-    return sorted(map(tuple, ranges.collect()))
+
+def _ingest(job: TableIngest, messages: DataFrame, number: int) -> str:
+    """Commit one batch, and return its report as a line of JSON."""
+    batch = job.flow.process(job.prepare(messages), number)
+    state = job.sink.state()
+    report = {
+        "round_no": number,
+        "n_read": batch.n_messages,
+        "n_stored": batch.n_messages - sum(batch.problems.values()),
+        "watermark": state.watermark,
+        "n_committed": len(state.first_committed),
+        "n_republished": len(state.republished),
+    }
+    return json.dumps(report)

@@ -32,7 +32,7 @@ class Job(ABC):
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
-        """Turn raw messages, as a stream or as a batch, into the rows that the sinks choose from."""
+        """Turn raw messages, as a stream or a batch, into the rows that the sinks choose from."""
 
     def start(self) -> StreamingQuery:
         """Run until stopped."""
@@ -43,4 +43,7 @@ class Job(ABC):
         self.flow.catch_up()
 
     def _open(self) -> DataFrame:
-        return self.prepare(self.source.open(self.spark, self.flow.checkpoint, self._start))
+        return self.prepare(self._read_source())
+
+    def _read_source(self) -> DataFrame:
+        return self.source.open(self.spark, self.flow.checkpoint, self._start)

@@ -50,3 +50,7 @@ class BucketIngest(Job):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return named_records(messages)
+
+    def compact(self) -> list[str]:
+        """Merge the small files that the batches have left, while the job is stopped."""
+        return self.buckets.compact()

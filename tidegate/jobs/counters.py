@@ -9,9 +9,10 @@ from tidegate.functions.clock import MINUTE, period_start
 from tidegate.functions.time_layout import DAILY
 from tidegate.jobs.base import Job
 from tidegate.jobs.settings import StreamSettings, TopicSettings
-from tidegate.operators.decode import decode, is_bad, is_malformed, storable
+from tidegate.operators.decode import decode, is_bad
 from tidegate.sources.formats import AD_EVENT, MessageFormat, producer_key
 from tidegate.storage.table import PartitionedTable
+from tidegate.streaming.flow import has_no_problem
 from tidegate.streaming.hot_keys import HotKeySink
 from tidegate.streaming.totals import AdCountsSink, TotalsSink
 
@@ -28,7 +29,7 @@ class DecodeQuality(Job):
         self._table = PartitionedTable(spark, settings.path, columns, DAILY.keys)
         folds = dict.fromkeys(["n_messages", "n_bad", "n_timed"], F.sum)
         sink = TotalsSink(self._table, self.flow.state_folder("counts"), folds)
-        self.flow.route(sink, self._count)
+        self.flow.route(sink, select=self._count)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode(messages, self._format).select("arrived_at", "problem")
@@ -60,7 +61,7 @@ class AdCounts(Job):
     def __init__(self, spark: SparkSession, settings: TopicSettings):
         super().__init__(spark, settings)
         self._sink = AdCountsSink(spark, settings.path, self.flow.state_folder("counts"))
-        self.flow.route(self._sink, storable)
+        self.flow.route(self._sink, takes=has_no_problem)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         decoded = decode(messages, AD_EVENT.keeping("uuid"))
@@ -80,25 +81,4 @@ class HotKeys(Job):
         self.flow.route(self.summary)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return messages.select(F.col(producer_key(messages.schema)).alias("key"))
-
-
-def track_reads(job: Job, path: str) -> PartitionedTable:
-    """Have a topic's ingest also keep a table of what it has read from each topic partition.
-
-    `n_skipped` counts the messages that were neither stored nor malformed.
-    """
-    folds = {"first_offset": F.min, "next_offset": F.max, "n_read": F.sum, "n_skipped": F.sum}
-    columns = ", ".join(f"{name} bigint" for name in ["topic_partition", *folds])
-    table = PartitionedTable(job.spark, path, columns, ["consumer_group"])
-    counted = [
-        F.lit(job.settings.consumer_group).alias("consumer_group"),
-        F.col("topic_partition"),
-        F.col("topic_offset").alias("first_offset"),
-        (F.col("topic_offset") + 1).alias("next_offset"),
-        F.lit(1).alias("n_read"),
-        (F.isnotnull("problem") & ~is_malformed()).cast("int").alias("n_skipped"),
-    ]
-    sink = TotalsSink(table, job.flow.state_folder("reads"), folds)
-    job.flow.route(sink, lambda rows: rows.select(counted))
-    return table
+        return messages.select(F.col(producer_key(messages.schema)).alias("key")).dropna()

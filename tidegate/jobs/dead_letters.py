@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegate.jobs.base import Job
 from tidegate.jobs.settings import TopicSettings
-from tidegate.operators.decode import decode, is_bad
+from tidegate.operators.decode import BAD_PROBLEMS, decode
 from tidegate.sources.formats import AD_EVENT, INSTANT, TOPIC_MESSAGE, MessageFormat, struct_of
 from tidegate.storage.table import PartitionedTable
 from tidegate.streaming.sink import AppendSink
@@ -23,10 +22,10 @@ def add_quarantine(job: Job, path: str, keeps_bad: bool = True) -> PartitionedTa
     """
     table = PartitionedTable(job.spark, path, _QUARANTINED, ["reason"])
     table.files.make_folder(table.path)
-    rejected = F.isnotnull("problem") if keeps_bad else F.isnotnull("problem") & ~is_bad()
     job.flow.route(
         AppendSink(table, job.flow.state_folder("quarantine")),
-        lambda rows: rows.where(rejected).withColumnRenamed("problem", "reason"),
+        takes=lambda problem: problem is not None and (keeps_bad or problem not in BAD_PROBLEMS),
+        select=lambda rows: rows.withColumnRenamed("problem", "reason"),
     )
     return table
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import MISSING, dataclass, field, fields
 from typing import Any, Self, get_args, get_type_hints
@@ -61,20 +62,33 @@ class Settings:
 
     def _require_roll_within(self, seconds: int) -> None:
         if self.trigger_seconds > seconds:
-            raise SettingsError(f"trigger_seconds must not exceed {seconds}: batches roll the files")
+            raise SettingsError(f"trigger_seconds must not exceed {seconds}: batches roll files")
 
 
 @dataclass(frozen=True, kw_only=True)
 class LogSettings(Settings):
-    """Settings of a job that reads a replayable log from some position on."""
+    """Settings of a job that reads a replayable log from some position on.
+
+    start_position: TRIM_HORIZON, LATEST, or AT_TIMESTAMP with a `start_time`.
+    max_batch_bytes: how much of a log that is kept as files one batch reads.
+    source_options: further options for the connector, such as its credentials, as a JSON object.
+    """
 
     start_position: str = TRIM_HORIZON
     start_time: str | None = None
     max_batch_bytes: int | None = None
+    source_options: str | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         super().__post_init__()
         self.start()
+        self.connector_options()
+
+    def connector_options(self) -> dict[str, str]:
+        try:
+            return dict(json.loads(self.source_options or "{}").items())
+        except (ValueError, AttributeError):
+            raise SettingsError("source_options must be a JSON object") from None
 
     def start(self) -> StartPosition:
         try:
@@ -92,7 +106,8 @@ class TopicSettings(LogSettings):
 
     def open_source(self) -> Source:
         if self.brokers:
-            return KafkaTopic(self.brokers, self.source, self.consumer_group)
+            options = self.connector_options()
+            return KafkaTopic(self.brokers, self.source, self.consumer_group, options)
         return FileLog(self.source, TOPIC_MESSAGE, self.max_batch_bytes)
 
     def checkpoint_folder(self) -> str:
@@ -124,7 +139,12 @@ class StreamSettings(LogSettings):
     def open_source(self) -> Source:
         if self.connector:
             return HostedStream(
-                self.connector, self.source, self.region, self.access_key, self.secret_key
+                self.connector,
+                self.source,
+                self.region,
+                self.access_key,
+                self.secret_key,
+                extra_options=self.connector_options(),
             )
         if self.source_format == "text":
             return TextLines(self.source, self.max_batch_bytes)

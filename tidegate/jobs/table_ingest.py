@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +13,7 @@ from tidegate.functions.time_layout import HOURLY, MINUTELY, TimeLayout
 from tidegate.jobs.base import Job
 from tidegate.jobs.dead_letters import add_quarantine
 from tidegate.jobs.settings import SettingsError, TopicSettings, required
-from tidegate.operators.decode import (
-    decode,
-    decode_strict,
-    decode_with_repairs,
-    is_bad,
-    storable,
-)
+from tidegate.operators.decode import decode, decode_strict, decode_with_repairs
 from tidegate.sources.formats import AD_EVENT, DEVICE_EVENT, TOPIC_POSITION, MessageFormat
 from tidegate.sources.positions import StartPosition
 from tidegate.storage.catalog import CatalogTable
@@ -28,9 +21,11 @@ from tidegate.storage.sized_writer import TARGET_FILE_BYTES
 from tidegate.storage.table import PartitionedTable
 from tidegate.storage.versioned import VersionedTable
 from tidegate.streaming.buckets import BucketSink
+from tidegate.streaming.flow import has_no_problem
 from tidegate.streaming.partition_commit import PartitionCommitSink
 from tidegate.streaming.rollup import DailyRollup
-from tidegate.streaming.source_table import declare_source_table
+from tidegate.streaming.source_table import declare_source_table, typed_events
+from tidegate.streaming.watermark import WatermarkRule
 
 # The reason under which a message from a clock that runs ahead is quarantined.
 FUTURE = "future"
@@ -52,6 +47,8 @@ class TableIngestSettings(TopicSettings):
     source_table: a name under which SQL can query the typed stream.
     added_fields: fields beyond the declared ones, as in `placement string`. An existing table
         gains them as columns.
+    follow_slowest: let the slowest topic partition set the watermark, unless it has been idle for
+        `idle_seconds`; see `WatermarkRule`.
     commit_delay_seconds: how long after its start a partition is due; by default its length.
     max_clock_lead_seconds: quarantine a message whose event time is further ahead of its
         arrival, so that a wrong clock cannot close partitions early.
@@ -70,6 +67,8 @@ class TableIngestSettings(TopicSettings):
     added_fields: str | None = None
     zone: str = "UTC"
     watermark_delay_seconds: int = WATERMARK_DELAY_SECONDS
+    follow_slowest: bool = False
+    idle_seconds: int | None = None
     commit_delay_seconds: int | None = None
     max_clock_lead_seconds: int | None = None
     success_markers: bool = False
@@ -97,8 +96,8 @@ class TableIngest(Job):
     messages that were set aside, with their position and the `reason`.
     """
 
-    declared_format: ClassVar[MessageFormat]
-    utc_layout: ClassVar[TimeLayout]
+    declared_format: MessageFormat
+    utc_layout: TimeLayout
     settings: TableIngestSettings
 
     def __init__(
@@ -114,11 +113,13 @@ class TableIngest(Job):
             self.layout,
             self.flow.state_folder("table"),
             policies=[self.table.mark] if settings.success_markers else [],
-            watermark_delay_seconds=settings.watermark_delay_seconds,
+            watermark=WatermarkRule(
+                settings.watermark_delay_seconds, settings.follow_slowest, settings.idle_seconds
+            ),
             commit_delay_seconds=settings.commit_delay_seconds,
             event_id=settings.event_id,
         )
-        self.flow.route(self.sink, storable)
+        self.flow.route(self.sink, takes=has_no_problem)
 
         quarantine_path = settings.quarantine_path or f"{self.table.path}/_rejected/messages"
         keeps_bad = settings.on_bad_message in ("quarantine", "repair")
@@ -130,32 +131,35 @@ class TableIngest(Job):
             is_ahead = F.unix_seconds("event_time") - F.unix_seconds("arrived_at") > lead
             rows = rows.withColumn("problem", F.coalesce("problem", F.when(is_ahead, FUTURE)))
         # The raw message is needed only if it is rejected; leaving it out halves a batch's size.
-        raw = {name: F.expr(f"if(problem IS NULL, NULL, {name})") for name in ("msg_key", "payload")}
+        raw = {name: F.expr(f"nvl2(problem, {name}, NULL)") for name in ("msg_key", "payload")}
         return rows.withColumns(raw | self.layout.values("event_time"))
 
     def drain(self) -> list[str]:
         """Commit the partitions that are still open, once the job has stopped for good."""
         return self.sink.drain()
 
-    def _open(self) -> DataFrame:
-        rows = super()._open()
+    def _read_source(self) -> DataFrame:
+        messages = super()._read_source()
         if name := self.settings.source_table:
-            columns = [*TOPIC_POSITION.names, *self.message_format.fields.names, "event_time"]
-            events = rows.where(~is_bad()).select(columns)
-            declare_source_table(events, name, self.settings.watermark_delay_seconds)
-        return rows
+            decoded = _DECODERS[self.settings.on_bad_message](messages, self.message_format)
+            delay = self.settings.watermark_delay_seconds
+            declare_source_table(typed_events(decoded, self.message_format), name, delay)
+        return messages
+
+    def _stored_columns(self, added: StructType) -> StructType:
+        position = TOPIC_POSITION if self.settings.keep_position else []
+        return StructType([*self.declared_format.fields, *position, *added])
 
     def _declare_table(self, added: StructType) -> PartitionedTable:
         settings = self.settings
         entry = CatalogTable(self.spark, settings.table_name())
         if added and entry.exists():
             entry.add_columns(added)
-        position = TOPIC_POSITION if settings.keep_position else []
         return (VersionedTable if settings.versioned else PartitionedTable).declare(
             self.spark,
             entry.name,
             settings.path,
-            StructType([*self.declared_format.fields, *position, *added]),
+            self._stored_columns(added),
             self.layout.keys,
             target_bytes=settings.target_file_bytes,
         )
@@ -223,7 +227,7 @@ class DeviceHourlyIngest(TableIngest):
                 self.flow.state_folder("buckets"),
                 target_bytes=settings.target_file_bytes,
             )
-            self.flow.route(self.buckets, lambda rows: rows.where("name IS NOT NULL"))
+            self.flow.route(self.buckets, select=lambda rows: rows.where("name IS NOT NULL"))
         if settings.summary_path:
             self.rollup = DailyRollup(self.table, settings.summary_path)
             self.sink.policies.append(self.rollup)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.functions.time_layout import DAILY
 from tidegate.jobs.base import Job
 from tidegate.jobs.settings import TopicSettings
-from tidegate.operators.decode import decode, storable
+from tidegate.operators.decode import decode
 from tidegate.operators.merge import KeyedTable
 from tidegate.sources.formats import DEVICE_EVENT
 from tidegate.storage.table import PartitionedTable
+from tidegate.streaming.flow import has_no_problem
 from tidegate.streaming.upsert import UpsertSink
 
 
@@ -35,7 +36,8 @@ class DeviceUpsert(Job):
     def __init__(self, spark: SparkSession, settings: UpsertSettings):
         super().__init__(spark, settings)
         self.latest = latest_reports(spark, settings.table, settings.path)
-        self.flow.route(UpsertSink(self.latest, self.flow.state_folder("table")), storable)
+        sink = UpsertSink(self.latest, self.flow.state_folder("table"))
+        self.flow.route(sink, takes=has_no_problem)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode(messages, DEVICE_EVENT).select(*DEVICE_EVENT.fields.names, "problem")

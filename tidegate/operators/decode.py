@@ -8,14 +8,14 @@ its time field gives an event time in the years 1 to 9999.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-from tidegate.execution import let, with_column_once
+from tidegate.execution import with_column_once
 from tidegate.functions.clock import event_time
 from tidegate.functions.json_members import (
     STANDARD_JSON,
@@ -30,6 +30,7 @@ from tidegate.sources.formats import MessageFormat
 # The values of the `problem` column: first those of bad messages, then those of untimed ones.
 EMPTY, NOT_OBJECT, WRONG_TYPE = "empty", "not_object", "wrong_type"
 NO_TIME, TIME_RANGE = "no_time", "time_range"
+BAD_PROBLEMS = (EMPTY, NOT_OBJECT, WRONG_TYPE)
 
 # What stands in every field of a record that could not be decoded.
 SENTINEL = "error"
@@ -46,26 +47,30 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
 
     `problem` is null for a message that can be stored. The fields of a bad message are null.
     """
+    parsing, outputs = _decoding_steps(message_format)
+    rows = as_text(messages)
+    for name, value in parsing.items():
+        rows = with_column_once(rows, name, value)
+    return _with_event_time(rows.withColumns(outputs).drop("_typed", "_members"), message_format)
+
+
+@cache
+def _decoding_steps(message_format: MessageFormat) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The columns that parse a payload, each from those before it, and then the fields."""
     schema = StructType([*message_format.fields]).add(_UNPARSED, StringType())
     options = STANDARD_JSON | {"columnNameOfCorruptRecord": _UNPARSED}
-    payload = F.col("payload")
-
-    def judged(typed: Column) -> Column:
-        # Only the few payloads that the typed parser refuses are parsed again, to learn why. That
-        # also clears those whose mistyped field is repeated with a proper value.
-        members = F.when(payload.rlike(_MAYBE_OBJECT), parse_members(payload))
-        reason = let(members, lambda found: malformation(found, message_format))
-        problem = F.when(typed.isNull(), EMPTY).when(typed[_UNPARSED].isNotNull(), reason)
-        return F.struct(problem.alias("problem"), typed.alias("fields"))
-
-    parsed = let(F.from_json(payload, schema, options), judged)
-    rows = with_column_once(as_text(messages), "_parsed", parsed)
-    fields = {
-        name: F.expr(f"if(_parsed.problem IS NULL, _parsed.fields.`{name}`, NULL)")
-        for name in message_format.fields.names
+    # Only the few payloads that the typed parser refuses are parsed again, to learn why. That also
+    # clears those whose mistyped field is repeated with a proper value.
+    refused = F.isnotnull(f"_typed.{_UNPARSED}")
+    is_worth_parsing = refused & F.rlike("payload", F.lit(_MAYBE_OBJECT))
+    reason = F.when(refused, malformation("_members", message_format))
+    parsing = {
+        "_typed": F.from_json("payload", schema, options),
+        "_members": F.when(is_worth_parsing, parse_members("payload")),
+        "problem": F.nvl2("_typed", reason, F.lit(EMPTY)),
     }
-    rows = rows.withColumns(fields | {"problem": F.col("_parsed.problem")}).drop("_parsed")
-    return _with_event_time(rows, message_format)
+    names = message_format.fields.names
+    return parsing, {name: F.expr(f"if(problem IS NULL, _typed.`{name}`, NULL)") for name in names}
 
 
 def as_text(messages: DataFrame) -> DataFrame:
@@ -75,17 +80,17 @@ def as_text(messages: DataFrame) -> DataFrame:
     return messages
 
 
-def malformation(members: Column, message_format: MessageFormat) -> Column:
+def malformation(members: Column | str, message_format: MessageFormat) -> Column:
     """Why the message with those parsed members is bad; null if it is good."""
     any_mistyped = reduce(or_, mistyped(members, message_format).values(), F.lit(False))
-    return F.when(members.isNull(), NOT_OBJECT).when(any_mistyped, WRONG_TYPE)
+    return F.when(F.isnull(members), NOT_OBJECT).when(any_mistyped, WRONG_TYPE)
 
 
-def mistyped(members: Column, message_format: MessageFormat) -> dict[str, Column]:
+def mistyped(members: Column | str, message_format: MessageFormat) -> dict[str, Column]:
     """For each integer field, whether it holds something else than null or a fitting integer."""
     values = {field: member(members, field.name) for field in message_format.integer_fields}
     return {
-        field.name: value.isNotNull() & exact_integer(value, field.dataType).isNull()
+        field.name: F.isnotnull(value) & F.isnull(exact_integer(value, field.dataType))
         for field, value in values.items()
     }
 
@@ -97,12 +102,12 @@ def time_problem(epoch_ms: str) -> Column:
 
 def is_bad() -> Column:
     """Whether a decoded message is bad."""
-    return F.coalesce(F.col("problem").isin(EMPTY, NOT_OBJECT, WRONG_TYPE), F.lit(False))
+    return F.expr(f"coalesce(problem IN {BAD_PROBLEMS}, false)")
 
 
 def is_malformed() -> Column:
     """Whether a decoded message is bad for another reason than having no payload at all."""
-    return is_bad() & F.col("payload").isNotNull()
+    return is_bad() & F.isnotnull("payload")
 
 
 def storable(decoded: DataFrame) -> DataFrame:
@@ -115,11 +120,6 @@ def decode_timed(messages: DataFrame, message_format: MessageFormat) -> DataFram
     return storable(decode(messages, message_format))
 
 
-def decode_lenient(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
-    """The good messages, decoded; bad ones are skipped."""
-    return decode(messages, message_format).where(~is_bad())
-
-
 def decode_strict(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Like `decode` for a topic, but a malformed message fails the query, naming its position."""
     complaint = F.format_string(

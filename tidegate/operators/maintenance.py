@@ -6,6 +6,7 @@ nothing more when it is run again. Stop the table's ingest while one of them edi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -15,8 +16,8 @@ from tidegate.execution import parallelism, run_together
 from tidegate.functions.clock import event_time, utc
 from tidegate.functions.time_layout import TimeLayout
 from tidegate.operators.decode import time_problem
-from tidegate.storage.partitions import partitioned_writer, partitions_of
-from tidegate.storage.scratch import materialize
+from tidegate.storage.partitions import partition_name, partitions_of
+from tidegate.storage.scratch import file_writer, materialize
 from tidegate.storage.table import PartitionedTable, TableEdit
 
 Moment = str | datetime
@@ -32,36 +33,35 @@ def restore_files(table: PartitionedTable, rows: DataFrame, file_name: str) -> N
     n_tasks = max(files.agg(F.max("_number")).first()[0] or 0, parallelism(table.spark))
     task = F.pmod(F.hash(*table.keys) % n_tasks + F.col("_number"), F.lit(n_tasks))
     placed = rows.join(files, "_file").select(*table.schema.names, task.alias("_task"))
-    writer = partitioned_writer(placed.repartitionById(n_tasks, "_task").drop("_task"), table.keys)
-    writer.parquet(table.path)
+    one_file_each = placed.repartitionById(n_tasks, "_task").drop("_task")
+    file_writer(one_file_each).partitionBy(*table.keys).parquet(table.path)
 
 
 def compact(table: PartitionedTable) -> list[str]:
     """Merge the files of each partition that has several small ones. Returns those partitions."""
     edit = TableEdit(table)
-    scattered = {
-        partition: sum(sizes)
-        for partition, sizes in table.file_sizes(table.partitions()).items()
-        if sum(size < table.target_bytes / 2 for size in sizes) > 1
-    }
+    scattered = _bytes_by(table.keys, table.file_summary().where("n_small > 1"))
     if scattered:
         change = table.stage(table.read(scattered), replacing=scattered, stored_bytes=scattered)
         edit.commit(change | {"register": False})
-    return list(scattered)
+    return sorted(scattered)
 
 
 def coarsen(fine: PartitionedTable, coarse: PartitionedTable) -> None:
     """Rewrite a table into one that is partitioned by the first of its keys only."""
     edit = TableEdit(coarse)
-    sizes = fine.file_sizes(fine.partitions())
-    merged: dict[str, int] = {}
-    for partition, file_sizes in sizes.items():
-        parent = "/".join(partition.split("/")[: len(coarse.keys)])
-        merged[parent] = merged.get(parent, 0) + sum(file_sizes)
-    edit.commit(coarse.stage(fine.read(sizes), replacing=merged, stored_bytes=merged))
+    merged = _bytes_by(coarse.keys, fine.file_summary())
+    edit.commit(coarse.stage(fine.read(), replacing=merged, stored_bytes=merged))
 
 
-def read_range(table: PartitionedTable, layout: TimeLayout, start: Moment, end: Moment) -> DataFrame:
+def _bytes_by(keys: Sequence[str], file_summary: DataFrame) -> dict[str, int]:
+    totals = file_summary.groupBy(*keys).sum("n_bytes").collect()
+    return {partition_name(keys, row): row[-1] for row in totals}
+
+
+def read_range(
+    table: PartitionedTable, layout: TimeLayout, start: Moment, end: Moment
+) -> DataFrame:
     """The rows of the partitions that start in a range. No file outside it is listed or opened."""
     return table.read(table.partitions(layout.starts_within(start, end)))
 
@@ -76,8 +76,8 @@ def register_valid_partitions(table: PartitionedTable, layout: TimeLayout) -> li
 def expire(table: PartitionedTable, layout: TimeLayout, cutoff: Moment) -> list[str]:
     """Drop the partitions that end at or before a cutoff, and return them.
 
-    They leave the catalog in any case. Their folders are removed only from a table that this run
-    made; for any other, hand the returned list to whatever may delete from its storage.
+    They leave the catalog and the table's folders. Files that this run wrote are deleted; any
+    others go to the table's `_retired` folder, for a lifecycle rule of the storage to delete.
     """
     TableEdit(table)
     expired = table.partitions(layout.end() <= utc(cutoff))

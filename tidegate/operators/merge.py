@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -73,14 +74,14 @@ class KeyedTable:
                 if not moves:
                     return None
                 losing = {partition_name(table.keys, move[0]) for move in moves if move[0]}
-                stored = table.file_sizes(
-                    losing | {partition_name(table.keys, move[1:]) for move in moves}
-                )
+                gained: Counter[str] = Counter()
+                for move in moves:
+                    gained[partition_name(table.keys, move[1:])] += move[-1]
                 kept = table.read(losing).join(changes.select(self.key), self.key, "left_anti")
                 return table.stage_append(
                     kept.unionByName(changes.select(kept.columns)),
-                    stored,
-                    at_most_bytes=sum(move[-1] for move in moves),
+                    table.file_sizes(losing.union(gained)),
+                    raw_bytes=gained,
                     replacing=losing,
                 )
 

@@ -1,4 +1,4 @@
-"""The array work that `segments` does inside one block of rows.
+"""The work that `segments` does inside one task.
 
 A block is a frame with the columns `unit`, `position` and `forced`, and for each gauge `level_*`,
 `limit_*` and `ceiling_*`. When a row opens a segment, the next one is opened by the first row of a
@@ -8,10 +8,39 @@ a row has a limit above that row's ceiling.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+
+
+def number_sorted_rows(
+    batches: Iterable[pa.RecordBatch],
+    *,
+    keys: Sequence[str],
+    size: str,
+    time: str | None,
+    max_bytes: int,
+    may_overflow: bool,
+    max_age: float,
+    max_idle: float,
+) -> Iterator[pa.RecordBatch]:
+    """Add `segment_no` to whole groups that stream by in order. Times are in microseconds."""
+    group, number, held, opened_at, previous = None, 0, 0, 0, 0
+    for batch in batches:
+        groups = zip(*(batch[key].to_pylist() for key in keys), strict=True)
+        clocks = batch[time].cast(pa.int64()).to_numpy().tolist() if time else [0] * len(batch)
+        numbers = []
+        for key, n_bytes, now in zip(groups, batch[size].to_numpy().tolist(), clocks, strict=True):
+            is_full = (held if may_overflow else held + n_bytes) > max_bytes
+            if key != group:
+                group, number, held, opened_at = key, 1, 0, now
+            elif is_full or now - opened_at >= max_age or now - previous >= max_idle:
+                number, held, opened_at = number + 1, 0, now
+            held, previous = held + n_bytes, now
+            numbers.append(number)
+        yield batch.append_column("segment_no", pa.array(numbers, pa.int64()))
 
 
 def first_reaching(levels: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:

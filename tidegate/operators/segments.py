@@ -1,11 +1,13 @@
 """Cut ordered groups of rows into segments by size, age and idleness, in parallel.
 
 Where a segment ends depends on where it began, so the obvious way is one pass over each group, in
-one task. Instead the sorted rows are split into blocks of equal size, whatever their groups. Only
-the rows near a block's start can be its first opener, and for each of those a task works out how
-the block would end. These summaries look like rows again and are combined in the same way until one
-block is left. Its openers tell each block below where to enter, and all are walked side by side.
-A task never holds more than one block, or the numbers that describe two segments' rows.
+one task. That is how the groups that fit one block of rows are cut.
+
+The sorted rows of larger groups are split into blocks. Only the rows near a block's start can be
+its first opener, and for each of those a task works out how the block would end. These summaries
+look like rows again and are combined in the same way until one block is left. Its openers tell each
+block below where to enter, and all are walked side by side. A task never holds more than one block,
+or the numbers that describe two segments' rows.
 """
 
 from __future__ import annotations
@@ -13,22 +15,23 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidegate.execution import parallelism
+from tidegate.execution import lookup_frame, parallelism
 from tidegate.operators import segment_walk
 from tidegate.operators.running import max_of, sum_of, with_preceding
-from tidegate.operators.segment_walk import summarise, walk
+from tidegate.operators.segment_walk import number_sorted_rows, summarise, walk
 from tidegate.storage.scratch import materialize
 
 # Tasks receive the helper's code, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(segment_walk)
 
-_MIN_BLOCK_ROWS = 100_000
-_MAX_BLOCK_ROWS = 2_000_000
+_BLOCK_ROWS = 2_000_000
 _MICROSECONDS = 1_000_000
 
 
@@ -55,14 +58,62 @@ def number_segments(
     *,
     size: str,
     time: str | None = None,
-    block_rows: int | None = None,
+    block_rows: int = _BLOCK_ROWS,
+) -> DataFrame:
+    """Add `segment_no`, counted from 1 in each group.
+
+    Keys are never null, and `order` is unique within a group.
+    """
+    large_group = F.when(F.col("count") > block_rows, F.struct(*keys))
+    sizes = dict(rows.groupBy(*keys).count().groupBy(large_group).sum("count").collect())
+    n_tasks = max(parallelism(rows.sparkSession), math.ceil(sizes.pop(None, 0) / block_rows))
+    if not sizes:
+        return _number_by_group(rows, keys, order, rule, size, time, n_tasks)
+
+    large = lookup_frame(rows.sparkSession, list(sizes), rows.select(*keys).schema)
+    in_small, in_large = (rows.join(large, list(keys), how) for how in ("left_anti", "left_semi"))
+    n_blocks = math.ceil(sum(sizes.values()) / block_rows)
+    return _number_by_group(in_small, keys, order, rule, size, time, n_tasks).unionByName(
+        _number_by_block(in_large, keys, order, rule, size, time, n_blocks, block_rows)
+    )
+
+
+def _number_by_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rule: RollRule,
+    size: str,
+    time: str | None,
+    n_tasks: int,
+) -> DataFrame:
+    def microseconds(limit: int | None) -> float:
+        return math.inf if limit is None else limit * _MICROSECONDS
+
+    number = partial(
+        number_sorted_rows,
+        keys=list(keys),
+        size=size,
+        time=time,
+        max_bytes=rule.max_bytes,
+        may_overflow=rule.may_overflow,
+        max_age=microseconds(rule.max_age_seconds),
+        max_idle=microseconds(rule.max_idle_seconds),
+    )
+    in_order = rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys, *order)
+    return in_order.mapInArrow(number, StructType([*rows.schema]).add("segment_no", "long"))
+
+
+def _number_by_block(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rule: RollRule,
+    size: str,
+    time: str | None,
+    n_blocks: int,
+    block_rows: int,
 ) -> DataFrame:
-    """Add `segment_no`, counted from 1 in each group. `order` is unique within a group."""
-    n_rows = rows.count()
-    if block_rows is None:
-        even_share = math.ceil(n_rows / parallelism(rows.sparkSession))
-        block_rows = min(max(even_share, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
-    n_blocks = max(math.ceil(n_rows / block_rows), 1)
     ordered = materialize(
         rows.repartitionByRange(n_blocks, *keys, *order)
         .sortWithinPartitions(*keys, *order)

@@ -12,8 +12,9 @@ from tidegate.functions.clock import event_time
 from tidegate.jobs.base import Job
 from tidegate.jobs.bucket_ingest import BucketIngest
 from tidegate.jobs.counters import AdCounts, HotKeys
+from tidegate.jobs.monitoring import record_metrics
 from tidegate.jobs.settings import StreamSettings, TopicSettings
-from tidegate.jobs.table_ingest import AdLogIngest, DeviceHourlyIngest, TableIngest
+from tidegate.jobs.table_ingest import AdLogIngest, DeviceHourlyIngest
 from tidegate.operators import volume
 from tidegate.operators.decode import decode
 from tidegate.operators.offsets import shard_load
@@ -33,7 +34,7 @@ from tidegate.sources.datasets import (
 )
 from tidegate.sources.formats import DEVICE_EVENT
 from tidegate.storage.scratch import Workspace, materialize
-from tidegate.streaming.metrics import MetricsRecorder, read_metrics
+from tidegate.streaming.metrics import read_metrics
 
 
 def shard_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +101,7 @@ def live_ingest_metrics(spark: SparkSession, data_dir: str, n_batches: int = 3)
 
     def run(source: str, job: Job) -> None:
         n_recorded = read_table(spark, data_dir, source).count()
-        recorder = MetricsRecorder(
-            spark,
-            folder,
-            type(job).__name__,
-            source_size=lambda: n_recorded,
-            partitions=job.sink if isinstance(job, TableIngest) else None,
-        )
-        job.flow.observers.append(recorder)
+        record_metrics(job, folder, source_size=lambda: n_recorded)
         for _ in logs[source].in_stages(n_batches):
             job.catch_up()
         work.discard(logs[source].path)

@@ -26,7 +26,8 @@ def job_paths(work: Workspace, name: str) -> dict[str, str]:
     return {"path": work.claim(name), "checkpoint": work.claim(f"{name}_checkpoint")}
 
 
-def _table_options(work: Workspace, name: str) -> dict[str, str]:
+def table_options(work: Workspace, name: str) -> dict[str, str]:
+    """The names and paths of a new ingest into time partitions."""
     return {
         "consumer_group": f"{name}_ingest",
         "catalog": work.spark.catalog.currentCatalog(),
@@ -39,12 +40,12 @@ def _table_options(work: Workspace, name: str) -> dict[str, str]:
 
 def ad_settings(work: Workspace, source: str, **options: Any) -> AdLogSettings:
     """Settings of a new minute ingest."""
-    return AdLogSettings(source=source, **_table_options(work, "ad") | options)
+    return AdLogSettings(source=source, **table_options(work, "ad") | options)
 
 
 def device_settings(work: Workspace, source: str, **options: Any) -> DeviceHourlySettings:
     """Settings of a new hourly ingest."""
-    return DeviceHourlySettings(source=source, **_table_options(work, "device") | options)
+    return DeviceHourlySettings(source=source, **table_options(work, "device") | options)
 
 
 def bucket_settings(work: Workspace, source: str, **options: Any) -> BucketSettings:

@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.functions.time_layout import HOURLY, MINUTELY
-from tidegate.jobs.counters import track_reads
 from tidegate.jobs.dead_letters import DeadLetters
+from tidegate.jobs.declared_ingest import DeclaredIngest, DeclaredSettings
+from tidegate.jobs.monitoring import track_reads
 from tidegate.jobs.settings import TopicSettings
 from tidegate.jobs.table_ingest import AdLogIngest
 from tidegate.operators.decode import decode_timed, is_malformed
 from tidegate.operators.offsets import resume_offsets
-from tidegate.plans.common import ad_settings, count_side_by_side, job_paths, playback
+from tidegate.plans.common import (
+    ad_settings,
+    count_side_by_side,
+    job_paths,
+    playback,
+    table_options,
+)
 from tidegate.sources.datasets import read_table, table_path
 from tidegate.sources.formats import AD_EVENT, TOPIC_POSITION
 from tidegate.sources.positions import StartPosition
@@ -42,6 +49,23 @@ def ingest_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.catalog.read()
 
 
+def ingest_declared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the ad topic under a schema and select list of the caller's; return the closed hours."""
+    settings = DeclaredSettings(
+        source=table_path(data_dir, "ad_topic"),
+        fields="uuid string, ad_type int, placement string, timestamp bigint",
+        time_field="timestamp",
+        select="""
+            uuid, ad_type, coalesce(placement, 'unknown') AS placement,
+            unix_millis(arrived_at) - timestamp AS lag_ms
+        """,
+        **table_options(Workspace(spark, "declared"), "placements"),
+    )
+    job = DeclaredIngest(spark, settings)
+    job.catch_up()
+    return job.table.catalog.read()
+
+
 def restart_ad_log_minutely(
     spark: SparkSession, data_dir: str, stop_at: str = "2024-10-28 00:00:00"
 ) -> DataFrame:

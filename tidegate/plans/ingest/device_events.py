@@ -159,8 +159,21 @@ def ingest_guarded_watermark(
     return flag_partitions(counts, HOUR, job.table.marked(), "is_committed")
 
 
+def ingest_slowest_watermark(spark: SparkSession, data_dir: str, idle_hours: int = 6) -> DataFrame:
+    """The hourly ingest that commits an hour only once every active topic partition is past it."""
+    job = _lenient_ingest(
+        Workspace(spark, "slowest"),
+        table_path(data_dir, "device_topic"),
+        follow_slowest=True,
+        idle_seconds=idle_hours * HOURLY.seconds,
+    )
+    job.catch_up()
+    counts = count_side_by_side(HOUR, n_rows=job.sink.landed_rows())
+    return flag_partitions(counts, HOUR, job.table.marked(), "is_committed")
+
+
 def ingest_local_zone(spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin") -> DataFrame:
-    """The hourly ingest on a local clock, where an hour that occurs twice closes the second time."""
+    """The hourly ingest on a local clock, where an hour that occurs twice closes only once."""
     work = Workspace(spark, "local_zone")
     job = _lenient_ingest(work, table_path(data_dir, "device_topic"), zone=zone)
     job.catch_up()

@@ -32,7 +32,7 @@ def merge_ad_log_by_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ad topic into a table keyed by uuid; tell which rows it inserted and updated."""
     work = Workspace(spark, "ads_by_uuid")
     columns = StructType([*AD_EVENT.fields]).add(LAST_CHANGE, TEXT)
-    table = PartitionedTable(spark, work.claim("table"), columns, HOURLY.keys, made_by=work)
+    table = PartitionedTable(spark, work.claim("table"), columns, HOURLY.keys)
     ads = KeyedTable(table, HOURLY, "uuid", "timestamp", ["ad_type", "ad_type_name", "date"])
     ads.load(read_ad_history(spark, data_dir))
     ads.merge(decode_timed(read_table(spark, data_dir, "ad_topic"), AD_EVENT))

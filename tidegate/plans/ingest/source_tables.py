@@ -4,28 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegate.operators.decode import decode_lenient
+from tidegate.operators.decode import decode, decode_strict
 from tidegate.sources.datasets import table_path
 from tidegate.sources.file_logs import FileLog
-from tidegate.sources.formats import AD_EVENT, TOPIC_MESSAGE, TOPIC_POSITION
+from tidegate.sources.formats import AD_EVENT, DEVICE_EVENT, TOPIC_MESSAGE
 from tidegate.sources.positions import StartPosition
 from tidegate.storage.files import literal_glob
 from tidegate.storage.scratch import Workspace
-from tidegate.streaming.source_table import declare_source_table
+from tidegate.streaming.source_table import declare_source_table, typed_events
 
 
 def ad_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare the ad topic as a table of its good messages, and return all that SQL reads from it."""
-    work = Workspace(spark, "ad_source")
-    topic = FileLog(table_path(data_dir, "ad_topic"), TOPIC_MESSAGE).read(spark, StartPosition())
-    events = decode_lenient(topic, AD_EVENT)
-    columns = [*TOPIC_POSITION.names, *AD_EVENT.fields.names, "event_time"]
-    declare_source_table(events.select(columns), work.name)
-    return _run_to_end(work, spark.sql(f"SELECT * FROM {work.name}"))
+    """Declare the ad topic as a table that skips bad messages; return all that SQL reads there."""
+    decoded = decode(_topic(spark, data_dir, "ad_topic"), AD_EVENT)
+    return _select_all(Workspace(spark, "ad_source"), typed_events(decoded, AD_EVENT))
 
 
-def _run_to_end(work: Workspace, stream: DataFrame) -> DataFrame:
-    """All that a streaming query gives for what its source holds now."""
+def device_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the device topic as a table that fails on a malformed message, and read it all."""
+    decoded = decode_strict(_topic(spark, data_dir, "device_topic"), DEVICE_EVENT)
+    return _select_all(Workspace(spark, "device_source"), typed_events(decoded, DEVICE_EVENT))
+
+
+def _topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return FileLog(table_path(data_dir, name), TOPIC_MESSAGE).read(spark, StartPosition())
+
+
+def _select_all(work: Workspace, events: DataFrame) -> DataFrame:
+    """Declare a source table, and stream a query over it to the end of what its topic holds."""
+    declare_source_table(events, work.name)
+    stream = work.spark.sql(f"SELECT * FROM {work.name}")
     path = work.claim("result")
     writer = stream.writeStream.format("parquet").trigger(availableNow=True)
     writer.start(path, checkpointLocation=work.claim("checkpoint")).awaitTermination()

@@ -80,6 +80,22 @@ def bucket_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.buckets.read()
 
 
+def compact_name_buckets(spark: SparkSession, data_dir: str, n_batches: int = 2) -> DataFrame:
+    """Merge the files that several batches left in each name's folder; count them and the rows."""
+    work = Workspace(spark, "compact_buckets")
+    stream = playback(work, data_dir, "device_stream")
+    job = BucketIngest(spark, bucket_settings(work, stream.path))
+    for _ in stream.in_stages(n_batches):
+        job.catch_up()
+    work.discard(stream.path)
+
+    before = materialize(job.buckets.files().groupBy("bucket").count())
+    job.compact()
+    files = count_side_by_side(["bucket"], files_before=before, files_after=job.buckets.files())
+    names = count_side_by_side(["bucket", "name"], n_rows=job.buckets.read())
+    return names.join(files, "bucket").drop("bucket")
+
+
 def bucket_split_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A layout in which no bucket of several devices holds more than 2% of the records."""
     return split_buckets(named_records(read_table(spark, data_dir, "device_stream")))

@@ -20,22 +20,19 @@ def compact_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ad table's small files in place, and describe each partition before and after."""
     table = _folders(Workspace(spark, "compaction"), AD_EVENT.fields, MINUTELY)
     maintenance.restore_files(table, read_ad_history(spark, data_dir), "file_name")
-    before = table.file_counts().withColumnRenamed("n_files", "files_before")
+    before = materialize(table.file_summary().selectExpr(*table.keys, "n_files AS files_before"))
     maintenance.compact(table)
-    after = table.file_counts().withColumnRenamed("n_files", "files_after")
     return (
-        table.read()
-        .withColumn("is_row", F.lit(True))
+        table.read_with_files()
         .unionByName(before, allowMissingColumns=True)
-        .unionByName(after, allowMissingColumns=True)
         .groupBy(*table.keys)
         .agg(
             F.max("files_before").alias("files_before"),
-            F.count("is_row").alias("n_rows"),
+            F.count("row_index").alias("n_rows"),
             F.count_distinct("uuid").alias("n_uuids"),
             F.min("timestamp").alias("min_timestamp_ms"),
             F.max("timestamp").alias("max_timestamp_ms"),
-            F.max("files_after").alias("files_after"),
+            F.expr("count_if(row_index = 0) AS files_after"),
         )
     )
 
@@ -114,9 +111,9 @@ def expire_partitions(
 
 
 def _folders(work: Workspace, columns: StructType, layout: TimeLayout) -> PartitionedTable:
-    return PartitionedTable(work.spark, work.claim("folders"), columns, layout.keys, made_by=work)
+    return PartitionedTable(work.spark, work.claim("folders"), columns, layout.keys)
 
 
 def _catalog_table(work: Workspace, columns: StructType, layout: TimeLayout) -> PartitionedTable:
     path = work.claim("table")
-    return PartitionedTable.declare(work.spark, work.name, path, columns, layout.keys, made_by=work)
+    return PartitionedTable.declare(work.spark, work.name, path, columns, layout.keys)

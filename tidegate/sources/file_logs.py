@@ -13,7 +13,7 @@ from tidegate.sources.positions import AT_TIMESTAMP, GROUP_OFFSETS, LATEST, Star
 from tidegate.storage.files import FileSystem, literal_glob
 
 # A backlog is read in batches that the cluster can hold decoded.
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 class _FileSource(Source):

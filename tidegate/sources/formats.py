@@ -35,6 +35,8 @@ class MessageFormat:
         for field in self.fields:
             if not isinstance(field.dataType, StringType | IntegralType):
                 raise ValueError(f"the field {field.name} is neither text nor an integer")
+        if self.time_field and self.time_field not in [each.name for each in self.integer_fields]:
+            raise ValueError(f"the time field {self.time_field} is not a declared integer field")
 
     @property
     def integer_fields(self) -> list[StructField]:

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.clock import utc
 from tidegate.storage.files import FileSystem
+from tidegate.storage.scratch import file_writer
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 class Playback:
-    """Delivers recorded messages, unchanged and by their `arrived_at`, to the file log at `path`."""
+    """Delivers recorded messages, unchanged and by `arrived_at`, to the file log at `path`."""
 
     def __init__(self, recorded: DataFrame, path: str):
         self.path = path
@@ -24,13 +25,11 @@ class Playback:
 
     def deliver_before(self, moment: str | datetime) -> None:
         """Deliver what arrived before a moment."""
-        self._undelivered.where(F.col("arrived_at") < utc(moment)).write.parquet(self.path, "append")
-        self._undelivered = self._undelivered.where(F.col("arrived_at") >= utc(moment))
+        self._deliver(F.col("arrived_at") < utc(moment))
 
     def deliver_rest(self) -> None:
         """Deliver all that is left."""
-        self._undelivered.write.parquet(self.path, "append")
-        self._undelivered = self._undelivered.where(F.lit(False))
+        self._deliver(F.lit(True))
 
     def in_stages(self, n_stages: int) -> Iterator[int]:
         """Deliver all in stretches of equal time, and yield each one's number, from 1, after it."""
@@ -43,3 +42,7 @@ class Playback:
             yield stage
         self.deliver_rest()
         yield n_stages
+
+    def _deliver(self, is_next: Column) -> None:
+        file_writer(self._undelivered.where(is_next)).parquet(self.path, "append")
+        self._undelivered = self._undelivered.where(~is_next)

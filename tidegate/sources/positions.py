@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,7 @@ from tidegate.storage.files import FileSystem
 LATEST, TRIM_HORIZON, AT_TIMESTAMP = "LATEST", "TRIM_HORIZON", "AT_TIMESTAMP"
 GROUP_OFFSETS = "GROUP_OFFSETS"
 
+_EPOCH_SECONDS = re.compile(r"\d{9,11}(\.\d+)?")
 _START_FILE = "start-position.json"
 
 
@@ -29,7 +31,10 @@ class StartPosition:
 
     @classmethod
     def parse(cls, name: str, time: str | datetime | None = None) -> StartPosition:
-        """The position of that name, in any case. Only AT_TIMESTAMP looks at the time."""
+        """The position of that name, in any case.
+
+        Only AT_TIMESTAMP looks at the time, which is an ISO time or epoch seconds.
+        """
         kind = name.upper()
         if kind not in (LATEST, TRIM_HORIZON, AT_TIMESTAMP):
             raise ValueError(
@@ -39,6 +44,8 @@ class StartPosition:
             return cls(kind)
         if not time:
             raise ValueError(f"the start position {AT_TIMESTAMP} needs a start_time")
+        if isinstance(time, str) and _EPOCH_SECONDS.fullmatch(time):
+            return cls(kind, datetime.fromtimestamp(float(time), UTC))
         return cls(kind, utc(time))
 
     @classmethod

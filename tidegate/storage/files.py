@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import closing
 from typing import TypeVar
 
@@ -14,7 +14,10 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
-_CONCURRENT_REQUESTS = 8
+SUCCESS_MARKER = "_SUCCESS"
+
+# Shared by all tables, since each of these threads holds a connection of its own to the JVM.
+_REQUESTS = ThreadPoolExecutor(8, thread_name_prefix="tidegate-files")
 
 
 def literal_glob(path: str) -> str:
@@ -28,20 +31,30 @@ def is_visible(name: str) -> bool:
 
 
 def for_each(request: Callable[[T], R], items: Iterable[T]) -> dict[T, R]:
-    """Make a file system request for each item, several at a time to hide their latency."""
+    """Make a file system request for each item, several at a time to hide their latency.
+
+    All requests have ended when this returns or raises. A request must not call `for_each` itself.
+    """
     items = list(items)
     if len(items) <= 2:
         return {item: request(item) for item in items}
-    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
-        return dict(zip(items, pool.map(request, items), strict=True))
+    futures = {item: _REQUESTS.submit(request, item) for item in items}
+    wait(futures.values())
+    return {item: future.result() for item, future in futures.items()}
 
 
 class FileSystem:
     """The Hadoop file system that holds `path`. Rows never pass through this class."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        jvm = spark._jvm
+        self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(jvm, "scala.Predef").genericWrapArray
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._fs.getUri().getScheme() == "file" and "getRawFileSystem" in dir(self._fs):
+            # On a mounted folder Hadoop would put a checksum file beside every marker.
+            self._fs = self._fs.getRawFileSystem()
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -55,18 +68,13 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder, hidden ones included; none if the folder doesn't exist."""
-        return sorted(status.getPath().getName() for status in self._list(folder))
+        return sorted(self._list(folder)[0])
 
     def data_files(self, folder: str) -> dict[str, int]:
         """The name and size of each visible file that lies directly in a folder."""
-        named = ((status.getPath().getName(), status) for status in self._list(folder))
-        return {name: file.getLen() for name, file in named if is_visible(name) and file.isFile()}
-
-    def matches(self, folder: str, pattern: str) -> list[str]:
-        """The paths below a folder that match a glob pattern, relative to that folder."""
-        found = self._fs.globStatus(self._path(f"{literal_glob(folder)}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(each.getPath().toString().split("/")[-depth:]) for each in found)
+        names, statuses = self._list(folder)
+        visible = {name: statuses[at] for at, name in enumerate(names) if is_visible(name)}
+        return {name: status.getLen() for name, status in visible.items() if status.isFile()}
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
@@ -91,17 +99,21 @@ class FileSystem:
 
     def move_data(self, source: str, target: str) -> None:
         """Add the files of the folder `source` to `target`. Safe to repeat after a crash."""
-        if self.exists(target):
-            for name in filter(is_visible, self.names(source)):
-                if not self.exists(f"{target}/{name}"):
-                    self._rename(f"{source}/{name}", f"{target}/{name}")
-        else:
+        if not self.exists(target):
             self.make_folder(target.rpartition("/")[0])
             self._rename(source, target)
+        elif not self.is_file(target):
+            for name in filter(is_visible, self.names(source)):
+                self.move_data(f"{source}/{name}", f"{target}/{name}")
 
-    def _list(self, folder: str) -> list:
+    def _list(self, folder: str) -> tuple[list[str], list]:
+        """The names in a folder and their statuses. All names come from the JVM in one call."""
         path = self._path(folder)
-        return list(self._fs.listStatus(path)) if self._fs.exists(path) else []
+        if not self._fs.exists(path):
+            return [], []
+        statuses = self._fs.listStatus(path)
+        paths = self._as_sequence(self._paths_of(statuses)).mkString("\0")
+        return [each.rpartition("/")[2] for each in paths.split("\0") if each], statuses
 
     def _rename(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):

@@ -1,21 +1,25 @@
-"""Partition folders. A partition is named by its relative folder, as in `logday=2024-10-27/h=21`."""
+"""Partition folders. A partition is named by its relative folder: `logday=2024-10-27/h=21`."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from functools import cache
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidegate.execution import local_frame
-from tidegate.storage.files import FileSystem, literal_glob
+from tidegate.execution import default_setting, local_frame
+from tidegate.storage.files import FileSystem, for_each, literal_glob
 
 # How Spark and Hive spell a null partition value, and the characters that they escape in others.
 NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 _ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def partition_name(keys: Sequence[str], values: Sequence[str | None]) -> str:
     """The folder that Spark writes those values to; values beyond the keys are ignored."""
@@ -41,38 +45,68 @@ def key_fields(keys: Sequence[str]) -> list[StructField]:
     return [StructField(key, StringType()) for key in keys]
 
 
-def list_partitions(files: FileSystem, root: str, keys: Sequence[str]) -> list[str]:
-    """The partitions that have a folder below `root`."""
-    return files.matches(root, "/".join(f"{key}=*" for key in keys))
-
-
 def partitions_of(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """The partitions that rows belong to."""
     return sorted(partition_name(keys, row) for row in rows.select(*keys).distinct().collect())
 
 
+def list_partitions(
+    files: FileSystem, root: str, keys: Sequence[str], among: Iterable[str] | None = None
+) -> list[str]:
+    """The partitions that have a folder below `root`: all, or those `among` the given ones."""
+    wanted = None if among is None else {folder for name in among for folder in _way_to(name)}
+    found = [""]
+    for key in keys:
+        listed = for_each(lambda parent: files.names(f"{root}/{parent}"), found)
+        found = [
+            f"{parent}/{name}".lstrip("/")
+            for parent, names in listed.items()
+            for name in names
+            if name.startswith(f"{key}=")
+        ]
+        found = found if wanted is None else [folder for folder in found if folder in wanted]
+    return sorted(found)
+
+
+def move_partitions(
+    files: FileSystem, source: str, target: str, partitions: Iterable[str], staying: Iterable[str]
+) -> None:
+    """Add partitions below `source` to those below `target`. Safe to repeat after a crash.
+
+    A whole day or hour goes in one rename if it is new and holds none of the `staying` ones.
+    """
+    shared = {folder for name in staying for folder in _way_to(name)}
+
+    @cache
+    def goes_whole(folder: str) -> bool:
+        return folder not in shared and not files.exists(f"{target}/{folder}")
+
+    folders = {next(filter(goes_whole, _way_to(name)[:-1]), name) for name in partitions}
+    for_each(lambda folder: files.move_data(f"{source}/{folder}", f"{target}/{folder}"), folders)
+
+
+def _way_to(partition: str) -> list[str]:
+    """The folders from the outermost one down to the partition's own."""
+    return list(accumulate(partition.split("/"), "{}/{}".format))
+
+
+def load_folders(spark: SparkSession, reader: DataFrameReader, folders: Iterable[str]) -> DataFrame:
+    """Have a reader load folders, listing them in one task per core and not one per folder."""
+    with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        return reader.load([literal_glob(folder) for folder in folders])
+
+
 def read_partitions(
     spark: SparkSession,
     root: str,
     schema: StructType,
-    partitions: Iterable[str],
+    partitions: Collection[str],
     file_metadata: Iterable[StructField] = (),
+    file_format: str = "parquet",
 ) -> DataFrame:
     """The rows in some partitions below `root`. No other folder is listed or opened."""
-    folders = [literal_glob(f"{root}/{partition}") for partition in partitions]
-    if not folders:
+    if not partitions:
         return local_frame(spark, [], StructType([*schema, *file_metadata]))
-    rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    reader = spark.read.format(file_format).schema(schema).option("basePath", root)
+    rows = load_folders(spark, reader, (f"{root}/{partition}" for partition in partitions))
     return rows.select(*schema.names, *(f"_metadata.{field.name}" for field in file_metadata))
-
-
-def partitioned_writer(rows: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
-    """A writer into partition folders that leaves no success marker of its own."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    return writer.partitionBy(*keys)
-
-
-def overwrite_partitions(rows: DataFrame, root: str, keys: Sequence[str]) -> None:
-    """Have Spark replace the partitions that `rows` belong to, and no others."""
-    writer = partitioned_writer(rows, keys).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(root)

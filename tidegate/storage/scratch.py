@@ -1,20 +1,46 @@
-"""Working space on shared storage, which every executor can reach and none takes with it."""
+"""Working space on shared storage, which every executor can reach and none takes with it.
+
+This module holds the library's only ways to delete, and they reach only what the same run made.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tidegate.storage.files import FileSystem, literal_glob
+from tidegate.storage.files import SUCCESS_MARKER, FileSystem, literal_glob
 
+# The name of every data file that this run writes starts like this, and that of no other file.
+_OWN_FILE_PREFIX = f"part-{uuid.uuid4().hex[:16]}"
 
-class Scratch(FileSystem):
-    """Hands out unused paths below a root, and removes those paths and no others.
+_WRITER_OPTIONS = {
+    # A marker announces a committed partition, so a write must not leave one of its own.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # On a mounted folder Hadoop would put a checksum file beside every data file.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
-    This is the library's only way to delete. What an earlier run left below the root stays.
-    """
+
+def file_writer(rows: DataFrame, tag: str = "") -> DataFrameWriter:
+    """A writer of files whose names show that this run made them, and carry the `tag`."""
+    basename = f"{_OWN_FILE_PREFIX}-{tag}" if tag else _OWN_FILE_PREFIX
+    return rows.write.options(**_WRITER_OPTIONS).option("mapreduce.output.basename", basename)
+
+
+def unique_id() -> str:
+    return uuid.uuid4().hex[:20]
+
+
+def id_of(scratch_path: str) -> str:
+    """The unique part of a path from `Scratch.new_path`."""
+    return scratch_path.rpartition("=")[2]
+
+
+class Scratch(FileSystem):
+    """Hands out unused paths below a root. What an earlier run left there stays."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -30,17 +56,21 @@ class Scratch(FileSystem):
         return path
 
     def new_path(self, label: str) -> str:
-        """An unused path with a unique name."""
-        return self.claim(f"{label}-{uuid.uuid4().hex}")
+        """An unused path, named like a partition so that Spark can read several as one table."""
+        return self.claim(f"{label}={unique_id()}")
 
     def discard(self, path: str) -> None:
-        """Remove a path that this object handed out, or one inside it; leave any other alone."""
-        name, *inside = path.removeprefix(f"{self.root}/").split("/")
-        is_own = path.startswith(f"{self.root}/") and f"{self.root}/{name}" in self._own_paths
-        if is_own and ".." not in inside:
-            self._own_paths.discard(path)
+        """Remove a path that this object handed out; leave any other alone."""
+        if path in self._own_paths:
+            self._own_paths.remove(path)
             self._fs.delete(self._path(path), True)
 
+    def discard_published(self, folder: str) -> bool:
+        """Remove a folder of data files if this run wrote every one of them, and tell whether."""
+        names = set(self.names(folder)) - {SUCCESS_MARKER}
+        is_own = bool(names) and all(name.startswith(_OWN_FILE_PREFIX) for name in names)
+        return is_own and self._fs.delete(self._path(folder), True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -62,7 +92,7 @@ class Workspace(Scratch):
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
-        self.name = f"{label}_{uuid.uuid4().hex[:12]}"
+        self.name = f"{label}_{unique_id()}"
         super().__init__(spark, f"{shared_folder(spark)}/tidegate/{self.name}")
 
 
@@ -73,6 +103,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     input is about to change.
     """
     spark = rows.sparkSession
-    folder = Workspace(spark, "step").root
-    rows.write.parquet(folder)
+    folder = f"{shared_folder(spark)}/tidegate/step_{unique_id()}"
+    file_writer(rows).parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_glob(folder))

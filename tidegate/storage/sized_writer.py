@@ -8,23 +8,22 @@ file's worth of rows.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
 from tidegate.execution import lookup_frame, parallelism
-from tidegate.storage.files import FileSystem, for_each
+from tidegate.storage.files import for_each, literal_glob
 from tidegate.storage.partitions import (
     key_fields,
-    overwrite_partitions,
     partition_name,
     partition_values,
-    partitioned_writer,
     read_partitions,
 )
-from tidegate.storage.scratch import Scratch
+from tidegate.storage.scratch import Scratch, file_writer, id_of
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -59,64 +58,82 @@ class SizedWriter:
         self.scratch = scratch
         self.keys = list(keys)
         self.target_bytes = target_bytes
+        self._known_ratio: float | None = None
 
     def write(
         self,
         rows: DataFrame,
         *,
-        at_most_bytes: int | None = None,
+        raw_bytes: Mapping[str, int] | int | None = None,
         stored_bytes: Mapping[str, int] | None = None,
     ) -> str:
-        """Write the rows and return their folder.
+        """Write the rows and return their folder. The names of the files carry the folder's id.
 
-        The rows are measured first, unless `at_most_bytes` shows that even all of them would fit
-        one file, or `stored_bytes` tells what each partition takes up in existing files.
+        `raw_bytes` is the size of new rows before encoding, by partition or in total, and
+        `stored_bytes` is what rows that come from Parquet files take up there. The rows are only
+        measured if these don't tell how many files each partition needs.
         """
-        if stored_bytes is not None:
-            expected = dict(stored_bytes)
-        elif at_most_bytes is not None and at_most_bytes <= self.target_bytes:
-            expected = {}
-        else:
-            expected = self._estimate_bytes(rows)
-        folder = self.scratch.new_path("rows")
-        partitioned_writer(self._deal_out(rows, expected), self.keys).parquet(folder)
+        raw = self._raw_by_partition(rows, raw_bytes, stored_bytes)
+        expected = Counter(raw) + Counter(stored_bytes)
+        large = [name for name, n_bytes in expected.items() if n_bytes > self.target_bytes]
+        if any(name in raw for name in large):
+            ratio = self._encoding_ratio(rows, raw)
+            expected = Counter({name: raw[name] * ratio for name in raw}) + Counter(stored_bytes)
 
-        unchecked: Collection[str] = expected
+        folder = self.scratch.new_path("rows")
+        self._writer(self._deal_out(rows, expected), folder).parquet(folder)
         for _ in range(_MAX_RECUTS):
-            unchecked = uneven = self._uneven_partitions(self.scratch, folder, unchecked)
+            large = uneven = self._uneven_partitions(folder, large)
             if uneven:
+                self._known_ratio = None
                 written = read_partitions(rows.sparkSession, folder, rows.schema, uneven)
-                overwrite_partitions(self._recut(written, uneven), folder, self.keys)
+                writer = self._writer(self._recut(written, uneven), folder)
+                writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite")
         return folder
 
+    def _writer(self, rows: DataFrame, folder: str) -> DataFrameWriter:
+        return file_writer(rows, id_of(folder)).partitionBy(*self.keys)
+
     def _file_count(self, n_bytes: float) -> int:
         if n_bytes <= self.target_bytes:
             return 1
         return math.ceil(n_bytes / (self.target_bytes * _PLANNED_FILL))
 
-    def _estimate_bytes(self, rows: DataFrame) -> dict[str, float]:
-        """Each partition's size in files: its raw size, scaled by a trial write if it is large."""
+    def _raw_by_partition(
+        self,
+        rows: DataFrame,
+        raw_bytes: Mapping[str, int] | int | None,
+        stored_bytes: Mapping[str, int] | None,
+    ) -> Mapping[str, int]:
+        if isinstance(raw_bytes, Mapping):
+            return raw_bytes
+        has_no_new_rows = raw_bytes is None and stored_bytes is not None
+        fits_one_file = raw_bytes is not None and raw_bytes <= self.target_bytes
+        if has_no_new_rows or fits_one_file:
+            return {}
         weight = F.sum(row_bytes(rows.drop(*self.keys).schema))
         measured = rows.groupBy(*self.keys).agg(weight).collect()
-        raw = {partition_name(self.keys, row): row[-1] for row in measured}
-        largest = max(raw, key=raw.get, default=None)
-        if largest is None or raw[largest] <= self.target_bytes:
-            return raw
-        share = min(self.target_bytes, _TRIAL_BYTES) / raw[largest]
-        ratio = self._trial_bytes(rows, largest, share) / (share * raw[largest])
-        return {partition: n_bytes * min(ratio, 1) for partition, n_bytes in raw.items()}
-
-    def _trial_bytes(self, rows: DataFrame, partition: str, share: float) -> int:
-        for key, value in partition_values(partition).items():
-            rows = rows.where(F.col(key).eqNullSafe(value))
-        folder = self.scratch.new_path("trial")
-        rows.drop(*self.keys).sample(share, seed=0).repartition(1).write.parquet(folder)
-        n_bytes = sum(self.scratch.data_files(folder).values())
-        self.scratch.discard(folder)
-        return n_bytes
+        return {partition_name(self.keys, row): row[-1] for row in measured}
+
+    def _encoding_ratio(self, rows: DataFrame, raw: Mapping[str, int]) -> float:
+        """Bytes in a file per raw byte, from a trial write. It is kept while it proves right."""
+        if self._known_ratio is None:
+            largest = max(raw, key=raw.get)
+            for key, value in partition_values(largest).items():
+                rows = rows.where(F.col(key).eqNullSafe(value))
+            share = min(self.target_bytes, _TRIAL_BYTES, raw[largest]) / raw[largest]
+            trial = rows.drop(*self.keys).sample(share, seed=0).repartition(1)
+            folder = self.scratch.new_path("trial")
+            file_writer(trial).parquet(folder)
+            n_encoded = sum(self.scratch.data_files(folder).values())
+            written = rows.sparkSession.read.schema(trial.schema).parquet(literal_glob(folder))
+            n_raw = written.agg(F.sum(row_bytes(trial.schema))).first()[0]
+            self.scratch.discard(folder)
+            self._known_ratio = min(n_encoded / n_raw, 1) if n_raw else 1
+        return self._known_ratio
 
     def _deal_out(self, rows: DataFrame, expected: Mapping[str, float]) -> DataFrame:
-        """Give each file of a large partition its own task, and hash the rest over further ones."""
+        """Give each file of a large partition its own task, and hash the rest over other tasks."""
         plan, n_own_tasks, other_bytes = [], 0, 0.0
         for partition, n_bytes in expected.items():
             if (n_files := self._file_count(n_bytes)) > 1:
@@ -139,9 +156,9 @@ class SizedWriter:
         return _to_tasks(planned, rows.columns, task, n_own_tasks + n_shared_tasks)
 
     def _uneven_partitions(
-        self, files: FileSystem, folder: str, partitions: Collection[str]
+        self, folder: str, partitions: Collection[str]
     ) -> dict[str, dict[str, int]]:
-        listed = for_each(lambda partition: files.data_files(f"{folder}/{partition}"), partitions)
+        listed = for_each(lambda name: self.scratch.data_files(f"{folder}/{name}"), partitions)
         return {
             partition: sizes
             for partition, sizes in listed.items()

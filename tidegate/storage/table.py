@@ -1,50 +1,60 @@
 """A partitioned Parquet table that is changed by staging rows first and publishing them after.
 
-A table has one writer at a time. Only the names and sizes of partitions and files are handled
-here; rows stay in Spark.
+Spark writes the rows once, to a hidden folder of the table; publishing only renames folders. A
+table has one writer at a time. Only the names and sizes of partitions and files are handled here;
+rows stay in Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from functools import cached_property
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any, Self, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidegate.execution import local_frame, side_session
+from tidegate.execution import local_frame
 from tidegate.storage.catalog import CatalogTable, TableMismatchError
-from tidegate.storage.files import FileSystem, for_each, is_visible, literal_glob
+from tidegate.storage.files import SUCCESS_MARKER, FileSystem, for_each, is_visible, literal_glob
 from tidegate.storage.ledger import Ledger, Plan
 from tidegate.storage.partitions import (
     key_fields,
     list_partitions,
-    overwrite_partitions,
+    move_partitions,
     partition_values,
-    partitioned_writer,
     read_partitions,
 )
+from tidegate.storage.replacement import replace_folders, retire_folders
 from tidegate.storage.scratch import Scratch
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES, SizedWriter
 
-SUCCESS_MARKER = "_SUCCESS"
-
-# With files this costly to open and never split, every file is read by a task of its own.
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
-}
-_FILE_COLUMNS = StructType().add("file_name", "string").add("file_size", "long")
+_FILE_COLUMNS = (
+    StructType().add("file_name", "string").add("file_size", "long").add("row_index", "long")
+)
+# The fixed schema of Spark's `binaryFile` source, which opens no file unless `content` is read.
+_LISTED_FILE = (
+    StructType()
+    .add("path", "string")
+    .add("modificationTime", "timestamp")
+    .add("length", "long")
+    .add("content", "binary")
+)
 
 
 class Change(TypedDict):
-    """Staged rows and what publishing them does. It can be stored as JSON."""
+    """Staged rows and what publishing them does. It can be stored as JSON.
+
+    Of the partitions in the staging `folder`, those in `written` go to the table and those in
+    `withheld` stay. The partitions in `replaced` lose what they held, and those in `marked` get
+    their success marker back.
+    """
 
     table: str
     folder: str
     written: list[str]
+    withheld: list[str]
     replaced: list[str]
     marked: list[str]
     register: bool
@@ -53,10 +63,12 @@ class Change(TypedDict):
 class PartitionedTable:
     """Parquet files with `columns` in folders by the text columns `keys`, below `path`.
 
-    With a `catalog` entry, every published change brings that entry in line. `made_by` is the
-    scratch space that handed out `path` in this run, if any: only then are folders ever removed.
+    With a `catalog` entry, every published change brings that entry in line.
     """
 
+    # Whether a partition can gain files without being written anew.
+    takes_more_files = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -66,18 +78,16 @@ class PartitionedTable:
         *,
         catalog: CatalogTable | None = None,
         target_bytes: int = TARGET_FILE_BYTES,
-        made_by: Scratch | None = None,
     ):
         self.spark = spark
-        self.files = FileSystem(spark, path)
+        self.scratch = Scratch(spark, f"{path}/_staging")
+        self.files: FileSystem = self.scratch
         self.path = self.files.qualified(path)
         self.columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         self.keys = list(keys)
         self.schema = StructType([*self.columns, *key_fields(keys)])
         self.catalog = catalog
         self.target_bytes = target_bytes
-        self.scratch = Scratch(spark, f"{self.path}/_staging")
-        self._made_by = made_by
         self._writer = SizedWriter(self.scratch, keys, target_bytes)
 
     @classmethod
@@ -129,22 +139,27 @@ class PartitionedTable:
         return read_partitions(self.spark, self.path, self.schema, self._folders(chosen).values())
 
     def read_with_files(self) -> DataFrame:
-        """All rows in storage, with the `file_name` and `file_size` of the file that holds each."""
-        names = self._folders(self.partitions()).values()
-        return read_partitions(self.spark, self.path, self.schema, names, _FILE_COLUMNS)
+        """All rows in storage, each with `file_name`, `file_size` and its `row_index` there."""
+        folders = self._folders(self.partitions()).values()
+        return read_partitions(self.spark, self.path, self.schema, folders, _FILE_COLUMNS)
+
+    def file_summary(self) -> DataFrame:
+        """`n_files`, `n_small` and `n_bytes` of each partition, from a listing made by Spark."""
+        folders = self._folders(self.partitions()).values()
+        schema = StructType([*_LISTED_FILE, *key_fields(self.keys)])
+        listed = read_partitions(self.spark, self.path, schema, folders, file_format="binaryFile")
+        return listed.groupBy(*self.keys).agg(
+            F.expr("count(*) AS n_files"),
+            F.expr(f"count_if(2 * length < {self.target_bytes}) AS n_small"),
+            F.expr("sum(length) AS n_bytes"),
+        )
 
     def file_sizes(self, partitions: Iterable[str]) -> dict[str, list[int]]:
         """The sizes of the data files, for those of the partitions that have any."""
-        folders = self._folders(partitions)
+        folders = self._folders(self._existing(partitions))
         listed = for_each(lambda name: self.files.data_files(self._at(folders[name])), folders)
         return {name: list(sizes.values()) for name, sizes in listed.items() if sizes}
 
-    def file_counts(self) -> DataFrame:
-        """The number of data files, `n_files`, that each partition has now."""
-        sizes = self.file_sizes(self.partitions())
-        rows = [(*partition_values(name).values(), len(files)) for name, files in sizes.items()]
-        return local_frame(self.spark, rows, StructType(key_fields(self.keys)).add("n_files", "long"))
-
     def mark(self, partitions: Iterable[str]) -> None:
         """Write or renew the success markers of partitions."""
         for_each(lambda name: self.files.touch(self._at(name, SUCCESS_MARKER)), partitions)
@@ -155,107 +170,112 @@ class PartitionedTable:
         found = for_each(lambda name: self.files.exists(self._at(name, SUCCESS_MARKER)), chosen)
         return [name for name, has_marker in found.items() if has_marker]
 
-    def merges_on_append(self, file_sizes: Collection[int]) -> bool:
-        """Whether a partition with those files is rewritten when it gains rows.
-
-        It is once its small files would outnumber its full ones. So a small partition stays a
-        single file, while a partition of n full files is rewritten only every n-th time.
-        """
-        n_small = sum(size < self.target_bytes / 2 for size in file_sizes)
-        return n_small + 1 > len(file_sizes) - n_small
+    def register(self, partitions: Iterable[str]) -> None:
+        """Make partitions known to the catalog, if the table has an entry there."""
+        if self.catalog:
+            self.catalog.add_partitions(partitions)
 
     def stage(
         self,
         rows: DataFrame,
         *,
         replacing: Iterable[str] = (),
-        at_most_bytes: int | None = None,
+        withholding: Iterable[str] = (),
+        raw_bytes: Mapping[str, int] | int | None = None,
         stored_bytes: Mapping[str, int] | None = None,
     ) -> Change:
         """Write rows where no reader sees them; columns are matched by name.
 
         Once published, they take the place of all that the partitions in `replacing` hold, and are
-        added to any other partition. The sizes, if known, save a pass over the rows.
+        added to any other partition. Those of the partitions in `withholding` stay staged. The
+        sizes, as `SizedWriter.write` takes them, save a pass over the rows.
         """
-        keys = [F.nullif(key, F.lit("")).alias(key) for key in self.keys]
+        keys = [F.expr(f"nullif(`{key}`, '') AS `{key}`") for key in self.keys]
         folder = self._writer.write(
-            rows.select(*self.columns.names, *keys),
-            at_most_bytes=at_most_bytes,
-            stored_bytes=stored_bytes,
-        )
-        exists = for_each(lambda name: self.files.exists(self._at(name)), replacing)
-        replaced = [name for name in exists if exists[name]]
-        return Change(
-            table=self.path,
-            folder=folder,
-            written=list_partitions(self.files, folder, self.keys),
-            replaced=replaced,
-            marked=self.marked(replaced),
-            register=True,
+            rows.select(*self.columns.names, *keys), raw_bytes=raw_bytes, stored_bytes=stored_bytes
         )
+        withheld = set(withholding)
+        return self.change_from(folder, lambda name: name not in withheld, replacing)
 
     def stage_append(
         self,
         rows: DataFrame,
         stored: Mapping[str, Sequence[int]],
-        at_most_bytes: int,
+        *,
+        raw_bytes: Mapping[str, int],
+        stored_bytes: Mapping[str, int] | None = None,
         replacing: Collection[str] = (),
+        withholding: Iterable[str] = (),
     ) -> Change:
-        """Like `stage` for new rows, but also compact the partitions whose small files pile up.
+        """Like `stage`, but also compact the touched partitions whose small files pile up.
 
-        `stored` holds the `file_sizes` of the partitions that are touched, and `at_most_bytes`
-        bounds the rows that the table doesn't hold yet.
+        `stored` holds the `file_sizes` of the touched partitions. The two sizes describe the rows
+        that the table doesn't hold yet.
         """
-        piling_up = {name for name, sizes in stored.items() if self.merges_on_append(sizes)}
+        piling_up = {name for name, sizes in stored.items() if self._merges_on_append(sizes)}
         if merged := sorted(piling_up.difference(replacing)):
-            rows = self.read(merged).unionByName(rows.select(self.schema.names))
-        rewritten = [*replacing, *merged]
-        at_most_bytes += sum(sum(stored[name]) for name in rewritten)
-        return self.stage(rows, replacing=rewritten, at_most_bytes=at_most_bytes)
+            rows = rows.select(self.schema.names).unionByName(self.read(merged))
+        rewritten = {name: sum(stored[name]) for name in [*replacing, *merged]}
+        return self.stage(
+            rows,
+            replacing=rewritten,
+            withholding=withholding,
+            raw_bytes=raw_bytes,
+            stored_bytes=Counter(stored_bytes) + Counter(rewritten),
+        )
+
+    def change_from(
+        self, folder: str, publishes: Callable[[str], bool], replacing: Iterable[str] = ()
+    ) -> Change:
+        """The change that publishes the chosen ones of the partitions in a staging folder."""
+        staged = list_partitions(self.files, folder, self.keys)
+        replaced = self._existing(replacing)
+        return Change(
+            table=self.path,
+            folder=folder,
+            written=[name for name in staged if publishes(name)],
+            withheld=[name for name in staged if not publishes(name)],
+            replaced=replaced,
+            marked=self.marked(replaced),
+            register=True,
+        )
 
     def publish(self, change: Change) -> None:
         """Make a staged change visible. After a crash it can be repeated until it is through."""
-        staged, written = change["folder"], set(change["written"])
-        replaced = set(change["replaced"])
-        for_each(
-            lambda name: self.files.move_data(f"{staged}/{name}", self._at(name)),
-            written - replaced,
-        )
-        self._overwrite(staged, written & replaced)
-        self._empty(sorted(replaced - written))
+        staged, written, replaced = change["folder"], set(change["written"]), change["replaced"]
+        swapped = {name: name for name in written.intersection(replaced)}
+        replace_folders(self.scratch, staged, self.path, swapped)
+        added = written.difference(replaced)
+        move_partitions(self.files, staged, self.path, added, staying=change["withheld"])
+        self.drop([name for name in replaced if name not in written])
         self.mark(written.intersection(change["marked"]))
-        if self.catalog and change["register"]:
-            self.catalog.add_partitions(change["written"])
+        if change["register"]:
+            self.register(change["written"])
 
     def drop(self, partitions: Sequence[str]) -> None:
-        """Unregister partitions, and remove their folders if this run made the table."""
-        if self.catalog:
+        """Take partitions out of the catalog, and then out of the table's folders.
+
+        A managed table keeps their entries, without rows, since its catalog would delete files.
+        """
+        if partitions and self.catalog and not self.catalog.is_managed:
             self.catalog.drop_partitions(partitions)
-        if self._made_by:
-            for_each(lambda name: self._made_by.discard(self._at(name)), partitions)
+        retire_folders(self.scratch, self.path, partitions)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in one commit."""
         TableEdit(self).commit(self.stage(rows))
 
-    def _overwrite(self, staged: str, partitions: Collection[str]) -> None:
-        """Copy staged partitions over the table's, file by file; a retry finds them still there."""
-        if partitions:
-            rows = read_partitions(self._file_by_file, staged, self.schema, partitions)
-            overwrite_partitions(rows, self.path, self.keys)
-
-    @cached_property
-    def _file_by_file(self) -> SparkSession:
-        return side_session(self.spark, _ONE_TASK_PER_FILE)
-
-    def _empty(self, partitions: Sequence[str]) -> None:
-        """Publish that partitions have no rows any more. A folder that has to stay holds none."""
-        if not self._made_by:
-            for folder in self._folders(partitions).values():
-                no_rows = local_frame(self.spark, [], self.columns)
-                partitioned_writer(no_rows, []).mode("overwrite").parquet(self._at(folder))
-        if partitions and not (self.catalog and self.catalog.is_managed):
-            self.drop(partitions)
+    def _merges_on_append(self, file_sizes: Collection[int]) -> bool:
+        """Whether a partition with those files is rewritten when it gains rows.
+
+        It is once its small files would outnumber its full ones. So a small partition stays a
+        single file, while a partition of n full files is rewritten only every n-th time.
+        """
+        n_small = sum(size < self.target_bytes / 2 for size in file_sizes)
+        return n_small + 1 > len(file_sizes) - n_small or not self.takes_more_files
+
+    def _existing(self, partitions: Iterable[str]) -> list[str]:
+        return list_partitions(self.files, self.path, self.keys, among=partitions)
 
     def _folders(self, partitions: Iterable[str]) -> dict[str, str]:
         """Where the files of each partition lie, relative to the table."""

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
-from typing import Any
-
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable
 
 from tidegate.storage.files import for_each
 from tidegate.storage.table import Change, PartitionedTable
@@ -28,11 +25,12 @@ class VersionedTable(PartitionedTable):
     rewritten whenever it gains rows, and that old versions stay until their owner removes them.
     """
 
-    def merges_on_append(self, file_sizes: Collection[int]) -> bool:
-        return True
+    takes_more_files = False
 
-    def stage(self, rows: DataFrame, **options: Any) -> VersionedChange:
-        change = super().stage(rows, **options)
+    def change_from(
+        self, folder: str, publishes: Callable[[str], bool], replacing: Iterable[str] = ()
+    ) -> VersionedChange:
+        change = super().change_from(folder, publishes, replacing)
         current = self._folders(change["written"])
         if appended := sorted(set(current) - set(change["replaced"])):
             raise ValueError(f"a new version must replace all of its partition: {appended[0]}")
@@ -49,7 +47,11 @@ class VersionedTable(PartitionedTable):
             lambda name: self.files.move_data(f"{change['folder']}/{name}", folders[name]), folders
         )
         self.catalog.point_partitions(folders, moved=sorted(replaced & set(folders)))
-        self._empty(sorted(replaced - set(folders)))
+        self.drop(sorted(replaced - set(folders)))
+
+    def register(self, partitions: Iterable[str]) -> None:
+        folders = {name: self._at(folder) for name, folder in self._folders(partitions).items()}
+        self.catalog.point_partitions(folders, moved=[])
 
     def superseded(self) -> list[str]:
         """The folders of all earlier versions, which no new query reads."""

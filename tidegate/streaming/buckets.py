@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegate.functions.folder_names import MAX_KEY_LENGTH, folder_spelling
-from tidegate.functions.paths import folder_of
-from tidegate.storage.files import for_each, literal_glob
+from tidegate.functions.paths import folder_of, values_in_name
+from tidegate.storage.files import for_each
 from tidegate.storage.ledger import Plan
-from tidegate.storage.partitions import NULL_VALUE, list_partitions, partition_values
+from tidegate.storage.partitions import (
+    NULL_VALUE,
+    list_partitions,
+    load_folders,
+    partition_name,
+    partition_values,
+)
+from tidegate.storage.replacement import replace_folders
 from tidegate.storage.scratch import Scratch
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES, SizedWriter
 from tidegate.streaming.sink import Batch, Sink
@@ -62,24 +69,64 @@ class BucketSink(Sink):
         self._scratch.make_folder(self.path)
         self._writer = SizedWriter(self._scratch, list(self._levels), target_bytes)
 
-    def read(self) -> DataFrame:
-        """The stored records, with the folder that each lies in as `bucket`."""
-        reader = self.spark.read.schema(self.columns).option("recursiveFileLookup", True)
+    def read(self, buckets: Iterable[str] = ("",)) -> DataFrame:
+        """The records in all folders or in some, with the folder that each lies in as `bucket`."""
+        return self._with_bucket(self.spark.read.format("parquet").schema(self.columns), buckets)
+
+    def files(self) -> DataFrame:
+        """The `bucket` and `length` of each data file, from a listing made by Spark."""
+        listed = self._with_bucket(self.spark.read.format("binaryFile"), [""])
+        return listed.select("bucket", "length")
+
+    def compact(self) -> list[str]:
+        """Merge the files of each folder that has several small ones, and return those folders.
+
+        Call it between two batches, or while the job is stopped.
+        """
+        before = self._ledger.recover()
+        is_small = 2 * F.col("length") < self._writer.target_bytes
+        sizes = self.files().groupBy("bucket").agg(F.sum("length"), F.count_if(is_small).alias("n"))
+        scattered = dict(sizes.where("n > 1").drop("n").collect())
+        if scattered:
+            rows = self.read(scattered)
+            spellings = values_in_name("bucket", self._keys).values()
+            levels = dict(zip(self._levels, spellings, strict=True))
+            folder = self._writer.write(
+                rows.withColumns(levels).drop("bucket"),
+                stored_bytes={self._staged_name(name): size for name, size in scattered.items()},
+            )
+            self._commit(before["batch_id"] if before else -1, {"folder": folder, "replaces": True})
+        return sorted(scattered)
+
+    def _with_bucket(self, reader: DataFrameReader, buckets: Iterable[str]) -> DataFrame:
+        reader = reader.option("recursiveFileLookup", True)
+        rows = load_folders(self.spark, reader, (f"{self.path}/{name}" for name in buckets))
         below_path = F.substring_index("_metadata.file_path", "/", -len(self._keys) - 1)
-        bucket = F.url_decode(folder_of(below_path)).alias("bucket")
-        return reader.parquet(literal_glob(self.path)).select(bucket, "*")
+        return rows.select(F.url_decode(folder_of(below_path)).alias("bucket"), "*")
 
     def _prepare(self, batch: Batch, before: Plan | None) -> Plan:
         rows = batch.rows.withColumns(self._levels).select(*self.columns.names, *self._levels)
-        return {"folder": self._writer.write(rows, at_most_bytes=batch.at_most_bytes)}
+        return {"folder": self._writer.write(rows, raw_bytes=batch.n_bytes), "replaces": False}
 
     def _publish(self, plan: Plan) -> None:
-        def move(staged: str) -> None:
-            pairs = zip(self._keys, partition_values(staged).values(), strict=True)
-            bucket = "/".join(f"{key}={spelling or NULL_VALUE}" for key, spelling in pairs)
-            self._scratch.move_data(f"{plan['folder']}/{staged}", f"{self.path}/{bucket}")
+        staged = list_partitions(self._scratch, plan["folder"], list(self._levels))
+        buckets = {name: self._bucket_name(name) for name in staged}
 
-        for_each(move, list_partitions(self._scratch, plan["folder"], list(self._levels)))
+        def add(name: str) -> None:
+            self._scratch.move_data(f"{plan['folder']}/{name}", f"{self.path}/{buckets[name]}")
+
+        if plan["replaces"]:
+            replace_folders(self._scratch, plan["folder"], self.path, buckets)
+        else:
+            for_each(add, staged)
 
     def _tidy(self, plan: Plan) -> None:
         self._scratch.discard(plan["folder"])
+
+    def _bucket_name(self, staged: str) -> str:
+        pairs = zip(self._keys, partition_values(staged).values(), strict=True)
+        return "/".join(f"{key}={spelling or NULL_VALUE}" for key, spelling in pairs)
+
+    def _staged_name(self, bucket: str) -> str:
+        spellings = [level.partition("=")[2] for level in bucket.split("/")]
+        return partition_name(list(self._levels), spellings)

@@ -5,13 +5,15 @@ from __future__ import annotations
 import logging
 import re
 import time
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,6 +26,13 @@ log = logging.getLogger(__name__)
 
 Selection = Callable[[DataFrame], DataFrame]
 
+# Tells whether a sink takes the messages that have a given `problem`, or none.
+ProblemFilter = Callable[[str | None], bool]
+
+
+def has_no_problem(problem: str | None) -> bool:
+    return problem is None
+
 
 class MalformedMessageError(ValueError):
     """Strict decoding met a malformed message. Nothing of its batch has been committed."""
@@ -42,6 +51,19 @@ class BatchReport:
     last_arrival: int | None
 
 
+class _Route(NamedTuple):
+    sink: Sink
+    takes: ProblemFilter
+    select: Selection
+
+    def share_of(self, batch: Batch) -> Batch:
+        rows, tallies = batch.rows, [tally for tally in batch.tallies if self.takes(tally.problem)]
+        if len(tallies) < len(batch.tallies):
+            problems = sorted({tally.problem or "" for tally in tallies})
+            rows = rows.where(F.expr("coalesce(problem, '')").isin(problems))
+        return Batch(batch.id, self.select(rows), tallies)
+
+
 class Flow:
     """Hands each batch of a stream to its sinks, and tells its observers afterwards.
 
@@ -54,16 +76,22 @@ class Flow:
         self.trigger_seconds = trigger_seconds
         self.observers: list[Callable[[BatchReport], None]] = [_log_problems]
         self._open_stream = open_stream
-        self._routes: list[tuple[Sink, Selection]] = []
+        self._routes: list[_Route] = []
         self._failure: Exception | None = None
 
     def state_folder(self, sink_name: str) -> str:
         """Where a sink keeps its ledger; batch numbers only have a meaning within a checkpoint."""
         return f"{self.checkpoint}/sinks/{sink_name}"
 
-    def route(self, sink: Sink, select: Selection = lambda rows: rows) -> None:
-        """Send what `select` makes of each batch to a sink."""
-        self._routes.append((sink, select))
+    def route(
+        self,
+        sink: Sink,
+        *,
+        takes: ProblemFilter = lambda problem: True,
+        select: Selection = lambda rows: rows,
+    ) -> None:
+        """Send to a sink what `select` makes of the messages that it `takes` from each batch."""
+        self._routes.append(_Route(sink, takes, select))
 
     def start(self) -> StreamingQuery:
         """Run until stopped, with one batch and one checkpoint every `trigger_seconds`."""
@@ -82,14 +110,13 @@ class Flow:
 
     def process(self, rows: DataFrame, batch_id: int) -> BatchReport:
         """Commit one batch to all sinks."""
+        started = time.time()
         # Decoded rows are worth keeping; raw ones are as cheap to read again.
         with cached(rows) if "problem" in rows.columns else nullcontext(rows) as kept:
-            report = _inspect(kept, batch_id)
-            writes = [
-                partial(sink.write, Batch(batch_id, select(kept), report.n_bytes))
-                for sink, select in self._routes
-            ]
+            batch = Batch(batch_id, kept, _tally(kept, [route.sink for route in self._routes]))
+            writes = [partial(route.sink.write, route.share_of(batch)) for route in self._routes]
             run_together(kept.sparkSession, *writes)
+        report = _report(batch, started)
         for observe in self.observers:
             observe(report)
         return report
@@ -108,31 +135,43 @@ class Flow:
             raise
 
 
-def _inspect(rows: DataFrame, batch_id: int) -> BatchReport:
-    """The first pass over a batch, which finds a malformed message before anything is written."""
-    started = time.time()
+def _tally(rows: DataFrame, sinks: Sequence[Sink]) -> list[Row]:
+    """The first pass over a batch, which finds a malformed message before anything is written.
+
+    It gives one row for each problem and each partition that the batch touches.
+    """
     problem = "problem" if "problem" in rows.columns else "string(NULL) AS problem"
     arrival = "unix_seconds(arrived_at)" if "arrived_at" in rows.columns else "bigint(NULL)"
-    by_problem = rows.groupBy(F.expr(problem)).agg(
-        F.count("*").alias("n_messages"),
+    keys = dict.fromkeys(key for sink in sinks for key in sink.tally_keys)
+    tallies = rows.groupBy(F.expr(problem), *keys).agg(
+        F.expr("count(*) AS n_messages"),
         F.sum(row_bytes(rows.schema)).alias("n_bytes"),
-        F.expr(f"array_compact(array(min({arrival}), max({arrival}))) AS arrivals"),
+        F.expr(f"min({arrival}) AS first_arrival"),
+        F.expr(f"max({arrival}) AS last_arrival"),
+        *(aggregate for sink in sinks for aggregate in sink.tally_aggregates),
     )
     try:
-        groups = by_problem.collect()
+        return tallies.collect()
     except Exception as failure:
         if complaint := re.search(rf"{MALFORMED_MESSAGE} [^:]*: \w+", str(failure)):
             raise MalformedMessageError(complaint[0]) from None
         raise
-    arrivals = [second for group in groups for second in group.arrivals]
+
+
+def _report(batch: Batch, started: float) -> BatchReport:
+    problems: Counter[str] = Counter()
+    for tally in batch.tallies:
+        if tally.problem:
+            problems[tally.problem] += tally.n_messages
+    arrived = [tally for tally in batch.tallies if tally.first_arrival is not None]
     return BatchReport(
-        batch_id=batch_id,
+        batch_id=batch.id,
         started=started,
-        n_messages=sum(group.n_messages for group in groups),
-        n_bytes=sum(group.n_bytes for group in groups),
-        problems={group.problem: group.n_messages for group in groups if group.problem},
-        first_arrival=min(arrivals, default=None),
-        last_arrival=max(arrivals, default=None),
+        n_messages=batch.n_messages,
+        n_bytes=batch.n_bytes,
+        problems=dict(problems),
+        first_arrival=min((tally.first_arrival for tally in arrived), default=None),
+        last_arrival=max((tally.last_arrival for tally in arrived), default=None),
     )
 
 

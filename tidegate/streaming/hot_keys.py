@@ -18,7 +18,7 @@ _EMPTY = {"counters": [], "n_keyed": 0}
 
 
 class HotKeySink(Sink):
-    """Summarises the text column `key`, ignoring nulls. The counters live in the ledger."""
+    """Summarises the non-null text column `key`. The counters live in the ledger."""
 
     def __init__(self, spark: SparkSession, state: str, n_counters: int = 400):
         super().__init__(spark, state)
@@ -30,18 +30,19 @@ class HotKeySink(Sink):
         n_keyed = summary["n_keyed"]
         least = n_keyed * (min_share - 1 / (self.n_counters + 1))
         hot = [(key, count, n_keyed) for key, count in summary["counters"] if count >= least]
-        return local_frame(self.spark, hot, "hot_key string, approx_messages bigint, n_keyed bigint")
+        schema = "hot_key string, approx_messages bigint, n_keyed bigint"
+        return local_frame(self.spark, hot, schema)
 
     def _prepare(self, batch: Batch, before: Plan | None) -> Plan:
         before = before or _EMPTY
-        keyed = batch.rows.where("key IS NOT NULL").select("key", F.lit(1).alias("n"))
+        keyed = batch.rows.selectExpr("key", "1 AS n")
         counters = local_frame(self.spark, before["counters"], "key string, n bigint")
         merged = keyed.union(counters).groupBy("key").agg(F.sum("n").alias("n"))
         top = merged.orderBy(F.desc("n"), "key").limit(self.n_counters + 1).collect()
         floor = top[-1].n if len(top) > self.n_counters else 0
         return {
             "counters": [(key, count - floor) for key, count in top if count > floor],
-            "n_keyed": before["n_keyed"] + keyed.count(),
+            "n_keyed": before["n_keyed"] + batch.n_messages,
         }
 
     def _publish(self, plan: Plan) -> None:

@@ -1,45 +1,41 @@
 """Commit time partitions once the event-time watermark has passed them.
 
-Rows of partitions that are still open are held back beside the table. When the watermark closes a
-partition, its rows are written as well-sized files and the partition is announced. A late row is
-never dropped: its partition is published and announced again, and no other is touched.
-
-The watermark is kept in the sink's own ledger rather than taken from Spark, whose watermark trails
-by a batch and would leave the last partitions of a run uncommitted.
+Each batch is written once, to a hidden folder of the table, where the files of open partitions
+stay. When the watermark closes a partition, its full files are moved into the table, its small
+ones are merged, and it is announced. A late row is never dropped: its partition is published and
+announced again, and no other is touched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.execution import run_together
-from tidegate.functions.clock import WATERMARK_DELAY_SECONDS
 from tidegate.functions.time_layout import TimeLayout
 from tidegate.operators.merge import without_repeats
-from tidegate.storage.files import literal_glob
+from tidegate.storage.files import for_each
 from tidegate.storage.ledger import Plan
-from tidegate.storage.partitions import partition_name, partition_values
+from tidegate.storage.partitions import partition_name, read_partitions
 from tidegate.storage.sized_writer import row_bytes
 from tidegate.storage.table import Change, PartitionedTable
 from tidegate.streaming.sink import Batch, TableSink
+from tidegate.streaming.watermark import NO_PROGRESS, WatermarkRule
 
 # Told the partitions of each commit after their data is in place; again if the commit is repeated.
 CommitPolicy = Callable[[Sequence[str]], None]
 
 
 class _Piece(NamedTuple):
-    """The rows that one batch brought to one partition, and the folder that holds them, if any."""
+    """The files that one batch wrote for an open partition, in that batch's staging folder."""
 
     partition: str
     due_at: int
-    newest: int
+    folder: str
     n_bytes: int
-    folder: str | None = None
 
 
 class CommitState(NamedTuple):
@@ -59,7 +55,8 @@ class PartitionCommitSink(TableSink):
     """Takes rows with an `event_time` and the partition values that `layout` gives it.
 
     A partition is due when the watermark reaches its end, or with `commit_delay_seconds` its start
-    plus that delay. With `event_id`, equal rows that have an id are stored only once.
+    plus that delay. It is then registered in the catalog and announced by the other `policies`.
+    With `event_id`, equal rows that have an id are stored only once.
     """
 
     def __init__(
@@ -69,20 +66,21 @@ class PartitionCommitSink(TableSink):
         state: str,
         *,
         policies: Iterable[CommitPolicy] = (),
-        watermark_delay_seconds: int = WATERMARK_DELAY_SECONDS,
+        watermark: WatermarkRule | None = None,
         commit_delay_seconds: int | None = None,
         event_id: str | None = None,
     ):
         super().__init__(table, state)
         self.layout = layout
-        self.policies = list(policies)
-        self._watermark_delay = watermark_delay_seconds
+        self.policies = [table.register, *policies]
+        self._watermark = watermark or WatermarkRule()
         self._event_id = event_id
         after_end = 0 if commit_delay_seconds is None else commit_delay_seconds - layout.seconds
-        self._measures = [
-            F.unix_seconds(layout.end()) + after_end,
-            F.max(F.unix_seconds("event_time")),
-            F.sum(row_bytes(table.columns)),
+        self.tally_keys = [*table.keys, *self._watermark.tally_keys]
+        self.tally_aggregates = [
+            (F.unix_seconds(layout.end()) + after_end).alias("due_at"),
+            F.expr("max(unix_seconds(event_time)) AS newest"),
+            F.sum(row_bytes(table.columns)).alias("table_bytes"),
         ]
 
     def state(self) -> CommitState:
@@ -96,8 +94,7 @@ class PartitionCommitSink(TableSink):
 
     def open_rows(self) -> DataFrame:
         """The rows that are held back until their partition closes."""
-        held = _held(self._ledger.last_plan())
-        return self._read_held(held) if held else self.table.read([])
+        return self._read(_held(self._ledger.last_plan()))
 
     def landed_rows(self) -> DataFrame:
         """All stored rows, committed or not."""
@@ -108,81 +105,107 @@ class PartitionCommitSink(TableSink):
         before = self._ledger.recover()
         if not (held := _held(before)):
             return []
-        plan = {"watermark": before["watermark"], "held": [], **self._stage_due(None, held)}
-        self._commit(before["batch_id"], plan)
+        no_rows = Batch(before["batch_id"], self.table.read([]), [])
+        plan = self._plan(no_rows, held, closed_until=max(piece.due_at for piece in held))
+        self._commit(no_rows.id, before | plan)
         return sorted({piece.partition for piece in held})
 
     def _prepare(self, batch: Batch, before: Plan | None) -> Plan:
-        keys = self.table.keys
-        measured = batch.rows.groupBy(*keys).agg(*self._measures).collect()
-        arrived = [_Piece(partition_name(keys, row), *row[len(keys) :]) for row in measured]
-        marks = [piece.newest - self._watermark_delay for piece in arrived]
-        if before and before["watermark"] is not None:
-            marks.append(before["watermark"])
-        watermark = max(marks, default=None)
-
-        pieces = _held(before) + arrived
-        rows = batch.rows.select(self.table.schema.names)
-        waiting = [piece for piece in pieces if piece.due_at > watermark]
-        due = [piece for piece in pieces if piece.due_at <= watermark]
-        waits = self._lies_in(piece for piece in waiting if not piece.folder)
-        held, plan = run_together(
-            self.spark,
-            lambda: self._hold(rows.where(waits), waiting),
-            lambda: self._stage_due(rows.where(~waits), due),
-        )
-        return {"watermark": watermark, "held": held, **plan}
-
-    def _hold(self, rows: DataFrame, waiting: Sequence[_Piece]) -> list[_Piece]:
-        """Write the waiting pieces that have no folder yet, and return all with their folders."""
-        if all(piece.folder for piece in waiting):
-            return list(waiting)
-        folder = self.table.scratch.new_path("open")
-        rows.write.parquet(folder)
-        return [piece._replace(folder=piece.folder or folder) for piece in waiting]
-
-    def _stage_due(self, batch_rows: DataFrame | None, due: Sequence[_Piece]) -> Plan:
-        """Stage the due pieces, which are those in `batch_rows` and those held before."""
-        released = [piece for piece in due if piece.folder]
-        stored = self.table.file_sizes({piece.partition for piece in due})
-        first = {piece.partition: piece.due_at for piece in due if piece.partition not in stored}
-        changes: list[Change] = []
-        if due:
-            sources = [batch_rows] if len(released) < len(due) else []
-            sources += [self._read_held(released)] if released else []
-            rows = reduce(DataFrame.unionByName, sources)
-            if self._event_id:
-                rows = without_repeats(rows, self._event_id, self.table.read(stored))
-            n_bytes = sum(piece.n_bytes for piece in due)
-            change = self.table.stage_append(rows, stored, n_bytes)
-            changes.append(change | {"marked": []} if self.table.mark in self.policies else change)
+        progress = self._watermark.advance(before or NO_PROGRESS, batch.tallies)
+        return self._plan(batch, _held(before), closed_until=progress["watermark"]) | progress
+
+    def _plan(self, batch: Batch, held: Sequence[_Piece], closed_until: int | None) -> Plan:
+        """Stage a batch, and plan the commit of all partitions that are due by `closed_until`."""
+        table = self.table
+        due_at = {piece.partition: piece.due_at for piece in held}
+        arrived: Counter[str] = Counter()
+        for tally in batch.tallies:
+            name = partition_name(table.keys, [tally[key] for key in table.keys])
+            arrived[name] += tally.table_bytes
+            due_at[name] = tally.due_at
+        due = {name for name in due_at if due_at[name] <= closed_until}
+        stored = table.file_sizes(due)
+
+        released = [piece for piece in held if piece.partition in due]
+        waiting = [piece for piece in held if piece.partition not in due]
+        n_sources = Counter([*arrived, *stored, *(piece.partition for piece in released)])
+        moved = {piece for piece in released if self._stays_as_is(piece, n_sources)}
+        merged = [piece for piece in released if piece not in moved]
+
+        changes = []
+        if arrived or merged:
+            change = self._stage(batch.rows, arrived, merged, stored, set(arrived) - due)
+            changes.append(change)
+            waiting += self._withheld_pieces(change, due_at)
+        for folder in sorted({piece.folder for piece in moved}):
+            changes.append(self._release(folder, moved))
+
+        written = {name for change in changes for name in change["written"]}
         return {
-            "changes": changes,
-            "first": sorted(first),
-            "due_since": min(first.values(), default=None),
-            "again": sorted(stored),
+            "changes": [self._left_to_policies(change) for change in changes],
+            "held": waiting,
             "released": sorted({piece.folder for piece in released}),
+            "first": sorted(written.difference(stored)),
+            "again": sorted(written.intersection(stored)),
+            "due_since": min((due_at[name] for name in written.difference(stored)), default=None),
         }
 
+    def _stays_as_is(self, piece: _Piece, n_sources: Mapping[str, int]) -> bool:
+        """Whether a piece needs no rewrite: it is all that its partition has, or is large."""
+        is_large = 2 * piece.n_bytes >= self.table.target_bytes
+        may_join_others = self.table.takes_more_files and not self._event_id
+        return n_sources[piece.partition] == 1 or (is_large and may_join_others)
+
+    def _stage(
+        self,
+        rows: DataFrame,
+        raw_bytes: Mapping[str, int],
+        merged: Sequence[_Piece],
+        stored: Mapping[str, Sequence[int]],
+        still_open: Iterable[str],
+    ) -> Change:
+        table = self.table
+        rows = rows.select(table.schema.names)
+        merged_bytes: Counter[str] = Counter()
+        for piece in merged:
+            merged_bytes[piece.partition] += piece.n_bytes
+        if merged:
+            rows = rows.unionByName(self._read(merged))
+        if self._event_id:
+            rows = without_repeats(rows, self._event_id, table.read(stored))
+        return table.stage_append(
+            rows, stored, raw_bytes=raw_bytes, stored_bytes=merged_bytes, withholding=still_open
+        )
+
+    def _withheld_pieces(self, change: Change, due_at: Mapping[str, int]) -> list[_Piece]:
+        folder, files = change["folder"], self.table.files
+        listed = for_each(lambda name: files.data_files(f"{folder}/{name}"), change["withheld"])
+        return [_Piece(name, due_at[name], folder, sum(listed[name].values())) for name in listed]
+
+    def _release(self, folder: str, moved: Iterable[_Piece]) -> Change:
+        """The change that moves those of the pieces that lie in one staging folder."""
+        leaving = {piece.partition for piece in moved if piece.folder == folder}
+        return self.table.change_from(folder, publishes=leaving.__contains__)
+
+    def _left_to_policies(self, change: Change) -> Change:
+        """The change without what the policies do once all of a commit's files are in place."""
+        marked = [] if self.table.mark in self.policies else change["marked"]
+        return change | {"register": False, "marked": marked}
+
     def _publish(self, plan: Plan) -> None:
         super()._publish(plan)
-        for change in plan["changes"]:
+        if committed := sorted(plan["first"] + plan["again"]):
             for announce in self.policies:
-                announce(change["written"])
+                announce(committed)
 
     def _tidy(self, plan: Plan) -> None:
-        super()._tidy(plan)
-        for folder in set(plan["released"]) - {piece.folder for piece in _held(plan)}:
-            self.table.scratch.discard(folder)
-
-    def _read_held(self, pieces: Sequence[_Piece]) -> DataFrame:
-        folders = sorted({literal_glob(piece.folder) for piece in pieces})
-        rows = self.spark.read.schema(self.table.schema).parquet(*folders)
-        return rows.where(self._lies_in(pieces))
-
-    def _lies_in(self, pieces: Iterable[_Piece]) -> Column:
-        wanted = {"/".join(partition_values(piece.partition).values()) for piece in pieces}
-        return F.concat_ws("/", *self.table.keys).isin(sorted(wanted))
+        used = {change["folder"] for change in plan["changes"]}.union(plan["released"])
+        for_each(self.table.scratch.discard, used - {piece.folder for piece in _held(plan)})
+
+    def _read(self, pieces: Sequence[_Piece]) -> DataFrame:
+        root = self.table.scratch.root
+        folders = [f"{piece.folder.removeprefix(f'{root}/')}/{piece.partition}" for piece in pieces]
+        return read_partitions(self.spark, root, self.table.schema, folders)
 
 
 def _held(plan: Plan | None) -> list[_Piece]:

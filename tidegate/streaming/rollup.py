@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.execution import cached
 from tidegate.functions.time_layout import DAILY
-from tidegate.storage.partitions import list_partitions, overwrite_partitions
-from tidegate.storage.table import PartitionedTable
+from tidegate.storage.partitions import list_partitions
+from tidegate.storage.table import PartitionedTable, TableEdit
 
 
 def daily_name_totals(events: DataFrame) -> DataFrame:
@@ -38,11 +39,12 @@ class DailyRollup:
         self.summary = PartitionedTable(hourly.spark, path, columns, DAILY.keys)
 
     def __call__(self, committed: Sequence[str]) -> None:
-        hourly = self._hourly
+        hourly, edit = self._hourly, TableEdit(self.summary)
+        days = {partition.partition("/")[0] for partition in committed}
         hours = [
             f"{day}/{hour}"
-            for day in {partition.partition("/")[0] for partition in committed}
+            for day in days
             for hour in list_partitions(hourly.files, f"{hourly.path}/{day}", hourly.keys[1:])
         ]
-        totals = daily_name_totals(hourly.read(hourly.marked(hours)))
-        overwrite_partitions(totals.hint("rebalance", "logday"), self.summary.path, DAILY.keys)
+        with cached(daily_name_totals(hourly.read(hourly.marked(hours)))) as totals:
+            edit.commit(self.summary.stage(totals, replacing=days))

@@ -3,24 +3,41 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from tidegate.storage.ledger import Ledger, Plan
 from tidegate.storage.table import PartitionedTable
 
 
 class Batch(NamedTuple):
-    """The rows of one micro-batch, and a bound on their size before encoding."""
+    """The rows of one micro-batch, with the `tallies` from the first pass over its messages."""
 
     id: int
     rows: DataFrame
-    at_most_bytes: int | None = None
+    tallies: Sequence[Row]
+
+    @property
+    def n_messages(self) -> int:
+        return sum(tally.n_messages for tally in self.tallies)
+
+    @property
+    def n_bytes(self) -> int:
+        """A bound on the size of the rows before encoding."""
+        return sum(tally.n_bytes for tally in self.tallies)
 
 
 class Sink(ABC):
-    """Commits batches through a ledger in the folder `state`, which belongs with the checkpoint."""
+    """Commits batches through a ledger in the folder `state`, which belongs with the checkpoint.
+
+    To save itself a pass over each batch, a sink can have the tallies split by its `tally_keys`
+    and extended by its `tally_aggregates`.
+    """
+
+    tally_keys: Sequence[str] = ()
+    tally_aggregates: Sequence[Column] = ()
 
     def __init__(self, spark: SparkSession, state: str):
         self.spark = spark
@@ -70,4 +87,6 @@ class AppendSink(TableSink):
     """Adds each batch to a table as new files, so that the table can itself be read as a stream."""
 
     def _prepare(self, batch: Batch, before: Plan | None) -> Plan:
-        return {"changes": [self.table.stage(batch.rows, at_most_bytes=batch.at_most_bytes)]}
+        if not batch.n_messages:
+            return {"changes": []}
+        return {"changes": [self.table.stage(batch.rows, raw_bytes=batch.n_bytes)]}

@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidegate.functions.clock import WATERMARK_DELAY_SECONDS
+from tidegate.operators.decode import is_bad
+from tidegate.sources.formats import TOPIC_POSITION, MessageFormat
+
+
+def typed_events(decoded: DataFrame, message_format: MessageFormat) -> DataFrame:
+    """The position, fields and event time of each good message of a topic."""
+    columns = [*TOPIC_POSITION.names, *message_format.fields.names, "event_time"]
+    return decoded.where(~is_bad()).select(columns)
 
 
 def declare_source_table(

@@ -9,8 +9,7 @@ from tidegate.functions.clock import MINUTE
 from tidegate.operators.segments import RollRule
 from tidegate.storage.files import literal_glob
 from tidegate.storage.ledger import Plan
-from tidegate.storage.partitions import partitioned_writer
-from tidegate.storage.scratch import Scratch
+from tidegate.storage.scratch import Scratch, file_writer, id_of
 from tidegate.streaming.sink import Batch, Sink
 
 # When a file of the archive is closed at the latest.
@@ -50,7 +49,7 @@ class TextArchiveSink(Sink):
             (F.monotonically_increasing_id() % _ROW_NUMBERS_PER_TASK).alias("row_no"),
         )
         heaviest = records.groupBy("task").agg(F.sum("size").alias("size")).agg(F.max("size"))
-        if (heaviest.first()[0] or 0) <= self.max_bytes:
+        if batch.n_bytes <= self.max_bytes or heaviest.first()[0] <= self.max_bytes:
             parts, opens_file = [], F.col("row_no") == 0
         else:
             # Records are cut by where they start, which leaves half a file for the last one.
@@ -65,12 +64,12 @@ class TextArchiveSink(Sink):
         needs_mark = opens_file & F.col("payload").startswith(_BYTE_ORDER_MARK)
         line = F.concat(F.when(needs_mark, _BYTE_ORDER_MARK).otherwise(""), "payload")
         folder = self._scratch.new_path("text")
-        partitioned_writer(records.select(line, *parts), parts).text(folder)
+        file_writer(records.select(line, *parts)).partitionBy(*parts).text(folder)
         return {"folder": folder}
 
     def _publish(self, plan: Plan) -> None:
-        unique = plan["folder"].rpartition("-")[2]
-        self._scratch.move_data(plan["folder"], f"{self.path}/batch-{plan['batch_id']:09d}-{unique}")
+        name = f"batch-{plan['batch_id']:09d}-{id_of(plan['folder'])}"
+        self._scratch.move_data(plan["folder"], f"{self.path}/{name}")
 
     def _tidy(self, plan: Plan) -> None:
         self._scratch.discard(plan["folder"])

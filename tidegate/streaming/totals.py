@@ -30,12 +30,12 @@ def stage_totals(table: PartitionedTable, rows: DataFrame, folds: Folds) -> Chan
     totals = [fold(name).alias(name) for name, fold in folds.items()]
     with cached(rows.groupBy(*groups).agg(*totals)) as added:
         sizes = added.groupBy(*table.keys).agg(F.sum(row_bytes(table.columns))).collect()
-        stored = table.file_sizes(partition_name(table.keys, row) for row in sizes)
-        n_bytes = sum(row[-1] for row in sizes) + sum(map(sum, stored.values()))
+        raw_bytes = {partition_name(table.keys, row): row[-1] for row in sizes}
+        stored = {name: sum(files) for name, files in table.file_sizes(raw_bytes).items()}
         folded = added
         if stored:
             folded = table.read(stored).unionByName(added).groupBy(*groups).agg(*totals)
-        return table.stage(folded, replacing=stored, at_most_bytes=n_bytes)
+        return table.stage(folded, replacing=stored, raw_bytes=raw_bytes, stored_bytes=stored)
 
 
 class TotalsSink(TableSink):
@@ -84,6 +84,6 @@ class AdCountsSink(TableSink):
             changes = run_together(
                 self.spark,
                 lambda: stage_totals(self.table, placed, {"n_events": F.sum, "n_uuids": F.sum}),
-                lambda: self._seen.stage(new_ids, at_most_bytes=batch.at_most_bytes),
+                lambda: self._seen.stage(new_ids, raw_bytes=batch.n_bytes),
             )
         return {"changes": changes}
