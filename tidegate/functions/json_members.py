@@ -18,6 +18,7 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 # A JSON string, whole or cut off; group 1 is all that follows the opening quote.
 STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 
+_LEADING_PLAIN_MEMBER = r'\G([{,] ?"[^"\\]*+": ?)(?:(")[^"\\\x00-\x1f]*+"|([1-9])[0-9]*+)'
 _TAG = "s"
 _INTEGER = r"\A-?[0-9]+\z"
 
@@ -33,9 +34,12 @@ def parse_members(text: Column | str) -> Column:
     return F.from_json(tagged, "map<string, string>", STANDARD_JSON)
 
 
-def has_member(members: Column, name: str) -> Column:
-    """Whether a member has exactly that name, even if its value is null."""
-    return F.map_contains_key(members, _TAG + name)
+def without_plain_values(text: Column | str) -> Column:
+    """A payload with its leading strings emptied and its numbers cut to one digit.
+
+    That keeps its names and types, and whether it is valid, but leaves few distinct texts.
+    """
+    return F.regexp_replace(text, _LEADING_PLAIN_MEMBER, "$1$2$2$3")
 
 
 def member(members: Column | str, name: str) -> Column:

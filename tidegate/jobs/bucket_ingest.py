@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegate.jobs.base import Job
 from tidegate.jobs.settings import StreamSettings, required
@@ -13,10 +14,19 @@ from tidegate.sources.formats import DEVICE_RECORD
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES
 from tidegate.streaming.buckets import BucketSink, FolderRule
 
+# The problem of a record that is dropped because its name is null or absent.
+NO_NAME = "no_name"
+
+
+def device_records(raw: DataFrame) -> DataFrame:
+    """All device records with their `problem`, and the sentinel in place of each unreadable one."""
+    records = decode_with_sentinel(raw, DEVICE_RECORD).drop("payload")
+    return records.withColumn("problem", F.expr(f"nvl2(name, problem, '{NO_NAME}')"))
+
 
 def named_records(raw: DataFrame) -> DataFrame:
-    """Device records that have a name, with the sentinel in place of each unreadable one."""
-    return decode_with_sentinel(raw, DEVICE_RECORD).where("name IS NOT NULL").drop("payload")
+    """The `device_records` that get stored."""
+    return device_records(raw).where("name IS NOT NULL")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -31,7 +41,8 @@ class BucketSettings(StreamSettings):
 class BucketIngest(Job):
     """Device records into one Parquet folder per name, or into those that a caller's rule names.
 
-    A rule can use the record's fields and its envelope. Unreadable records are counted in the log.
+    A rule can use the record's fields and its envelope. Unreadable records, and those dropped for
+    having no name, are counted in each batch's report and in the log.
     """
 
     def __init__(
@@ -46,10 +57,10 @@ class BucketIngest(Job):
             rule=rule,
             target_bytes=settings.target_file_bytes,
         )
-        self.flow.route(self.buckets)
+        self.flow.route(self.buckets, takes=lambda problem: problem != NO_NAME)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return named_records(messages)
+        return device_records(messages)
 
     def compact(self) -> list[str]:
         """Merge the small files that the batches have left, while the job is stopped."""

@@ -52,6 +52,12 @@ class Settings:
     def checkpoint_folder(self) -> str:
         return self.checkpoint or f"{self.path.rstrip('/')}/_checkpoint"
 
+    def _json_object(self, name: str) -> dict[str, Any]:
+        try:
+            return dict(json.loads(getattr(self, name) or "{}").items())
+        except (ValueError, AttributeError):
+            raise SettingsError(f"{name} must be a JSON object") from None
+
     def _require(self, *names: str) -> None:
         if missing := [name for name in names if getattr(self, name) in (None, "")]:
             raise SettingsError(f"missing parameter: {', '.join(missing)}")
@@ -82,13 +88,7 @@ class LogSettings(Settings):
     def __post_init__(self) -> None:
         super().__post_init__()
         self.start()
-        self.connector_options()
-
-    def connector_options(self) -> dict[str, str]:
-        try:
-            return dict(json.loads(self.source_options or "{}").items())
-        except (ValueError, AttributeError):
-            raise SettingsError("source_options must be a JSON object") from None
+        self._json_object("source_options")
 
     def start(self) -> StartPosition:
         try:
@@ -99,14 +99,24 @@ class LogSettings(Settings):
 
 @dataclass(frozen=True, kw_only=True)
 class TopicSettings(LogSettings):
-    """`source` is a Kafka topic if `brokers` are given, and else the path of a topic's files."""
+    """`source` is a Kafka topic if `brokers` are given, and else the path of a topic's files.
+
+    start_offsets: where an earlier consumer left off, as a JSON object of topic partitions and
+        offsets, null meaning the oldest message. It takes the place of the start position.
+    """
 
     brokers: str | None = None
     consumer_group: str | None = None
+    start_offsets: str | None = None
+
+    def start(self) -> StartPosition:
+        if offsets := self._json_object("start_offsets"):
+            return StartPosition.at_offsets({int(key): offsets[key] for key in offsets})
+        return super().start()
 
     def open_source(self) -> Source:
         if self.brokers:
-            options = self.connector_options()
+            options = self._json_object("source_options")
             return KafkaTopic(self.brokers, self.source, self.consumer_group, options)
         return FileLog(self.source, TOPIC_MESSAGE, self.max_batch_bytes)
 
@@ -144,7 +154,7 @@ class StreamSettings(LogSettings):
                 self.region,
                 self.access_key,
                 self.secret_key,
-                extra_options=self.connector_options(),
+                extra_options=self._json_object("source_options"),
             )
         if self.source_format == "text":
             return TextLines(self.source, self.max_batch_bytes)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +12,11 @@ from tidegate.execution import with_column_once
 from tidegate.functions.clock import DAY, HOUR, parse_iso_milliseconds, period_start
 from tidegate.functions.json_members import (
     STRING_TOKEN,
-    has_member,
     json_type,
     member,
     parse_members,
     string_content,
+    without_plain_values,
 )
 from tidegate.functions.time_layout import HOURLY
 from tidegate.operators.decode import (
@@ -99,46 +102,60 @@ def _with_members(messages: DataFrame) -> DataFrame:
 
 def field_states(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """By hour of arrival, how often each field of a good message is absent, null or empty."""
-    members = F.col("members")
+    names = message_format.fields.names
 
     def tally(name: str) -> Column:
-        value = member(members, name)
-        n_present, n_values = F.count_if(has_member(members, name)), F.count(value)
-        n_empty = F.count_if(string_content(value) == "")
+        n_values = F.count(name)
+        n_null = F.count_if(F.isnull(name) & F.array_contains("sent", name))
+        n_empty = F.count_if(F.octet_length(name) == 0)
         return F.struct(
             F.lit(name).alias("field_name"),
-            (F.count("*") - n_present).alias("n_absent"),
-            (n_present - n_values).alias("n_null"),
+            (F.count("*") - n_values - n_null).alias("n_absent"),
+            n_null.alias("n_null"),
             n_empty.alias("n_empty"),
             (n_values - n_empty).alias("n_filled"),
         )
 
+    # Only where a field has no value does it take a second parse to tell null from absent.
+    lacks_value = reduce(or_, map(F.isnull, names))
+    good = decode(messages, message_format).where(~is_bad())
     return (
-        _with_members(messages)
-        .where(malformation(members, message_format).isNull())
+        with_column_once(good, "sent", F.when(lacks_value, F.json_object_keys("payload")))
         .groupBy(period_start("arrived_at", HOUR).alias("hour_start"))
-        .agg(F.array(*map(tally, message_format.fields.names)).alias("fields"))
+        .agg(F.array(*map(tally, names)).alias("fields"))
         .select("hour_start", F.inline("fields"))
     )
 
 
 def observed_fields(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
-    """Each top-level field and JSON type that occurs, since when, and whether it is declared."""
+    """Each top-level field and JSON type that occurs, since when, and whether it is declared.
+
+    Payloads that differ only in plain values are counted first, and parsed as one.
+    """
+    outlines = (
+        as_text(messages)
+        .groupBy(without_plain_values("payload").alias("payload"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+    )
     names = F.map_keys("members")
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    objects = _with_members(messages).withColumn("backward", F.when(has_repeats, F.reverse(names)))
-    is_last = F.array_position("backward", F.col("key")) == F.size("backward") - F.col("pos")
+    objects = _with_members(outlines).withColumn("backward", F.when(has_repeats, F.reverse(names)))
+    is_last = F.expr("array_position(backward, key) = size(backward) - pos")
     return (
-        objects.select("arrived_at", "backward", F.posexplode("members"))
-        .where(F.col("backward").isNull() | is_last)
+        objects.select("*", F.posexplode("members"))
+        .where(F.isnull("backward") | is_last)
         .groupBy(
             string_content(F.col("key")).alias("field_name"),
             json_type(F.col("value")).alias("json_type"),
         )
         .agg(
-            F.count("*").alias("n_messages"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
+            F.sum("n_messages").alias("n_messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("is_declared", F.col("field_name").isin(message_format.fields.names))
     )
@@ -155,7 +172,7 @@ def date_agreement(ad_events: DataFrame) -> DataFrame:
     )
     verdicts = ["n_unreadable", "n_equal", "n_same_day", "n_other_day"]
     return (
-        ad_events.withColumn("stated", parse_iso_milliseconds(F.col("date")))
+        with_column_once(ad_events, "stated", parse_iso_milliseconds(F.col("date")))
         .withColumn("verdict", verdict)
         .groupBy(period_start("event_time", HOUR).alias("hour"))
         .agg(

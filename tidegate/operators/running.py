@@ -44,9 +44,9 @@ def with_preceding(
 ) -> DataFrame:
     """Add each total over the rows that precede a row in its group.
 
-    Keys are never null. The first column of `order` is a 64-bit integer on which only few rows of
-    a group tie. Before a group's first row, sums are 0 and extremes are null. The rows are read
-    twice, so materialize them if they are costly.
+    The first column of `order` is a 64-bit integer on which only few rows of a group tie. Before a
+    group's first row, sums are 0 and extremes are null. The rows are read twice, so materialize
+    them if they are costly.
     """
     blocks = {f"_block{shift}": F.shiftright(order[0], shift) for shift in _BLOCK_SHIFTS}
     scanned = _scan(rows.withColumns(blocks), list(keys), list(blocks), list(order), totals)
@@ -71,7 +71,12 @@ def _scan(
     )
     of_blocks = {f"_to_{name}": each._replace(value=f"_in_{name}") for name, each in totals.items()}
     carried = _scan(per_block, keys, blocks[:-1], blocks[-1:], of_blocks)
-    joined = rows.join(carried.select(*keys, *blocks, *of_blocks), keys + blocks)
+    # A null-safe join adds no filters to its sides, so Spark shares their scans between levels.
+    matching = {name: f"_of{len(blocks)}_{name}" for name in keys + blocks}
+    joined = rows.join(
+        carried.select(*matching, *of_blocks).withColumnsRenamed(matching),
+        [F.expr(f"`{name}` <=> `{other}`") for name, other in matching.items()],
+    )
     return joined.withColumns(
         {name: total.combine(F.col(f"_to_{name}"), inside[name]) for name, total in totals.items()}
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidegate.functions.clock import DAY, HOUR, period_second, utc
 from tidegate.storage.scratch import materialize
 
-# 2**14 registers: at most 16 KiB for a sketch, and a standard error of 0.8%.
+# A theta sketch keeps the 2**14 smallest hashes: at most 128 KiB, and a standard error of 0.8%.
+# Unlike that of Spark's HLL sketch, its estimate doesn't depend on the order of rows or merges.
 _SKETCH_LOG_SIZE = 14
 _HOURS = DAY // HOUR
 
@@ -20,15 +21,16 @@ def hourly_sketches(rows: DataFrame, device: str) -> DataFrame:
     # Sketches ignore empty text, so they are fed a hash.
     hashed = F.when(F.isnotnull(device), F.xxhash64(device))
     return rows.groupBy("logday", "h").agg(
-        F.count("*").alias("n_rows"), F.hll_sketch_agg(hashed, _SKETCH_LOG_SIZE).alias("sketch")
+        F.count("*").alias("n_rows"), F.theta_sketch_agg(hashed, _SKETCH_LOG_SIZE).alias("sketch")
     )
 
 
 def distinct_by_grain(sketches: DataFrame) -> DataFrame:
     """Rows and estimated devices for each hour, for each day and for all, from hourly sketches."""
+    merged = F.theta_union_agg("sketch", _SKETCH_LOG_SIZE)
     totals = [
         F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
-        F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).alias("approx_devices"),
+        F.zeroifnull(F.theta_sketch_estimate(merged)).alias("approx_devices"),
     ]
     hours, days, overall = (
         sketches.groupBy(*keys).agg(*totals).select(F.lit(grain).alias("grain"), "*")

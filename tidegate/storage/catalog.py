@@ -19,11 +19,6 @@ class TableMismatchError(ValueError):
     """A table exists, but with other columns, partition keys or location than the job declares."""
 
 
-def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create a database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_dotted(name)} {_location_clause(location)}")
-
-
 class CatalogTable:
     """A table by its dotted name. It shows the rows of its registered partitions only."""
 
@@ -85,8 +80,12 @@ class CatalogTable:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._quoted}").collect()
         return [(row.col_name, row.data_type) for row in described]
 
-    def read(self) -> DataFrame:
+    def refresh(self) -> None:
+        """Have the session forget which files it has seen in the table."""
         self.spark.catalog.refreshTable(self._quoted)
+
+    def read(self) -> DataFrame:
+        self.refresh()
         return self.spark.table(self._quoted)
 
     def partitions(self) -> list[str]:
@@ -133,8 +132,8 @@ def _literal(text: str | None) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
-def _location_clause(location: str | None) -> str:
-    return f"LOCATION {_literal(location)}" if location else ""
+def _location_clause(location: str) -> str:
+    return f"LOCATION {_literal(location)}"
 
 
 def _ddl(fields: Iterable[StructField]) -> str:

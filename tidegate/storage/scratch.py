@@ -31,7 +31,8 @@ def file_writer(rows: DataFrame, tag: str = "") -> DataFrameWriter:
 
 
 def unique_id() -> str:
-    return uuid.uuid4().hex[:20]
+    """A random name. It starts with a letter, so that Spark never takes it for a number."""
+    return f"x{uuid.uuid4().hex[:20]}"
 
 
 def id_of(scratch_path: str) -> str:
@@ -81,7 +82,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tidegate-"))
     return context.getCheckpointDir()

@@ -251,6 +251,8 @@ class PartitionedTable:
         self.mark(written.intersection(change["marked"]))
         if change["register"]:
             self.register(change["written"])
+        if replaced and self.catalog:
+            self.catalog.refresh()
 
     def drop(self, partitions: Sequence[str]) -> None:
         """Take partitions out of the catalog, and then out of the table's folders.
