@@ -56,7 +56,8 @@ def test_dead_letters_are_kept_and_repaired_once(work, topic, settings):
     kept = job.quarantine.read().select("topic_offset", "reason")
     assert_same_rows(kept, [(1, "not_object"), (2, "wrong_type")])
 
-    repair = AdLogIngest(work.spark, ad_settings(work, job.quarantine.path, on_bad_message="repair"))
+    from_quarantine = ad_settings(work, job.quarantine.path, on_bad_message="repair")
+    repair = AdLogIngest(work.spark, from_quarantine)
     for _ in range(2):
         repair.catch_up()
         repair.drain()

@@ -64,8 +64,13 @@ _VALUES = st.recursive(
     max_leaves=3,
 )
 _MEMBERS = st.lists(st.tuples(st.sampled_from([*AD_EVENT.fields.names, "x"]), _VALUES), max_size=5)
-_OBJECTS = _MEMBERS.map(lambda pairs: "{" + ",".join(f'"{k}": {json.dumps(v)}' for k, v in pairs) + "}")
-_PAYLOADS = _OBJECTS | st.builds(lambda text, at: text[:at] + text[at + 1 :], _OBJECTS, st.integers(0, 40))
+
+
+@st.composite
+def objects_that_may_lack_a_character(draw) -> str:
+    text = "{" + ",".join(f'"{name}": {json.dumps(value)}' for name, value in draw(_MEMBERS)) + "}"
+    lost = draw(st.integers(0, 2 * len(text)))
+    return text[:lost] + text[lost + 1 :]
 
 
 @settings(
@@ -76,7 +81,7 @@ _PAYLOADS = _OBJECTS | st.builds(lambda text, at: text[:at] + text[at + 1 :], _O
     phases=["generate"],
     suppress_health_check=list(HealthCheck),
 )
-@given(st.lists(_PAYLOADS, min_size=60, max_size=60))
+@given(st.lists(objects_that_may_lack_a_character(), min_size=60, max_size=60))
 def test_random_payloads(spark, payloads):
     assert_decodes_like_python(spark, payloads)
 

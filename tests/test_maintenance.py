@@ -14,6 +14,7 @@ from tidegate.operators import maintenance
 from tidegate.operators.merge import KeyedTable
 from tidegate.sources.formats import DEVICE_EVENT
 from tidegate.storage.table import PartitionedTable
+from tidegate.streaming.rollup import DailyRollup
 
 
 @pytest.fixture
@@ -53,6 +54,36 @@ def test_compaction(table, monkeypatch, is_own):
     assert maintenance.compact(table) == []
 
 
+@pytest.mark.parametrize("is_own", [True, False])
+def test_compaction_leaves_full_files_alone(work, monkeypatch, is_own):
+    table = PartitionedTable(work.spark, work.claim("t"), "v string", ["k"], target_bytes=40_000)
+    rows = work.spark.range(1500).selectExpr("sha2(string(id), 256) AS v", "'mixed' AS k")
+    table.append(rows)
+    full, late = set(data_files(table.path)), [("late", "mixed"), ("late", "small")]
+    for _ in range(3):
+        table.append(frame(table, *late))
+    if not is_own:
+        begin_another_run(monkeypatch)
+
+    crash_at_every_step(lambda: maintenance.compact(table, partitions_per_commit=1))
+    assert len(full) > 1 and full < set(data_files(table.path))
+    assert len(data_files(table.path)) == len(full) + 2
+    assert_same_rows(table.read(), rows_of(rows) + 3 * late)
+
+
+def test_the_daily_summary_reads_marked_hours_and_refreshes_changed_days(work, table):
+    rollup = DailyRollup(table, work.claim("summary"))
+    yesterday = ("z", None, 0, "2024-10-26", "05")
+    table.append(frame(table, yesterday, row("a", "09:00"), row("unmarked", "10:00")))
+    table.mark(["logday=2024-10-26/h=05", hour("09")])
+    assert rollup.refresh() == ["logday=2024-10-26", f"logday={DAY}"]
+    assert rollup.refresh() == []
+
+    table.append(frame(table, row("a", "09:30")))
+    assert rollup.refresh() == [f"logday={DAY}"]
+    assert_same_rows(rollup.summary.read(), [(None, 1, 1, 1, "2024-10-26"), ("ping", 2, 1, 1, DAY)])
+
+
 def test_a_range_read_opens_no_other_file(table):
     inside = [row("a", "09:59"), row("misfiled", "23:00", h="10")]
     table.append(frame(table, *inside, row("b", "11:00"), row("unpadded", "09:00", h="9")))
@@ -79,7 +110,8 @@ def test_backfill(table):
     table.append(frame(table, row("kept", "08:00"), row("wrong", "09:00"), row("gone", "10:00")))
     before = data_files(table.path)
     good = [row("a", "09:10"), row("a", "09:10"), row("b", "11:59")]
-    events = frame(table, *good, row("after", "12:00")).withColumn("event_time", event_time("ctime"))
+    events = frame(table, *good, row("after", "12:00"))
+    events = events.withColumn("event_time", event_time("ctime"))
     for _ in range(2):
         maintenance.backfill(table, HOURLY, events, at("09:00"), at("12:00"))
         assert_same_rows(table.catalog.read(), [row("kept", "08:00"), *good])

@@ -81,7 +81,7 @@ def test_kafka_options():
         source_options='{"kafka.security.protocol": "SSL"}',
     )
     topic = settings.open_source()
-    assert topic.options(StartPosition(), cores=4).items() >= {
+    assert topic.options(StartPosition(), n_cores=4).items() >= {
         ("kafka.bootstrap.servers", "broker:9092"),
         ("subscribe", "ads"),
         ("kafka.group.id", "g"),
@@ -89,15 +89,16 @@ def test_kafka_options():
         ("minPartitions", "4"),
         ("kafka.security.protocol", "SSL"),
     }
-    at_noon = topic.options(StartPosition("AT_TIMESTAMP", at("12:00")), cores=4)
+    at_noon = topic.options(StartPosition("AT_TIMESTAMP", at("12:00")), n_cores=4)
     assert at_noon["startingTimestamp"] == str(ms("12:00"))
-    resumed = topic.options(StartPosition.at_offsets({0: 17, 1: None}), cores=4)
+    resumed = topic.options(StartPosition.at_offsets({0: 17, 1: None}), n_cores=4)
     assert json.loads(resumed["startingOffsets"]) == {"ads": {"0": 17, "1": -2}}
 
 
 def test_kafka_records_get_the_topic_envelope(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    messages = KafkaTopic.as_messages(local_frame(spark, [(None, b"{}", 2, 9, at("12:00"))], schema))
+    records = local_frame(spark, [(None, b"{}", 2, 9, at("12:00"))], schema)
+    messages = KafkaTopic.as_messages(records)
     assert messages.schema == TOPIC_MESSAGE
     assert rows_of(messages) == [(2, 9, ms("12:00") * 1000, None, "{}")]
 

@@ -86,13 +86,13 @@ def test_full_files_of_an_open_hour_are_moved_and_only_small_ones_rewritten(work
     topic.send(*(device("10:10", noise.randbytes(40).hex()) for _ in range(1500)))
     job.catch_up()
     full = {path.name for path in local(job.table.scratch.root).rglob("*.parquet")}
-    for payloads in ([device("10:20")], [device("10:30"), device("12:00")]):
+    for payloads in ([device("10:20")], [device("10:30"), device("12:00")], [device("10:40")]):
         topic.send(*payloads)
         job.catch_up()
 
     published = {name.rpartition("/")[2] for name in data_files(job.table.path)}
     assert len(full) > 2 and full < published and len(published - full) == 1
-    assert job.table.read().count() == 1502
+    assert job.table.read().count() == 1503
 
 
 @pytest.mark.parametrize("versioned", [False, True])
@@ -190,15 +190,16 @@ def test_a_reader_of_a_versioned_table_outlives_a_republish(work, topic):
     topic.send(device("09:20", "late"))
     job.catch_up()
     assert ids(reader) == ["a"]
+    assert job.table.retire_versions(keep=2) == []
+    assert len(job.table.retire_versions(keep=1)) == len(data_files(job.table.path)) == 1
     assert ids(job.table.catalog.read()) == ["a", "late"]
-    assert len(job.table.superseded()) == 1
 
 
 def test_a_running_job_commits_what_arrives_and_offers_its_source_to_sql(work, topic):
     job = hourly(work, topic, trigger_seconds=1, source_table=work.name)
     running = job.start()
-    windows = work.spark.sql(f"SELECT count(*) FROM {work.name} GROUP BY window(event_time, '1 hour')")
-    closed = windows.writeStream.format("memory").queryName(f"{work.name}_closed")
+    windows = f"SELECT count(*) FROM {work.name} GROUP BY window(event_time, '1 hour')"
+    closed = work.spark.sql(windows).writeStream.format("memory").queryName(f"{work.name}_closed")
     counting = closed.start(checkpointLocation=work.claim("windows"))
     try:
         topic.send(device("09:10", "a"), device("09:20", "b"), device("12:00", "c"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.logs import at
 from tidegate.execution import local_frame
-from tidegate.functions.clock import event_time
+from tidegate.functions.clock import FIRST_SECOND, LAST_SECOND, event_time
 from tidegate.functions.time_layout import DAILY, HOURLY, MINUTELY, layout_with_keys
 
 
@@ -71,6 +71,15 @@ def test_a_local_partition_ends_when_the_clock_leaves_it_for_good(
     assert rows_of(found) == [(name, ends[name]) for name in names[:24]]
 
 
+@pytest.mark.parametrize("zone", ["Europe/Berlin", "America/New_York"])
+def test_the_first_and_last_event_times_have_local_partitions_that_end(spark, zone):
+    layout = HOURLY.in_zone(zone)
+    rows = local_frame(spark, [(FIRST_SECOND,), (LAST_SECOND,)], "second bigint")
+    placed = rows.withColumns(layout.values(F.timestamp_seconds("second")))
+    for second, end in rows_of(placed.select("second", F.unix_seconds(layout.end()))):
+        assert second < end <= second + 3600
+
+
 def test_unknown_zones_and_keys_are_refused():
     with pytest.raises(ValueError, match="Mars/Olympus"):
         HOURLY.in_zone("Mars/Olympus")

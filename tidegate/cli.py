@@ -5,12 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import MISSING, fields
 
 from pyspark.sql import SparkSession
 
-from tidegate.functions.time_layout import layout_with_keys
+from tidegate.functions.time_layout import TimeLayout, layout_with_keys
 from tidegate.jobs.archive import ArchiveSettings, TextArchive
 from tidegate.jobs.bucket_ingest import BucketIngest, BucketSettings
 from tidegate.jobs.counters import AdCounts, DecodeQuality
@@ -33,6 +33,7 @@ from tidegate.session import build_session
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES
 from tidegate.storage.table import PartitionedTable
 from tidegate.storage.versioned import VersionedTable
+from tidegate.streaming.rollup import DailyRollup
 
 JOBS = {
     "ad-log": (AdLogIngest, AdLogSettings),
@@ -47,13 +48,6 @@ JOBS = {
     "ad-counts": (AdCounts, TopicSettings),
 }
 
-_UPKEEP = {
-    "compact": "Merge the small files of each partition.",
-    "register": "Make the catalog show every stored partition that names a real time.",
-    "expire": "Drop the partitions that end at or before a cutoff.",
-    "refile": "Move each row to the partition of its event time.",
-}
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
@@ -107,17 +101,24 @@ def _add_finish(job: argparse.ArgumentParser, method: str, purpose: str) -> None
 
 
 def _add_upkeep(parser: argparse.ArgumentParser) -> None:
-    tasks = parser.add_subparsers(dest="task", required=True)
-    parser.set_defaults(run=_run_upkeep)
-    added = {name: tasks.add_parser(name, help=purpose) for name, purpose in _UPKEEP.items()}
-    for task in added.values():
+    tasks = parser.add_subparsers(required=True)
+
+    def add(run: Callable[[argparse.Namespace], None], **required: str) -> None:
+        task = tasks.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__)
+        task.set_defaults(run=run)
         task.add_argument("table", help="the table's name in the catalog")
         task.add_argument("--zone", default="UTC", help="the zone of the partition values")
         task.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
         task.add_argument("--versioned", action="store_true", help="the table keeps versions")
-    added["expire"].add_argument("--cutoff", required=True, help="an ISO time")
-    added["refile"].add_argument("--time-field", required=True, help="epoch milliseconds")
-    added["refile"].add_argument("--quarantine-path", required=True, help="for rows without a time")
+        for name, meaning in required.items():
+            task.add_argument(f"--{name.replace('_', '-')}", required=True, help=meaning)
+
+    add(_compact)
+    add(_register)
+    add(_expire, cutoff="an ISO time")
+    add(_refile, time_field="holds epoch milliseconds", quarantine_path="for rows without a time")
+    add(_summarise, summary_path="where the summary is kept")
+    add(_retire_versions, keep="how many versions of each partition stay")
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
@@ -139,20 +140,46 @@ def _run_job(arguments: argparse.Namespace) -> None:
         print(*getattr(job, arguments.finish)(), sep="\n")
 
 
-def _run_upkeep(arguments: argparse.Namespace) -> None:
-    """Run one task and print the partitions that it acted on."""
+def _table(arguments: argparse.Namespace) -> PartitionedTable:
     table_class = VersionedTable if arguments.versioned else PartitionedTable
-    table = table_class.named(_session(arguments), arguments.table, arguments.target_file_bytes)
-    if arguments.task == "compact":
-        print(*maintenance.compact(table), sep="\n")
-        return
-    layout = layout_with_keys(table.keys).in_zone(arguments.zone)
-    if arguments.task == "register":
-        print(*maintenance.register_valid_partitions(table, layout), sep="\n")
-    elif arguments.task == "expire":
-        print(*maintenance.expire(table, layout, arguments.cutoff), sep="\n")
-    else:
-        maintenance.refile(table, layout, arguments.time_field, arguments.quarantine_path).show()
+    return table_class.named(_session(arguments), arguments.table, arguments.target_file_bytes)
+
+
+def _table_and_layout(arguments: argparse.Namespace) -> tuple[PartitionedTable, TimeLayout]:
+    table = _table(arguments)
+    return table, layout_with_keys(table.keys).in_zone(arguments.zone)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files of each partition."""
+    print(*maintenance.compact(_table(arguments)), sep="\n")
+
+
+def _register(arguments: argparse.Namespace) -> None:
+    """Make the catalog show every stored partition that names a real time."""
+    print(*maintenance.register_valid_partitions(*_table_and_layout(arguments)), sep="\n")
+
+
+def _expire(arguments: argparse.Namespace) -> None:
+    """Drop the partitions that end at or before a cutoff."""
+    print(*maintenance.expire(*_table_and_layout(arguments), arguments.cutoff), sep="\n")
+
+
+def _refile(arguments: argparse.Namespace) -> None:
+    """Move each row to the partition of its event time."""
+    table, layout = _table_and_layout(arguments)
+    maintenance.refile(table, layout, arguments.time_field, arguments.quarantine_path).show()
+
+
+def _summarise(arguments: argparse.Namespace) -> None:
+    """Bring the daily summary of an hourly device table up to date."""
+    print(*DailyRollup(_table(arguments), arguments.summary_path).refresh(), sep="\n")
+
+
+def _retire_versions(arguments: argparse.Namespace) -> None:
+    """Retire the old versions of a versioned table."""
+    table = VersionedTable.named(_session(arguments), arguments.table)
+    print(*table.retire_versions(int(arguments.keep)), sep="\n")
 
 
 def _run_plan(arguments: argparse.Namespace) -> None:

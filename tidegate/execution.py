@@ -17,8 +17,16 @@ from pyspark.sql.types import StructType
 MAX_BROADCAST_ROWS = 100_000
 
 
+def cores(spark: SparkSession) -> int:
+    """The cores that the application has or may get; executors may not have started yet."""
+    limits = ("spark.executor.instances", "spark.dynamicAllocation.maxExecutors")
+    n_executors = max(int(spark.conf.get(name, "0")) for name in limits)
+    planned = n_executors * int(spark.conf.get("spark.executor.cores", "1"))
+    return max(spark.sparkContext.defaultParallelism, planned)
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a small stage should use: no more than there are cores to run them."""
+    """How many tasks a small stage should use: no more than there are cores to run them now."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(spark.sparkContext.defaultParallelism, shuffle_partitions)
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.clock import DAY, HOUR, MINUTE, utc
 
-_DAY_AND_MINUTE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d\z"
+# A local clock can show the years 0 and 10000 for an instant in the years 1 to 9999.
+_UTC_YEAR, _LOCAL_YEAR = r"(?!0000)\d{4}", r"(\d{4}|\+10000)"
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,8 @@ class TimeLayout:
         day, hour, minute = [*map(F.col, self.keys), F.lit("00"), F.lit("00")][:3]
         text = F.concat(day, F.lit(" "), hour, F.lit(":"), minute)
         parsed = F.concat(text, F.lit(":00Z")).try_cast("timestamp")
-        return F.when(text.rlike(_DAY_AND_MINUTE), F.unix_seconds(parsed))
+        year = _UTC_YEAR if self.zone == "UTC" else _LOCAL_YEAR
+        return F.when(text.rlike(rf"\A{year}-\d\d-\d\d \d\d:\d\d\z"), F.unix_seconds(parsed))
 
 
 DAILY = TimeLayout(("logday",), DAY)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import MINUTE, period_start
-from tidegate.functions.time_layout import DAILY
+from tidegate.functions.clock import MINUTE, period_second, period_start
+from tidegate.functions.time_layout import DAILY, HOURLY
 from tidegate.jobs.base import Job
 from tidegate.jobs.settings import StreamSettings, TopicSettings
 from tidegate.operators.decode import decode, is_bad
@@ -65,7 +65,9 @@ class AdCounts(Job):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         decoded = decode(messages, AD_EVENT.keeping("uuid"))
-        return decoded.select("uuid", "ad_type", "event_time", "problem")
+        minute = period_second("event_time", MINUTE).alias("minute")
+        placed = decoded.withColumns(HOURLY.values("event_time"))
+        return placed.select("uuid", "ad_type", minute, *HOURLY.keys, "problem")
 
     def read(self) -> DataFrame:
         """The counts so far."""

@@ -230,4 +230,4 @@ class DeviceHourlyIngest(TableIngest):
             self.flow.route(self.buckets, select=lambda rows: rows.where("name IS NOT NULL"))
         if settings.summary_path:
             self.rollup = DailyRollup(self.table, settings.summary_path)
-            self.sink.policies.append(self.rollup)
+            self.sink.policies.append(self.rollup.after_commit)

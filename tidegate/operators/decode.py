@@ -8,9 +8,10 @@ its time field gives an event time in the years 1 to 9999.
 
 from __future__ import annotations
 
-from functools import cache, reduce
+from functools import lru_cache, reduce
 from operator import or_
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
@@ -47,23 +48,28 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
 
     `problem` is null for a message that can be stored. The fields of a bad message are null.
     """
-    parsing, outputs = _decoding_steps(message_format)
+    parsing, outputs = _decoding_steps(message_format, messages.sparkSession.sparkContext)
     rows = as_text(messages)
     for name, value in parsing.items():
         rows = with_column_once(rows, name, value)
     return _with_event_time(rows.withColumns(outputs).drop("_typed", "_members"), message_format)
 
 
-@cache
-def _decoding_steps(message_format: MessageFormat) -> tuple[dict[str, Column], dict[str, Column]]:
-    """The columns that parse a payload, each from those before it, and then the fields."""
+@lru_cache(maxsize=32)
+def _decoding_steps(
+    message_format: MessageFormat, context: SparkContext
+) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The columns that parse a payload, each from those before it, and then the fields.
+
+    Building them takes hundreds of calls to the JVM, so they are kept for as long as its `context`.
+    """
     schema = StructType([*message_format.fields]).add(_UNPARSED, StringType())
     options = STANDARD_JSON | {"columnNameOfCorruptRecord": _UNPARSED}
     # Only the few payloads that the typed parser refuses are parsed again, to learn why. That also
     # clears those whose mistyped field is repeated with a proper value.
     refused = F.isnotnull(f"_typed.{_UNPARSED}")
     is_worth_parsing = refused & F.rlike("payload", F.lit(_MAYBE_OBJECT))
-    reason = F.when(refused, malformation("_members", message_format))
+    reason = F.when(refused, _malformation("_members", message_format))
     parsing = {
         "_typed": F.from_json("payload", schema, options),
         "_members": F.when(is_worth_parsing, parse_members("payload")),
@@ -80,7 +86,7 @@ def as_text(messages: DataFrame) -> DataFrame:
     return messages
 
 
-def malformation(members: Column | str, message_format: MessageFormat) -> Column:
+def _malformation(members: Column | str, message_format: MessageFormat) -> Column:
     """Why the message with those parsed members is bad; null if it is good."""
     any_mistyped = reduce(or_, mistyped(members, message_format).values(), F.lit(False))
     return F.when(F.isnull(members), NOT_OBJECT).when(any_mistyped, WRONG_TYPE)

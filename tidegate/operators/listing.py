@@ -39,7 +39,8 @@ def _seconds_since(instant: Column | str, listing: DataFrame) -> Column:
 
 def _with_partition_end(folders: DataFrame, name: Column | str, layout: TimeLayout) -> DataFrame:
     """Add `ends_at`, which is null unless `name` is exactly that of a valid partition."""
-    return folders.withColumns(values_in_name(name, layout.keys)).withColumn("ends_at", layout.end())
+    with_values = folders.withColumns(values_in_name(name, layout.keys))
+    return with_values.withColumn("ends_at", layout.end())
 
 
 def merge_groups(listing: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

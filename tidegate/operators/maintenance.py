@@ -6,8 +6,8 @@ nothing more when it is run again. Stop the table's ingest while one of them edi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tidegate.execution import parallelism, run_together
 from tidegate.functions.clock import event_time, utc
 from tidegate.functions.time_layout import TimeLayout
 from tidegate.operators.decode import time_problem
-from tidegate.storage.partitions import partition_name, partitions_of
+from tidegate.storage.partitions import partition_of, partitions_of, sum_by_partition
 from tidegate.storage.scratch import file_writer, materialize
 from tidegate.storage.table import PartitionedTable, TableEdit
 
@@ -37,28 +37,36 @@ def restore_files(table: PartitionedTable, rows: DataFrame, file_name: str) -> N
     file_writer(one_file_each).partitionBy(*table.keys).parquet(table.path)
 
 
-def compact(table: PartitionedTable) -> list[str]:
-    """Merge the files of each partition that has several small ones. Returns those partitions."""
+def compact(table: PartitionedTable, partitions_per_commit: int = 2000) -> list[str]:
+    """Merge the small files of each partition that has several, and return those partitions.
+
+    Full files stay as they are. A large table is done in several commits, which bounds the space
+    for staging and the work that an interruption loses.
+    """
     edit = TableEdit(table)
-    scattered = _bytes_by(table.keys, table.file_summary().where("n_small > 1"))
-    if scattered:
-        change = table.stage(table.read(scattered), replacing=scattered, stored_bytes=scattered)
+    scattered = table.file_summary().where("n_small > 1").collect()
+    for some in batched(scattered, partitions_per_commit):
+        mixed = [partition_of(row, table.keys) for row in some if row.n_small < row.n_files]
+        all_small = [row for row in some if row.n_small == row.n_files]
+        whole = sum_by_partition(all_small, table.keys, "n_bytes")
+        change = table.stage_append(
+            table.read(whole),
+            table.stored_files(mixed),
+            raw_bytes={},
+            stored_bytes=whole,
+            replacing=whole,
+        )
         edit.commit(change | {"register": False})
-    return sorted(scattered)
+    return sorted(partition_of(row, table.keys) for row in scattered)
 
 
 def coarsen(fine: PartitionedTable, coarse: PartitionedTable) -> None:
     """Rewrite a table into one that is partitioned by the first of its keys only."""
     edit = TableEdit(coarse)
-    merged = _bytes_by(coarse.keys, fine.file_summary())
+    merged = sum_by_partition(fine.file_summary().collect(), coarse.keys, "n_bytes")
     edit.commit(coarse.stage(fine.read(), replacing=merged, stored_bytes=merged))
 
 
-def _bytes_by(keys: Sequence[str], file_summary: DataFrame) -> dict[str, int]:
-    totals = file_summary.groupBy(*keys).sum("n_bytes").collect()
-    return {partition_name(keys, row): row[-1] for row in totals}
-
-
 def read_range(
     table: PartitionedTable, layout: TimeLayout, start: Moment, end: Moment
 ) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from tidegate.execution import cached
 from tidegate.functions.clock import event_time
 from tidegate.functions.time_layout import TimeLayout
-from tidegate.storage.partitions import partition_name
+from tidegate.storage.partitions import partition_of, sum_by_partition
 from tidegate.storage.sized_writer import row_bytes
 from tidegate.storage.table import Change, PartitionedTable, TableEdit
 
@@ -63,27 +62,30 @@ class KeyedTable:
 
         Partitions that lose a row are rewritten. Those that only gain rows are appended to.
         """
-        table = self.table
         with cached(self._winners(rows)) as winners:
             # Once their size is known, few winners are broadcast and the table isn't shuffled.
             if not winners.count():
                 return None
             with cached(self._improvements(winners)) as changes:
-                moves = changes.groupBy("_from", *table.keys).agg(F.sum(row_bytes(table.columns)))
-                moves = moves.collect()
-                if not moves:
-                    return None
-                losing = {partition_name(table.keys, move[0]) for move in moves if move[0]}
-                gained: Counter[str] = Counter()
-                for move in moves:
-                    gained[partition_name(table.keys, move[1:])] += move[-1]
-                kept = table.read(losing).join(changes.select(self.key), self.key, "left_anti")
-                return table.stage_append(
-                    kept.unionByName(changes.select(kept.columns)),
-                    table.file_sizes(losing.union(gained)),
-                    raw_bytes=gained,
-                    replacing=losing,
-                )
+                return self._stage_changes(changes)
+
+    def _stage_changes(self, changes: DataFrame) -> Change | None:
+        table = self.table
+        n_bytes = F.sum(row_bytes(table.columns)).alias("n_bytes")
+        moves = changes.groupBy("_from", *table.keys).agg(n_bytes).collect()
+        if not moves:
+            return None
+        losing = {partition_of(move["_from"], table.keys) for move in moves if move["_from"]}
+        gained = sum_by_partition(moves, table.keys, "n_bytes")
+        stored = table.stored_files(losing.union(gained))
+        kept = table.read(losing).join(changes.select(self.key), self.key, "left_anti")
+        return table.stage_append(
+            kept.unionByName(changes.select(kept.columns)),
+            {name: files for name, files in stored.items() if name not in losing},
+            raw_bytes=gained,
+            stored_bytes={name: sum(stored[name].values()) for name in losing},
+            replacing=losing,
+        )
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         usable = F.col(self.key).isNotNull() & event_time(self.time_field).isNotNull()
@@ -91,10 +93,11 @@ class KeyedTable:
 
     def _improvements(self, winners: DataFrame) -> DataFrame:
         """The winners that beat the stored row or have none, with its partition in `_from`."""
+        partition = F.struct(*self.table.keys)
         rivals = (
             self.table.read()
             .join(winners.select(self.key), self.key, "left_semi")
-            .select(self.key, self._rank().alias("_held"), F.struct(*self.table.keys).alias("_from"))
+            .select(self.key, self._rank().alias("_held"), partition.alias("_from"))
         )
         is_new = F.col("_held").isNull()
         better = winners.join(rivals, self.key, "left").where(is_new | F.expr("_best > _held"))

@@ -27,7 +27,6 @@ from tidegate.operators.decode import (
     decode,
     is_bad,
     is_malformed,
-    malformation,
     mistyped,
 )
 from tidegate.sources.formats import DEVICE_RECORD, MessageFormat, producer_key

@@ -31,7 +31,7 @@ from tidegate.storage.scratch import materialize
 # Tasks receive the helper's code, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(segment_walk)
 
-_BLOCK_ROWS = 2_000_000
+_BLOCK_ROWS = 1_000_000
 _MICROSECONDS = 1_000_000
 
 

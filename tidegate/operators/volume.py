@@ -48,7 +48,9 @@ def unusual_hours(decoded: DataFrame, history: DataFrame, n_days: int = 7) -> Da
     arrival = period_second("arrived_at", HOUR)
     counts = materialize(
         decoded.groupBy(hour).agg(
-            F.count("*").alias("n_rows"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
+            F.count("*").alias("n_rows"),
+            F.min(arrival).alias("first"),
+            F.max(arrival).alias("last"),
         )
     )
     first, last = counts.agg(F.zeroifnull(F.min("first")), F.zeroifnull(F.max("last"))).first()

@@ -1,7 +1,9 @@
 WITH seen AS (
-    SELECT *, time_bucket(INTERVAL 10 SECOND, arrival) + INTERVAL 10 SECOND AS seen_at FROM ad_events
+    SELECT *, time_bucket(INTERVAL 10 SECOND, arrival) + INTERVAL 10 SECOND AS seen_at
+    FROM ad_events
 ), marks AS (
-    SELECT seen_at AS moment, max(max(event_time)) OVER (ORDER BY seen_at) - INTERVAL 5 SECOND AS mark
+    SELECT seen_at AS moment,
+        max(max(event_time)) OVER (ORDER BY seen_at) - INTERVAL 5 SECOND AS mark
     FROM seen
     GROUP BY seen_at
 ), commits AS (

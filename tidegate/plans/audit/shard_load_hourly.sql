@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT *, make_timestamp(epoch_us(arrived_at)) AS arrival, date_trunc('hour', arrival) AS hour_start
+    SELECT *, make_timestamp(epoch_us(arrived_at)) AS arrival,
+        date_trunc('hour', arrival) AS hour_start
     FROM device_stream
 ), counted AS (
     SELECT *, count(*) OVER (PARTITION BY shard_id, date_trunc('second', arrival)) AS in_second,

@@ -1,5 +1,6 @@
 WITH span AS (
-    SELECT date_trunc('hour', min(arrival)) AS first_hour, date_trunc('hour', max(arrival)) AS last_hour,
+    SELECT date_trunc('hour', min(arrival)) AS first_hour,
+           date_trunc('hour', max(arrival)) AS last_hour,
            date_trunc('day', min(arrival))::TIMESTAMP AS first_day
     FROM device_messages
 ), earlier AS (
@@ -15,7 +16,9 @@ WITH span AS (
     GROUP BY hour_start
 )
 SELECT counted.hour_start, n_rows, quantile_disc(n, 0.5) AS usual_rows,
-    CASE WHEN n_rows < usual_rows / 2 THEN 'low' WHEN n_rows > usual_rows * 2 THEN 'high' ELSE 'normal'
+    CASE WHEN n_rows < usual_rows / 2 THEN 'low'
+         WHEN n_rows > usual_rows * 2 THEN 'high'
+         ELSE 'normal'
     END AS verdict
 FROM counted JOIN earlier ON hour(earlier.hour_start) = hour(counted.hour_start)
 GROUP BY counted.hour_start, n_rows

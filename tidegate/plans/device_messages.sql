@@ -6,8 +6,10 @@ WITH typed AS (
         TRY_CAST(regexp_extract(members['ctime'], '^-?\d+$') AS BIGINT) AS ctime
     FROM device_objects
 )
-SELECT *, members IS NULL OR coalesce(ctime IS NULL AND members['ctime'] <> 'null', false) AS is_bad,
+SELECT *,
+    members IS NULL OR coalesce(ctime IS NULL AND members['ctime'] <> 'null', false) AS is_bad,
     make_timestamp(
-        CASE WHEN ctime // 1000 BETWEEN -62135596800 AND 253402300799 THEN ctime // 1000 END * 1000000
+        CASE WHEN ctime // 1000 BETWEEN -62135596800 AND 253402300799
+            THEN ctime // 1000 END * 1000000
     ) AS event_time
 FROM typed

@@ -1,4 +1,6 @@
-WITH judged AS (SELECT *, event_time <= arrival + INTERVAL 60 SECOND AS is_stored FROM device_events)
+WITH judged AS (
+    SELECT *, event_time <= arrival + INTERVAL 60 SECOND AS is_stored FROM device_events
+)
 SELECT logday, h, count(*) FILTER (is_stored) AS n_stored,
     count(*) FILTER (NOT is_stored) AS n_quarantined,
     bool_or(

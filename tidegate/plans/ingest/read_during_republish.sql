@@ -5,7 +5,8 @@ WITH staged AS (
     FROM device_events
 ), counted AS (
     SELECT logday, h, count(*) AS rows_after, count(*) FILTER (
-        is_early AND ends_at <= (SELECT max(event_time) FROM staged WHERE is_early) - INTERVAL 5 SECOND
+        is_early AND ends_at <= (SELECT max(event_time) FROM staged WHERE is_early)
+            - INTERVAL 5 SECOND
     ) AS rows_before
     FROM staged
     WHERE is_closed

@@ -4,7 +4,8 @@ SELECT * EXCLUDE (payload, repaired), decode(unhex(repaired)) AS payload,
 FROM (
     SELECT *, array_to_string([
         CASE
-            WHEN piece[1] < '8' OR (piece[1], len(piece)) IN (('C', 4), ('D', 4), ('E', 6), ('F', 8))
+            WHEN piece[1] < '8'
+                OR (piece[1], len(piece)) IN (('C', 4), ('D', 4), ('E', 6), ('F', 8))
             THEN piece ELSE 'EFBFBD'
         END
         FOR piece IN regexp_extract_all(

@@ -13,7 +13,8 @@ WITH stored AS (
 )
 SELECT sink_name, partition_name,
     CASE
-        WHEN registered_at IS NULL AND is_valid AND starts_at + INTERVAL 65 SECOND <= listed_at THEN 'add'
+        WHEN registered_at IS NULL AND is_valid
+            AND starts_at + INTERVAL 65 SECOND <= listed_at THEN 'add'
         WHEN registered_at IS NOT NULL AND n_files IS NULL THEN 'drop'
         WHEN registered_at IS NOT NULL AND NOT is_valid THEN 'review'
     END AS action,

@@ -1,4 +1,5 @@
-SELECT logday, h, action, count(*) AS rows_before, count(*) FILTER (action <> 'dropped') AS rows_after
+SELECT logday, h, action, count(*) AS rows_before,
+    count(*) FILTER (action <> 'dropped') AS rows_after
 FROM (
     SELECT *, CASE
         WHEN starts_at IS NULL THEN 'review'

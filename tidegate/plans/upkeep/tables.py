@@ -48,7 +48,10 @@ def coarsen_to_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pruned_range_read(
-    spark: SparkSession, data_dir: str, start: str = "2024-10-20 22:00", end: str = "2024-10-21 02:00"
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-10-20 22:00",
+    end: str = "2024-10-21 02:00",
 ) -> DataFrame:
     """Read a range of hours from the device table, opening only the folders in that range."""
     table = _folders(Workspace(spark, "range_read"), DEVICE_EVENT.fields, HOURLY)
@@ -57,7 +60,7 @@ def pruned_range_read(
 
 
 def register_existing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a catalog table over existing minute folders, and count what registering makes visible."""
+    """Put a catalog table over existing minute folders; count what registering makes visible."""
     work = Workspace(spark, "register")
     folders = _folders(work, AD_EVENT.fields, MINUTELY)
     folders.append(read_ad_history(spark, data_dir))
@@ -83,7 +86,10 @@ def repair_misfiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_overwrite(
-    spark: SparkSession, data_dir: str, start: str = "2024-10-27 22:00", end: str = "2024-10-27 23:00"
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-10-27 22:00",
+    end: str = "2024-10-27 23:00",
 ) -> DataFrame:
     """Rebuild a range of the ad table from the topic; count every partition before and after."""
     table = _catalog_table(Workspace(spark, "backfill"), AD_EVENT.fields, MINUTELY)

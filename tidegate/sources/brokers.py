@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegate.execution import cores
 from tidegate.functions.json_members import utf8_text
 from tidegate.sources.base import Source
 from tidegate.sources.positions import AT_TIMESTAMP, GROUP_OFFSETS, LATEST, StartPosition
@@ -29,13 +30,13 @@ class KafkaTopic(Source):
     consumer_group: str | None = None
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def options(self, start: StartPosition, cores: int) -> dict[str, str]:
+    def options(self, start: StartPosition, n_cores: int) -> dict[str, str]:
         """The reader's options. A hot topic partition is split so that all cores get work."""
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.topic,
-            "minPartitions": str(cores),
-            "maxOffsetsPerTrigger": str(cores * _BATCH_MESSAGES_PER_CORE),
+            "minPartitions": str(n_cores),
+            "maxOffsetsPerTrigger": str(n_cores * _BATCH_MESSAGES_PER_CORE),
         }
         if self.consumer_group:
             options["kafka.group.id"] = self.consumer_group
@@ -53,7 +54,7 @@ class KafkaTopic(Source):
         return options | dict(self.extra_options)
 
     def read(self, spark: SparkSession, start: StartPosition) -> DataFrame:
-        options = self.options(start, spark.sparkContext.defaultParallelism)
+        options = self.options(start, cores(spark))
         return self.as_messages(spark.readStream.format("kafka").options(**options).load())
 
     @staticmethod

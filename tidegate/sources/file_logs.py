@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tidegate.execution import lookup_frame
+from tidegate.execution import cores, lookup_frame
 from tidegate.sources.base import Source
 from tidegate.sources.positions import AT_TIMESTAMP, GROUP_OFFSETS, LATEST, StartPosition
 from tidegate.storage.files import FileSystem, literal_glob
@@ -24,7 +24,7 @@ class _FileSource(Source):
         self.max_batch_bytes = max_batch_bytes
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        default = _BATCH_BYTES_PER_CORE * cores(spark)
         pattern = literal_glob(self.path)
         if FileSystem(spark, self.path).is_file(self.path):
             # Spark streams folders and patterns, so a single file has to be given as a pattern.
@@ -33,6 +33,8 @@ class _FileSource(Source):
         return spark.readStream.options(
             path=pattern,
             recursiveFileLookup=True,
+            # By default Spark ignores a file that turns up a week older than the newest one.
+            maxFileAge="36500d",
             maxBytesPerTrigger=self.max_batch_bytes or default,
         )
 

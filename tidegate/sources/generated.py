@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegate.execution import cores
 from tidegate.functions.clock import DAY, utc
 from tidegate.sources.formats import BIGINT, TEXT, struct_of
 
@@ -31,13 +32,13 @@ class GeneratedEvents:
 
     def batch_size(self, spark: SparkSession) -> int:
         """The events in each batch. The first batch that has fewer ends the sequence."""
-        most = spark.sparkContext.defaultParallelism * _BATCH_EVENTS_PER_CORE
+        most = cores(spark) * _BATCH_EVENTS_PER_CORE
         return min(self.n_events // _MIN_BATCHES + 1, most)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stream. It gives one batch per trigger, and empty ones after the last event."""
         counter = spark.readStream.format("rate-micro-batch").load(
-            rowsPerBatch=self.batch_size(spark), numPartitions=spark.sparkContext.defaultParallelism
+            rowsPerBatch=self.batch_size(spark), numPartitions=cores(spark)
         )
         seq = F.col("value")
         n_devices = self.n_events // _EVENTS_PER_DEVICE + 1

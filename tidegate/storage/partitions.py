@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from functools import cache
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidegate.execution import default_setting, local_frame
@@ -22,8 +23,21 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def partition_name(keys: Sequence[str], values: Sequence[str | None]) -> str:
-    """The folder that Spark writes those values to; values beyond the keys are ignored."""
-    return "/".join(f"{key}={_escape(value)}" for key, value in zip(keys, values, strict=False))
+    """The folder that Spark writes those values to."""
+    return "/".join(f"{key}={_escape(value)}" for key, value in zip(keys, values, strict=True))
+
+
+def partition_of(row: Row, keys: Sequence[str]) -> str:
+    """The folder for the values that a collected row has under those keys."""
+    return partition_name(keys, [row[key] for key in keys])
+
+
+def sum_by_partition(rows: Iterable[Row], keys: Sequence[str], column: str) -> Counter[str]:
+    """The total of a column of collected rows for each partition."""
+    totals: Counter[str] = Counter()
+    for row in rows:
+        totals[partition_of(row, keys)] += row[column]
+    return totals
 
 
 def partition_values(name: str) -> dict[str, str | None]:
@@ -47,7 +61,7 @@ def key_fields(keys: Sequence[str]) -> list[StructField]:
 
 def partitions_of(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """The partitions that rows belong to."""
-    return sorted(partition_name(keys, row) for row in rows.select(*keys).distinct().collect())
+    return sorted(partition_of(row, keys) for row in rows.select(*keys).distinct().collect())
 
 
 def list_partitions(

@@ -1,4 +1,4 @@
-"""Take published folders out of use, or put staged ones in their place.
+"""Take published files out of use, or put staged ones in their place.
 
 Files that the same run wrote are deleted. Any others are kept in the hidden folder `_retired` of
 their table, from where their owner can restore them or have a lifecycle rule expire them.
@@ -14,10 +14,10 @@ from tidegate.storage.scratch import Scratch, id_of, unique_id
 RETIRED = "_retired"
 
 
-def retire_folders(scratch: Scratch, root: str, folders: Iterable[str]) -> None:
-    """Take folders below `root` out of its readers' sight."""
+def retire(scratch: Scratch, root: str, paths: Iterable[str]) -> None:
+    """Take files or folders below `root` out of its readers' sight."""
     occasion = unique_id()
-    for_each(lambda folder: _retire(scratch, root, folder, occasion), folders)
+    for_each(lambda path: _retire(scratch, root, path, occasion), paths)
 
 
 def replace_folders(scratch: Scratch, staged: str, root: str, targets: Mapping[str, str]) -> None:
@@ -38,7 +38,7 @@ def replace_folders(scratch: Scratch, staged: str, root: str, targets: Mapping[s
     for_each(replace, targets)
 
 
-def _retire(scratch: Scratch, root: str, folder: str, occasion: str) -> None:
-    path = f"{root}/{folder}"
-    if not scratch.discard_published(path) and scratch.exists(path):
-        scratch.move_data(path, f"{root}/{RETIRED}/{occasion}/{folder}")
+def _retire(scratch: Scratch, root: str, path: str, occasion: str) -> None:
+    source = f"{root}/{path}"
+    if not scratch.discard_published(source) and scratch.exists(source):
+        scratch.move_data(source, f"{root}/{RETIRED}/{occasion}/{path}")

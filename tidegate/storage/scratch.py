@@ -15,10 +15,8 @@ from tidegate.storage.files import SUCCESS_MARKER, FileSystem, literal_glob
 # The name of every data file that this run writes starts like this, and that of no other file.
 _OWN_FILE_PREFIX = f"part-{uuid.uuid4().hex[:16]}"
 
-_WRITER_OPTIONS = {
-    # A marker announces a committed partition, so a write must not leave one of its own.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    # On a mounted folder Hadoop would put a checksum file beside every data file.
+# On a mounted folder Hadoop's default would put a checksum file beside every data file.
+_NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -26,8 +24,14 @@ _WRITER_OPTIONS = {
 
 def file_writer(rows: DataFrame, tag: str = "") -> DataFrameWriter:
     """A writer of files whose names show that this run made them, and carry the `tag`."""
-    basename = f"{_OWN_FILE_PREFIX}-{tag}" if tag else _OWN_FILE_PREFIX
-    return rows.write.options(**_WRITER_OPTIONS).option("mapreduce.output.basename", basename)
+    options = {
+        "mapreduce.output.basename": f"{_OWN_FILE_PREFIX}-{tag}".rstrip("-"),
+        # A marker announces a committed partition, so a write must not leave one of its own.
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+    if rows.sparkSession.conf.get("spark.hadoop.fs.file.impl", None) is None:
+        options |= _NO_CHECKSUM_FILES
+    return rows.write.options(**options)
 
 
 def unique_id() -> str:
@@ -66,11 +70,11 @@ class Scratch(FileSystem):
             self._own_paths.remove(path)
             self._fs.delete(self._path(path), True)
 
-    def discard_published(self, folder: str) -> bool:
-        """Remove a folder of data files if this run wrote every one of them, and tell whether."""
-        names = set(self.names(folder)) - {SUCCESS_MARKER}
+    def discard_published(self, path: str) -> bool:
+        """Remove a data file, or a folder of them, if this run wrote all of it. Tells whether."""
+        names = set(self.names(path)) - {SUCCESS_MARKER}
         is_own = bool(names) and all(name.startswith(_OWN_FILE_PREFIX) for name in names)
-        return is_own and self._fs.delete(self._path(folder), True)
+        return is_own and self._fs.delete(self._path(path), True)
 
 
 def shared_folder(spark: SparkSession) -> str:

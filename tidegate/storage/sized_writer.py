@@ -19,7 +19,7 @@ from tidegate.execution import lookup_frame, parallelism
 from tidegate.storage.files import for_each, literal_glob
 from tidegate.storage.partitions import (
     key_fields,
-    partition_name,
+    partition_of,
     partition_values,
     read_partitions,
 )
@@ -31,6 +31,8 @@ TARGET_FILE_BYTES = 128 * 2**20
 _PLANNED_FILL = 0.85
 _TRIAL_BYTES = 32 * 2**20
 _MAX_RECUTS = 2
+# Small partitions are hashed over tasks of about this size, which evens out their waves.
+_SHARED_TASK_BYTES = 16 * 2**20
 
 
 def row_bytes(schema: StructType) -> Column:
@@ -43,9 +45,14 @@ def row_bytes(schema: StructType) -> Column:
     return F.expr(" + ".join([f"{8 * len(schema)}L", *lengths]))
 
 
+def is_small(n_bytes: int, target_bytes: int) -> bool:
+    """Whether a file is worth merging with others."""
+    return 2 * n_bytes < target_bytes
+
+
 def is_well_sized(file_sizes: Collection[int], target_bytes: int) -> bool:
-    """Whether no file exceeds the target and at most one is under half of it."""
-    n_small = sum(size < target_bytes / 2 for size in file_sizes)
+    """Whether no file exceeds the target and at most one is small."""
+    n_small = sum(is_small(size, target_bytes) for size in file_sizes)
     return n_small <= 1 and all(size <= target_bytes for size in file_sizes)
 
 
@@ -113,7 +120,7 @@ class SizedWriter:
             return {}
         weight = F.sum(row_bytes(rows.drop(*self.keys).schema))
         measured = rows.groupBy(*self.keys).agg(weight).collect()
-        return {partition_name(self.keys, row): row[-1] for row in measured}
+        return {partition_of(row, self.keys): row[-1] for row in measured}
 
     def _encoding_ratio(self, rows: DataFrame, raw: Mapping[str, int]) -> float:
         """Bytes in a file per raw byte, from a trial write. It is kept while it proves right."""
@@ -141,7 +148,8 @@ class SizedWriter:
                 n_own_tasks += n_files
             else:
                 other_bytes += n_bytes
-        n_shared_tasks = max(parallelism(rows.sparkSession), 2 * self._file_count(other_bytes))
+        n_wanted = min(math.ceil(other_bytes / _SHARED_TASK_BYTES), 2 * len(expected))
+        n_shared_tasks = max(parallelism(rows.sparkSession), n_wanted)
         if not plan:
             return rows.repartition(n_shared_tasks, *self.keys)
 

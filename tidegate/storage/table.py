@@ -8,7 +8,7 @@ rows stay in Spark.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, Self, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +26,12 @@ from tidegate.storage.partitions import (
     partition_values,
     read_partitions,
 )
-from tidegate.storage.replacement import replace_folders, retire_folders
+from tidegate.storage.replacement import replace_folders, retire
 from tidegate.storage.scratch import Scratch
-from tidegate.storage.sized_writer import TARGET_FILE_BYTES, SizedWriter
+from tidegate.storage.sized_writer import TARGET_FILE_BYTES, SizedWriter, is_small
+
+# The name and size of each data file, by partition.
+StoredFiles = Mapping[str, Mapping[str, int]]
 
 _FILE_COLUMNS = (
     StructType().add("file_name", "string").add("file_size", "long").add("row_index", "long")
@@ -47,8 +50,8 @@ class Change(TypedDict):
     """Staged rows and what publishing them does. It can be stored as JSON.
 
     Of the partitions in the staging `folder`, those in `written` go to the table and those in
-    `withheld` stay. The partitions in `replaced` lose what they held, and those in `marked` get
-    their success marker back.
+    `withheld` stay. The partitions in `replaced` lose all that they held, and those in `marked` get
+    their success marker back. Other partitions lose only the files in `merged`.
     """
 
     table: str
@@ -57,6 +60,7 @@ class Change(TypedDict):
     withheld: list[str]
     replaced: list[str]
     marked: list[str]
+    merged: list[str]
     register: bool
 
 
@@ -154,11 +158,11 @@ class PartitionedTable:
             F.expr("sum(length) AS n_bytes"),
         )
 
-    def file_sizes(self, partitions: Iterable[str]) -> dict[str, list[int]]:
-        """The sizes of the data files, for those of the partitions that have any."""
+    def stored_files(self, partitions: Iterable[str]) -> StoredFiles:
+        """The data files of those of the partitions that have any."""
         folders = self._folders(self._existing(partitions))
         listed = for_each(lambda name: self.files.data_files(self._at(folders[name])), folders)
-        return {name: list(sizes.values()) for name, sizes in listed.items() if sizes}
+        return {name: files for name, files in listed.items() if files}
 
     def mark(self, partitions: Iterable[str]) -> None:
         """Write or renew the success markers of partitions."""
@@ -200,29 +204,35 @@ class PartitionedTable:
     def stage_append(
         self,
         rows: DataFrame,
-        stored: Mapping[str, Sequence[int]],
+        stored: StoredFiles,
         *,
         raw_bytes: Mapping[str, int],
         stored_bytes: Mapping[str, int] | None = None,
-        replacing: Collection[str] = (),
+        replacing: Iterable[str] = (),
         withholding: Iterable[str] = (),
     ) -> Change:
-        """Like `stage`, but also compact the touched partitions whose small files pile up.
+        """Like `stage`, but the small ones of the `stored` files are merged with the rows.
 
-        `stored` holds the `file_sizes` of the touched partitions. The two sizes describe the rows
-        that the table doesn't hold yet.
+        Full files stay, so appending to a partition costs the same however large it has grown.
         """
-        piling_up = {name for name, sizes in stored.items() if self._merges_on_append(sizes)}
-        if merged := sorted(piling_up.difference(replacing)):
+        whole_partitions, single_files, n_bytes = [], [], Counter(stored_bytes)
+        for partition, files in stored.items():
+            rewritten = [name for name, size in files.items() if self._merges_on_append(size)]
+            n_bytes[partition] += sum(files[name] for name in rewritten)
+            if len(rewritten) == len(files):
+                whole_partitions.append(partition)
+            else:
+                single_files += [f"{partition}/{name}" for name in rewritten]
+        if merged := whole_partitions + single_files:
             rows = rows.select(self.schema.names).unionByName(self.read(merged))
-        rewritten = {name: sum(stored[name]) for name in [*replacing, *merged]}
-        return self.stage(
+        change = self.stage(
             rows,
-            replacing=rewritten,
+            replacing=[*replacing, *whole_partitions],
             withholding=withholding,
             raw_bytes=raw_bytes,
-            stored_bytes=Counter(stored_bytes) + Counter(rewritten),
+            stored_bytes=n_bytes,
         )
+        return change | {"merged": single_files}
 
     def change_from(
         self, folder: str, publishes: Callable[[str], bool], replacing: Iterable[str] = ()
@@ -237,6 +247,7 @@ class PartitionedTable:
             withheld=[name for name in staged if not publishes(name)],
             replaced=replaced,
             marked=self.marked(replaced),
+            merged=[],
             register=True,
         )
 
@@ -245,13 +256,14 @@ class PartitionedTable:
         staged, written, replaced = change["folder"], set(change["written"]), change["replaced"]
         swapped = {name: name for name in written.intersection(replaced)}
         replace_folders(self.scratch, staged, self.path, swapped)
+        retire(self.scratch, self.path, change["merged"])
         added = written.difference(replaced)
         move_partitions(self.files, staged, self.path, added, staying=change["withheld"])
         self.drop([name for name in replaced if name not in written])
         self.mark(written.intersection(change["marked"]))
         if change["register"]:
             self.register(change["written"])
-        if replaced and self.catalog:
+        if self.catalog and (replaced or change["merged"]):
             self.catalog.refresh()
 
     def drop(self, partitions: Sequence[str]) -> None:
@@ -261,20 +273,14 @@ class PartitionedTable:
         """
         if partitions and self.catalog and not self.catalog.is_managed:
             self.catalog.drop_partitions(partitions)
-        retire_folders(self.scratch, self.path, partitions)
+        retire(self.scratch, self.path, partitions)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in one commit."""
         TableEdit(self).commit(self.stage(rows))
 
-    def _merges_on_append(self, file_sizes: Collection[int]) -> bool:
-        """Whether a partition with those files is rewritten when it gains rows.
-
-        It is once its small files would outnumber its full ones. So a small partition stays a
-        single file, while a partition of n full files is rewritten only every n-th time.
-        """
-        n_small = sum(size < self.target_bytes / 2 for size in file_sizes)
-        return n_small + 1 > len(file_sizes) - n_small or not self.takes_more_files
+    def _merges_on_append(self, file_size: int) -> bool:
+        return is_small(file_size, self.target_bytes) or not self.takes_more_files
 
     def _existing(self, partitions: Iterable[str]) -> list[str]:
         return list_partitions(self.files, self.path, self.keys, among=partitions)
@@ -307,16 +313,17 @@ class TableEdit:
     """A one-off change to a table, and to side tables with it, that survives an interruption.
 
     Opening an edit finishes the previous one if that was cut short, so open it before reading.
+    `last_note` is what the previous edit was given to remember.
     """
 
     def __init__(self, table: PartitionedTable, *side_tables: PartitionedTable):
         self._tables = {each.path: each for each in (table, *side_tables)}
         self._ledger = Ledger(table.spark, f"{table.path}/_edits", self._publish)
-        self._ledger.recover()
+        self.last_note = (self._ledger.recover() or {}).get("note")
 
-    def commit(self, *changes: Change) -> None:
+    def commit(self, *changes: Change, note: Any = None) -> None:
         """Publish all of the staged changes, now or when the table is next edited."""
-        self._ledger.commit({"changes": changes})
+        self._ledger.commit({"changes": changes, "note": note})
         for change in changes:
             self._tables[change["table"]].scratch.discard(change["folder"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from tidegate.storage.files import for_each
+from tidegate.storage.replacement import retire
 from tidegate.storage.table import Change, PartitionedTable
 
 _PREFIX = "version="
@@ -22,7 +23,7 @@ class VersionedTable(PartitionedTable):
     Every publication of a partition goes to a new folder `<partition>/version=<n>`, and only when
     that folder is complete does the catalog entry switch to it. A query through the catalog sees
     one whole version of each partition, however long it runs. The price is that a partition is
-    rewritten whenever it gains rows, and that old versions stay until their owner removes them.
+    rewritten whenever it gains rows, and that old versions stay until `retire_versions`.
     """
 
     takes_more_files = False
@@ -53,10 +54,17 @@ class VersionedTable(PartitionedTable):
         folders = {name: self._at(folder) for name, folder in self._folders(partitions).items()}
         self.catalog.point_partitions(folders, moved=[])
 
-    def superseded(self) -> list[str]:
-        """The folders of all earlier versions, which no new query reads."""
+    def retire_versions(self, keep: int = 2) -> list[str]:
+        """Retire all but the newest versions of each partition, and return their folders.
+
+        Keep enough for the slowest reader: one whose version is retired fails.
+        """
+        if keep < 1:
+            raise ValueError("the current version has to stay")
         listed = for_each(self._versions, self.partitions())
-        return [self._at(folder) for versions in listed.values() for folder in versions[:-1]]
+        superseded = [folder for versions in listed.values() for folder in versions[:-keep]]
+        retire(self.scratch, self.path, superseded)
+        return superseded
 
     def _versions(self, partition: str) -> list[str]:
         names = self.files.names(self._at(partition))

@@ -102,7 +102,9 @@ class BucketSink(Sink):
         reader = reader.option("recursiveFileLookup", True)
         rows = load_folders(self.spark, reader, (f"{self.path}/{name}" for name in buckets))
         below_path = F.substring_index("_metadata.file_path", "/", -len(self._keys) - 1)
-        return rows.select(F.url_decode(folder_of(below_path)).alias("bucket"), "*")
+        # The path is a URI, in which only the percent signs of a folder's spelling are escaped.
+        bucket = F.replace(folder_of(below_path), F.lit("%25"), F.lit("%"))
+        return rows.select(bucket.alias("bucket"), "*")
 
     def _prepare(self, batch: Batch, before: Plan | None) -> Plan:
         rows = batch.rows.withColumns(self._levels).select(*self.columns.names, *self._levels)

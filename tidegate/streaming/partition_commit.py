@@ -19,9 +19,9 @@ from tidegate.functions.time_layout import TimeLayout
 from tidegate.operators.merge import without_repeats
 from tidegate.storage.files import for_each
 from tidegate.storage.ledger import Plan
-from tidegate.storage.partitions import partition_name, read_partitions
-from tidegate.storage.sized_writer import row_bytes
-from tidegate.storage.table import Change, PartitionedTable
+from tidegate.storage.partitions import partition_of, read_partitions, sum_by_partition
+from tidegate.storage.sized_writer import is_small, row_bytes
+from tidegate.storage.table import Change, PartitionedTable, StoredFiles
 from tidegate.streaming.sink import Batch, TableSink
 from tidegate.streaming.watermark import NO_PROGRESS, WatermarkRule
 
@@ -118,13 +118,10 @@ class PartitionCommitSink(TableSink):
         """Stage a batch, and plan the commit of all partitions that are due by `closed_until`."""
         table = self.table
         due_at = {piece.partition: piece.due_at for piece in held}
-        arrived: Counter[str] = Counter()
-        for tally in batch.tallies:
-            name = partition_name(table.keys, [tally[key] for key in table.keys])
-            arrived[name] += tally.table_bytes
-            due_at[name] = tally.due_at
+        due_at |= {partition_of(tally, table.keys): tally.due_at for tally in batch.tallies}
+        arrived = sum_by_partition(batch.tallies, table.keys, "table_bytes")
         due = {name for name in due_at if due_at[name] <= closed_until}
-        stored = table.file_sizes(due)
+        stored = table.stored_files(due)
 
         released = [piece for piece in held if piece.partition in due]
         waiting = [piece for piece in held if piece.partition not in due]
@@ -152,7 +149,7 @@ class PartitionCommitSink(TableSink):
 
     def _stays_as_is(self, piece: _Piece, n_sources: Mapping[str, int]) -> bool:
         """Whether a piece needs no rewrite: it is all that its partition has, or is large."""
-        is_large = 2 * piece.n_bytes >= self.table.target_bytes
+        is_large = not is_small(piece.n_bytes, self.table.target_bytes)
         may_join_others = self.table.takes_more_files and not self._event_id
         return n_sources[piece.partition] == 1 or (is_large and may_join_others)
 
@@ -161,7 +158,7 @@ class PartitionCommitSink(TableSink):
         rows: DataFrame,
         raw_bytes: Mapping[str, int],
         merged: Sequence[_Piece],
-        stored: Mapping[str, Sequence[int]],
+        stored: StoredFiles,
         still_open: Iterable[str],
     ) -> Change:
         table = self.table

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.execution import cached
 from tidegate.functions.time_layout import DAILY
-from tidegate.storage.partitions import list_partitions
 from tidegate.storage.table import PartitionedTable, TableEdit
 
 
@@ -27,10 +28,13 @@ def daily_name_totals(events: DataFrame) -> DataFrame:
 
 
 class DailyRollup:
-    """A commit policy that summarises anew each day in which an hour was committed.
+    """Keeps `summary` in step with the marked hours of a table.
 
-    It reads marked partitions only, so it has to come after the policy that writes the markers.
-    A day is always computed whole, which makes a repeated or republished commit count once.
+    A day is summarised anew, and whole, when its marked hours hold other files than last time. So
+    an hour that is published again counts once, and a day without a new commit is not read.
+
+    The ingest can call `after_commit` as the policy after its markers. If late rows keep reopening
+    large days, call `refresh` on a schedule instead, from any process.
     """
 
     def __init__(self, hourly: PartitionedTable, path: str):
@@ -38,13 +42,35 @@ class DailyRollup:
         self._hourly = hourly
         self.summary = PartitionedTable(hourly.spark, path, columns, DAILY.keys)
 
-    def __call__(self, committed: Sequence[str]) -> None:
-        hourly, edit = self._hourly, TableEdit(self.summary)
-        days = {partition.partition("/")[0] for partition in committed}
-        hours = [
-            f"{day}/{hour}"
-            for day in days
-            for hour in list_partitions(hourly.files, f"{hourly.path}/{day}", hourly.keys[1:])
-        ]
-        with cached(daily_name_totals(hourly.read(hourly.marked(hours)))) as totals:
-            edit.commit(self.summary.stage(totals, replacing=days))
+    def refresh(self) -> list[str]:
+        """Summarise every day that has a new commit, and return those days."""
+        return self._refresh(self._hourly.partitions())
+
+    def after_commit(self, committed: Sequence[str]) -> None:
+        """Like `refresh`, looking only at the days of those hours."""
+        days = {_day_of(partition) for partition in committed}
+        self._refresh([f"{day}/h={hour:02d}" for day in days for hour in range(24)])
+
+    def _refresh(self, hours: Sequence[str]) -> list[str]:
+        edit = TableEdit(self.summary)
+        summarised = edit.last_note or {}
+        files = self._hourly.stored_files(self._hourly.marked(hours))
+        digests = {
+            day: _digest(f"{hour}/{name}" for hour in of_day for name in files[hour])
+            for day, of_day in groupby(sorted(files), key=_day_of)
+        }
+        changed = sorted(day for day in digests if digests[day] != summarised.get(day))
+        if changed:
+            events = self._hourly.read(hour for hour in files if _day_of(hour) in changed)
+            with cached(daily_name_totals(events)) as totals:
+                change = self.summary.stage(totals, replacing=changed)
+            edit.commit(change, note=summarised | digests)
+        return changed
+
+
+def _day_of(partition: str) -> str:
+    return partition.partition("/")[0]
+
+
+def _digest(file_names: Iterable[str]) -> str:
+    return hashlib.sha256("\n".join(sorted(file_names)).encode()).hexdigest()

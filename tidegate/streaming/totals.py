@@ -11,11 +11,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.execution import cached, run_together
-from tidegate.functions.clock import MINUTE, period_start
+from tidegate.execution import cached, lookup_frame, run_together
 from tidegate.functions.time_layout import HOURLY
 from tidegate.storage.ledger import Plan
-from tidegate.storage.partitions import partition_name, partitions_of
+from tidegate.storage.partitions import partition_of, sum_by_partition
 from tidegate.storage.sized_writer import row_bytes
 from tidegate.storage.table import Change, PartitionedTable
 from tidegate.streaming.sink import Batch, TableSink
@@ -30,8 +29,9 @@ def stage_totals(table: PartitionedTable, rows: DataFrame, folds: Folds) -> Chan
     totals = [fold(name).alias(name) for name, fold in folds.items()]
     with cached(rows.groupBy(*groups).agg(*totals)) as added:
         sizes = added.groupBy(*table.keys).agg(F.sum(row_bytes(table.columns))).collect()
-        raw_bytes = {partition_name(table.keys, row): row[-1] for row in sizes}
-        stored = {name: sum(files) for name, files in table.file_sizes(raw_bytes).items()}
+        raw_bytes = {partition_of(row, table.keys): row[-1] for row in sizes}
+        touched = table.stored_files(raw_bytes)
+        stored = {name: sum(files.values()) for name, files in touched.items()}
         folded = added
         if stored:
             folded = table.read(stored).unionByName(added).groupBy(*groups).agg(*totals)
@@ -52,38 +52,41 @@ class TotalsSink(TableSink):
 class AdCountsSink(TableSink):
     """Counts ad events and their distinct ids by minute of event time and ad type, exactly.
 
-    The ids that have been counted are appended to a side table in the same commit.
+    It takes rows with the epoch second of their `minute` and the values of their hour partition.
+    The ids that have been counted are added to a side table in the same commit.
     """
 
+    tally_keys = (*HOURLY.keys, "minute")
+
     def __init__(self, spark: SparkSession, path: str, state: str):
-        groups = "minute_start timestamp, ad_type int"
-        counts = f"{groups}, n_events bigint, n_uuids bigint"
-        self._seen = PartitionedTable(spark, f"{path}/_seen", f"{groups}, uuid string", HOURLY.keys)
+        counts = "minute_start timestamp, ad_type int, n_events bigint, n_uuids bigint"
+        ids = "minute bigint, ad_type int, uuid string"
+        self._seen = PartitionedTable(spark, f"{path}/_seen", ids, HOURLY.keys)
         super().__init__(PartitionedTable(spark, path, counts, HOURLY.keys), state, self._seen)
 
     def _prepare(self, batch: Batch, before: Plan | None) -> Plan:
-        events = batch.rows.withColumn("minute_start", period_start("event_time", MINUTE))
-        hours = HOURLY.values("minute_start")
-        minutes = events.select("minute_start").distinct()
-        touched = self._seen.file_sizes(partitions_of(minutes.withColumns(hours), HOURLY.keys))
+        raw_bytes = sum_by_partition(batch.tallies, HOURLY.keys, "n_bytes")
+        touched = self._seen.stored_files(raw_bytes)
+        minutes = lookup_frame(self.spark, [(row.minute,) for row in batch.tallies], "minute long")
+        known = self._seen.read(touched).join(minutes, "minute", "left_semi")
 
         # One aggregation does the work of an anti join, with copies combined before the shuffle.
         identity = self._seen.columns.names
-        arrived = events.select(*identity, F.lit(1).alias("n_events"), F.lit(False).alias("seen"))
-        known = self._seen.read(touched).select(*identity, F.lit(0), F.lit(True))
         ids = (
-            arrived.union(known)
+            batch.rows.selectExpr(*identity, "1 AS n_events", "false AS seen")
+            .union(known.selectExpr(*identity, "0", "true"))
             .groupBy(*identity)
             .agg(F.sum("n_events").alias("n_events"), F.max("seen").alias("seen"))
             .where("n_events > 0")
             .withColumn("n_uuids", F.expr("bigint(uuid IS NOT NULL AND NOT seen)"))
         )
         with cached(ids):
-            placed = ids.withColumns(hours)
+            minute_start = F.timestamp_seconds("minute")
+            placed = ids.withColumns({"minute_start": minute_start, **HOURLY.values(minute_start)})
             new_ids = placed.where("n_uuids = 1")
             changes = run_together(
                 self.spark,
                 lambda: stage_totals(self.table, placed, {"n_events": F.sum, "n_uuids": F.sum}),
-                lambda: self._seen.stage(new_ids, raw_bytes=batch.n_bytes),
+                lambda: self._seen.stage_append(new_ids, touched, raw_bytes=raw_bytes),
             )
         return {"changes": changes}
