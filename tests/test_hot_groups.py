@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tidegate.execution import local_frame
+from tidegate.operators.offsets import missing_offsets
 from tidegate.operators.running import lower_median, max_of, sum_of, with_preceding
 from tidegate.operators.segments import RollRule, number_segments
 from tidegate.operators.spread import with_group_facts
@@ -69,6 +71,15 @@ def test_segments_do_not_depend_on_how_a_group_is_split(spark, rule, block_rows)
     assert_same_rows(found.drop("t"), expected)
 
 
+def test_missing_offsets_are_found_inside_and_between_bitmaps(spark):
+    offsets = sorted({-70, -65, -64, -1, *range(0, 200), 256, 319, 2**40, 2**62} - {63, 64, 130})
+    rows = [("t", partition, offset, offset) for partition in (0, 1) for offset in offsets]
+    schema = "topic string, topic_partition bigint, topic_offset bigint, arrived_at bigint"
+    gaps = [(a + 1, b - 1, b - a - 1, b) for a, b in pairwise(offsets) if a + 1 < b]
+    expected = [("t", partition, *gap) for partition in (0, 1) for gap in gaps]
+    assert_same_rows(missing_offsets(local_frame(spark, rows, schema)), expected)
+
+
 def test_a_salted_join_keeps_each_row_once(spark):
     rows = [("hot", n) for n in range(100)] + [("unknown", 0)]
     facts = local_frame(spark, [("hot", 1), ("unused", 2)], "g string, fact int")

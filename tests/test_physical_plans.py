@@ -30,14 +30,14 @@ def test_decoding_parses_a_good_payload_once_without_a_shuffle(spark, data_dir,
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
-def test_offset_reports_read_no_payload(spark, data_dir, explain):
-    assert "payload" not in explain(delivery.offset_gaps(spark, data_dir))
+def test_offset_gaps_neither_read_payloads_nor_shuffle_messages(spark, data_dir, explain):
+    plan = explain(delivery.offset_gaps(spark, data_dir))
+    assert not re.search("payload|hashpartitioning|CartesianProduct|NestedLoop", plan)
 
 
 @pytest.mark.parametrize(
     "report",
     [
-        delivery.offset_gaps,
         delivery.reconcile_topic_and_table,
         traffic.shard_load_hourly,
         listings.abandoned_files,

@@ -87,10 +87,24 @@ def _stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def missing_offsets(messages: DataFrame) -> DataFrame:
-    """Each run of absent offsets between two messages of a topic partition."""
-    positions = messages.select(*PARTITION, "topic_offset", "arrived_at")
-    paired = with_preceding(positions, PARTITION, ["topic_offset"], before=max_of("topic_offset"))
-    return paired.where("before + 1 < topic_offset").select(
+    """Each run of absent offsets between two messages of a topic partition.
+
+    Only a bitmap for every 64 offsets is shuffled, and only those with a gap are unpacked.
+    """
+    bitmaps = messages.groupBy(*PARTITION, F.expr("topic_offset & -64 AS base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(topic_offset & 63))) AS bits"),
+        F.max("topic_offset").alias("last"),
+    )
+    chained = with_preceding(materialize(bitmaps), PARTITION, ["base"], earlier=max_of("last"))
+    unpacked = "transform(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1), bit -> base + bit)"
+    gaps = (
+        chained.where("earlier IS NULL OR last - earlier > bit_count(bits)")
+        .withColumn("present", F.expr(unpacked))
+        .selectExpr("*", "posexplode(present) AS (at, topic_offset)")
+        .selectExpr(*PARTITION, "coalesce(get(present, at - 1), earlier) AS before", "topic_offset")
+        .where("before + 1 < topic_offset")
+    )
+    return messages.join(materialize(gaps), [*PARTITION, "topic_offset"]).select(
         *PARTITION,
         F.expr("before + 1 AS first_missing"),
         F.expr("topic_offset - 1 AS last_missing"),

@@ -60,7 +60,7 @@ def _scan(
     order: list[str],
     totals: Mapping[str, Total],
 ) -> DataFrame:
-    window = Window.partitionBy(*keys, *blocks).orderBy(*order)
+    window = Window.partitionBy(*reversed(blocks), *keys).orderBy(*order)
     preceding = window.rowsBetween(Window.unboundedPreceding, -1)
     inside = {name: total.aggregate(total.value).over(preceding) for name, total in totals.items()}
     if not blocks:

@@ -1,9 +1,9 @@
 """The work that `segments` does inside one task.
 
-A block is a frame with the columns `unit`, `position` and `forced`, and for each gauge `level_*`,
-`limit_*` and `ceiling_*`. When a row opens a segment, the next one is opened by the first row of a
-later unit that is forced, or whose level on some gauge reaches the opener's limit. No opener before
-a row has a limit above that row's ceiling.
+A block is a frame of one `group` with the columns `unit`, `position`, `n_opened` and `forced`, and
+for each gauge `level_*`, `limit_*` and `ceiling_*`. A row that is an opener stands for `n_opened`
+segments. The next opener is the first row of a later unit that is forced, or whose level on some
+gauge reaches the opener's limit. No opener before a row has a limit above that row's ceiling.
 """
 
 from __future__ import annotations
@@ -14,25 +14,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+_NEVER = np.iinfo(np.int64).max
+
 
 def number_sorted_rows(
     batches: Iterable[pa.RecordBatch],
     *,
     keys: Sequence[str],
-    size: str,
-    time: str | None,
     max_bytes: int,
     may_overflow: bool,
     max_age: float,
     max_idle: float,
 ) -> Iterator[pa.RecordBatch]:
-    """Add `segment_no` to whole groups that stream by in order. Times are in microseconds."""
+    """Add `segment_no` to whole groups of rows with `_size` and `_clock` that pass in order."""
     group, number, held, opened_at, previous = None, 0, 0, 0, 0
     for batch in batches:
-        groups = zip(*(batch[key].to_pylist() for key in keys), strict=True)
-        clocks = batch[time].cast(pa.int64()).to_numpy().tolist() if time else [0] * len(batch)
+        groups = zip(*(np.asarray(batch[key]).tolist() for key in keys), strict=True)
+        sizes, clocks = (batch[name].to_numpy().tolist() for name in ("_size", "_clock"))
         numbers = []
-        for key, n_bytes, now in zip(groups, batch[size].to_numpy().tolist(), clocks, strict=True):
+        for key, n_bytes, now in zip(groups, sizes, clocks, strict=True):
             is_full = (held if may_overflow else held + n_bytes) > max_bytes
             if key != group:
                 group, number, held, opened_at = key, 1, 0, now
@@ -58,7 +58,7 @@ def first_reaching(levels: np.ndarray, starts: np.ndarray, limits: np.ndarray) -
 
 def _search_span_maxima(levels: np.ndarray, at: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Skip ever longer and then ever shorter aligned spans that stay below the limit."""
-    padded = np.full(1 << len(levels).bit_length(), np.iinfo(np.int64).max)
+    padded = np.full(1 << len(levels).bit_length(), _NEVER)
     padded[: len(levels)] = levels
     maxima = [padded]
     while len(maxima[-1]) > 1:
@@ -83,12 +83,14 @@ def _successors(block: pd.DataFrame, gauges: Sequence[str]) -> np.ndarray:
 
 
 def summarise(block: pd.DataFrame, gauges: Sequence[str]) -> pd.DataFrame:
-    """The rows that could be the block's first opener, each with the limits of its last one."""
+    """The rows that could be the block's first opener, each standing for all up to its last."""
     block = block.sort_values("position", ignore_index=True)
     following = _successors(block, gauges)
-    last = np.where(following < len(block), following, np.arange(len(block)))
+    has_next, n_opened = following < len(block), block["n_opened"].to_numpy()
+    last, on_the_way = np.where(has_next, following, np.arange(len(block))), has_next * n_opened
     while not np.array_equal(further := last[last], last):
-        last = further
+        last, on_the_way = further, on_the_way + on_the_way[last]
+    block["n_opened"] = on_the_way + n_opened[last]
 
     possible, certain = block["forced"].to_numpy(copy=True), block["forced"].to_numpy(copy=True)
     for gauge in gauges:
@@ -100,14 +102,16 @@ def summarise(block: pd.DataFrame, gauges: Sequence[str]) -> pd.DataFrame:
     return block[possible & ~after_certain]
 
 
-def walk(block: pd.DataFrame, entry: pd.DataFrame, gauges: Sequence[str]) -> pd.DataFrame:
-    """The unit and position of every opener in a block, given its first one, if it has any."""
+def walk(
+    block: pd.DataFrame, gauges: Sequence[str], entry: int = 0, opened_before: int = 0
+) -> pd.DataFrame:
+    """Each unit's opener and the segments opened before it, given the same for the whole block."""
     block = block.sort_values("position", ignore_index=True)
-    openers = []
-    if len(entry):
-        following = _successors(block, gauges)
-        at = np.searchsorted(block["position"].to_numpy(), entry["position"].iat[0])
-        while at < len(block):
-            openers.append(at)
-            at = following[at]
-    return block.loc[openers, ["unit", "position"]]
+    following, opens = _successors(block, gauges), np.zeros(len(block), bool)
+    at = np.searchsorted(block["position"].to_numpy(), entry)
+    while at < len(block):
+        opens[at] = True
+        at = following[at]
+    block["entry"] = np.where(opens, block["position"], _NEVER)
+    block["opened_before"] = opened_before + np.append(0, np.cumsum(opens * block["n_opened"])[:-1])
+    return block.groupby(["group", "unit"], as_index=False)[["entry", "opened_before"]].min()

@@ -1,13 +1,13 @@
 """Cut ordered groups of rows into segments by size, age and idleness, in parallel.
 
-Where a segment ends depends on where it began, so the obvious way is one pass over each group, in
-one task. That is how the groups that fit one block of rows are cut.
-
-The sorted rows of larger groups are split into blocks. Only the rows near a block's start can be
-its first opener, and for each of those a task works out how the block would end. These summaries
-look like rows again and are combined in the same way until one block is left. Its openers tell each
-block below where to enter, and all are walked side by side. A task never holds more than one block,
-or the numbers that describe two segments' rows.
+Where a segment ends depends on where it began, so rows are numbered in one pass from a row that is
+known to open a segment. For a group that fits one block of rows, that is its first row.
+
+A larger group is split into blocks, and each block's first opener is found beforehand. Only rows
+near a block's start can be that opener, and for each of those a task works out how the block would
+end. These summaries look like rows again and are combined in the same way until they fit one
+task, whose walk through them tells each block where to enter. A task never holds more than one
+block, or the numbers that describe two segments' rows.
 """
 
 from __future__ import annotations
@@ -18,13 +18,12 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegate.execution import lookup_frame, parallelism
 from tidegate.operators import segment_walk
-from tidegate.operators.running import max_of, sum_of, with_preceding
 from tidegate.operators.segment_walk import number_sorted_rows, summarise, walk
 from tidegate.storage.scratch import materialize
 
@@ -33,6 +32,8 @@ cloudpickle.register_pickle_by_value(segment_walk)
 
 _BLOCK_ROWS = 1_000_000
 _MICROSECONDS = 1_000_000
+_BLOCK = ["_group", "_block"]
+_ENTRY = "group int, unit bigint, entry bigint, opened_before bigint"
 
 
 @dataclass(frozen=True)
@@ -64,100 +65,96 @@ def number_segments(
 
     Keys are never null, and `order` is unique within a group.
     """
+    spark, keys, result = rows.sparkSession, list(keys), [*rows.columns, "segment_no"]
+    clock = F.unix_micros(time) if time else F.lit(0)
+    rows = rows.withColumns({"_size": F.col(size), "_clock": clock})
+
+    def n_tasks(n_rows: int) -> int:
+        return max(parallelism(spark), math.ceil(n_rows / block_rows))
+
     large_group = F.when(F.col("count") > block_rows, F.struct(*keys))
-    sizes = dict(rows.groupBy(*keys).count().groupBy(large_group).sum("count").collect())
-    n_tasks = max(parallelism(rows.sparkSession), math.ceil(sizes.pop(None, 0) / block_rows))
+    sizes = dict(rows.groupBy(keys).count().groupBy(large_group).sum("count").collect())
+    n_small_tasks = n_tasks(sizes.pop(None, 0))
     if not sizes:
-        return _number_by_group(rows, keys, order, rule, size, time, n_tasks)
+        return _number(rows.repartition(n_small_tasks, *keys), keys, order, rule).select(result)
 
-    large = lookup_frame(rows.sparkSession, list(sizes), rows.select(*keys).schema)
-    in_small, in_large = (rows.join(large, list(keys), how) for how in ("left_anti", "left_semi"))
-    n_blocks = math.ceil(sum(sizes.values()) / block_rows)
-    return _number_by_group(in_small, keys, order, rule, size, time, n_tasks).unionByName(
-        _number_by_block(in_large, keys, order, rule, size, time, n_blocks, block_rows)
-    )
+    ids = [(*key, number) for number, key in enumerate(sizes)]
+    large = lookup_frame(spark, ids, rows.selectExpr(*keys, "0 AS _group").schema)
+    in_small = rows.join(large, keys, "left_anti").repartition(n_small_tasks, *keys)
+    n_blocks = n_tasks(sum(sizes.values()))
+    by_block = _number_by_block(rows.join(large, keys), order, rule, n_blocks, block_rows)
+    return _number(in_small, keys, order, rule).select(result).union(by_block.select(result))
 
 
-def _number_by_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    rule: RollRule,
-    size: str,
-    time: str | None,
-    n_tasks: int,
-) -> DataFrame:
+def _number(rows: DataFrame, keys: list[str], order: Sequence[str], rule: RollRule) -> DataFrame:
+    """Number each group from its first row. The rows of a group are in one task already."""
+
     def microseconds(limit: int | None) -> float:
         return math.inf if limit is None else limit * _MICROSECONDS
 
     number = partial(
         number_sorted_rows,
-        keys=list(keys),
-        size=size,
-        time=time,
+        keys=keys,
         max_bytes=rule.max_bytes,
         may_overflow=rule.may_overflow,
         max_age=microseconds(rule.max_age_seconds),
         max_idle=microseconds(rule.max_idle_seconds),
     )
-    in_order = rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys, *order)
-    return in_order.mapInArrow(number, StructType([*rows.schema]).add("segment_no", "long"))
+    schema = StructType([*rows.schema]).add("segment_no", "long")
+    return rows.sortWithinPartitions(*keys, *order).mapInArrow(number, schema)
 
 
 def _number_by_block(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    rule: RollRule,
-    size: str,
-    time: str | None,
-    n_blocks: int,
-    block_rows: int,
+    rows: DataFrame, order: Sequence[str], rule: RollRule, n_blocks: int, block_rows: int
 ) -> DataFrame:
-    ordered = materialize(
-        rows.repartitionByRange(n_blocks, *keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_position": F.monotonically_increasing_id(), "_in": F.spark_partition_id()})
+    placed = {"_position": F.monotonically_increasing_id(), "_block": F.spark_partition_id()}
+    in_order = rows.repartitionByRange(n_blocks, "_group", *order)
+    ordered = materialize(in_order.sortWithinPartitions("_group", *order).withColumns(placed))
+
+    gauged, gauges = _gauged(ordered, rule, n_blocks)
+    entries = _entries(gauged, gauges, n_blocks, block_rows).toDF(*_BLOCK, "_entry", "_before")
+    entered = ordered.join(materialize(entries), _BLOCK)
+    # The rows before a block's first opener belong to the last segment that was opened before it.
+    pieces = entered.withColumn("_entered", F.expr("_position >= _entry"))
+    numbered = _number(
+        pieces.repartitionById(n_blocks, "_block"), ["_group", "_entered"], ["_position"], rule
     )
-    gauged, gauges = _gauged(ordered, keys, rule, size, time)
-    openers = _openers(gauged, gauges, n_blocks, block_rows)
-    flags = openers.select(F.col("position").alias("_position"), F.lit(1).alias("_opens"))
-    flagged = ordered.join(materialize(flags), "_position", "left").fillna({"_opens": 0})
-    counted = with_preceding(flagged, keys, ["_position"], _opened=sum_of("_opens"))
-    return counted.select(*rows.columns, (F.col("_opened") + F.col("_opens")).alias("segment_no"))
+    return numbered.withColumn("segment_no", F.expr("_before + if(_entered, segment_no, 0)"))
 
 
-def _gauged(
-    ordered: DataFrame, keys: Sequence[str], rule: RollRule, size: str, time: str | None
-) -> tuple[DataFrame, list[str]]:
+def _gauged(ordered: DataFrame, rule: RollRule, n_blocks: int) -> tuple[DataFrame, list[str]]:
     """State the rule as the numbers that `segment_walk` works on, and name its gauges."""
-    clock = F.unix_micros(time) if time else F.lit(0)
-    rows = with_preceding(
-        ordered,
-        keys,
-        ["_position"],
-        _bytes=sum_of(size),
-        _previous=max_of(F.struct("_position", clock.alias("clock"))),
-        _latest=max_of(clock),
+    blocks = Window.partitionBy("_group").orderBy("_block")
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    carried = ordered.groupBy(_BLOCK).agg(
+        F.zeroifnull(F.sum(F.sum("_size")).over(earlier_blocks)).alias("_bytes_before"),
+        F.lag(F.max_by("_clock", "_position")).over(blocks).alias("_clock_before"),
+        F.max(F.max("_clock")).over(earlier_blocks).alias("_latest_before"),
     )
-    forced = F.col("_previous").isNull()
-    if rule.max_idle_seconds is not None:
-        forced |= clock - F.col("_previous.clock") >= rule.max_idle_seconds * _MICROSECONDS
-
-    too_full = F.col("_bytes") + rule.max_bytes + 1
-    filled = F.col("_bytes") if rule.may_overflow else F.col("_bytes") + F.col(size)
+    in_block = Window.partitionBy("group", "block").orderBy("_position")
+    size, clock = F.col("_size"), F.col("_clock")
+    bytes_before = F.col("_bytes_before") + F.sum(size).over(in_block) - size
+    too_full = bytes_before + rule.max_bytes + 1
+    filled = bytes_before if rule.may_overflow else bytes_before + size
     gauges: dict[str, dict[str, Column]] = {
         "bytes": {"level": filled, "limit": too_full, "ceiling": too_full}
     }
     if rule.max_age_seconds is not None:
         age = rule.max_age_seconds * _MICROSECONDS
-        latest = F.coalesce("_latest", clock)
+        latest = F.coalesce("_latest_before", clock)
         gauges["age"] = {"level": clock, "limit": clock + age, "ceiling": latest + age}
+    forced = F.lit(False)
+    if rule.max_idle_seconds is not None:
+        previous = F.coalesce(F.lag(clock).over(in_block), "_clock_before", clock)
+        forced = clock - previous >= rule.max_idle_seconds * _MICROSECONDS
 
-    gauged = rows.select(
-        F.col("_in").cast("bigint").alias("block"),
+    rows = ordered.join(carried, _BLOCK).withColumnsRenamed({"_group": "group", "_block": "block"})
+    gauged = rows.repartitionById(n_blocks, "block").select(
+        "group",
+        "block",
         F.col("_position").alias("unit"),
         F.col("_position").alias("position"),
+        F.expr("1L AS n_opened"),
         forced.alias("forced"),
         *(
             value.alias(f"{part}_{name}")
@@ -168,20 +165,22 @@ def _gauged(
     return gauged, list(gauges)
 
 
-def _openers(rows: DataFrame, gauges: list[str], n_blocks: int, block_rows: int) -> DataFrame:
-    """The `unit` and `position` of the rows that open a segment, at most one in each unit."""
-    found = "unit bigint, position bigint"
-    if n_blocks == 1:
-        return rows.groupBy("block").applyInPandas(
-            lambda block: walk(block, block.nsmallest(1, "position"), gauges), found
-        )
-
-    rows = materialize(rows)
-    by_block = rows.repartition(2 * n_blocks, "block").groupBy("block")
-    entries = materialize(by_block.applyInPandas(lambda b: summarise(b, gauges), rows.schema))
-    widest = entries.groupBy("block").count().agg(F.max("count")).first()[0]
+def _entries(rows: DataFrame, gauges: list[str], n_blocks: int, block_rows: int) -> DataFrame:
+    """For each block, as `unit`: its first opener, and the segments that were opened before it."""
+    by_block = rows.groupBy("group", "block")
+    summaries = materialize(by_block.applyInPandas(lambda b: summarise(b, gauges), rows.schema))
+    widest = summaries.groupBy("group", "block").count().agg(F.max("count")).first()[0]
     fan_in = max(block_rows // widest, 2)
-    above = entries.withColumns({"unit": F.col("block"), "block": F.floor(F.col("block") / fan_in)})
-    first_openers = _openers(above, gauges, math.ceil(n_blocks / fan_in), block_rows)
-    entered = first_openers.withColumnRenamed("unit", "block").groupBy("block")
-    return by_block.cogroup(entered).applyInPandas(lambda b, entry: walk(b, entry, gauges), found)
+    n_above = math.ceil(n_blocks / fan_in)
+    above = summaries.withColumns(
+        {"unit": F.expr("bigint(block)"), "block": F.expr(f"int(block div {fan_in})")}
+    )
+    if n_above == 1:
+        return above.groupBy("group").applyInPandas(lambda b: walk(b, gauges), _ENTRY)
+
+    above = above.repartition(n_blocks, "group", "block")
+    entered = _entries(above, gauges, n_above, block_rows).withColumn("unit", F.expr("int(unit)"))
+    paired = above.groupBy("group", "block").cogroup(entered.groupBy("group", "unit"))
+    return paired.applyInPandas(
+        lambda b, start: walk(b, gauges, start["entry"][0], start["opened_before"][0]), _ENTRY
+    )
