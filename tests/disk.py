@@ -31,6 +31,7 @@ def data_files(folder: str) -> dict[str, int]:
 def begin_another_run(monkeypatch: pytest.MonkeyPatch) -> None:
     """From here on, the files written so far count as those of an earlier process."""
     monkeypatch.setattr(scratch, "_OWN_FILE_PREFIX", f"part-{scratch.unique_id()}")
+    monkeypatch.setattr(scratch, "_CREATED_PATHS", set())
 
 
 def crash_at_every_step(attempt: Callable[[], object]) -> int:

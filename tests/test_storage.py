@@ -73,6 +73,18 @@ def test_scratch_removes_only_what_it_made(spark, tmp_path):
     assert [path.name for path in tmp_path.rglob("*")] == ["theirs", "part-00000.parquet"]
 
 
+def test_a_dropped_folder_is_deleted_only_if_this_run_made_it_and_all_in_it(spark, tmp_path):
+    (tmp_path / "k=their_folder").mkdir()
+    table = PartitionedTable(spark, str(tmp_path), "n int", ["k"])
+    table.append(local_frame(spark, enumerate(["own", "their_file", "their_folder"]), table.schema))
+    (tmp_path / "k=their_file" / "_notes").touch()
+
+    table.drop(table.partitions())
+    assert table.partitions() == []
+    retired = sorted(path.name for path in tmp_path.glob("_retired/*/*"))
+    assert retired == ["k=their_file", "k=their_folder"]
+
+
 def test_a_replacement_resumes_where_renames_are_not_atomic(spark, tmp_path):
     scratch = Scratch(spark, str(tmp_path / "_staging"))
     staged = scratch.new_path("rows")

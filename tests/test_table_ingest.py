@@ -169,6 +169,14 @@ def test_the_slowest_topic_partition_holds_commits_back_until_it_is_idle(work, t
     assert job.sink.state().republished == [hour("09")]
 
 
+def test_a_catalog_that_lost_the_table_shows_its_committed_partitions_again(work, topic):
+    job = hourly(work, topic)
+    topic.send(device("09:10", "committed"), device("12:00", "open"))
+    job.catch_up()
+    work.spark.sql(f"DROP TABLE {job.settings.table}")
+    assert ids(DeviceHourlyIngest(work.spark, job.settings).table.catalog.read()) == ["committed"]
+
+
 def test_a_table_with_another_schema_is_refused(work, topic):
     settings = device_settings(work, topic.path)
     other = local_frame(work.spark, [(1, DAY, "10")], "deviceId int, logday string, h string")

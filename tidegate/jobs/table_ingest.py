@@ -153,9 +153,10 @@ class TableIngest(Job):
     def _declare_table(self, added: StructType) -> PartitionedTable:
         settings = self.settings
         entry = CatalogTable(self.spark, settings.table_name())
-        if added and entry.exists():
+        is_new = not entry.exists()
+        if added and not is_new:
             entry.add_columns(added)
-        return (VersionedTable if settings.versioned else PartitionedTable).declare(
+        table = (VersionedTable if settings.versioned else PartitionedTable).declare(
             self.spark,
             entry.name,
             settings.path,
@@ -163,6 +164,10 @@ class TableIngest(Job):
             self.layout.keys,
             target_bytes=settings.target_file_bytes,
         )
+        if is_new:
+            # A catalog in memory forgets the table at each restart; its folders were all committed.
+            table.register(table.partitions())
+        return table
 
 
 @dataclass(frozen=True, kw_only=True)

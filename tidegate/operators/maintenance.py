@@ -12,7 +12,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.execution import parallelism, run_together
+from tidegate.execution import cached, parallelism, run_together
 from tidegate.functions.clock import event_time, utc
 from tidegate.functions.time_layout import TimeLayout
 from tidegate.operators.decode import time_problem
@@ -100,9 +100,8 @@ def backfill(
     edit = TableEdit(table)
     in_range = layout.starts_within(start, end)
     placed = events.withColumns(layout.values("event_time")).where(in_range)
-    rows = materialize(placed.select(table.schema.names))
-    replaced = table.partitions(in_range)
-    edit.commit(table.stage(rows, replacing=replaced))
+    with cached(placed.select(table.schema.names)) as rows:
+        edit.commit(table.stage(rows, replacing=table.partitions(in_range)))
     if table.catalog and not table.catalog.is_managed:
         registered = table.matching(table.catalog.partitions(), in_range)
         table.catalog.drop_partitions(set(registered).difference(table.partitions()))

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegate.execution import cached
 from tidegate.functions.time_layout import HOURLY, MINUTELY
 from tidegate.jobs.dead_letters import DeadLetters
 from tidegate.jobs.declared_ingest import DeclaredIngest, DeclaredSettings
@@ -197,7 +198,8 @@ def roll_files_by_size(spark: SparkSession, data_dir: str, target_bytes: int = 2
     table = PartitionedTable(spark, path, AD_EVENT.fields, HOURLY.keys, target_bytes=target_bytes)
     events = decode_timed(read_table(spark, data_dir, "ad_topic"), AD_EVENT)
     placed = events.withColumns(HOURLY.values("event_time"))
-    table.append(materialize(placed.select(table.schema.names)))
+    with cached(placed.select(table.schema.names)) as rows:
+        table.append(rows)
 
     files = table.read_with_files().groupBy(*HOURLY.keys, "file_name", "file_size").count()
     return files.groupBy(*HOURLY.keys).agg(

@@ -97,14 +97,19 @@ class FileSystem:
         if not self.exists(folder):
             self._fs.mkdirs(self._path(folder))
 
-    def move_data(self, source: str, target: str) -> None:
-        """Add the files of the folder `source` to `target`. Safe to repeat after a crash."""
+    def move_data(self, source: str, target: str) -> bool:
+        """Add the files of `source` to `target`. Safe to repeat after a crash.
+
+        Tells whether `target` was absent, so that `source` could be renamed as a whole.
+        """
         if not self.exists(target):
             self.make_folder(target.rpartition("/")[0])
             self._rename(source, target)
-        elif not self.is_file(target):
-            for name in filter(is_visible, self.names(source)):
-                self.move_data(f"{source}/{name}", f"{target}/{name}")
+            return True
+        for name in filter(is_visible, self.names(source)):
+            if not self.exists(f"{target}/{name}"):
+                self._rename(f"{source}/{name}", f"{target}/{name}")
+        return False
 
     def _list(self, folder: str) -> tuple[list[str], list]:
         """The names in a folder and their statuses. All names come from the JVM in one call."""

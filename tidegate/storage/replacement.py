@@ -26,12 +26,12 @@ def replace_folders(scratch: Scratch, staged: str, root: str, targets: Mapping[s
     This is safe to repeat after a crash: staged files carry their staging folder's id, so a target
     that holds one of them has lost its old files already.
     """
-    occasion = id_of(staged)
+    change_id, occasion = id_of(staged), unique_id()
 
     def replace(folder: str) -> None:
         source, target = f"{staged}/{folder}", f"{root}/{targets[folder]}"
         if scratch.exists(source):
-            if not any(occasion in name for name in scratch.names(target)):
+            if not any(change_id in name for name in scratch.names(target)):
                 _retire(scratch, root, targets[folder], occasion)
             scratch.move_data(source, target)
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -15,6 +16,9 @@ from tidegate.storage.files import SUCCESS_MARKER, FileSystem, literal_glob
 # The name of every data file that this run writes starts like this, and that of no other file.
 _OWN_FILE_PREFIX = f"part-{uuid.uuid4().hex[:16]}"
 
+# The paths that were absent until this run created them.
+_CREATED_PATHS: set[str] = set()
+
 # On a mounted folder Hadoop's default would put a checksum file beside every data file.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -58,23 +62,44 @@ class Scratch(FileSystem):
         if self.exists(path):
             raise FileExistsError(f"{path} exists; is a second writer running?")
         self._own_paths.add(path)
+        _CREATED_PATHS.add(path)
         return path
 
     def new_path(self, label: str) -> str:
         """An unused path, named like a partition so that Spark can read several as one table."""
         return self.claim(f"{label}={unique_id()}")
 
+    def move_data(self, source: str, target: str) -> bool:
+        went_whole = super().move_data(source, target)
+        if went_whole and _was_created(source):
+            _CREATED_PATHS.add(target)
+        return went_whole
+
     def discard(self, path: str) -> None:
         """Remove a path that this object handed out; leave any other alone."""
         if path in self._own_paths:
             self._own_paths.remove(path)
-            self._fs.delete(self._path(path), True)
+            self._delete(path)
 
     def discard_published(self, path: str) -> bool:
-        """Remove a data file, or a folder of them, if this run wrote all of it. Tells whether."""
+        """Remove a data file, or a folder of them, if this run made all of it. Tells whether."""
         names = set(self.names(path)) - {SUCCESS_MARKER}
-        is_own = bool(names) and all(name.startswith(_OWN_FILE_PREFIX) for name in names)
-        return is_own and self._fs.delete(self._path(path), True)
+        holds_own_files = bool(names) and all(map(_is_own_file, names))
+        is_own = _is_own_file(path.rpartition("/")[2]) or _was_created(path)
+        return is_own and holds_own_files and self._delete(path)
+
+    def _delete(self, path: str) -> bool:
+        _CREATED_PATHS.discard(path)
+        return self._fs.delete(self._path(path), True)
+
+
+def _is_own_file(name: str) -> bool:
+    return name.startswith(_OWN_FILE_PREFIX)
+
+
+def _was_created(path: str) -> bool:
+    """Whether this run created that path or a folder above it."""
+    return not _CREATED_PATHS.isdisjoint(accumulate(path.split("/"), "{}/{}".format))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -31,6 +31,8 @@ TARGET_FILE_BYTES = 128 * 2**20
 _PLANNED_FILL = 0.85
 _TRIAL_BYTES = 32 * 2**20
 _MAX_RECUTS = 2
+# Rows are never expected to shrink further, which bounds what a wrong estimate puts in one task.
+_LEAST_RATIO = 1 / 32
 # Small partitions are hashed over tasks of about this size, which evens out their waves.
 _SHARED_TASK_BYTES = 16 * 2**20
 
@@ -57,7 +59,10 @@ def is_well_sized(file_sizes: Collection[int], target_bytes: int) -> bool:
 
 
 class SizedWriter:
-    """Writes rows into new partitioned folders of a scratch space."""
+    """Writes rows into new partitioned folders of a scratch space.
+
+    How far the rows shrink in a file is learned from a trial at first, and then from each write.
+    """
 
     def __init__(self, scratch: Scratch, keys: Sequence[str], target_bytes: int):
         if target_bytes <= 0:
@@ -65,7 +70,7 @@ class SizedWriter:
         self.scratch = scratch
         self.keys = list(keys)
         self.target_bytes = target_bytes
-        self._known_ratio: float | None = None
+        self._ratio: float | None = None
 
     def write(
         self,
@@ -81,23 +86,40 @@ class SizedWriter:
         measured if these don't tell how many files each partition needs.
         """
         raw = self._raw_by_partition(rows, raw_bytes, stored_bytes)
-        expected = Counter(raw) + Counter(stored_bytes)
-        large = [name for name, n_bytes in expected.items() if n_bytes > self.target_bytes]
-        if any(name in raw for name in large):
-            ratio = self._encoding_ratio(rows, raw)
-            expected = Counter({name: raw[name] * ratio for name in raw}) + Counter(stored_bytes)
+        stored = Counter(stored_bytes)
+        large = [name for name, size in (Counter(raw) + stored).items() if size > self.target_bytes]
+        mostly_new = [name for name, size in raw.items() if size > self.target_bytes]
+        if mostly_new and self._ratio is None:
+            self._ratio = self._trial_ratio(rows, raw)
+        expected = Counter({name: size * (self._ratio or 1) for name, size in raw.items()}) + stored
 
         folder = self.scratch.new_path("rows")
         self._writer(self._deal_out(rows, expected), folder).parquet(folder)
-        for _ in range(_MAX_RECUTS):
-            large = uneven = self._uneven_partitions(folder, large)
-            if uneven:
-                self._known_ratio = None
-                written = read_partitions(rows.sparkSession, folder, rows.schema, uneven)
-                writer = self._writer(self._recut(written, uneven), folder)
-                writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite")
+        files = self._files_of(folder, large)
+        if mostly_new:
+            n_encoded = sum(sum(files[name].values()) - stored[name] for name in mostly_new)
+            self._ratio = _ratio_of(n_encoded, sum(raw[name] for name in mostly_new))
+        self._even_out(rows, folder, files)
         return folder
 
+    def _even_out(self, rows: DataFrame, folder: str, files: Mapping[str, dict[str, int]]) -> None:
+        """Write those partitions of a folder again whose `files` missed the target."""
+        for _ in range(_MAX_RECUTS):
+            uneven = {
+                partition: sizes
+                for partition, sizes in files.items()
+                if not is_well_sized(sizes.values(), self.target_bytes)
+            }
+            if not uneven:
+                return
+            written = read_partitions(rows.sparkSession, folder, rows.schema, uneven)
+            writer = self._writer(self._recut(written, uneven), folder)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite")
+            files = self._files_of(folder, uneven)
+
+    def _files_of(self, folder: str, partitions: Collection[str]) -> dict[str, dict[str, int]]:
+        return for_each(lambda name: self.scratch.data_files(f"{folder}/{name}"), partitions)
+
     def _writer(self, rows: DataFrame, folder: str) -> DataFrameWriter:
         return file_writer(rows, id_of(folder)).partitionBy(*self.keys)
 
@@ -122,22 +144,20 @@ class SizedWriter:
         measured = rows.groupBy(*self.keys).agg(weight).collect()
         return {partition_of(row, self.keys): row[-1] for row in measured}
 
-    def _encoding_ratio(self, rows: DataFrame, raw: Mapping[str, int]) -> float:
-        """Bytes in a file per raw byte, from a trial write. It is kept while it proves right."""
-        if self._known_ratio is None:
-            largest = max(raw, key=raw.get)
-            for key, value in partition_values(largest).items():
-                rows = rows.where(F.col(key).eqNullSafe(value))
-            share = min(self.target_bytes, _TRIAL_BYTES, raw[largest]) / raw[largest]
-            trial = rows.drop(*self.keys).sample(share, seed=0).repartition(1)
-            folder = self.scratch.new_path("trial")
-            file_writer(trial).parquet(folder)
-            n_encoded = sum(self.scratch.data_files(folder).values())
-            written = rows.sparkSession.read.schema(trial.schema).parquet(literal_glob(folder))
-            n_raw = written.agg(F.sum(row_bytes(trial.schema))).first()[0]
-            self.scratch.discard(folder)
-            self._known_ratio = min(n_encoded / n_raw, 1) if n_raw else 1
-        return self._known_ratio
+    def _trial_ratio(self, rows: DataFrame, raw: Mapping[str, int]) -> float:
+        """How far rows shrink in a file, from writing some of the largest partition's."""
+        largest = max(raw, key=raw.get)
+        for key, value in partition_values(largest).items():
+            rows = rows.where(F.col(key).eqNullSafe(value))
+        share = min(self.target_bytes, _TRIAL_BYTES) / raw[largest]
+        trial = rows.drop(*self.keys).sample(share, seed=0).repartition(1)
+        folder = self.scratch.new_path("trial")
+        file_writer(trial).parquet(folder)
+        n_encoded = sum(self.scratch.data_files(folder).values())
+        written = rows.sparkSession.read.schema(trial.schema).parquet(literal_glob(folder))
+        n_raw = written.agg(F.sum(row_bytes(trial.schema))).first()[0]
+        self.scratch.discard(folder)
+        return _ratio_of(n_encoded, n_raw)
 
     def _deal_out(self, rows: DataFrame, expected: Mapping[str, float]) -> DataFrame:
         """Give each file of a large partition its own task, and hash the rest over other tasks."""
@@ -163,16 +183,6 @@ class SizedWriter:
         task = F.coalesce(own_task, shared_task)
         return _to_tasks(planned, rows.columns, task, n_own_tasks + n_shared_tasks)
 
-    def _uneven_partitions(
-        self, folder: str, partitions: Collection[str]
-    ) -> dict[str, dict[str, int]]:
-        listed = for_each(lambda name: self.scratch.data_files(f"{folder}/{name}"), partitions)
-        return {
-            partition: sizes
-            for partition, sizes in listed.items()
-            if not is_well_sized(sizes.values(), self.target_bytes)
-        }
-
     def _recut(self, written: DataFrame, uneven: Mapping[str, Mapping[str, int]]) -> DataFrame:
         """Lay each partition's files end to end and cut them into equal lengths of real bytes."""
         plan, n_tasks = [], 0
@@ -204,6 +214,10 @@ class SizedWriter:
         return joined.drop(*(lookup[name] for name in shared))
 
 
+def _ratio_of(encoded_bytes: int, raw_bytes: int | None) -> float:
+    return min(max(encoded_bytes / raw_bytes, _LEAST_RATIO), 1) if raw_bytes else 1
+
+
 def _to_tasks(rows: DataFrame, columns: Sequence[str], task: Column, n_tasks: int) -> DataFrame:
     numbered = rows.select(*columns, task.cast("int").alias("_task"))
     return numbered.repartitionById(n_tasks, "_task").drop("_task")

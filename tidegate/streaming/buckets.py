@@ -57,7 +57,8 @@ class BucketSink(Sink):
         rule = rule or by_name()
         if unfit := [key for key in rule if not _KEY.fullmatch(key)]:
             raise ValueError(f"{unfit[0]!r} cannot be the key of a folder")
-        self.path = path.rstrip("/")
+        self._scratch = Scratch(spark, f"{path}/_staging")
+        self.path = self._scratch.qualified(path)
         self.columns = columns
         self._keys = list(rule)
         # Staged folders have keys of their own, since Spark leaves key columns out of the files.
@@ -65,7 +66,6 @@ class BucketSink(Sink):
             f"bucket_level{depth}": folder_spelling(value.cast("string"))
             for depth, value in enumerate(rule.values())
         }
-        self._scratch = Scratch(spark, f"{self.path}/_staging")
         self._scratch.make_folder(self.path)
         self._writer = SizedWriter(self._scratch, list(self._levels), target_bytes)
 

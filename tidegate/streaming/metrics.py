@@ -16,18 +16,19 @@ from tidegate.streaming.partition_commit import PartitionCommitSink
 _RECORD = """
     job string, batch_id bigint, n_messages bigint, n_rejected bigint, n_read_so_far bigint,
     backlog_messages bigint, duration_seconds double, messages_per_second double, watermark bigint,
-    n_partitions_committed bigint, commit_latency_seconds double, is_stalled boolean
+    n_partitions_committed bigint, commit_latency_seconds double, seconds_behind double,
+    is_stalled boolean
 """
 
 
 class MetricsRecorder:
     """An observer of a flow that writes one JSON line per batch into `folder`.
 
-    The backlog is what `source_size` counts beyond the messages read so far. The commit latency
-    is the longest wait, on the broker's clock and including the batch's own work, from the moment
-    that something could be committed: a partition's end, or without `partitions` a record's
-    arrival. A job counts as stalled if a batch takes more than `stall_seconds`, or if it has a
-    backlog while its watermark stands still.
+    The backlog is what `source_size` counts beyond the messages read so far, and `seconds_behind`
+    is the age of the newest one read. The commit latency is the longest wait, on the broker's clock
+    and including the batch's own work, from the moment that something could be committed: a
+    partition's end, or without `partitions` a record's arrival. A job counts as stalled if a batch
+    takes more than `stall_seconds`, or if it has a backlog while its watermark stands still.
     """
 
     def __init__(
@@ -74,9 +75,11 @@ class MetricsRecorder:
             record["watermark"] = state.watermark
             record["n_partitions_committed"] = len(state.first_committed) + len(state.republished)
             record["is_stalled"] |= bool(backlog) and state.watermark == before.get("watermark")
-        if waiting_since is not None and report.last_arrival is not None:
-            waited = max(report.last_arrival - waiting_since, 0)
-            record["commit_latency_seconds"] = waited + duration
+        if report.last_arrival is not None:
+            record["seconds_behind"] = report.started + duration - report.last_arrival
+            if waiting_since is not None:
+                waited = max(report.last_arrival - waiting_since, 0)
+                record["commit_latency_seconds"] = waited + duration
         self._files.create_text(self._path(report.batch_id), json.dumps(record) + "\n")
 
     def _path(self, batch_id: int) -> str:
