@@ -28,7 +28,10 @@ def test_ingest_by_name(work, stream):
     assert [name for name in work.names(path) if "=" in name] == ["name=on_time"]
 
 
-def test_run_a_plan(work, data_dir):
+def test_list_and_run_plans(work, data_dir, capsys):
+    main(["plans"])
+    assert "sentinel_accounting\n    Account for" in capsys.readouterr().out
+
     path = work.claim("result")
     main(["plan", "sentinel_accounting", "--data-dir", data_dir, "--output", path])
     assert work.spark.read.parquet(path).where("n_stored > 0").count() > 0

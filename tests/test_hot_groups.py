@@ -39,13 +39,14 @@ def test_running_totals_cross_block_boundaries(spark):
     assert_same_rows(with_preceding(frame, ["k"], ["p"], s=sum_of("v"), m=max_of("v")), expected)
 
 
-def test_the_median_is_exact_and_the_lower_one(spark):
+@pytest.mark.parametrize("max_group_rows", [0, 40, 1000])
+def test_the_median_is_exact_and_the_lower_one(spark, max_group_rows):
     noise = random.Random(2)
     groups = {f"n{n}": scattered_integers(noise, n) for n in (1, 2, 3, 10, 101, 400)}
     groups["copies"] = [5] * 20 + [6] * 20
     rows = [(key, value) for key, values in groups.items() for value in values]
     assert_same_rows(
-        lower_median(local_frame(spark, rows, "k string, v bigint"), ["k"], "v"),
+        lower_median(local_frame(spark, rows, "k string, v bigint"), ["k"], "v", max_group_rows),
         [(k, len(v), min(v), statistics.median_low(v), max(v)) for k, v in groups.items()],
     )
 

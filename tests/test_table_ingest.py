@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import pytest
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, select
 from tests.disk import begin_another_run, crash_at_every_step, data_files, local
 from tests.logs import DAY, ad, device, hour, ms
 from tidegate.execution import local_frame
@@ -49,6 +49,21 @@ def test_an_hour_is_committed_exactly_when_the_watermark_reaches_its_end(work, t
     assert not list(local(job.table.scratch.root).iterdir())
 
 
+def test_order_and_batch_boundaries_do_not_matter(work, topic, data_dir):
+    payloads = [payload for (payload,) in select(data_dir, "SELECT payload FROM device_topic")]
+    random.Random(5).shuffle(payloads)
+    for start in range(3):
+        topic.send(*payloads[start::3])
+    job, reports = hourly(work, topic, max_batch_bytes=1), []
+    job.flow.observers.append(reports.append)
+    job.catch_up()
+
+    closed = "SELECT deviceId, name, ctime, logday, h FROM device_events WHERE is_closed"
+    assert len(reports) == 3
+    assert_same_rows(job.table.read(job.table.marked()), select(data_dir, closed))
+    assert len(data_files(job.table.path)) == len(job.table.marked())
+
+
 def test_late_rows_republish_their_partition_and_no_other(work, topic):
     job = hourly(work, topic)
     topic.send(device("09:10", "a"), device("10:10", "b"), device("12:00", "c"))

@@ -67,10 +67,11 @@ def build_parser() -> argparse.ArgumentParser:
     _add_upkeep(commands.add_parser("table", help="maintain a catalog table"))
 
     plan = commands.add_parser("plan", help="run a ready-made plan over a data set")
-    plan.add_argument("name", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
+    plan.add_argument("name", choices=all_plans(), metavar="NAME", help="see the command `plans`")
     plan.add_argument("--data-dir", required=True, help="the folder that holds the tables")
     plan.add_argument("--output", help="write the result to this new folder instead of showing it")
     plan.set_defaults(run=_run_plan)
+    commands.add_parser("plans", help="tell what each plan does").set_defaults(run=_list_plans)
     return parser
 
 
@@ -182,6 +183,11 @@ def _retire_versions(arguments: argparse.Namespace) -> None:
     print(*table.retire_versions(int(arguments.keep)), sep="\n")
 
 
+def _list_plans(arguments: argparse.Namespace) -> None:
+    for name, plan in all_plans().items():
+        print(f"{name}\n    {inspect.getdoc(plan).splitlines()[0]}")
+
+
 def _run_plan(arguments: argparse.Namespace) -> None:
     result = all_plans()[arguments.name](_session(arguments), arguments.data_dir)
     if arguments.output:

@@ -8,13 +8,15 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
+
+_MERGE_SMALL_CACHED_PARTS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def cores(spark: SparkSession) -> int:
@@ -46,9 +48,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Their lineage stays, so lost blocks are rebuilt."""
+    """Cache rows for the length of a block. Their lineage stays, so lost parts are rebuilt.
+
+    They go to the executors' disks. In memory, the part that a task is reading cannot be evicted,
+    and a large one leaves that task no room to aggregate or sort.
+    """
+    with default_setting(rows.sparkSession, _MERGE_SMALL_CACHED_PARTS, "true"):
+        rows.persist(StorageLevel.DISK_ONLY)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
@@ -79,8 +87,12 @@ def lookup_frame(
     spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:
     """A `local_frame` to join with: broadcast if it is small, left to a shuffle join if not."""
-    frame = local_frame(spark, rows, schema)
-    return F.broadcast(frame) if len(rows) <= MAX_BROADCAST_ROWS else frame
+    return broadcast_if_few(local_frame(spark, rows, schema), len(rows))
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Rows whose number is known, marked for a broadcast join if that number is small."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -12,7 +12,11 @@ _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
 def clock_skew(events: DataFrame, sender: str, time_field: str) -> DataFrame:
-    """How far each sender's clock is from the broker's, judged by the watermark's allowance."""
+    """How far each sender's clock is from the broker's, judged by the watermark's allowance.
+
+    A clock that is `ahead` closes partitions early, and one that is `behind` keeps reopening them.
+    The median decides, so that a few delayed messages don't.
+    """
     skew = F.col(time_field) - F.unix_millis("arrived_at")
     skews = events.where(F.col(sender).isNotNull()).select(sender, skew.alias("skew"))
     median, allowance = F.col("median"), WATERMARK_DELAY_SECONDS * 1000

@@ -44,7 +44,11 @@ def _with_partition_end(folders: DataFrame, name: Column | str, layout: TimeLayo
 
 
 def merge_groups(listing: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Pack each folder's data files, oldest first, into groups of at most the target size."""
+    """Pack each folder's data files, oldest first, into groups of at most the target size.
+
+    A file joins the current group unless that would overfill it, so only a group of one file can
+    exceed the target. Files of equal age go by path.
+    """
     numbered = number_segments(
         _data_files(listing),
         ["folder"],
@@ -63,7 +67,11 @@ def merge_groups(listing: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> D
 
 
 def small_files_by_sink(listing: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """How many data files each sink has, how small they are, and how few it could have."""
+    """How many data files each sink has, how small they are, and how few it could have.
+
+    A file is small under half the target size. `ideal_files` is what its folders would need as full
+    files, and `worst_folder` is the one with the most files.
+    """
     files = _data_files(listing).withColumn("sink_name", sink_of("file_path"))
     folders = files.groupBy("sink_name", "folder").agg(
         F.count("*").alias("n_files"),
@@ -92,7 +100,12 @@ def small_files_by_sink(listing: DataFrame, target_bytes: int = TARGET_FILE_BYTE
 
 
 def catalog_actions(listing: DataFrame, registered: DataFrame) -> DataFrame:
-    """The minute partitions to `add` to the catalog, to `drop` from it, or to `review`."""
+    """The minute partitions to `add` to the catalog, to `drop` from it, or to `review`.
+
+    A partition is added if it has data, names a real minute and is closed; dropped if it is
+    registered but has no data; and reviewed if it is registered and has data, but names no real
+    minute.
+    """
     partition = ["sink_name", "partition_name"]
     stored = (
         _data_files(listing)
@@ -116,7 +129,11 @@ def catalog_actions(listing: DataFrame, registered: DataFrame) -> DataFrame:
 
 
 def marker_states(listing: DataFrame) -> DataFrame:
-    """For each hour folder, whether it has a success marker that is no older than its data."""
+    """For each hour folder, whether it has a success marker that is no older than its data.
+
+    `status` is `empty` without data files, `stale` if the marker predates them, and `ok` if it
+    doesn't. Without a marker it is `missing` once the hour is closed, and `open` before.
+    """
     is_data = ~is_hidden("file_path")
     is_marker = file_name_of("file_path") == SUCCESS_MARKER
     folders = listing.groupBy(folder_of("file_path").alias("folder")).agg(
@@ -136,7 +153,10 @@ def marker_states(listing: DataFrame) -> DataFrame:
 
 
 def leftover_files(listing: DataFrame, min_age_seconds: int = HOUR) -> DataFrame:
-    """Hidden files, other than markers, that are too old to belong to a running writer."""
+    """Hidden files, other than markers, that are too old to belong to a running writer.
+
+    `folder_has_data` tells whether a data file lies beside one.
+    """
     leftovers = (
         listing.where(is_hidden("file_path") & (file_name_of("file_path") != SUCCESS_MARKER))
         .withColumn("age_seconds", _seconds_since("modified_at", listing))

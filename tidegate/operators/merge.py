@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.execution import cached
+from tidegate.execution import MAX_BROADCAST_ROWS, broadcast_if_few, cached
 from tidegate.functions.clock import event_time
 from tidegate.functions.time_layout import TimeLayout
 from tidegate.storage.partitions import partition_of, sum_by_partition
@@ -63,22 +63,23 @@ class KeyedTable:
         Partitions that lose a row are rewritten. Those that only gain rows are appended to.
         """
         with cached(self._winners(rows)) as winners:
-            # Once their size is known, few winners are broadcast and the table isn't shuffled.
-            if not winners.count():
+            if not (n_winners := winners.count()):
                 return None
-            with cached(self._improvements(winners)) as changes:
+            with cached(self._improvements(winners, n_winners)) as changes:
                 return self._stage_changes(changes)
 
     def _stage_changes(self, changes: DataFrame) -> Change | None:
         table = self.table
-        n_bytes = F.sum(row_bytes(table.columns)).alias("n_bytes")
-        moves = changes.groupBy("_from", *table.keys).agg(n_bytes).collect()
+        n_bytes, n_rows = F.sum(row_bytes(table.columns)).alias("n_bytes"), F.count("*").alias("n")
+        moves = changes.groupBy("_from", *table.keys).agg(n_bytes, n_rows).collect()
         if not moves:
             return None
         losing = {partition_of(move["_from"], table.keys) for move in moves if move["_from"]}
         gained = sum_by_partition(moves, table.keys, "n_bytes")
         stored = table.stored_files(losing.union(gained))
-        kept = table.read(losing).join(changes.select(self.key), self.key, "left_anti")
+        updated = changes.where("_from IS NOT NULL").select(self.key)
+        n_updated = sum(move["n"] for move in moves if move["_from"])
+        kept = table.read(losing).join(broadcast_if_few(updated, n_updated), self.key, "left_anti")
         return table.stage_append(
             kept.unionByName(changes.select(kept.columns)),
             {name: files for name, files in stored.items() if name not in losing},
@@ -91,14 +92,13 @@ class KeyedTable:
         usable = F.col(self.key).isNotNull() & event_time(self.time_field).isNotNull()
         return rows.where(usable).groupBy(self.key).agg(F.max(self._rank()).alias("_best"))
 
-    def _improvements(self, winners: DataFrame) -> DataFrame:
+    def _improvements(self, winners: DataFrame, n_winners: int) -> DataFrame:
         """The winners that beat the stored row or have none, with its partition in `_from`."""
-        partition = F.struct(*self.table.keys)
-        rivals = (
-            self.table.read()
-            .join(winners.select(self.key), self.key, "left_semi")
-            .select(self.key, self._rank().alias("_held"), partition.alias("_from"))
-        )
+        partition = F.struct(*self.table.keys).alias("_from")
+        rivals = self.table.read().select(self.key, self._rank().alias("_held"), partition)
+        if n_winners <= MAX_BROADCAST_ROWS:
+            # Few keys are looked up while the table is scanned, so that it isn't shuffled.
+            rivals = rivals.join(F.broadcast(winners.select(self.key)), self.key, "left_semi")
         is_new = F.col("_held").isNull()
         better = winners.join(rivals, self.key, "left").where(is_new | F.expr("_best > _held"))
         return self._as_stored(better, F.when(is_new, INSERTED).otherwise(UPDATED))

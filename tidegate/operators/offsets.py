@@ -24,7 +24,12 @@ def resume_offsets(commits: DataFrame) -> DataFrame:
 
 
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
-    """How far each consumer group is behind in each partition of the topics that it reads."""
+    """How far each consumer group is behind in each partition of the topics that it reads.
+
+    `n_unread` counts the retained messages from its position on. `status` is `none` without a
+    position, `expired` if that lies before the oldest message, `ahead` if it lies past the end,
+    `current` at the end, and else `behind`.
+    """
     positions = materialize(resume_offsets(commits))
     stretches = materialize(_stretches(messages, positions))
     retained = stretches.groupBy(*PARTITION).agg(
@@ -114,7 +119,11 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
 
 
 def shard_load(records: DataFrame) -> DataFrame:
-    """Volume, peak rate and heaviest key of each shard in each hour of arrival."""
+    """Volume, peak rate and heaviest key of each shard in each hour of arrival.
+
+    The peak is the most records within one clock second. Of equally heavy keys the smallest is
+    named.
+    """
     hour = ["shard_id", "hour_start"]
     records = records.withColumn("hour_start", period_start("arrived_at", HOUR))
     volume = (

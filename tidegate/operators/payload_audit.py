@@ -57,7 +57,11 @@ _CAUSES = {
 
 
 def strict_stops(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
-    """Where strict decoding would stop in each topic partition, and how many messages do that."""
+    """Where strict decoding would stop in each topic partition, and how many messages do that.
+
+    `n_good_before` is what could be read before the first stop. A missing payload is neither good
+    nor fatal.
+    """
     fatal = is_malformed()
     stops = materialize(
         decode(messages, message_format.keeping())
@@ -78,7 +82,10 @@ def strict_stops(messages: DataFrame, message_format: MessageFormat) -> DataFram
 
 
 def sentinel_counts(records: DataFrame) -> DataFrame:
-    """For each shard, the raw device records that are stored, replaced or dropped."""
+    """For each shard, the raw device records that are stored, replaced or dropped.
+
+    `n_named_error` counts the real records that share the sentinel's name, and so its folder.
+    """
     checked = records.withColumn("is_utf8", F.is_valid_utf8(F.col("payload").cast("string")))
     dropped = ~is_bad() & F.col("name").isNull()
     return (
@@ -161,7 +168,11 @@ def observed_fields(messages: DataFrame, message_format: MessageFormat) -> DataF
 
 
 def date_agreement(ad_events: DataFrame) -> DataFrame:
-    """By hour partition, how well the `date` text of timed ad events agrees with `timestamp`."""
+    """By hour partition, how well the `date` text of timed ad events agrees with `timestamp`.
+
+    Each event counts once: its date is unreadable, the same instant, another one on the partition's
+    day, or one on another day.
+    """
     stated = F.col("stated")
     verdict = (
         F.when(stated.isNull(), "n_unreadable")

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegate.execution import broadcast_if_few
 from tidegate.storage.scratch import materialize
 
 _BLOCK_SHIFTS = (40, 16)
@@ -82,19 +83,25 @@ def _scan(
     )
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def lower_median(
+    rows: DataFrame, keys: Sequence[str], value: str, max_group_rows: int = 2**16
+) -> DataFrame:
     """`n`, `least`, `median` and `greatest` of a non-null integer column in each group.
 
-    The median is exact, and the lower of the two middle values for an even count.
+    The median is exact, and the lower of the two middle values for an even count. Keys are never
+    null. Only groups of up to `max_group_rows` are sorted in one piece.
     """
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
-    ranked = with_preceding(counts, keys, [value], _below=sum_of("_copies"))
-    groups = counts.groupBy(*keys).agg(
-        F.sum("_copies").alias("n"), F.min(value).alias("least"), F.max(value).alias("greatest")
-    )
-    middle = F.shiftright(F.col("n") - 1, 1)
-    return (
-        ranked.join(groups, list(keys))
-        .where((F.col("_below") <= middle) & (middle < F.col("_below") + F.col("_copies")))
-        .select(*keys, "n", "least", F.col(value).alias("median"), "greatest")
-    )
+    keys = list(keys)
+    rows = materialize(rows.select(*keys, value))
+    extent = [F.count("*").alias("n"), F.min(value).alias("least"), F.max(value).alias("greatest")]
+    large = materialize(rows.groupBy(keys).agg(*extent).where(f"n > {max_group_rows}"))
+    n_large = large.count()
+    large = broadcast_if_few(large, n_large)
+    middle = F.get(F.sort_array(F.collect_list(value)), F.expr("int((count(*) - 1) div 2)"))
+    medians = rows.join(large, keys, "left_anti").groupBy(keys).agg(*extent, middle.alias("median"))
+    if n_large:
+        counts = materialize(rows.join(large, keys).groupBy(*large.columns, value).count())
+        ranked = with_preceding(counts, keys, [value], below=sum_of("count"))
+        at_middle = ranked.where("(n - 1) div 2 BETWEEN below AND below + count - 1")
+        medians = medians.union(at_middle.select(*large.columns, value))
+    return medians.select(*keys, "n", "least", "median", "greatest")

@@ -42,7 +42,8 @@ def distinct_by_grain(sketches: DataFrame) -> DataFrame:
 def unusual_hours(decoded: DataFrame, history: DataFrame, n_days: int = 7) -> DataFrame:
     """Each hour that a topic was live, against the median of the same hour on the days before.
 
-    Both inputs have an `event_time`, which may be null. `n_days` is odd.
+    An hour is `low` under half of that median and `high` over twice it. Both inputs have an
+    `event_time`, which may be null. `n_days` is odd.
     """
     hour = period_second("event_time", HOUR).alias("hour")
     arrival = period_second("arrived_at", HOUR)

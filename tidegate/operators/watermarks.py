@@ -59,7 +59,11 @@ def watermark_by_minute(events: DataFrame) -> DataFrame:
 
 
 def slowest_watermark_by_minute(events: DataFrame, idle_minutes: int = 5) -> DataFrame:
-    """The least of the topic partitions' own watermarks, with and without the idle partitions."""
+    """The least of the topic partitions' own watermarks, with and without the idle partitions.
+
+    A partition is idle if it had no arrival in the last `idle_minutes` clock minutes, the current
+    one included. Where the two watermarks differ, an idle partition would be holding commits back.
+    """
     cells = materialize(
         events.groupBy("topic_partition", period_second("arrived_at", MINUTE).alias("minute")).agg(
             F.max(F.unix_seconds("event_time")).alias("newest")
@@ -122,7 +126,11 @@ def _by_checkpoint(events: DataFrame) -> DataFrame:
 
 
 def minute_commits(events: DataFrame) -> DataFrame:
-    """When each minute partition is first committed, with how many rows, and how often again."""
+    """When each minute partition is first committed, with how many rows, and how often again.
+
+    Checkpoints fall on every multiple of `CHECKPOINT_SECONDS` and see what arrived before them. A
+    partition is committed by the first that has seen one of its rows and a watermark past its end.
+    """
     cells = _by_checkpoint(events)
     # A watermark closes all minutes before the one that it lies in. So going back in time, a
     # partition is closed by the earliest checkpoint among those of the minutes passed so far.
@@ -160,7 +168,11 @@ def minute_commits(events: DataFrame) -> DataFrame:
 
 
 def misses_by_delay(events: DataFrame, delays_in_minutes: Sequence[int]) -> DataFrame:
-    """For each commit delay, the messages that would find their minute partition closed."""
+    """For each commit delay, the messages that would find their minute partition closed.
+
+    A message does if, at the last checkpoint before it, the watermark had reached its minute's
+    start plus the delay. Each such message costs a republication.
+    """
     cells = _by_checkpoint(events)
     earlier = Window.orderBy("checkpoint").rowsBetween(Window.unboundedPreceding, -1)
     marks = (

@@ -54,6 +54,10 @@ class VersionedTable(PartitionedTable):
         folders = {name: self._at(folder) for name, folder in self._folders(partitions).items()}
         self.catalog.point_partitions(folders, moved=[])
 
+    def current_versions(self) -> dict[str, str]:
+        """The folder that a new query reads for each partition."""
+        return self._folders(self.partitions())
+
     def retire_versions(self, keep: int = 2) -> list[str]:
         """Retire all but the newest versions of each partition, and return their folders.
 
