@@ -100,7 +100,9 @@ def test_expiry(table, monkeypatch, is_own):
     if not is_own:
         begin_another_run(monkeypatch)
 
-    assert maintenance.expire(table, HOURLY, at("10:00")) == [hour("09")]
+    table.register([hour("08")])
+    (local(table.path) / hour("08")).rmdir()
+    assert maintenance.expire(table, HOURLY, at("10:00")) == [hour("08"), hour("09")]
     assert table.partitions() == table.catalog.partitions() == [hour("10"), hour("9")]
     assert untouched(table, before) == ["10", "9"]
     assert len(data_files(f"{table.path}/_retired")) == (0 if is_own else 1)

@@ -92,7 +92,7 @@ def test_a_replacement_resumes_where_renames_are_not_atomic(spark, tmp_path):
     for folder, names in ((tmp_path, [moved, copied]), (local(staged), [copied, waiting])):
         for name in names:
             scratch.touch(f"{folder}/k=a/{name}")
-    replace_folders(scratch, staged, str(tmp_path), {"k=a": "k=a"})
+    replace_folders(scratch, staged, str(tmp_path), ["k=a"])
     assert scratch.names(f"{tmp_path}/k=a") == [moved, copied, waiting]
 
 

@@ -88,7 +88,8 @@ def expire(table: PartitionedTable, layout: TimeLayout, cutoff: Moment) -> list[
     others go to the table's `_retired` folder, for a lifecycle rule of the storage to delete.
     """
     TableEdit(table)
-    expired = table.partitions(layout.end() <= utc(cutoff))
+    has_ended = layout.end() <= utc(cutoff)
+    expired = sorted(table.partitions(has_ended) + table.dangling(has_ended))
     table.drop(expired)
     return expired
 
@@ -102,9 +103,7 @@ def backfill(
     placed = events.withColumns(layout.values("event_time")).where(in_range)
     with cached(placed.select(table.schema.names)) as rows:
         edit.commit(table.stage(rows, replacing=table.partitions(in_range)))
-    if table.catalog and not table.catalog.is_managed:
-        registered = table.matching(table.catalog.partitions(), in_range)
-        table.catalog.drop_partitions(set(registered).difference(table.partitions()))
+    table.drop(table.dangling(in_range))
 
 
 def refile(

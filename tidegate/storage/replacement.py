@@ -6,7 +6,7 @@ their table, from where their owner can restore them or have a lifecycle rule ex
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from tidegate.storage.files import for_each
 from tidegate.storage.scratch import Scratch, id_of, unique_id
@@ -20,8 +20,8 @@ def retire(scratch: Scratch, root: str, paths: Iterable[str]) -> None:
     for_each(lambda path: _retire(scratch, root, path, occasion), paths)
 
 
-def replace_folders(scratch: Scratch, staged: str, root: str, targets: Mapping[str, str]) -> None:
-    """Put folders below `staged` in place of their `targets` below `root`.
+def replace_folders(scratch: Scratch, staged: str, root: str, folders: Iterable[str]) -> None:
+    """Put folders below `staged` in place of those of the same name below `root`.
 
     This is safe to repeat after a crash: staged files carry their staging folder's id, so a target
     that holds one of them has lost its old files already.
@@ -29,13 +29,13 @@ def replace_folders(scratch: Scratch, staged: str, root: str, targets: Mapping[s
     change_id, occasion = id_of(staged), unique_id()
 
     def replace(folder: str) -> None:
-        source, target = f"{staged}/{folder}", f"{root}/{targets[folder]}"
+        source, target = f"{staged}/{folder}", f"{root}/{folder}"
         if scratch.exists(source):
             if not any(change_id in name for name in scratch.names(target)):
-                _retire(scratch, root, targets[folder], occasion)
+                _retire(scratch, root, folder, occasion)
             scratch.move_data(source, target)
 
-    for_each(replace, targets)
+    for_each(replace, folders)
 
 
 def _retire(scratch: Scratch, root: str, path: str, occasion: str) -> None:

@@ -129,13 +129,12 @@ class PartitionedTable:
     def partitions(self, where: Column | None = None) -> list[str]:
         """The partitions in storage, or those whose values meet a condition."""
         names = list_partitions(self.files, self.path, self.keys)
-        return names if where is None else self.matching(names, where)
+        return names if where is None else self._matching(names, where)
 
-    def matching(self, partitions: Iterable[str], where: Column) -> list[str]:
-        """Those of the partitions whose values meet a condition."""
-        rows = [(*partition_values(name).values(), name) for name in partitions]
-        listed = local_frame(self.spark, rows, StructType(key_fields([*self.keys, "_name"])))
-        return [row["_name"] for row in listed.where(where).collect()]
+    def dangling(self, where: Column) -> list[str]:
+        """The registered partitions that meet a condition and have no folder in the table."""
+        registered = self.catalog.partitions() if self.catalog else []
+        return self._matching(sorted(set(registered).difference(self.partitions())), where)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows in storage, registered or not: all, or those of some partitions."""
@@ -254,8 +253,7 @@ class PartitionedTable:
     def publish(self, change: Change) -> None:
         """Make a staged change visible. After a crash it can be repeated until it is through."""
         staged, written, replaced = change["folder"], set(change["written"]), change["replaced"]
-        swapped = {name: name for name in written.intersection(replaced)}
-        replace_folders(self.scratch, staged, self.path, swapped)
+        replace_folders(self.scratch, staged, self.path, written.intersection(replaced))
         retire(self.scratch, self.path, change["merged"])
         added = written.difference(replaced)
         move_partitions(self.files, staged, self.path, added, staying=change["withheld"])
@@ -279,6 +277,11 @@ class PartitionedTable:
         """Add rows in one commit."""
         TableEdit(self).commit(self.stage(rows))
 
+    def _matching(self, partitions: Iterable[str], where: Column) -> list[str]:
+        rows = [(*partition_values(name).values(), name) for name in partitions]
+        listed = local_frame(self.spark, rows, StructType(key_fields([*self.keys, "_name"])))
+        return [row["_name"] for row in listed.where(where).collect()]
+
     def _merges_on_append(self, file_size: int) -> bool:
         return is_small(file_size, self.target_bytes) or not self.takes_more_files
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegate.functions.folder_names import MAX_KEY_LENGTH, folder_spelling
-from tidegate.functions.paths import folder_of, values_in_name
+from tidegate.functions.paths import file_name_of, folder_of, values_in_name
 from tidegate.storage.files import for_each
 from tidegate.storage.ledger import Plan
 from tidegate.storage.partitions import (
@@ -20,7 +22,7 @@ from tidegate.storage.partitions import (
     partition_name,
     partition_values,
 )
-from tidegate.storage.replacement import replace_folders
+from tidegate.storage.replacement import retire
 from tidegate.storage.scratch import Scratch
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES, SizedWriter
 from tidegate.streaming.sink import Batch, Sink
@@ -69,38 +71,41 @@ class BucketSink(Sink):
         self._scratch.make_folder(self.path)
         self._writer = SizedWriter(self._scratch, list(self._levels), target_bytes)
 
-    def read(self, buckets: Iterable[str] = ("",)) -> DataFrame:
-        """The records in all folders or in some, with the folder that each lies in as `bucket`."""
-        return self._with_bucket(self.spark.read.format("parquet").schema(self.columns), buckets)
+    def read(self, paths: Iterable[str] = ("",)) -> DataFrame:
+        """All records, or those at some paths below the output, each with its `bucket` folder."""
+        return self._with_bucket(self.spark.read.format("parquet").schema(self.columns), paths)
 
     def files(self) -> DataFrame:
-        """The `bucket` and `length` of each data file, from a listing made by Spark."""
+        """The `bucket`, `file` name and `length` of each data file, as listed by Spark."""
         listed = self._with_bucket(self.spark.read.format("binaryFile"), [""])
-        return listed.select("bucket", "length")
+        return listed.select("bucket", file_name_of("path").alias("file"), "length")
 
-    def compact(self) -> list[str]:
-        """Merge the files of each folder that has several small ones, and return those folders.
+    def compact(self, files_per_commit: int = 100_000) -> list[str]:
+        """Merge the small files of each folder that has several, and return those folders.
 
         Call it between two batches, or while the job is stopped.
         """
         before = self._ledger.recover()
-        is_small = 2 * F.col("length") < self._writer.target_bytes
-        sizes = self.files().groupBy("bucket").agg(F.sum("length"), F.count_if(is_small).alias("n"))
-        scattered = dict(sizes.where("n > 1").drop("n").collect())
-        if scattered:
-            rows = self.read(scattered)
-            spellings = values_in_name("bucket", self._keys).values()
-            levels = dict(zip(self._levels, spellings, strict=True))
-            folder = self._writer.write(
-                rows.withColumns(levels).drop("bucket"),
-                stored_bytes={self._staged_name(name): size for name, size in scattered.items()},
-            )
-            self._commit(before["batch_id"] if before else -1, {"folder": folder, "replaces": True})
-        return sorted(scattered)
-
-    def _with_bucket(self, reader: DataFrameReader, buckets: Iterable[str]) -> DataFrame:
+        small = self.files().where(2 * F.col("length") < self._writer.target_bytes)
+        crowded = small.groupBy("bucket").count().where("count > 1")
+        files = sorted(small.join(crowded, "bucket", "left_semi").collect())
+        for some in batched(files, files_per_commit):
+            self._commit(before["batch_id"] if before else -1, self._stage_merged(some))
+        return sorted({file.bucket for file in files})
+
+    def _stage_merged(self, files: Sequence[Row]) -> Plan:
+        paths, n_bytes = [], Counter()
+        for bucket, name, length in files:
+            paths.append(f"{bucket}/{name}")
+            n_bytes[self._staged_name(bucket)] += length
+        spellings = values_in_name("bucket", self._keys).values()
+        rows = self.read(paths).withColumns(dict(zip(self._levels, spellings, strict=True)))
+        folder = self._writer.write(rows.drop("bucket"), stored_bytes=n_bytes)
+        return {"folder": folder, "merged": paths}
+
+    def _with_bucket(self, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
-        rows = load_folders(self.spark, reader, (f"{self.path}/{name}" for name in buckets))
+        rows = load_folders(self.spark, reader, (f"{self.path}/{path}" for path in paths))
         below_path = F.substring_index("_metadata.file_path", "/", -len(self._keys) - 1)
         # The path is a URI, in which only the percent signs of a folder's spelling are escaped.
         bucket = F.replace(folder_of(below_path), F.lit("%25"), F.lit("%"))
@@ -108,19 +113,15 @@ class BucketSink(Sink):
 
     def _prepare(self, batch: Batch, before: Plan | None) -> Plan:
         rows = batch.rows.withColumns(self._levels).select(*self.columns.names, *self._levels)
-        return {"folder": self._writer.write(rows, raw_bytes=batch.n_bytes), "replaces": False}
+        return {"folder": self._writer.write(rows, raw_bytes=batch.n_bytes), "merged": []}
 
     def _publish(self, plan: Plan) -> None:
-        staged = list_partitions(self._scratch, plan["folder"], list(self._levels))
-        buckets = {name: self._bucket_name(name) for name in staged}
+        def add(staged: str) -> None:
+            bucket = f"{self.path}/{self._bucket_name(staged)}"
+            self._scratch.move_data(f"{plan['folder']}/{staged}", bucket)
 
-        def add(name: str) -> None:
-            self._scratch.move_data(f"{plan['folder']}/{name}", f"{self.path}/{buckets[name]}")
-
-        if plan["replaces"]:
-            replace_folders(self._scratch, plan["folder"], self.path, buckets)
-        else:
-            for_each(add, staged)
+        retire(self._scratch, self.path, plan["merged"])
+        for_each(add, list_partitions(self._scratch, plan["folder"], list(self._levels)))
 
     def _tidy(self, plan: Plan) -> None:
         self._scratch.discard(plan["folder"])
