@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import OrderedDict
 from collections.abc import Callable
 from pathlib import Path
 
@@ -31,7 +32,7 @@ def data_files(folder: str) -> dict[str, int]:
 def begin_another_run(monkeypatch: pytest.MonkeyPatch) -> None:
     """From here on, the files written so far count as those of an earlier process."""
     monkeypatch.setattr(scratch, "_OWN_FILE_PREFIX", f"part-{scratch.unique_id()}")
-    monkeypatch.setattr(scratch, "_CREATED_PATHS", set())
+    monkeypatch.setattr(scratch, "_CREATED_PATHS", OrderedDict())
 
 
 def crash_at_every_step(attempt: Callable[[], object]) -> int:

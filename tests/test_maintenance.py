@@ -138,8 +138,7 @@ def test_refiling(work, table):
 @pytest.mark.parametrize("may_broadcast", [True, False])
 def test_a_merge_moves_keys_and_rewrites_only_what_changes(table, monkeypatch, may_broadcast):
     if not may_broadcast:
-        for module in ("execution", "operators.merge"):
-            monkeypatch.setattr(f"tidegate.{module}.MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr("tidegate.execution.MAX_BROADCAST_BYTES", 0)
     keyed = KeyedTable(table, HOURLY, "deviceId", "ctime", ["name"])
     stays = [row("newer", "08:30"), row("", "10:00")]
     keyed.load(frame(table, *stays, row("moves", "09:00"), row("tie", "10:00", name=None)))

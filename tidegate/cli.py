@@ -30,6 +30,7 @@ from tidegate.jobs.upsert import DeviceUpsert, UpsertSettings
 from tidegate.operators import maintenance
 from tidegate.plans.index import all_plans
 from tidegate.session import build_session
+from tidegate.storage.scratch import temporary_results
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES
 from tidegate.storage.table import PartitionedTable
 from tidegate.storage.versioned import VersionedTable
@@ -62,6 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidegate", description=__doc__)
     parser.add_argument("--metastore", help="URI of a Hive metastore; else the session's catalog")
+    parser.add_argument("--shared-folder", help="for intermediate data; else spark.checkpoint.dir")
     commands = parser.add_subparsers(required=True)
     _add_jobs(commands.add_parser("ingest", help="run a streaming job"))
     _add_upkeep(commands.add_parser("table", help="maintain a catalog table"))
@@ -123,7 +125,8 @@ def _add_upkeep(parser: argparse.ArgumentParser) -> None:
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    return build_session(metastore_uri=arguments.metastore)
+    shared = {"spark.checkpoint.dir": arguments.shared_folder} if arguments.shared_folder else {}
+    return build_session(metastore_uri=arguments.metastore, overrides=shared)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
@@ -189,8 +192,10 @@ def _list_plans(arguments: argparse.Namespace) -> None:
 
 
 def _run_plan(arguments: argparse.Namespace) -> None:
-    result = all_plans()[arguments.name](_session(arguments), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=60)
+    spark = _session(arguments)
+    with temporary_results(spark):
+        result = all_plans()[arguments.name](spark, arguments.data_dir)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=60)

@@ -12,9 +12,12 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# What a row costs in a hash table besides its values, and a value besides its text.
+_ROW_BYTES, _FIELD_BYTES = 32, 8
 
 _MERGE_SMALL_CACHED_PARTS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -87,12 +90,46 @@ def lookup_frame(
     spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:
     """A `local_frame` to join with: broadcast if it is small, left to a shuffle join if not."""
-    return broadcast_if_few(local_frame(spark, rows, schema), len(rows))
+    texts = (value for row in rows for value in row if isinstance(value, str))
+    n_bytes = sum(_ROW_BYTES + _FIELD_BYTES * len(row) for row in rows)
+    n_bytes += sum(len(text.encode()) for text in texts)
+    return broadcast_if_small(local_frame(spark, rows, schema), n_bytes)
+
+
+def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Rows marked for a broadcast join if they take few bytes, else left to a shuffle join.
+
+    Unless their `broadcast_bytes` have been summed already, they are read once more to measure them.
+    """
+    if n_bytes is None:
+        n_bytes = rows.agg(F.sum(broadcast_bytes(rows.schema))).first()[0] or 0
+    return F.broadcast(rows) if fits_broadcast(n_bytes) else rows
+
+
+def fits_broadcast(n_bytes: int) -> bool:
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_bytes(schema: StructType) -> Column:
+    """About how many bytes of memory these columns of a row take in a broadcast."""
+    sizes = (_value_bytes(column(field.name), field.dataType) for field in schema)
+    return sum(sizes, F.lit(_ROW_BYTES).cast("long"))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        parts = (_value_bytes(value[field.name], field.dataType) for field in kind)
+        return sum(parts, F.lit(_FIELD_BYTES))
+    if isinstance(kind, ArrayType | MapType):
+        return _value_bytes(value.cast("string"), StringType())
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)
 
 
-def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Rows whose number is known, marked for a broadcast join if that number is small."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+def column(name: str) -> Column:
+    """The column of exactly that name, which may hold dots or backquotes."""
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.execution import MAX_BROADCAST_ROWS, broadcast_if_few, cached
+from tidegate.execution import broadcast_bytes, broadcast_if_small, cached, fits_broadcast
 from tidegate.functions.clock import event_time
 from tidegate.functions.time_layout import TimeLayout
 from tidegate.storage.partitions import partition_of, sum_by_partition
@@ -63,12 +63,13 @@ class KeyedTable:
         Partitions that lose a row are rewritten. Those that only gain rows are appended to.
         """
         with cached(self._winners(rows)) as winners:
-            if not (n_winners := winners.count()):
+            key_size = broadcast_bytes(winners.select(self.key).schema)
+            if not (key_bytes := winners.agg(F.sum(key_size)).first()[0]):
                 return None
-            with cached(self._improvements(winners, n_winners)) as changes:
-                return self._stage_changes(changes)
+            with cached(self._improvements(winners, key_bytes)) as changes:
+                return self._stage_changes(changes, key_bytes)
 
-    def _stage_changes(self, changes: DataFrame) -> Change | None:
+    def _stage_changes(self, changes: DataFrame, key_bytes: int) -> Change | None:
         table = self.table
         n_bytes, n_rows = F.sum(row_bytes(table.columns)).alias("n_bytes"), F.count("*").alias("n")
         moves = changes.groupBy("_from", *table.keys).agg(n_bytes, n_rows).collect()
@@ -78,8 +79,8 @@ class KeyedTable:
         gained = sum_by_partition(moves, table.keys, "n_bytes")
         stored = table.stored_files(losing.union(gained))
         updated = changes.where("_from IS NOT NULL").select(self.key)
-        n_updated = sum(move["n"] for move in moves if move["_from"])
-        kept = table.read(losing).join(broadcast_if_few(updated, n_updated), self.key, "left_anti")
+        updated = broadcast_if_small(updated, key_bytes)
+        kept = table.read(losing).join(updated, self.key, "left_anti")
         return table.stage_append(
             kept.unionByName(changes.select(kept.columns)),
             {name: files for name, files in stored.items() if name not in losing},
@@ -92,11 +93,11 @@ class KeyedTable:
         usable = F.col(self.key).isNotNull() & event_time(self.time_field).isNotNull()
         return rows.where(usable).groupBy(self.key).agg(F.max(self._rank()).alias("_best"))
 
-    def _improvements(self, winners: DataFrame, n_winners: int) -> DataFrame:
+    def _improvements(self, winners: DataFrame, key_bytes: int) -> DataFrame:
         """The winners that beat the stored row or have none, with its partition in `_from`."""
         partition = F.struct(*self.table.keys).alias("_from")
         rivals = self.table.read().select(self.key, self._rank().alias("_held"), partition)
-        if n_winners <= MAX_BROADCAST_ROWS:
+        if fits_broadcast(key_bytes):
             # Few keys are looked up while the table is scanned, so that it isn't shuffled.
             rivals = rivals.join(F.broadcast(winners.select(self.key)), self.key, "left_semi")
         is_new = F.col("_held").isNull()

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.execution import broadcast_if_few
+from tidegate.execution import broadcast_bytes, broadcast_if_small
 from tidegate.storage.scratch import materialize
 
 _BLOCK_SHIFTS = (40, 16)
@@ -95,11 +95,11 @@ def lower_median(
     rows = materialize(rows.select(*keys, value))
     extent = [F.count("*").alias("n"), F.min(value).alias("least"), F.max(value).alias("greatest")]
     large = materialize(rows.groupBy(keys).agg(*extent).where(f"n > {max_group_rows}"))
-    n_large = large.count()
-    large = broadcast_if_few(large, n_large)
+    large_bytes = large.agg(F.sum(broadcast_bytes(large.schema))).first()[0] or 0
+    large = broadcast_if_small(large, large_bytes)
     middle = F.get(F.sort_array(F.collect_list(value)), F.expr("int((count(*) - 1) div 2)"))
     medians = rows.join(large, keys, "left_anti").groupBy(keys).agg(*extent, middle.alias("median"))
-    if n_large:
+    if large_bytes:
         counts = materialize(rows.join(large, keys).groupBy(*large.columns, value).count())
         ranked = with_preceding(counts, keys, [value], below=sum_of("count"))
         at_middle = ranked.where("(n - 1) div 2 BETWEEN below AND below + count - 1")

@@ -5,9 +5,12 @@ This module holds the library's only ways to delete, and they reach only what th
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections import OrderedDict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -16,8 +19,15 @@ from tidegate.storage.files import SUCCESS_MARKER, FileSystem, literal_glob
 # The name of every data file that this run writes starts like this, and that of no other file.
 _OWN_FILE_PREFIX = f"part-{uuid.uuid4().hex[:16]}"
 
-# The paths that were absent until this run created them.
-_CREATED_PATHS: set[str] = set()
+# The latest paths that were absent until this run created them, oldest first. A path that has been
+# forgotten counts as somebody else's, so it is retired instead of deleted.
+_CREATED_PATHS: OrderedDict[str, None] = OrderedDict()
+_REMEMBERED_PATHS = 200_000
+
+# The session setting that names the folder of the innermost `temporary_results` block.
+_RESULTS_FOLDER = "spark.tidegate.resultsFolder"
+
+_single_machine_folder: str | None = None
 
 # On a mounted folder Hadoop's default would put a checksum file beside every data file.
 _NO_CHECKSUM_FILES = {
@@ -62,7 +72,7 @@ class Scratch(FileSystem):
         if self.exists(path):
             raise FileExistsError(f"{path} exists; is a second writer running?")
         self._own_paths.add(path)
-        _CREATED_PATHS.add(path)
+        _remember(path)
         return path
 
     def new_path(self, label: str) -> str:
@@ -72,7 +82,7 @@ class Scratch(FileSystem):
     def move_data(self, source: str, target: str) -> bool:
         went_whole = super().move_data(source, target)
         if went_whole and _was_created(source):
-            _CREATED_PATHS.add(target)
+            _remember(target)
         return went_whole
 
     def discard(self, path: str) -> None:
@@ -89,7 +99,7 @@ class Scratch(FileSystem):
         return is_own and holds_own_files and self._delete(path)
 
     def _delete(self, path: str) -> bool:
-        _CREATED_PATHS.discard(path)
+        _CREATED_PATHS.pop(path, None)
         return self._fs.delete(self._path(path), True)
 
 
@@ -97,42 +107,97 @@ def _is_own_file(name: str) -> bool:
     return name.startswith(_OWN_FILE_PREFIX)
 
 
+def _remember(path: str) -> None:
+    _CREATED_PATHS[path] = None
+    if len(_CREATED_PATHS) > _REMEMBERED_PATHS:
+        _CREATED_PATHS.popitem(last=False)
+
+
 def _was_created(path: str) -> bool:
     """Whether this run created that path or a folder above it."""
-    return not _CREATED_PATHS.isdisjoint(accumulate(path.split("/"), "{}/{}".format))
+    return any(each in _CREATED_PATHS for each in accumulate(path.split("/"), "{}/{}".format))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names in `spark.checkpoint.dir`.
+def use_on_a_single_machine(folder: str) -> None:
+    """Name the folder for local sessions that leave `spark.checkpoint.dir` unset."""
+    global _single_machine_folder
+    _single_machine_folder = folder
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
-    """
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in `spark.checkpoint.dir`."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = _single_machine_folder
+    if not folder:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidegate-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 class Workspace(Scratch):
-    """A new folder on shared storage for all that one run of a plan writes."""
+    """A new folder on shared storage for all that one piece of work writes.
+
+    It stays until it is closed, which a `with` block does at its end.
+    """
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.name = f"{label}_{unique_id()}"
-        super().__init__(spark, f"{shared_folder(spark)}/tidegate/{self.name}")
+        self._folder_of: dict[int, tuple[DataFrame, str]] = {}
+        super().__init__(spark, f"{_results_folder(spark)}/{self.name}")
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like the function `materialize`, for rows that go when the workspace is closed."""
+        folder = self.claim(f"step_{unique_id()}")
+        stored = _written(rows, folder)
+        self._folder_of[id(stored)] = stored, folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove the files of rows that this workspace materialized and that nothing reads again."""
+        for rows in stored:
+            if id(rows) in self._folder_of:
+                self.discard(self._folder_of.pop(id(rows))[1])
+
+    def close(self) -> None:
+        self._delete(self.root)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.close()
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[Workspace]:
+    """Remove, at the end of a block, all that the session's plans and operators stored during it.
+
+    Their results are read from those files, so use or write them out inside the block.
+    """
+    outer = spark.conf.get(_RESULTS_FOLDER, "")
+    with Workspace(spark, "results") as work:
+        spark.conf.set(_RESULTS_FOLDER, work.root)
+        try:
+            yield work
+        finally:
+            spark.conf.set(_RESULTS_FOLDER, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared storage and return them from there.
 
     This cuts their lineage in a way that survives the loss of executors, and fixes a result whose
-    input is about to change.
+    input is about to change. The files last as long as the enclosing `temporary_results` block.
     """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/tidegate/step_{unique_id()}"
+    return _written(rows, f"{_results_folder(rows.sparkSession)}/step_{unique_id()}")
+
+
+def _results_folder(spark: SparkSession) -> str:
+    return spark.conf.get(_RESULTS_FOLDER, "") or f"{shared_folder(spark)}/tidegate"
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     file_writer(rows).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_glob(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder))
