@@ -12,7 +12,15 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -120,6 +128,8 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         parts = (_value_bytes(value[field.name], field.dataType) for field in kind)
         return sum(parts, F.lit(_FIELD_BYTES))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return (F.coalesce(F.array_size(value), F.lit(0)) + 1) * _FIELD_BYTES
     if isinstance(kind, ArrayType | MapType):
         return _value_bytes(value.cast("string"), StringType())
     if isinstance(kind, StringType | BinaryType):
