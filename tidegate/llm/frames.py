@@ -68,6 +68,14 @@ def with_facts(
     return keyed.drop(*names).join(facts, on, "left").drop(*on)
 
 
+def carrying_other_columns(
+    rows: DataFrame, used: Sequence[str], operator: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What an operator makes of rows, in their own columns. It can change only the `used` ones."""
+    aliases = [name if name in used else unique_id() for name in rows.columns]
+    return operator(rows.toDF(*aliases)).select(*map(column, aliases)).toDF(*rows.columns)
+
+
 def with_rank(work: Workspace, rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add `rank`, each row's place from 0 in a total order, by one range-partitioned sort."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

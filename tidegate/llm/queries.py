@@ -9,11 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.llm import bpe
+from tidegate.llm.duplicates import mark_duplicates
+from tidegate.llm.embedding_dedup import mark_near_vectors
+from tidegate.llm.frames import text_of
 from tidegate.llm.license_scan import scan_licenses
 from tidegate.llm.mixing import cycling_weights, mix_sources, word_count
+from tidegate.llm.quality import classify_quality
 from tidegate.llm.secret_scan import EXAMPLE, KINDS, LIVE, scan_secrets
-from tidegate.llm.tables import read_corpus_table, tokenizer_file
+from tidegate.llm.suffix_dedup import remove_repeats
+from tidegate.llm.tables import read_corpus_table, tokenizer_file, trusted_ids
 from tidegate.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, mine_block_rules
+from tidegate.llm.weighted_minhash import near_duplicate_classes
 from tidegate.storage.scratch import materialize
 
 URL_RULES = (
@@ -65,6 +71,38 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9, their component, and whether it is the one kept."""
+    marked = mark_near_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class at a weighted Jaccard similarity of 0.8, and whether it is kept."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    marked = mark_duplicates(docs, near_duplicate_classes(docs))
+    return marked.select("doc_id", "class_id", "class_size", "kept")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled as good, and the verdict."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    judged = classify_quality(docs, trusted_ids(spark, data_dir))
+    return judged.select("doc_id", "lang", "perplexity", "max_perplexity", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated passages of 200 bytes, and a digest of the rest."""
+    n_bytes = F.octet_length(text_of("text")).cast("long")
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        F.expr("aggregate(removed, 0L, (n, span) -> n + span.end - span.start) AS n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names; `score` is the share of its words that do so."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
