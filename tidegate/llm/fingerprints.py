@@ -19,7 +19,7 @@ from tidegate.execution import broadcast_if_small, column
 from tidegate.llm.bucket_links import link_buckets
 from tidegate.llm.duplicates import classes_of, copies_by_node, text_node
 from tidegate.llm.frames import map_values, slices, steps, text_of, with_facts
-from tidegate.llm.words import GOLDEN, Ragged, run_starts, scrambled, shingle_hashes
+from tidegate.llm.words import GOLDEN, Ragged, scrambled, shingle_counts, shingle_hashes
 
 _SLICE_BYTES = 2**18
 
@@ -58,11 +58,7 @@ class MinHash(NamedTuple):
         return overlap / (np.diff(ours.offsets) + np.diff(theirs.offsets) - overlap)
 
     def shingle_sets(self, texts: pa.Array) -> Ragged:
-        shingles = shingle_hashes(texts, self.shingle_words)
-        for of_one_text in shingles.lists():
-            of_one_text.sort()
-        distinct = run_starts(shingles.values, shingles.owners())
-        return Ragged(shingles.values[distinct], np.searchsorted(distinct, shingles.offsets))
+        return shingle_counts(texts, self.shingle_words)[0]
 
 
 DEFAULT_FAMILY = MinHash()

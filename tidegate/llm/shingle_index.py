@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidegate.llm.frames import map_values, shuffle_partitions, slices, with_facts
-from tidegate.llm.words import Words, run_starts, shingle_hashes
+from tidegate.llm.frames import shuffle_partitions, slices, with_facts
+from tidegate.llm.words import run_starts, shingle_counts
 from tidegate.storage.scratch import Workspace
 
 _POSTINGS_PER_SHARD = 2**21
@@ -30,15 +29,6 @@ _CROWDED_TEXTS = 8
 _POSTINGS = "shard int, shingle array<long>, node array<long>, count array<int>, n_docs array<int>"
 
 
-def count_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Rows with `n_shingles` in place of their `text`."""
-
-    def count(part: pa.Array) -> list[pa.Array]:
-        return [pa.array(np.maximum(np.diff(Words(part).offsets) - shingle_words + 1, 1))]
-
-    return map_values(texts, F.col("text"), count, "n_shingles long", texts.drop("text").columns)
-
-
 def shared_shingles(
     work: Workspace, texts: DataFrame, shingle_words: int, n_shingles: int
 ) -> DataFrame:
@@ -68,13 +58,9 @@ def shared_shingles(
 def _postings(part: pa.RecordBatch, shingle_words: int) -> dict[str, np.ndarray]:
     """The postings of a slice, in the order of their texts, and then its summaries."""
     nodes, first, n_copies = np.unique(part["node"].to_numpy(), True, return_counts=True)
-    hashes = shingle_hashes(part["text"].take(first), shingle_words)
-    for of_one_text in hashes.lists():
-        of_one_text.sort()
-    owners = hashes.owners()
-    starts = run_starts(hashes.values, owners)
-    shingles, counts = hashes.values[starts].view(np.int64), np.diff(starts, append=len(owners))
-    nodes, n_docs = nodes[owners[starts]], n_copies[owners[starts]]
+    distinct, counts = shingle_counts(part["text"].take(first), shingle_words)
+    shingles, owners = distinct.values.view(np.int64), distinct.owners()
+    nodes, n_docs = nodes[owners], n_copies[owners]
 
     ordered, reach = np.sort(shingles), _CROWDED_TEXTS - 1
     crowded = np.unique(ordered[reach:][ordered[reach:] == ordered[:-reach]])

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tidegate.execution import broadcast_if_small, column
 from tidegate.llm.bucket_links import ROUNDING, link_buckets
 from tidegate.llm.duplicates import classes_of, copies_by_node, text_node
-from tidegate.llm.frames import slices, steps, text_of
-from tidegate.llm.shingle_index import count_shingles, shared_shingles
-from tidegate.llm.words import GOLDEN, Ragged, ragged, scrambled
+from tidegate.llm.frames import map_values, slices, steps, text_of
+from tidegate.llm.shingle_index import shared_shingles
+from tidegate.llm.words import GOLDEN, Ragged, ragged, scrambled, shingle_counts
 from tidegate.storage.scratch import Workspace
 
 _FEATURES_AT_ONCE = 2**15
@@ -41,7 +41,7 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """The classes of documents linked by a similarity of `threshold` or more; see `duplicates`.
 
-    A shingle weighs its count in the text times (1 + ln((1 + N) / (1 + df))) ** `idf_power`, over
+    A shingle weighs (1 + ln tf) * (1 + ln((1 + N) / (1 + df))) ** `idf_power`, with df counted over
     all N documents. At full power a much-copied text weighs so little that a few edits outweigh it,
     hence the damped default. The default bands find 99.96% of the pairs right at 0.8.
 
@@ -53,15 +53,16 @@ def near_duplicate_classes(
         column(id_column).alias("id"), text_node(text_column), text_of(text_column).alias("text")
     )
     with steps(docs.sparkSession, "near_duplicates") as work:
-        counted = count_shingles(texts, shingle_words)
-        nodes = work.materialize(copies_by_node(counted, F.max("n_shingles").alias("n_shingles")))
-        n_docs, n_shingles = nodes.agg(F.sum("n_copies"), F.sum("n_shingles")).first()
+        summed = _sum_term_weights(texts, shingle_words)
+        nodes = work.materialize(copies_by_node(summed, F.max("all_terms").alias("all_terms")))
+        n_docs, n_shingles = nodes.agg(F.sum("n_copies"), F.ceil(F.sum("all_terms"))).first()
 
         def idf(frequency: str) -> Column:
             return (1 + F.log((1 + (n_docs or 0)) / (1 + F.col(frequency)))) ** idf_power
 
         postings = shared_shingles(work, texts.drop("id"), shingle_words, n_shingles or 0)
-        weighted = postings.withColumn("weight", F.col("count") * idf("frequency"))
+        term = 1 + F.log("count")
+        weighted = postings.withColumns({"term": term, "weight": term * idf("frequency")})
         vectors = _vectors(work, weighted, nodes.withColumn("own_idf", idf("n_copies")), threshold)
         members = work.materialize(_band_members(vectors, n_bands, band_rows))
         payloads = vectors.select("node", F.struct("total", "weights", "shingles").alias("payload"))
@@ -104,11 +105,21 @@ def weighted_jaccard(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
     return overlap / (left.field("total").to_numpy() + right.field("total").to_numpy() - overlap)
 
 
+def _sum_term_weights(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each `id` and `node` with `all_terms`, the sum of 1 + ln tf over its text's shingles."""
+
+    def add_up(part: pa.Array) -> list[pa.Array]:
+        shingles, counts = shingle_counts(part, shingle_words)
+        return [pa.array(np.add.reduceat(1 + np.log(counts), shingles.offsets[:-1]))]
+
+    return map_values(texts, F.col("text"), add_up, "all_terms double", ["id", "node"])
+
+
 def _vectors(work: Workspace, postings: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """For each text that can have a partner, its `shared` and `total` weight and sorted vector."""
-    sums = postings.groupBy("node").agg(F.sum("weight").alias("shared"), F.sum("count").alias("n"))
+    sums = postings.groupBy("node").agg(F.sum("weight").alias("shared"), F.sum("term").alias("terms"))
     totals = sums.join(nodes, "node").selectExpr(
-        "node", "shared", "shared + (n_shingles - n) * own_idf AS total"
+        "node", "shared", "shared + (all_terms - terms) * own_idf AS total"
     )
     hopeful = work.materialize(totals.where(F.expr("shared / total") >= threshold - ROUNDING))
     entries = postings.select("node", "shingle", "weight").join(broadcast_if_small(hopeful), "node")

@@ -99,3 +99,13 @@ def shingle_hashes(texts: pa.Array, n_words: int) -> Ragged:
     skipped = np.repeat(np.arange(len(lengths)) * (n_words - 1), n_shingles)
     inside = windows[np.arange(len(skipped)) + skipped]
     return Ragged(scrambled(inside), np.concatenate([[0], np.cumsum(n_shingles)]))
+
+
+def shingle_counts(texts: pa.Array, n_words: int) -> tuple[Ragged, np.ndarray]:
+    """The distinct shingles of each text in ascending order, and how often it has each."""
+    shingles = shingle_hashes(texts, n_words)
+    for of_one_text in shingles.lists():
+        of_one_text.sort()
+    starts = run_starts(shingles.values, shingles.owners())
+    distinct = Ragged(shingles.values[starts], np.searchsorted(starts, shingles.offsets))
+    return distinct, np.diff(starts, append=len(shingles.values))
