@@ -93,6 +93,7 @@ def map_values(
     compute: Callable[[pa.Array], Sequence[pa.Array]],
     schema: str,
     keep: Sequence[str],
+    slice_size: int = SLICE_BYTES,
 ) -> DataFrame:
     """The `keep` columns of each row, and those of `schema` that `compute` makes of its `value`.
 
@@ -100,14 +101,14 @@ def map_values(
     """
     made = StructType.fromDDL(schema)
     keep = [name for name in keep if name.lower() not in made.names]
-    inputs = rows.select(*map(column, keep), value.alias(unique_id()))
-    names = [*keep, *made.names]
+    inputs = rows.select([each.alias(unique_id()) for each in (*map(column, keep), value)])
+    output = StructType([*inputs.schema.fields[:-1], *made.fields])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            yield pa.record_batch([*part.columns[:-1], *compute(part.columns[-1])], names)
+        for part in slices(batches, slice_size):
+            yield pa.record_batch([*part.columns[:-1], *compute(part.columns[-1])], output.names)
 
-    return inputs.mapInArrow(run, StructType([*inputs.schema.fields[:-1], *made.fields]))
+    return inputs.mapInArrow(run, output).toDF(*keep, *made.names)
 
 
 def slices(
