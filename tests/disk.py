@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import itertools
 from collections import OrderedDict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tidegate.storage import scratch
 from tidegate.storage.files import FileSystem, is_visible
+from tidegate.storage.partitions import read_partitions
 
 
 class Crash(RuntimeError):
@@ -54,6 +56,41 @@ def crash_at_every_step(attempt: Callable[[], object]) -> int:
     raise AssertionError("the attempts make no progress")
 
 
+@contextmanager
+def after_every_step(look: Callable[[], object]) -> Iterator[list]:
+    """Collect what `look` returns after each rename and removal during a block."""
+    seen = []
+
+    def watched(step: Callable) -> Callable:
+        def take(*arguments):
+            result = step(*arguments)
+            seen.append(look())
+            return result
+
+        return take
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(FileSystem, "_rename", watched(FileSystem._rename))
+        patch.setattr(scratch.Scratch, "_delete", watched(scratch.Scratch._delete))
+        # One sink at a time, so that none takes a step while another one's is being looked at.
+        patch.setattr("tidegate.streaming.flow.run_together", lambda _, *fs: [f() for f in fs])
+        yield seen
+
+
+@contextmanager
+def reads_of(table_path: str) -> Iterator[set[str]]:
+    """Collect the partitions and files of a table that are read during a block."""
+    paths: set[str] = set()
+
+    def read(spark, root, schema, partitions, *more, **options):
+        paths.update(partitions if root == table_path else ())
+        return read_partitions(spark, root, schema, partitions, *more, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tidegate.storage.table.read_partitions", read)
+        yield paths
+
+
 def _failing_after(n_steps: int, step: Callable) -> Callable:
     calls = itertools.count()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -62,6 +63,8 @@ class _Log:
         rows = [(part, position, at(arrival), key, payload) for position, payload in numbered]
         self._n_sent[part] += len(rows)
         write_rows(Path(self.path) / f"{self._n_sent.total():09d}.parquet", schema, rows)
+        # Spark takes files in the order of their times, which must not tie.
+        time.sleep(0.01)
 
 
 class Topic(_Log):

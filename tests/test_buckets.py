@@ -100,3 +100,12 @@ def test_each_segment_is_one_file_in_sequence_order(work, stream):
     write_segments(work.spark.read.parquet(stream.path), path)
     texts = [(local(path) / name).read_text() for name in sorted(data_files(path))]
     assert texts == ["0\n1\n2\n3\n", "4\n5\n6\n7\n", "8\n"]
+
+
+def test_small_commits_still_leave_one_file_in_each_folder(work, stream):
+    job = BucketIngest(work.spark, bucket_settings(work, stream.path, max_batch_bytes=1))
+    for _ in range(3):
+        stream.send(record("a"), record("b"))
+    job.catch_up()
+    assert job.buckets.compact(files_per_commit=2) == ["name=a", "name=b"]
+    assert len(data_files(job.buckets.path)) == 2 and job.buckets.read().count() == 6

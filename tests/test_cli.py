@@ -1,9 +1,16 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
-from tests.logs import DAY, ad, record
+from tests.disk import data_files
+from tests.logs import DAY, ad, device, record
 from tidegate.cli import JOBS, main
+from tidegate.jobs.table_ingest import DeviceHourlyIngest
+from tidegate.plans.common import device_settings
+from tidegate.storage.catalog import TableMismatchError
+from tidegate.streaming.metrics import read_metrics
 
 
 def test_ingest_drain_and_maintain_a_table(work, topic, capsys):
@@ -12,6 +19,7 @@ def test_ingest_drain_and_maintain_a_table(work, topic, capsys):
     places = ["--source", topic.path, "--path", work.claim("t"), "--metrics-path", work.claim("m")]
     main(["ingest", "ad-log", "--consumer-group", "g", *names, *places, "--drain"])
     assert capsys.readouterr().out.split() == [f"logday={DAY}/h=10/m=05"]
+    assert read_metrics(work.spark, places[-1]).first().backlog_messages == 0
 
     main(["table", "compact", work.name])
     main(["table", "expire", work.name, "--cutoff", f"{DAY}T10:01:00Z"])
@@ -19,6 +27,27 @@ def test_ingest_drain_and_maintain_a_table(work, topic, capsys):
     assert [row.m for row in work.spark.table(work.name).collect()] == ["05"]
 
 
+@pytest.mark.parametrize("traits", [{"versioned": True}, {"zone": "Europe/Berlin"}])
+def test_upkeep_learns_from_the_table_how_it_is_laid_out(work, topic, traits):
+    usual = device_settings(work, topic.path, max_batch_bytes=1)
+    job = DeviceHourlyIngest(work.spark, replace(usual, **traits))
+    topic.send(device("08:10", "old"), device("09:10", "a"), device("12:00", "open"))
+    topic.send(device("09:20", "late"))
+    job.catch_up()
+
+    main(["table", "compact", usual.table])
+    compacted, untimed = data_files(usual.path), ["--quarantine-path", work.claim("untimed")]
+    main(["table", "refile", usual.table, "--time-field", "ctime", *untimed])
+    assert data_files(usual.path) == compacted
+    main(["table", "expire", usual.table, "--cutoff", f"{DAY}T09:00:00Z"])
+    assert sorted(row.deviceId for row in job.table.catalog.read().collect()) == ["a", "late"]
+
+    work.spark.sql(f"DROP TABLE {usual.table}")
+    assert DeviceHourlyIngest(work.spark, job.settings).table.catalog.read().count() == 2
+    with pytest.raises(TableMismatchError, match="is a table with"):
+        DeviceHourlyIngest(work.spark, usual)
+
+
 def test_ingest_by_name(work, stream):
     stream.send(record("early"), arrival="11:59:59")
     stream.send(record("on_time"), arrival="12:00")

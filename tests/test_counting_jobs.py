@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.disk import crash_at_every_step
+from tests.disk import crash_at_every_step, reads_of
 from tests.logs import DAY, ad, device, ms
 from tidegate.execution import local_frame
 from tidegate.jobs.counters import AdCounts, DecodeQuality
@@ -115,14 +115,56 @@ def test_a_generated_sequence_continues_after_crashes(work):
     assert_same_rows(keyed.table.catalog.read(), list(latest.values()))
 
 
+@pytest.mark.parametrize("n_cores", [(1, 3), (3, 1)])
+def test_a_generated_sequence_is_whole_after_a_restart_on_other_cores(work, monkeypatch, n_cores):
+    monkeypatch.setattr("tidegate.sources.generated._BATCH_EVENTS_PER_CORE", 2)
+    names = {"source": f"{work.name}_source", "table": work.name}
+    settings = GeneratedSettings(n_events=14, **names, **job_paths(work, "out"))
+
+    monkeypatch.setattr("tidegate.sources.generated.cores", lambda spark: n_cores[0])
+    interrupted = GeneratedIngest(work.spark, settings)
+    interrupted.flow.observers.insert(0, lambda report: 1 / (report.batch_id - 1))
+    with pytest.raises(ZeroDivisionError):
+        interrupted.catch_up()
+
+    monkeypatch.setattr("tidegate.sources.generated.cores", lambda spark: n_cores[1])
+    resumed = GeneratedIngest(work.spark, settings)
+    resumed.catch_up()
+    assert sorted(row.seq for row in resumed.table.catalog.read().collect()) == list(range(14))
+
+
+def test_a_late_ad_event_rereads_only_the_ids_of_its_minute(work, topic, settings):
+    job = AdCounts(work.spark, settings)
+    topic.send(ad("10:00", "a"), ad("10:01", "b"), ad("10:02", "c"))
+    job.catch_up()
+    topic.send(ad("10:01", "b"))
+    with reads_of(f"{settings.path}/_seen") as partitions:
+        job.catch_up()
+    assert partitions == {f"logday={DAY}/h=10/m=01"}
+
+
 def test_a_backlog_with_a_standing_watermark_is_flagged_as_a_stall(work, topic):
-    job = DeviceHourlyIngest(work.spark, device_settings(work, topic.path))
+    job = DeviceHourlyIngest(work.spark, device_settings(work, topic.path, max_batch_bytes=1))
     folder = work.claim("metrics")
-    record_metrics(job, folder, source_size=lambda: 10)
-    for payloads in ([device("09:10"), device("11:10")], [None]):
+    record_metrics(job, folder)
+    for payloads in ([device("09:10"), device("11:10")], [None], [None] * 7):
         topic.send(*payloads)
-        job.catch_up()
+    job.catch_up()
     metrics = read_metrics(work.spark, folder).select(
         "n_messages", "n_rejected", "backlog_messages", "n_partitions_committed", "is_stalled"
     )
-    assert_same_rows(metrics, [(2, 0, 8, 1, False), (1, 1, 7, 0, True)])
+    assert_same_rows(metrics, [(2, 0, 8, 1, False), (1, 1, 7, 0, True), (7, 7, 0, 0, False)])
+
+
+def test_a_batch_that_does_not_end_is_flagged_as_a_stall(work, topic):
+    job, folder = DeviceHourlyIngest(work.spark, device_settings(work, topic.path)), work.claim("m")
+
+    def look() -> list[tuple]:
+        return rows_of(read_metrics(work.spark, folder).select("n_messages", "is_stalled"))
+
+    while_running = []
+    job.flow.observers.append(lambda report: while_running.extend(look()))
+    record_metrics(job, folder, stall_seconds=0.001)
+    topic.send(device("09:10"))
+    job.catch_up()
+    assert while_running == [(None, True)] and look() == [(1, True)]

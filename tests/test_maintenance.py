@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.disk import begin_another_run, crash_at_every_step, data_files, local
+from tests.disk import begin_another_run, crash_at_every_step, data_files, local, reads_of
 from tests.logs import DAY, at, hour, ms
 from tidegate.execution import local_frame
 from tidegate.functions.clock import event_time
@@ -153,3 +153,20 @@ def test_a_merge_moves_keys_and_rewrites_only_what_changes(table, monkeypatch, m
     merged = data_files(table.path)
     keyed.merge(frame(table, *winners, *losers))
     assert data_files(table.path) == merged
+
+
+def test_a_merge_of_one_key_reads_and_rewrites_few_of_many_files(work):
+    columns, path = DEVICE_EVENT.fields, work.claim("t")
+    table = PartitionedTable(work.spark, path, columns, HOURLY.keys, target_bytes=1500)
+    keyed = KeyedTable(table, HOURLY, "deviceId", "ctime", ["name"])
+    rows = [row(f"d{n}", f"0{8 + n % 2}:00") for n in range(1000)]
+    keyed.load(frame(table, *rows))
+    before = set(data_files(table.path))
+
+    with reads_of(table.path) as files:
+        keyed.merge(frame(table, row("d0", "09:30")))
+    assert len(before) == 32 and len(files) == 2
+    assert set() < before - set(data_files(table.path)) <= files
+
+    assert crash_at_every_step(lambda: keyed.merge(frame(table, row("d1", "10:30")))) > 1
+    assert_same_rows(table.read(), [row("d0", "09:30"), row("d1", "10:30"), *rows[2:]])

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tidegate.jobs.archive import write_segments
 from tidegate.operators.decode import decode_timed
 from tidegate.plans.audit import delivery, traffic
 from tidegate.plans.upkeep import listings
@@ -25,7 +26,8 @@ def explain(capsys):
 def test_decoding_parses_a_good_payload_once_without_a_shuffle(spark, data_dir, explain):
     events = decode_timed(read_table(spark, data_dir, "ad_topic"), AD_EVENT)
     plan = explain(events.where("ad_type > 0").select("uuid", "event_time"))
-    assert plan.count("from_json(StructField") == 1
+    assert plan.count("from_json(StructField") == 2
+    assert len(re.findall(r"CASE WHEN \(*RLIKE\(_typed.* THEN from_json\(StructField", plan)) == 1
     assert "ReadSchema: struct<payload:string>" in plan
     assert not re.search("Exchange|Python|Arrow", plan)
 
@@ -49,3 +51,16 @@ def test_reports_combine_rows_before_the_shuffle_and_join_on_keys(spark, data_di
     plan = explain(report(spark, data_dir))
     assert "partial_" in plan
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
+
+
+def test_no_payload_goes_through_python_to_be_cut_into_segments(work, data_dir, monkeypatch):
+    records, sent = read_table(work.spark, data_dir, "device_stream"), set()
+    map_in_arrow = type(records).mapInArrow
+
+    def watched(rows, *arguments):
+        sent.update(rows.columns)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(records), "mapInArrow", watched)
+    write_segments(records, work.claim("segments"))
+    assert "sequence_no" in sent and "payload" not in sent

@@ -84,7 +84,7 @@ def test_kafka_options():
     assert topic.options(StartPosition(), n_cores=4).items() >= {
         ("kafka.bootstrap.servers", "broker:9092"),
         ("subscribe", "ads"),
-        ("kafka.group.id", "g"),
+        ("groupIdPrefix", "g"),
         ("startingOffsets", "earliest"),
         ("minPartitions", "4"),
         ("kafka.security.protocol", "SSL"),

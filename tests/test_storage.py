@@ -12,7 +12,7 @@ from tests.disk import data_files, local
 from tidegate.execution import default_setting, local_frame
 from tidegate.storage.partitions import partition_name
 from tidegate.storage.replacement import replace_folders
-from tidegate.storage.scratch import Scratch, id_of, shared_folder
+from tidegate.storage.scratch import Scratch, id_of, materialize, shared_folder, temporary_results
 from tidegate.storage.table import PartitionedTable
 
 TARGET = 100_000
@@ -110,3 +110,19 @@ def test_a_default_setting_yields_to_the_users_and_does_not_last(spark):
     with default_setting(spark, "spark.sql.pivotMaxValues", 99):
         assert spark.conf.get("spark.sql.pivotMaxValues") == "99"
     assert spark.conf.get("spark.sql.pivotMaxValues", None) is None
+
+
+def test_a_size_bound_that_cannot_be_met_is_reported(work, caplog):
+    table = PartitionedTable(work.spark, work.claim("t"), "text string", ["k"], target_bytes=100)
+    table.append(work.spark.range(1).selectExpr("sha2('row', 512) AS text", "'wide' AS k"))
+    assert table.read().count() == 1
+    assert "k=wide has files of" in caplog.text
+
+
+def test_results_and_released_steps_are_removed(spark):
+    with temporary_results(spark) as work:
+        assert materialize(spark.range(3)).count() == 3
+        work.release(work.materialize(spark.range(3)))
+        assert len(work.names(work.root)) == 1
+    assert not work.exists(work.root)
+    assert work.name not in materialize(spark.range(3)).inputFiles()[0]

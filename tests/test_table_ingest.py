@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import random
 from dataclasses import replace
 
 import pytest
 
 from tests.compare import assert_same_rows, rows_of, select
-from tests.disk import begin_another_run, crash_at_every_step, data_files, local
+from tests.disk import after_every_step, begin_another_run, crash_at_every_step, data_files, local, reads_of
 from tests.logs import DAY, ad, device, hour, ms
 from tidegate.execution import local_frame
 from tidegate.jobs.backlog import drain_backlog
 from tidegate.jobs.declared_ingest import DeclaredIngest, DeclaredSettings
 from tidegate.jobs.settings import SettingsError
 from tidegate.jobs.table_ingest import AdLogIngest, DeviceHourlyIngest
+from tidegate.operators import maintenance
 from tidegate.plans.common import ad_settings, device_settings, table_options
 from tidegate.storage.catalog import TableMismatchError
 from tidegate.streaming.flow import MalformedMessageError
@@ -208,10 +210,13 @@ def test_a_reader_of_a_versioned_table_outlives_a_republish(work, topic):
     job = hourly(work, topic, versioned=True)
     topic.send(device("09:10", "a"), device("12:00", "b"))
     job.catch_up()
-    reader = job.table.read()
+    reader, versions = job.table.read(), job.table.current_versions()
+    before = set(data_files(job.table.path))
 
     topic.send(device("09:20", "late"))
     job.catch_up()
+    assert job.table.current_versions() == versions and before < set(data_files(job.table.path))
+    assert maintenance.compact(job.table) == [hour("09")]
     assert ids(reader) == ["a"]
     assert job.table.retire_versions(keep=2) == []
     assert len(job.table.retire_versions(keep=1)) == len(data_files(job.table.path)) == 1
@@ -267,3 +272,79 @@ def test_a_declared_schema_and_select_list(work, topic):
     assert rows_of(job.table.catalog.read()) == [("ANN", 8, 1, DAY)]
     with pytest.raises(SettingsError, match="event_time"):
         DeclaredIngest(work.spark, replace(settings, select="at AS event_time"))
+
+
+@pytest.mark.parametrize("with_select", [False, True])
+def test_fields_named_like_working_columns_come_back_unchanged(work, topic, with_select):
+    texts = ["payload", "problem", "msg_key", "Arrived_At", "reason", "_task", "_typed"]
+    event = {name: f"own {name}" for name in texts} | {"event_time": ms("10:00"), "topic_offset": 7}
+    fields = [f"{name} {'string' if name in texts else 'bigint'}" for name in event]
+    settings = DeclaredSettings(
+        source=topic.path,
+        fields=", ".join(fields if with_select else fields[:-1]),
+        time_field="event_time",
+        on_bad_message="repair" if with_select else "quarantine",
+        **{"select": ", ".join(event)} if with_select else {"added_fields": fields[-1]},
+        **table_options(work, "clashing"),
+    )
+    topic.send(json.dumps(event), '{"payload":"untimed"}')
+    job = DeclaredIngest(work.spark, settings)
+    job.catch_up()
+    job.drain()
+    assert rows_of(job.table.catalog.read()) == [(*event.values(), DAY, "10")]
+    rejected = job.quarantine.read().select("topic_offset", "payload", "reason")
+    assert rows_of(rejected) == [(1, '{"payload":"untimed"}', "no_time")]
+
+
+def test_a_field_named_like_a_partition_key_is_refused(work, topic):
+    with pytest.raises(SettingsError, match="another name for its column h"):
+        hourly(work, topic, added_fields="H string")
+
+
+def test_an_unread_topic_partition_holds_commits_back(work, topic):
+    job = hourly(work, topic, follow_slowest=True, idle_seconds=600, max_batch_bytes=1)
+    marked = []
+    job.flow.observers.append(lambda report: marked.append(len(job.table.marked())))
+    topic.send(*(device(f"{h:02d}:10") for h in range(8, 13)), partition=0, arrival="12:10")
+    topic.send(device("09:10"), partition=1, arrival="09:10")
+    topic.send(device("10:10"), partition=1, arrival="12:10")
+    job.catch_up()
+    assert marked == [0, 1, 2]
+
+
+@pytest.mark.parametrize("versioned", [False, True])
+@pytest.mark.parametrize("n_rows", [1, 1500])
+def test_a_reader_sees_the_old_rows_or_the_new_at_every_step(work, topic, versioned, n_rows):
+    job, noise = hourly(work, topic, versioned=versioned, target_file_bytes=40_000), random.Random(1)
+    topic.send(*(device("09:10", noise.randbytes(40).hex()) for _ in range(n_rows)), device("12:00"))
+    job.catch_up()
+    full = {name for name, size in data_files(job.table.path).items() if size > 20_000}
+    for n_before in (n_rows, n_rows + 1):
+        topic.send(device("09:20", "late"))
+        with after_every_step(lambda: job.table.catalog.read().count()) as counts:
+            job.catch_up()
+        assert counts == sorted(counts) and set(counts) == {n_before, n_before + 1}
+    assert full <= set(data_files(job.table.path))
+
+
+def test_a_retry_of_a_stored_event_republishes_nothing(work, topic):
+    job = AdLogIngest(work.spark, ad_settings(work, topic.path, event_id="uuid"))
+    topic.send(ad("10:00", "a"), ad("10:01", "b"), ad("10:02", "c"), ad("10:05", "closer"))
+    job.catch_up()
+    topic.send(ad("10:00", "a"), ad("10:01", "late"))
+    with reads_of(job.table.path) as partitions:
+        job.catch_up()
+    assert partitions == {f"{hour('10')}/m=00", f"{hour('10')}/m=01"}
+    assert job.sink.state().republished == [f"{hour('10')}/m=01"]
+    assert ids(job.table.catalog.read()) == ["a", "b", "c", "late"]
+
+
+def test_the_summary_rereads_only_the_hour_of_a_late_row(work, topic):
+    job = hourly(work, topic, summary_path=work.claim("summary"))
+    topic.send(device("08:10", "a"), device("09:10", "b"), device("10:10", "c"), device("12:00"))
+    job.catch_up()
+    topic.send(device("09:20", "a"))
+    with reads_of(job.table.path) as partitions:
+        job.catch_up()
+    assert partitions == {hour("09")}
+    assert rows_of(job.rollup.summary.read()) == [("ping", 4, 3, 3, DAY)]

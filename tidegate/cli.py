@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import MISSING, fields
 
@@ -18,7 +19,8 @@ from tidegate.jobs.dead_letters import DeadLetters
 from tidegate.jobs.declared_ingest import DeclaredIngest, DeclaredSettings
 from tidegate.jobs.generated import GeneratedIngest, GeneratedSettings
 from tidegate.jobs.monitoring import record_metrics
-from tidegate.jobs.settings import SettingsError, TopicSettings
+from tidegate.jobs.record_ingest import RecordIngest
+from tidegate.jobs.settings import SettingsError, StreamSettings, TopicSettings
 from tidegate.jobs.table_ingest import (
     AdLogIngest,
     AdLogSettings,
@@ -30,10 +32,12 @@ from tidegate.jobs.upsert import DeviceUpsert, UpsertSettings
 from tidegate.operators import maintenance
 from tidegate.plans.index import all_plans
 from tidegate.session import build_session
+from tidegate.storage.files import set_file_threads
+from tidegate.storage.replacement import RETIRED
 from tidegate.storage.scratch import temporary_results
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES
 from tidegate.storage.table import PartitionedTable
-from tidegate.storage.versioned import VersionedTable
+from tidegate.storage.versioned import VersionedTable, open_table
 from tidegate.streaming.rollup import DailyRollup
 
 JOBS = {
@@ -41,6 +45,7 @@ JOBS = {
     "device-hourly": (DeviceHourlyIngest, DeviceHourlySettings),
     "declared": (DeclaredIngest, DeclaredSettings),
     "by-name": (BucketIngest, BucketSettings),
+    "records": (RecordIngest, StreamSettings),
     "archive": (TextArchive, ArchiveSettings),
     "upsert": (DeviceUpsert, UpsertSettings),
     "generated": (GeneratedIngest, GeneratedSettings),
@@ -54,6 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    if arguments.file_threads:
+        set_file_threads(arguments.file_threads)
     try:
         arguments.run(arguments)
     except SettingsError as error:
@@ -64,6 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidegate", description=__doc__)
     parser.add_argument("--metastore", help="URI of a Hive metastore; else the session's catalog")
     parser.add_argument("--shared-folder", help="for intermediate data; else spark.checkpoint.dir")
+    parser.add_argument("--file-threads", type=int, help="how many renames run at a time; else 8")
     commands = parser.add_subparsers(required=True)
     _add_jobs(commands.add_parser("ingest", help="run a streaming job"))
     _add_upkeep(commands.add_parser("table", help="maintain a catalog table"))
@@ -110,9 +118,7 @@ def _add_upkeep(parser: argparse.ArgumentParser) -> None:
         task = tasks.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__)
         task.set_defaults(run=run)
         task.add_argument("table", help="the table's name in the catalog")
-        task.add_argument("--zone", default="UTC", help="the zone of the partition values")
         task.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
-        task.add_argument("--versioned", action="store_true", help="the table keeps versions")
         for name, meaning in required.items():
             task.add_argument(f"--{name.replace('_', '-')}", required=True, help=meaning)
 
@@ -145,13 +151,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _table(arguments: argparse.Namespace) -> PartitionedTable:
-    table_class = VersionedTable if arguments.versioned else PartitionedTable
-    return table_class.named(_session(arguments), arguments.table, arguments.target_file_bytes)
+    return open_table(_session(arguments), arguments.table, arguments.target_file_bytes)
 
 
 def _table_and_layout(arguments: argparse.Namespace) -> tuple[PartitionedTable, TimeLayout]:
     table = _table(arguments)
-    return table, layout_with_keys(table.keys).in_zone(arguments.zone)
+    return table, layout_with_keys(table.keys).in_zone(table.zone)
 
 
 def _compact(arguments: argparse.Namespace) -> None:
@@ -166,7 +171,9 @@ def _register(arguments: argparse.Namespace) -> None:
 
 def _expire(arguments: argparse.Namespace) -> None:
     """Drop the partitions that end at or before a cutoff."""
-    print(*maintenance.expire(*_table_and_layout(arguments), arguments.cutoff), sep="\n")
+    table, layout = _table_and_layout(arguments)
+    print(*maintenance.expire(table, layout, arguments.cutoff), sep="\n")
+    print(f"{table.retired_bytes()} bytes are left in {table.path}/{RETIRED}", file=sys.stderr)
 
 
 def _refile(arguments: argparse.Namespace) -> None:

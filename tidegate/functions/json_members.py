@@ -22,6 +22,13 @@ _LEADING_PLAIN_MEMBER = r'\G([{,] ?"[^"\\]*+": ?)(?:(")[^"\\\x00-\x1f]*+"|([1-9]
 _TAG = "s"
 _INTEGER = r"\A-?[0-9]+\z"
 
+# All up to the next number with a fraction or an exponent outside a string, and that number.
+_NEXT_DECIMAL = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d++[.eE][\d.eE+-]*+)'
+)
+# Two noncharacters, which Unicode reserves for a program's own use.
+_DECIMAL_MARK = "\ufdd0\ufdef"
+
 
 def utf8_text(raw: Column) -> Column:
     """Bytes as text, with one U+FFFD for each stray byte or cut-off sequence."""
@@ -34,6 +41,16 @@ def parse_members(text: Column | str) -> Column:
     return F.from_json(tagged, "map<string, string>", STANDARD_JSON)
 
 
+def with_quoted_decimals(text: Column | str) -> Column:
+    """A payload whose decimals are marked strings, so that no parser rounds them to a double."""
+    return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_DECIMAL_MARK}$2"')
+
+
+def with_unquoted_decimals(value: Column) -> Column:
+    """A value from such a payload, with its decimals as they were written."""
+    return F.regexp_replace(value, f'"?{_DECIMAL_MARK}([^"]*+)"?', "$1")
+
+
 def without_plain_values(text: Column | str) -> Column:
     """A payload with its leading strings emptied and its numbers cut to one digit.
 

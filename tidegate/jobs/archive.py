@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.execution import cached, parallelism
+from tidegate.execution import parallelism
 from tidegate.functions.folder_names import folder_spelling
 from tidegate.jobs.base import Job
 from tidegate.jobs.settings import StreamSettings
 from tidegate.operators.decode import as_text
 from tidegate.operators.segments import RollRule, number_segments
+from tidegate.operators.spread import with_range_facts
 from tidegate.storage.scratch import file_writer, materialize
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES
 from tidegate.streaming.text_archive import ARCHIVE_ROLL, TextArchiveSink
@@ -48,36 +49,34 @@ def write_segments(records: DataFrame, path: str, rule: RollRule = ARCHIVE_ROLL)
     """Write each shard's raw payloads into a new folder, one file per segment, and list those.
 
     Segments are cut on the arrival clock rather than the machine's, so the same records always
-    give the same files.
+    give the same files. The cuts are found without the payloads, which are shuffled only once.
     """
-    sized = records.select(
-        "shard_id",
-        "sequence_no",
-        "arrived_at",
-        "payload",
-        (F.octet_length("payload") + 1).alias("size"),
-    )
+    size = (F.octet_length("payload") + 1).alias("size")
+    sized = records.select("shard_id", "sequence_no", "arrived_at", size)
     numbered = number_segments(
         sized, ["shard_id"], ["sequence_no"], rule, size="size", time="arrived_at"
     )
-    with cached(numbered):
-        segments = materialize(
-            numbered.groupBy("shard_id", "segment_no").agg(
-                F.min("sequence_no").alias("first_sequence_no"),
-                F.max("sequence_no").alias("last_sequence_no"),
-                F.min_by("arrived_at", "sequence_no").alias("opened_at"),
-                F.count("*").alias("n_records"),
-                F.sum("size").alias("n_bytes"),
-            )
-        )
-        n_bytes = segments.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
-        n_tasks = max(parallelism(records.sparkSession), n_bytes // TARGET_FILE_BYTES)
-        file = ["shard", "segment_no"]
-        lines = (
-            numbered.withColumn("shard", folder_spelling(F.col("shard_id")))
-            .repartition(n_tasks, *file)
-            .sortWithinPartitions(*file, "sequence_no")
-            .select(F.col("payload").cast("string"), *file)
+    segments = materialize(
+        numbered.groupBy("shard_id", "segment_no").agg(
+            F.min("sequence_no").alias("first_sequence_no"),
+            F.max("sequence_no").alias("last_sequence_no"),
+            F.min_by("arrived_at", "sequence_no").alias("opened_at"),
+            F.count("*").alias("n_records"),
+            F.sum("size").alias("n_bytes"),
         )
-        file_writer(lines).partitionBy(*file).text(path)
+    )
+    n_bytes = segments.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
+    n_tasks = max(parallelism(records.sparkSession), n_bytes // TARGET_FILE_BYTES)
+    ranges = segments.selectExpr(
+        "shard_id", "segment_no", "first_sequence_no AS first", "last_sequence_no AS last"
+    )
+    file = ["shard", "segment_no"]
+    lines = (
+        with_range_facts(records, ranges, "shard_id", "sequence_no")
+        .withColumn("shard", folder_spelling(F.col("shard_id")))
+        .repartition(n_tasks, *file)
+        .sortWithinPartitions(*file, "sequence_no")
+        .select(F.col("payload").cast("string"), *file)
+    )
+    file_writer(lines).partitionBy(*file).text(path)
     return segments

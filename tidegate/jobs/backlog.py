@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidegate.jobs.table_ingest import TableIngest
 from tidegate.operators.running import sum_of, with_preceding
+from tidegate.operators.spread import with_range_facts
 from tidegate.storage.files import literal_glob
 from tidegate.storage.partitions import list_partitions
-from tidegate.storage.scratch import Scratch, file_writer
+from tidegate.storage.scratch import Scratch, file_writer, materialize
 
 _REPORT = """
     round_no int, n_read bigint, n_stored bigint, watermark bigint,
@@ -50,8 +51,13 @@ def drain_backlog(job: TableIngest, backlog: DataFrame, limit: int) -> DataFrame
 
 def _in_batches(backlog: DataFrame, limit: int) -> DataFrame:
     """The messages with the number of their `batch`, padded so that it sorts as text."""
-    ranked = with_preceding(backlog, ["topic_partition"], ["topic_offset"], rank=sum_of(F.lit(1)))
-    return ranked.selectExpr(*backlog.columns, f"lpad(rank div {limit} + 1, 12, '0') AS batch")
+    offsets = backlog.select("topic_partition", "topic_offset")
+    ranked = with_preceding(offsets, ["topic_partition"], ["topic_offset"], rank=sum_of(F.lit(1)))
+    batch = F.expr(f"lpad(rank div {limit} + 1, 12, '0') AS batch")
+    ranges = ranked.groupBy("topic_partition", batch).agg(
+        F.min("topic_offset").alias("first"), F.max("topic_offset").alias("last")
+    )
+    return with_range_facts(backlog, materialize(ranges), "topic_partition", "topic_offset")
 
 
 def _ingest(job: TableIngest, messages: DataFrame, number: int) -> str:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegate.jobs.settings import StreamSettings, TopicSettings
-from tidegate.sources.positions import StartPosition
-from tidegate.streaming.flow import Flow
+from tidegate.sources.positions import GROUP_OFFSETS, StartPosition
+from tidegate.streaming.flow import BatchReport, Flow
+from tidegate.streaming.high_water import HighWaterSink
 
 
 class Job(ABC):
@@ -29,6 +30,14 @@ class Job(ABC):
         self.source = settings.open_source()
         self.flow = Flow(self._open, settings.checkpoint_folder(), settings.trigger_seconds)
         self._start = start or settings.start()
+        self.group = settings.open_group(spark) if isinstance(settings, TopicSettings) else None
+        if self.group:
+            if not start and self._start.kind != GROUP_OFFSETS and (stored := self.group.positions()):
+                self._start = StartPosition.at_offsets(stored)
+            state = self.flow.state_folder("offsets")
+            self._offsets = HighWaterSink(spark, state, "topic_offset", by="topic_partition")
+            self.flow.route(self._offsets)
+            self.flow.observers.append(self._hand_over)
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -42,6 +51,14 @@ class Job(ABC):
         """Work through all that the source holds now, then stop."""
         self.flow.catch_up()
 
+    def backlog(self) -> dict[int, int] | None:
+        """The source's messages beyond the latest batch; see `Source.backlog`."""
+        return self.source.backlog(self.spark, self.flow.checkpoint)
+
+    def _hand_over(self, report: BatchReport) -> None:
+        """Once a batch is stored, leave what a successor without the checkpoint needs."""
+        self.group.commit({partition: last + 1 for partition, last in self._offsets.marks().items()})
+
     def _open(self) -> DataFrame:
         return self.prepare(self._read_source())
 

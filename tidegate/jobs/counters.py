@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.functions.clock import MINUTE, period_second, period_start
-from tidegate.functions.time_layout import DAILY, HOURLY
+from tidegate.functions.time_layout import DAILY, MINUTELY
 from tidegate.jobs.base import Job
 from tidegate.jobs.settings import StreamSettings, TopicSettings
 from tidegate.operators.decode import decode, is_bad
-from tidegate.sources.formats import AD_EVENT, MessageFormat, producer_key
+from tidegate.sources.formats import AD_EVENT, TOPIC_POSITION, MessageFormat, producer_key
 from tidegate.storage.table import PartitionedTable
 from tidegate.streaming.flow import has_no_problem
 from tidegate.streaming.hot_keys import HotKeySink
@@ -32,7 +32,7 @@ class DecodeQuality(Job):
         self.flow.route(sink, select=self._count)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode(messages, self._format).select("arrived_at", "problem")
+        return decode(messages, self._format).select(*TOPIC_POSITION.names, "arrived_at", "problem")
 
     def read(self) -> DataFrame:
         """The counts so far."""
@@ -66,8 +66,10 @@ class AdCounts(Job):
     def prepare(self, messages: DataFrame) -> DataFrame:
         decoded = decode(messages, AD_EVENT.keeping("uuid"))
         minute = period_second("event_time", MINUTE).alias("minute")
-        placed = decoded.withColumns(HOURLY.values("event_time"))
-        return placed.select("uuid", "ad_type", minute, *HOURLY.keys, "problem")
+        placed = decoded.withColumns(MINUTELY.values("event_time"))
+        return placed.select(
+            *TOPIC_POSITION.names, "uuid", "ad_type", minute, *MINUTELY.keys, "problem"
+        )
 
     def read(self) -> DataFrame:
         """The counts so far."""
@@ -83,4 +85,5 @@ class HotKeys(Job):
         self.flow.route(self.summary)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return messages.select(F.col(producer_key(messages.schema)).alias("key")).dropna()
+        keyed = messages.drop("payload").withColumnRenamed(producer_key(messages.schema), "key")
+        return keyed.dropna(subset="key")

@@ -12,7 +12,7 @@ from tidegate.execution import local_frame
 from tidegate.functions.time_layout import LAYOUTS
 from tidegate.jobs.settings import SettingsError
 from tidegate.jobs.table_ingest import TableIngest, TableIngestSettings
-from tidegate.sources.formats import TOPIC_MESSAGE, MessageFormat
+from tidegate.sources.formats import TOPIC_MESSAGE, WORKING_COLUMNS, MessageFormat, working_name
 from tidegate.sources.positions import StartPosition
 
 
@@ -24,7 +24,8 @@ class DeclaredSettings(TableIngestSettings):
     time_field: the field that holds the event time in epoch milliseconds.
     period: what a partition spans: a `day`, an `hour` or a `minute`.
     select: the table's columns as a SQL select list over the fields, the message's envelope and
-        `event_time`. By default the table has the fields as they are.
+        `event_time`, where a field hides anything else of its name. By default the table has the
+        fields as they are.
     """
 
     fields: str
@@ -56,7 +57,7 @@ class DeclaredIngest(TableIngest):
         if not self.settings.select:
             return super().prepare(messages)
         rows = self._with_selection(messages)
-        columns = {name: F.col("_selected")[name] for name in self.table.columns.names}
+        columns = {working_name(name): F.col("_selected")[name] for name in self.table.columns.names}
         return rows.withColumns(columns).drop("_selected")
 
     def _stored_columns(self, added: StructType) -> StructType:
@@ -64,11 +65,15 @@ class DeclaredIngest(TableIngest):
             return super()._stored_columns(added)
         no_rows = self._with_selection(local_frame(self.spark, [], TOPIC_MESSAGE))
         columns = no_rows.schema["_selected"].dataType.toNullable()
-        reserved = set(no_rows.columns) - set(self.message_format.fields.names)
+        reserved = WORKING_COLUMNS.intersection(no_rows.columns).difference(self.message_format.fields.names)
         if taken := sorted(reserved.intersection(columns.names)):
             raise SettingsError(f"select must give another name to {', '.join(taken)}")
         return columns
 
     def _with_selection(self, messages: DataFrame) -> DataFrame:
-        selected = F.expr(f"if(problem IS NULL, struct({self.settings.select}), NULL)")
-        return super().prepare(messages).withColumn("_selected", selected)
+        rows = super().prepare(messages).withColumn("__is_good", F.isnull("problem"))
+        fields = {working_name(name): name for name in self.message_format.fields.names}
+        hidden = {name.lower(): f"__hidden_{name}" for name in fields.values()}
+        as_declared = rows.toDF(*((hidden | fields).get(name, name) for name in rows.columns))
+        selected = F.expr(f"if(__is_good, struct({self.settings.select}), NULL)")
+        return as_declared.select("*", selected).toDF(*rows.columns, "_selected")

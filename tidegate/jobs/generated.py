@@ -14,6 +14,7 @@ from tidegate.jobs.upsert import latest_reports
 from tidegate.sources.generated import GENERATED_EVENT, GeneratedEvents
 from tidegate.storage.table import PartitionedTable
 from tidegate.streaming.flow import BatchReport, Flow
+from tidegate.streaming.high_water import HighWaterSink
 from tidegate.streaming.partition_commit import PartitionCommitSink
 from tidegate.streaming.source_table import declare_source_table
 from tidegate.streaming.upsert import UpsertSink
@@ -50,6 +51,8 @@ class GeneratedIngest:
             self.sink = PartitionCommitSink(table, HOURLY, state, policies=[table.mark])
         self.table = self.sink.table
         self.flow.route(self.sink)
+        self._reached = HighWaterSink(spark, self.flow.state_folder("sequence"), "seq")
+        self.flow.route(self._reached)
         self.flow.observers.append(self._finish_at_end)
 
     def start(self) -> StreamingQuery:
@@ -67,7 +70,7 @@ class GeneratedIngest:
         return self.spark.table(self.settings.source).withColumns(HOURLY.values("event_time"))
 
     def _finish_at_end(self, report: BatchReport) -> None:
-        if report.n_messages < self._events.batch_size(self.spark):
+        if max(self._reached.marks().values(), default=-1) >= self.settings.n_events - 1:
             if isinstance(self.sink, PartitionCommitSink):
                 self.sink.drain()
             self._has_ended = True

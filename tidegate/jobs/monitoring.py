@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import functions as F
 
 from tidegate.jobs.base import Job
@@ -14,15 +12,17 @@ from tidegate.streaming.metrics import MetricsRecorder
 from tidegate.streaming.totals import TotalsSink
 
 
-def record_metrics(job: Job, folder: str, source_size: Callable[[], int] | None = None) -> None:
+def record_metrics(job: Job, folder: str, stall_seconds: float = 300) -> None:
     """Have a job write the metrics of each batch into a folder, under the name of its class."""
     recorder = MetricsRecorder(
         job.spark,
         folder,
         type(job).__name__,
-        source_size=source_size,
+        backlog=job.backlog,
         partitions=job.sink if isinstance(job, TableIngest) else None,
+        stall_seconds=stall_seconds,
     )
+    job.flow.before_batch.append(recorder.begin)
     job.flow.observers.append(recorder)
 
 

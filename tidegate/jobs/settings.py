@@ -7,10 +7,13 @@ from collections.abc import Mapping
 from dataclasses import MISSING, dataclass, field, fields
 from typing import Any, Self, get_args, get_type_hints
 
+from pyspark.sql import SparkSession
+
 from tidegate.sources.base import Source
 from tidegate.sources.brokers import HostedStream, KafkaTopic
-from tidegate.sources.file_logs import FileLog, TextLines
+from tidegate.sources.file_logs import ANY_FILE_AGE, FileLog, TextLines
 from tidegate.sources.formats import STREAM_RECORD, TOPIC_MESSAGE
+from tidegate.sources.groups import ConsumerGroup, StoredGroup
 from tidegate.sources.positions import TRIM_HORIZON, StartPosition
 
 _TRUTH = {"true": True, "false": False}
@@ -77,12 +80,15 @@ class LogSettings(Settings):
 
     start_position: TRIM_HORIZON, LATEST, or AT_TIMESTAMP with a `start_time`.
     max_batch_bytes: how much of a log that is kept as files one batch reads.
+    max_file_age: forget and ignore such files once they are this much older than the newest, as
+        in `7d`.
     source_options: further options for the connector, such as its credentials, as a JSON object.
     """
 
     start_position: str = TRIM_HORIZON
     start_time: str | None = None
     max_batch_bytes: int | None = None
+    max_file_age: str = ANY_FILE_AGE
     source_options: str | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
@@ -96,6 +102,9 @@ class LogSettings(Settings):
         except ValueError as error:
             raise SettingsError(str(error)) from None
 
+    def _file_limits(self) -> dict[str, Any]:
+        return {"max_batch_bytes": self.max_batch_bytes, "max_file_age": self.max_file_age}
+
 
 @dataclass(frozen=True, kw_only=True)
 class TopicSettings(LogSettings):
@@ -103,11 +112,15 @@ class TopicSettings(LogSettings):
 
     start_offsets: where an earlier consumer left off, as a JSON object of topic partitions and
         offsets, null meaning the oldest message. It takes the place of the start position.
+    consumer_group: without `start_offsets`, a new checkpoint starts from this group's positions if
+        it has any. They are moved on after each stored batch.
+    group_store: the folder that keeps those positions for a topic's files; Kafka keeps its own.
     """
 
     brokers: str | None = None
     consumer_group: str | None = None
     start_offsets: str | None = None
+    group_store: str | None = None
 
     def start(self) -> StartPosition:
         if offsets := self._json_object("start_offsets"):
@@ -115,10 +128,17 @@ class TopicSettings(LogSettings):
         return super().start()
 
     def open_source(self) -> Source:
-        if self.brokers:
-            options = self._json_object("source_options")
-            return KafkaTopic(self.brokers, self.source, self.consumer_group, options)
-        return FileLog(self.source, TOPIC_MESSAGE, self.max_batch_bytes)
+        options, limits = self._json_object("source_options"), self._file_limits()
+        return open_topic(self.source, self.brokers, self.consumer_group, options, **limits)
+
+    def open_group(self, spark: SparkSession) -> ConsumerGroup | None:
+        """The job's consumer group, if its positions are kept anywhere."""
+        if self.consumer_group and self.brokers:
+            return self.open_source().group(spark)
+        if self.consumer_group and self.group_store:
+            topic = self.source.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
+            return StoredGroup(spark, self.group_store, self.consumer_group, topic)
+        return None
 
     def checkpoint_folder(self) -> str:
         """Unless a checkpoint is named, each consumer group has its own progress."""
@@ -132,11 +152,15 @@ class StreamSettings(LogSettings):
     """`source` is a hosted stream if a `connector` is given, and else a path.
 
     The files at that path hold stream records in Parquet, or with `source_format` text, lines.
+
+    record_columns: a JSON object with a SQL expression over the connector's columns for any of
+        shard_id, sequence_no, arrived_at, partition_key and payload.
     """
 
     source_format: str = "parquet"
     connector: str | None = None
     region: str | None = None
+    record_columns: str | None = None
     access_key: str | None = field(default=None, repr=False)
     secret_key: str | None = field(default=None, repr=False)
 
@@ -154,11 +178,21 @@ class StreamSettings(LogSettings):
                 self.region,
                 self.access_key,
                 self.secret_key,
+                record_columns=self._json_object("record_columns"),
                 extra_options=self._json_object("source_options"),
             )
         if self.source_format == "text":
-            return TextLines(self.source, self.max_batch_bytes)
-        return FileLog(self.source, STREAM_RECORD, self.max_batch_bytes)
+            return TextLines(self.source, **self._file_limits())
+        return FileLog(self.source, STREAM_RECORD, **self._file_limits())
+
+
+def open_topic(
+    source: str, brokers: str | None, group: str | None, options: Mapping[str, str], **limits: Any
+) -> Source:
+    """A Kafka topic with its connector's `options`, or without brokers files with their `limits`."""
+    if brokers:
+        return KafkaTopic(brokers, source, group, options)
+    return FileLog(source, TOPIC_MESSAGE, **limits)
 
 
 def required() -> Any:

@@ -13,15 +13,24 @@ from tidegate.functions.time_layout import HOURLY, MINUTELY, TimeLayout
 from tidegate.jobs.base import Job
 from tidegate.jobs.dead_letters import add_quarantine
 from tidegate.jobs.settings import SettingsError, TopicSettings, required
-from tidegate.operators.decode import decode, decode_strict, decode_with_repairs
-from tidegate.sources.formats import AD_EVENT, DEVICE_EVENT, TOPIC_POSITION, MessageFormat
+from tidegate.operators.decode import declared_columns, decode, decode_strict, decode_with_repairs
+from tidegate.sources.formats import (
+    AD_EVENT,
+    DEVICE_EVENT,
+    TOPIC_POSITION,
+    MessageFormat,
+    struct_of,
+    working_name,
+)
 from tidegate.sources.positions import StartPosition
 from tidegate.storage.catalog import CatalogTable
-from tidegate.storage.sized_writer import TARGET_FILE_BYTES
+from tidegate.storage.ledger import Note
+from tidegate.storage.partitions import partition_name
+from tidegate.storage.sized_writer import TARGET_FILE_BYTES, row_bytes
 from tidegate.storage.table import PartitionedTable
 from tidegate.storage.versioned import VersionedTable
 from tidegate.streaming.buckets import BucketSink
-from tidegate.streaming.flow import has_no_problem
+from tidegate.streaming.flow import BatchReport, has_no_problem
 from tidegate.streaming.partition_commit import PartitionCommitSink
 from tidegate.streaming.rollup import DailyRollup
 from tidegate.streaming.source_table import declare_source_table, typed_events
@@ -30,7 +39,7 @@ from tidegate.streaming.watermark import WatermarkRule
 # The reason under which a message from a clock that runs ahead is quarantined.
 FUTURE = "future"
 
-_DECODERS = {
+DECODERS = {
     "skip": decode,
     "fail": decode_strict,
     "quarantine": decode,
@@ -54,7 +63,7 @@ class TableIngestSettings(TopicSettings):
         arrival, so that a wrong clock cannot close partitions early.
     event_id: store messages that have this field and are equal in all fields only once.
     keep_position: also store each message's topic partition and offset.
-    versioned: publish to new folders, so that readers are never disturbed; see `VersionedTable`.
+    versioned: never replace a file that readers may have listed; see `VersionedTable`.
     """
 
     consumer_group: str = required()
@@ -79,7 +88,7 @@ class TableIngestSettings(TopicSettings):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._require_one_of("on_bad_message", *_DECODERS)
+        self._require_one_of("on_bad_message", *DECODERS)
         if self.catalog:
             self._require("database")
         if self.event_id and self.keep_position:
@@ -108,40 +117,59 @@ class TableIngest(Job):
         self.message_format = self.declared_format.with_fields(added)
         self.layout = self.utc_layout.in_zone(settings.zone)
         self.table = self._declare_table(added)
+        in_flow = struct_of(**{working_name(each.name): each.dataType for each in self.table.columns})
         self.sink = PartitionCommitSink(
             self.table,
             self.layout,
             self.flow.state_folder("table"),
             policies=[self.table.mark] if settings.success_markers else [],
             watermark=WatermarkRule(
-                settings.watermark_delay_seconds, settings.follow_slowest, settings.idle_seconds
+                settings.watermark_delay_seconds,
+                settings.follow_slowest,
+                settings.idle_seconds,
+                self.backlog,
             ),
             commit_delay_seconds=settings.commit_delay_seconds,
             event_id=settings.event_id,
+            row_size=row_bytes(in_flow),
         )
-        self.flow.route(self.sink, takes=has_no_problem)
+        stored = [*declared_columns(self.table.columns), *self.layout.keys]
+        self.flow.route(self.sink, takes=has_no_problem, select=lambda rows: rows.select(stored))
+        if self.group:
+            group = partition_name(["group"], [settings.consumer_group])
+            self._left_open = Note(spark, f"{self.table.path}/_open/{group}")
+            self.sink.take_over(self._left_open.read())
 
         quarantine_path = settings.quarantine_path or f"{self.table.path}/_rejected/messages"
         keeps_bad = settings.on_bad_message in ("quarantine", "repair")
         self.quarantine = add_quarantine(self, quarantine_path, keeps_bad)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        rows = _DECODERS[self.settings.on_bad_message](messages, self.message_format)
+        rows = DECODERS[self.settings.on_bad_message](messages, self.message_format)
         if (lead := self.settings.max_clock_lead_seconds) is not None:
             is_ahead = F.unix_seconds("event_time") - F.unix_seconds("arrived_at") > lead
             rows = rows.withColumn("problem", F.coalesce("problem", F.when(is_ahead, FUTURE)))
         # The raw message is needed only if it is rejected; leaving it out halves a batch's size.
         raw = {name: F.expr(f"nvl2(problem, {name}, NULL)") for name in ("msg_key", "payload")}
-        return rows.withColumns(raw | self.layout.values("event_time"))
+        kept = TOPIC_POSITION.names if self.settings.keep_position else []
+        position = {working_name(name): F.col(name) for name in kept}
+        return rows.withColumns(raw | position | self.layout.values("event_time"))
 
     def drain(self) -> list[str]:
         """Commit the partitions that are still open, once the job has stopped for good."""
-        return self.sink.drain()
+        drained = self.sink.drain()
+        if drained and self.group:
+            self._left_open.write(self.sink.unfinished())
+        return drained
+
+    def _hand_over(self, report: BatchReport) -> None:
+        self._left_open.write(self.sink.unfinished())
+        super()._hand_over(report)
 
     def _read_source(self) -> DataFrame:
         messages = super()._read_source()
         if name := self.settings.source_table:
-            decoded = _DECODERS[self.settings.on_bad_message](messages, self.message_format)
+            decoded = DECODERS[self.settings.on_bad_message](messages, self.message_format)
             delay = self.settings.watermark_delay_seconds
             declare_source_table(typed_events(decoded, self.message_format), name, delay)
         return messages
@@ -151,7 +179,10 @@ class TableIngest(Job):
         return StructType([*self.declared_format.fields, *position, *added])
 
     def _declare_table(self, added: StructType) -> PartitionedTable:
-        settings = self.settings
+        settings, columns = self.settings, self._stored_columns(added)
+        names = [name.lower() for name in (*columns.names, *self.layout.keys)]
+        if unfit := sorted({name for name in names if names.count(name) > 1 or name[:2] == "__"}):
+            raise SettingsError(f"the table needs another name for its column {', '.join(unfit)}")
         entry = CatalogTable(self.spark, settings.table_name())
         is_new = not entry.exists()
         if added and not is_new:
@@ -160,9 +191,10 @@ class TableIngest(Job):
             self.spark,
             entry.name,
             settings.path,
-            self._stored_columns(added),
+            columns,
             self.layout.keys,
             target_bytes=settings.target_file_bytes,
+            zone=settings.zone,
         )
         if is_new:
             # A catalog in memory forgets the table at each restart; its folders were all committed.
@@ -232,7 +264,10 @@ class DeviceHourlyIngest(TableIngest):
                 self.flow.state_folder("buckets"),
                 target_bytes=settings.target_file_bytes,
             )
-            self.flow.route(self.buckets, select=lambda rows: rows.where("name IS NOT NULL"))
+            fields = declared_columns(self.message_format.fields)
+            self.flow.route(
+                self.buckets, select=lambda rows: rows.where("name IS NOT NULL").select(fields)
+            )
         if settings.summary_path:
             self.rollup = DailyRollup(self.table, settings.summary_path)
             self.sink.policies.append(self.rollup.after_commit)

@@ -40,4 +40,4 @@ class DeviceUpsert(Job):
         self.flow.route(sink, takes=has_no_problem)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode(messages, DEVICE_EVENT).select(*DEVICE_EVENT.fields.names, "problem")
+        return decode(messages, DEVICE_EVENT).drop("msg_key", "payload")

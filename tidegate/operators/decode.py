@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-from tidegate.execution import with_column_once
+from tidegate.execution import column, with_column_once
 from tidegate.functions.clock import event_time
 from tidegate.functions.json_members import (
     STANDARD_JSON,
@@ -25,8 +25,10 @@ from tidegate.functions.json_members import (
     parse_members,
     string_content,
     utf8_text,
+    with_quoted_decimals,
+    with_unquoted_decimals,
 )
-from tidegate.sources.formats import MessageFormat
+from tidegate.sources.formats import MessageFormat, working_name
 
 # The values of the `problem` column: first those of bad messages, then those of untimed ones.
 EMPTY, NOT_OBJECT, WRONG_TYPE = "empty", "not_object", "wrong_type"
@@ -40,19 +42,29 @@ MALFORMED_MESSAGE = "malformed message at"
 
 _SMALLEST_MICROSECONDS = 10**15
 _MAYBE_OBJECT = r'\A\s*+\{\s*+"[^}]*+\}'
-_UNPARSED = "_unparsed"
+_UNPARSED = "__unparsed"
+
+# How the parser spells a decimal that it took for a double, alone or inside an array or object.
+_RESPELLED_DECIMAL = r'(?s)\A(?:-?\d++\.\d++(?:E-?\d++)?\z|"-?Infinity"|[\[{].*(?:\d\.\d|Infinity))'
 
 
 def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Add the declared fields and `problem` to every message, and `event_time` if it has a time.
 
-    `problem` is null for a message that can be stored. The fields of a bad message are null.
+    `problem` is null for a message that can be stored. The fields of a bad message are null. Each
+    field has its `working_name`, so it cannot displace another column; see `declared_columns`.
     """
     parsing, outputs = _decoding_steps(message_format, messages.sparkSession.sparkContext)
     rows = as_text(messages)
     for name, value in parsing.items():
         rows = with_column_once(rows, name, value)
-    return _with_event_time(rows.withColumns(outputs).drop("_typed", "_members"), message_format)
+    rows = rows.withColumns(outputs).drop("_typed", "_members", "_exact")
+    return _with_event_time(rows, message_format)
+
+
+def declared_columns(fields: StructType) -> list[Column]:
+    """The fields of a decoded message under their own names."""
+    return [column(working_name(name)).alias(name) for name in fields.names]
 
 
 @lru_cache(maxsize=32)
@@ -75,8 +87,16 @@ def _decoding_steps(
         "_members": F.when(is_worth_parsing, parse_members("payload")),
         "problem": F.nvl2("_typed", reason, F.lit(EMPTY)),
     }
-    names = message_format.fields.names
-    return parsing, {name: F.expr(f"if(problem IS NULL, _typed.`{name}`, NULL)") for name in names}
+    values = {name: F.col("_typed")[name] for name in message_format.fields.names}
+    # So are those with a decimal in a text field, to keep its digits.
+    if texts := [each for each in message_format.fields if each not in message_format.integer_fields]:
+        has_decimal = reduce(or_, (values[each.name].rlike(_RESPELLED_DECIMAL) for each in texts))
+        exact = F.from_json(with_quoted_decimals("payload"), StructType(texts), STANDARD_JSON)
+        parsing["_exact"] = F.when(has_decimal, exact)
+        for name in (each.name for each in texts):
+            values[name] = F.nvl2("_exact", with_unquoted_decimals(F.col("_exact")[name]), values[name])
+    is_good = F.isnull("problem")
+    return parsing, {working_name(name): F.when(is_good, value) for name, value in values.items()}
 
 
 def as_text(messages: DataFrame) -> DataFrame:
@@ -141,7 +161,7 @@ def decode_strict(messages: DataFrame, message_format: MessageFormat) -> DataFra
 def decode_with_sentinel(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Like `decode` for a format of text fields, with the sentinel in those of a bad message."""
     bad = is_bad()
-    names = message_format.fields.names
+    names = map(working_name, message_format.fields.names)
     replaced = {name: F.when(bad, SENTINEL).otherwise(F.col(name)) for name in names}
     return decode(messages, message_format).withColumns(replaced)
 
@@ -161,14 +181,14 @@ def decode_with_repairs(messages: DataFrame, message_format: MessageFormat) -> D
         if field.name == message_format.time_field:
             scaled = F.call_function("div", number, F.lit(1000))
             number = F.when(number >= _SMALLEST_MICROSECONDS, scaled).otherwise(number)
-        repaired[field.name] = number
+        repaired[working_name(field.name)] = number
     repaired["problem"] = F.coalesce("problem", F.when(unrepairable, WRONG_TYPE))
     return _with_event_time(rows.withColumns(repaired).drop("_members"), message_format)
 
 
 def _with_event_time(rows: DataFrame, message_format: MessageFormat) -> DataFrame:
-    time_field = message_format.time_field
-    if time_field is None:
+    if message_format.time_field is None:
         return rows
+    time_field = working_name(message_format.time_field)
     problem = F.coalesce("problem", time_problem(time_field))
     return rows.withColumns({"event_time": event_time(time_field), "problem": problem})

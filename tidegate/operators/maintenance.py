@@ -40,15 +40,15 @@ def restore_files(table: PartitionedTable, rows: DataFrame, file_name: str) -> N
 def compact(table: PartitionedTable, partitions_per_commit: int = 2000) -> list[str]:
     """Merge the small files of each partition that has several, and return those partitions.
 
-    Full files stay as they are. A large table is done in several commits, which bounds the space
-    for staging and the work that an interruption loses.
+    Full files stay as they are, except that a new version holds all of its partition. A large table
+    is done in several commits, which bounds the space for staging and what an interruption loses.
     """
     edit = TableEdit(table)
     scattered = table.file_summary().where("n_small > 1").collect()
     for some in batched(scattered, partitions_per_commit):
-        mixed = [partition_of(row, table.keys) for row in some if row.n_small < row.n_files]
-        all_small = [row for row in some if row.n_small == row.n_files]
-        whole = sum_by_partition(all_small, table.keys, "n_bytes")
+        rewritten = [row for row in some if row.n_small == row.n_files or table.is_versioned]
+        whole = sum_by_partition(rewritten, table.keys, "n_bytes")
+        mixed = {partition_of(row, table.keys) for row in some}.difference(whole)
         change = table.stage_append(
             table.read(whole),
             table.stored_files(mixed),
@@ -77,7 +77,7 @@ def read_range(
 def register_valid_partitions(table: PartitionedTable, layout: TimeLayout) -> list[str]:
     """Make the catalog show every stored partition that names a real time. Returns them."""
     valid = table.partitions(layout.start().isNotNull())
-    table.catalog.add_partitions(valid)
+    table.register(valid)
     return valid
 
 

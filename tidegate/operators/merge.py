@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidegate.execution import broadcast_bytes, broadcast_if_small, cached, fits_broadcast
 from tidegate.functions.clock import event_time
 from tidegate.functions.time_layout import TimeLayout
+from tidegate.storage.key_ranges import may_hold, slot_of, stage_by_key
 from tidegate.storage.partitions import partition_of, sum_by_partition
-from tidegate.storage.sized_writer import row_bytes
-from tidegate.storage.table import Change, PartitionedTable, TableEdit
+from tidegate.storage.sized_writer import is_small, row_bytes
+from tidegate.storage.table import Change, PartitionedTable, StoredFiles, TableEdit, file_paths
 
 # A table that has this text column is told in it how each row got there.
 LAST_CHANGE = "last_change"
 LOADED, INSERTED, UPDATED = "loaded", "inserted", "updated"
 
 
-def without_repeats(rows: DataFrame, event_id: str, stored: DataFrame) -> DataFrame:
+def without_repeats(rows: DataFrame, event_id: str, stored: DataFrame | None = None) -> DataFrame:
     """One of each set of equal rows, unless it is already stored. Rows without an id all stay."""
     has_id = F.col(event_id).isNotNull()
-    unseen = rows.where(has_id).distinct().subtract(stored.where(has_id).select(rows.columns))
+    unseen = rows.where(has_id).distinct()
+    if stored is not None:
+        ids = broadcast_if_small(rows.where(has_id).select(event_id))
+        unseen = unseen.subtract(stored.join(ids, event_id, "left_semi").select(rows.columns))
     return unseen.unionByName(rows.where(~has_id))
 
 
@@ -44,12 +49,15 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Fill the table from history. A table that has rows already takes them as a merge."""
-        edit = TableEdit(self.table)
-        if self.table.partitions():
+        table, edit = self.table, TableEdit(self.table)
+        if table.partitions():
             self.merge(rows)
             return
         with cached(self._as_stored(self._winners(rows), F.lit(LOADED))) as first_rows:
-            edit.commit(self.table.stage(first_rows))
+            sizes = first_rows.groupBy(*table.keys).agg(self._n_bytes()).collect()
+            sizes = sum_by_partition(sizes, table.keys, "n_bytes")
+            folder = stage_by_key(table, first_rows, self.key, sizes)
+        edit.commit(table.change_from(folder, lambda name: True))
 
     def merge(self, rows: DataFrame) -> None:
         """Merge rows into the table in one commit."""
@@ -60,50 +68,67 @@ class KeyedTable:
     def stage_merge(self, rows: DataFrame) -> Change | None:
         """Stage a merge, or return None if it would change nothing.
 
-        Partitions that lose a row are rewritten. Those that only gain rows are appended to.
+        It reads only the files whose range of hashes includes one of its keys. It rewrites only
+        those that lose a row, and the small ones whose range gains one.
         """
         with cached(self._winners(rows)) as winners:
             key_size = broadcast_bytes(winners.select(self.key).schema)
-            if not (key_bytes := winners.agg(F.sum(key_size)).first()[0]):
+            key_bytes, slots = winners.agg(F.sum(key_size), self._slots()).first()
+            if not slots:
                 return None
-            with cached(self._improvements(winners, key_bytes)) as changes:
-                return self._stage_changes(changes, key_bytes)
+            stored = self.table.stored_files(self.table.partitions())
+            in_range = [path for path in file_paths(stored) if may_hold(path, slots)]
+            with cached(self._improvements(winners, in_range, key_bytes)) as changes:
+                return self._stage_changes(changes, stored, key_bytes)
 
-    def _stage_changes(self, changes: DataFrame, key_bytes: int) -> Change | None:
+    def _stage_changes(self, changes: DataFrame, stored: StoredFiles, key_bytes: int) -> Change | None:
         table = self.table
-        n_bytes, n_rows = F.sum(row_bytes(table.columns)).alias("n_bytes"), F.count("*").alias("n")
-        moves = changes.groupBy("_from", *table.keys).agg(n_bytes, n_rows).collect()
-        if not moves:
+        origins = F.collect_set("_from").alias("origins")
+        gains = changes.groupBy(*table.keys).agg(self._n_bytes(), self._slots(), origins).collect()
+        if not gains:
             return None
-        losing = {partition_of(move["_from"], table.keys) for move in moves if move["_from"]}
-        gained = sum_by_partition(moves, table.keys, "n_bytes")
-        stored = table.stored_files(losing.union(gained))
-        updated = changes.where("_from IS NOT NULL").select(self.key)
-        updated = broadcast_if_small(updated, key_bytes)
-        kept = table.read(losing).join(updated, self.key, "left_anti")
-        return table.stage_append(
-            kept.unionByName(changes.select(kept.columns)),
-            {name: files for name, files in stored.items() if name not in losing},
-            raw_bytes=gained,
-            stored_bytes={name: sum(stored[name].values()) for name in losing},
-            replacing=losing,
-        )
+        rewritten = self._files_to_rewrite(gains, stored)
+        sizes = sum_by_partition(gains, table.keys, "n_bytes")
+        sizes.update({name: sum(stored.get(name, {}).values()) for name in {*sizes, *rewritten}})
+
+        updated = broadcast_if_small(changes.where("_from IS NOT NULL").select(self.key), key_bytes)
+        kept = table.read(file_paths(rewritten)).join(updated, self.key, "left_anti")
+        folder = stage_by_key(table, kept.unionByName(changes.select(kept.columns)), self.key, sizes)
+        partly = {name: files for name, files in rewritten.items() if len(files) < len(stored[name])}
+        change = table.change_from(folder, lambda name: True, replacing=rewritten.keys() - partly)
+        return change | {"merged": partly}
+
+    def _files_to_rewrite(self, gains: Sequence[Row], stored: StoredFiles) -> dict[str, list[str]]:
+        keys, chosen = self.table.keys, defaultdict(set)
+        for gain in gains:
+            for origin in gain.origins:
+                chosen[partition_of(origin, keys)].add(origin.file_name)
+            for name, size in stored.get(partition_of(gain, keys), {}).items():
+                if is_small(size, self.table.target_bytes) and may_hold(name, gain.slots):
+                    chosen[partition_of(gain, keys)].add(name)
+        return {partition: sorted(names) for partition, names in chosen.items()}
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         usable = F.col(self.key).isNotNull() & event_time(self.time_field).isNotNull()
         return rows.where(usable).groupBy(self.key).agg(F.max(self._rank()).alias("_best"))
 
-    def _improvements(self, winners: DataFrame, key_bytes: int) -> DataFrame:
-        """The winners that beat the stored row or have none, with its partition in `_from`."""
-        partition = F.struct(*self.table.keys).alias("_from")
-        rivals = self.table.read().select(self.key, self._rank().alias("_held"), partition)
+    def _improvements(self, winners: DataFrame, files: Sequence[str], key_bytes: int) -> DataFrame:
+        """The winners that beat the stored row or have none, with that row's file in `_from`."""
+        origin = F.struct(*self.table.keys, "file_name").alias("_from")
+        rivals = self.table.read_with_files(files).select(self.key, self._rank().alias("_held"), origin)
         if fits_broadcast(key_bytes):
-            # Few keys are looked up while the table is scanned, so that it isn't shuffled.
+            # Few keys are looked up while the files are scanned, so that those aren't shuffled.
             rivals = rivals.join(F.broadcast(winners.select(self.key)), self.key, "left_semi")
         is_new = F.col("_held").isNull()
         better = winners.join(rivals, self.key, "left").where(is_new | F.expr("_best > _held"))
         return self._as_stored(better, F.when(is_new, INSERTED).otherwise(UPDATED))
 
+    def _slots(self) -> Column:
+        return F.sort_array(F.collect_set(slot_of(self.key))).alias("slots")
+
+    def _n_bytes(self) -> Column:
+        return F.sum(row_bytes(self.table.columns)).alias("n_bytes")
+
     def _rank(self) -> Column:
         return F.struct(self.time_field, *self.tie_breakers)
 

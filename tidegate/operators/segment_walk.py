@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _NEVER = np.iinfo(np.int64).max
 
@@ -27,20 +28,38 @@ def number_sorted_rows(
     max_idle: float,
 ) -> Iterator[pa.RecordBatch]:
     """Add `segment_no` to whole groups of rows with `_size` and `_clock` that pass in order."""
-    group, number, held, opened_at, previous = None, 0, 0, 0, 0
-    for batch in batches:
-        groups = zip(*(np.asarray(batch[key]).tolist() for key in keys), strict=True)
-        sizes, clocks = (batch[name].to_numpy().tolist() for name in ("_size", "_clock"))
-        numbers = []
-        for key, n_bytes, now in zip(groups, sizes, clocks, strict=True):
-            is_full = (held if may_overflow else held + n_bytes) > max_bytes
-            if key != group:
-                group, number, held, opened_at = key, 1, 0, now
-            elif is_full or now - opened_at >= max_age or now - previous >= max_idle:
-                number, held, opened_at = number + 1, 0, now
-            held, previous = held + n_bytes, now
-            numbers.append(number)
-        yield batch.append_column("segment_no", pa.array(numbers, pa.int64()))
+    last, number, held, opened_at = None, 0, 0, 0
+    for batch in filter(len, batches):
+        # Row 0 stands for the segment that the batch before left open.
+        rows = pa.concat_batches([batch.slice(0, 1) if last is None else last, batch])
+        sizes, clocks = (np.array(rows[name], np.int64) for name in ("_size", "_clock"))
+        is_first = np.any([pc.not_equal(rows[key][1:], rows[key][:-1]) for key in keys], axis=0)
+        is_first[0] |= last is None
+        forced = np.append(np.flatnonzero(is_first | (np.diff(clocks) >= max_idle)) + 1, len(rows))
+        sizes[0], clocks[0] = held, opened_at
+
+        starts, before = np.arange(len(rows)) + 1, np.cumsum(sizes) - sizes
+        full = np.searchsorted(before if may_overflow else before + sizes, before + max_bytes + 1)
+        following = np.clip(full, starts, forced[np.searchsorted(forced, starts)])
+        if np.isfinite(max_age):
+            following = np.minimum(following, first_reaching(clocks, starts, clocks + max_age))
+        opens = _path_from(0, following)
+
+        counted = np.cumsum(opens[1:]) + number
+        numbers = counted - np.maximum.accumulate(np.where(is_first, counted - 1, 0))
+        opener = np.flatnonzero(opens)[-1]
+        last, number = batch.slice(len(batch) - 1), numbers[-1]
+        held, opened_at = sizes[opener:].sum(), clocks[opener]
+        yield batch.append_column("segment_no", pa.array(numbers))
+
+
+def _path_from(at: int, following: np.ndarray) -> np.ndarray:
+    """Which rows open a segment, given the first that does. It takes one step per segment."""
+    opens = np.zeros(len(following), bool)
+    while at < len(following):
+        opens[at] = True
+        at = following[at]
+    return opens
 
 
 def first_reaching(levels: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -107,11 +126,8 @@ def walk(
 ) -> pd.DataFrame:
     """Each unit's opener and the segments opened before it, given the same for the whole block."""
     block = block.sort_values("position", ignore_index=True)
-    following, opens = _successors(block, gauges), np.zeros(len(block), bool)
-    at = np.searchsorted(block["position"].to_numpy(), entry)
-    while at < len(block):
-        opens[at] = True
-        at = following[at]
+    first = np.searchsorted(block["position"].to_numpy(), entry)
+    opens = _path_from(first, _successors(block, gauges))
     block["entry"] = np.where(opens, block["position"], _NEVER)
     block["opened_before"] = opened_before + np.append(0, np.cumsum(opens * block["n_opened"])[:-1])
     return block.groupby(["group", "unit"], as_index=False)[["entry", "opened_before"]].min()

@@ -76,14 +76,27 @@ def number_segments(
     sizes = dict(rows.groupBy(keys).count().groupBy(large_group).sum("count").collect())
     n_small_tasks = n_tasks(sizes.pop(None, 0))
     if not sizes:
-        return _number(rows.repartition(n_small_tasks, *keys), keys, order, rule).select(result)
+        together = rows.repartition(n_small_tasks, *keys)
+        return _number_small(together, keys, order, rule).select(result)
 
     ids = [(*key, number) for number, key in enumerate(sizes)]
     large = lookup_frame(spark, ids, rows.selectExpr(*keys, "0 AS _group").schema)
     in_small = rows.join(large, keys, "left_anti").repartition(n_small_tasks, *keys)
     n_blocks = n_tasks(sum(sizes.values()))
     by_block = _number_by_block(rows.join(large, keys), order, rule, n_blocks, block_rows)
-    return _number(in_small, keys, order, rule).select(result).union(by_block.select(result))
+    return _number_small(in_small, keys, order, rule).select(result).union(by_block.select(result))
+
+
+def _number_small(
+    rows: DataFrame, keys: list[str], order: Sequence[str], rule: RollRule
+) -> DataFrame:
+    """Like `_number`, but where only size counts, a group that fits one segment stays in the JVM."""
+    if rule.max_age_seconds is not None or rule.max_idle_seconds is not None:
+        return _number(rows, keys, order, rule)
+    fits = F.sum("_size").over(Window.partitionBy(*keys)) <= rule.max_bytes
+    rows = rows.withColumn("_fits", fits)
+    whole = rows.where("_fits").withColumn("segment_no", F.lit(1).cast("long"))
+    return whole.union(_number(rows.where("NOT _fits"), keys, order, rule))
 
 
 def _number(rows: DataFrame, keys: list[str], order: Sequence[str], rule: RollRule) -> DataFrame:

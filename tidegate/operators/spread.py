@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.execution import parallelism
+from tidegate.execution import broadcast_if_small, parallelism
+from tidegate.storage.scratch import materialize
 
 
 def with_group_facts(
@@ -21,3 +22,18 @@ def with_group_facts(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
     salted_facts = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
     return salted.join(salted_facts, [*keys, "_salt"], "left").drop("_salt")
+
+
+def with_range_facts(rows: DataFrame, ranges: DataFrame, key: str, position: str) -> DataFrame:
+    """Join each row with the stored range of its `key` whose `first` to `last` hold its position.
+
+    A key's positions are cut into about as many cells as it has ranges, and the join is on the
+    cell. So it is no cross join within a key, and with few ranges the rows aren't shuffled.
+    """
+    width = F.expr("max(last) div (count(*) + 2) - min(first) div (count(*) + 2) + 1 AS _width")
+    widths = broadcast_if_small(materialize(ranges.groupBy(key).agg(width)))
+    cells = F.expr("explode(sequence(first div _width, last div _width))")
+    by_cell = broadcast_if_small(ranges.join(widths, key).withColumn("_cell", cells).drop("_width"))
+    placed = rows.join(widths, key).withColumn("_cell", F.expr(f"`{position}` div _width"))
+    joined = placed.join(by_cell, [key, "_cell"]).where(f"`{position}` BETWEEN first AND last")
+    return joined.drop("_cell", "_width", "first", "last")

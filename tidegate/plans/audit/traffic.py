@@ -100,8 +100,7 @@ def live_ingest_metrics(spark: SparkSession, data_dir: str, n_batches: int = 3)
     }
 
     def run(source: str, job: Job) -> None:
-        n_recorded = read_table(spark, data_dir, source).count()
-        record_metrics(job, folder, source_size=lambda: n_recorded)
+        record_metrics(job, folder)
         for _ in logs[source].in_stages(n_batches):
             job.catch_up()
         work.discard(logs[source].path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.plans.audit import delivery, payloads, timing, traffic
 from tidegate.plans.ingest import ad_events, device_events, keyed_tables, source_tables
-from tidegate.plans.records import name_buckets, text_archives
+from tidegate.plans.records import name_buckets, text_archives, whole_records
 from tidegate.plans.upkeep import listings, tables
 
 _MODULES = (
@@ -19,6 +19,7 @@ _MODULES = (
     source_tables,
     name_buckets,
     text_archives,
+    whole_records,
     delivery,
     payloads,
     timing,

@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.execution import cached
+from tidegate.execution import cached, local_frame
+from tidegate.functions.clock import utc
 from tidegate.functions.time_layout import HOURLY, MINUTELY
 from tidegate.jobs.dead_letters import DeadLetters
 from tidegate.jobs.declared_ingest import DeclaredIngest, DeclaredSettings
@@ -25,6 +26,7 @@ from tidegate.plans.common import (
 )
 from tidegate.sources.datasets import read_table, table_path
 from tidegate.sources.formats import AD_EVENT, TOPIC_POSITION
+from tidegate.sources.groups import StoredGroup
 from tidegate.sources.positions import StartPosition
 from tidegate.storage.scratch import Workspace, materialize
 from tidegate.storage.table import PartitionedTable
@@ -117,13 +119,7 @@ def resume_from_group_offsets(
     spark: SparkSession, data_dir: str, consumer_group: str = "ad_ingest"
 ) -> DataFrame:
     """Take over from an earlier consumer; report what was read and stored per topic partition."""
-    commits = read_table(spark, data_dir, "group_offsets").where(
-        (F.col("consumer_group") == consumer_group) & (F.col("topic") == "ad_topic")
-    )
-    partitions = read_table(spark, data_dir, "ad_topic").select("topic_partition").distinct()
-    positions = partitions.join(resume_offsets(commits), "topic_partition", "left")
-    positions = materialize(positions.select("topic_partition", "resume_offset"))
-
+    positions = materialize(_group_positions(spark, data_dir, consumer_group))
     work = Workspace(spark, "resume")
     settings = ad_settings(
         work, table_path(data_dir, "ad_topic"), consumer_group=consumer_group, keep_position=True
@@ -139,6 +135,55 @@ def resume_from_group_offsets(
     )
 
 
+def hand_over_consumer_group(
+    spark: SparkSession,
+    data_dir: str,
+    consumer_group: str = "ad_ingest",
+    hand_over_at: str = "2024-10-28 00:00:00",
+) -> DataFrame:
+    """Let two jobs that share only a consumer group and a table ingest the ad topic in turn.
+
+    Returns, for each topic partition, the group's position before, between and after them, what
+    each of them read, and how many messages are stored.
+    """
+    work, recorded = Workspace(spark, "hand_over"), read_table(spark, data_dir, "ad_topic")
+    topic, store = playback(work, data_dir, "ad_topic"), work.claim("groups")
+    group = StoredGroup(spark, store, consumer_group, "ad_topic")
+    group.commit(dict(_group_positions(spark, data_dir, consumer_group).collect()))
+    settings = ad_settings(
+        work, topic.path, consumer_group=consumer_group, group_store=store, keep_position=True
+    )
+
+    def run(name: str) -> tuple[AdLogIngest, DataFrame]:
+        job = AdLogIngest(spark, replace(settings, checkpoint=work.claim(f"{name}_checkpoint")))
+        reads = track_reads(job, work.claim(f"{name}_reads"))
+        job.catch_up()
+        return job, reads.read().selectExpr("topic_partition", f"n_read AS n_read_{name}")
+
+    later = recorded.where(F.col("arrived_at") >= utc(hand_over_at))
+    topic.deliver_below(dict(later.groupBy("topic_partition").min("topic_offset").collect()))
+    at_start = group.positions()
+    _, first_reads = run("first")
+    in_between = group.positions()
+
+    topic.deliver_rest()
+    successor, second_reads = run("second")
+    at_end = group.positions()
+    work.discard(topic.path)
+
+    positions = local_frame(
+        spark,
+        [(each, at_start[each], in_between[each], at_end[each]) for each in at_start],
+        "topic_partition bigint, start_offset bigint, handover_offset bigint, final_offset bigint",
+    )
+    return (
+        positions.join(first_reads, "topic_partition", "left")
+        .join(second_reads, "topic_partition", "left")
+        .join(_stored_by_topic_partition(successor), "topic_partition", "left")
+        .fillna(0, ["n_read_first", "n_read_second", "n_stored"])
+    )
+
+
 def recover_from_bad_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let a malformed message stop a strict ingest, then resume it with such messages quarantined.
 
@@ -210,6 +255,16 @@ def roll_files_by_size(spark: SparkSession, data_dir: str, target_bytes: int = 2
     )
 
 
+def _group_positions(spark: SparkSession, data_dir: str, consumer_group: str) -> DataFrame:
+    """Each partition of the ad topic with the group's `resume_offset` there, if it has one."""
+    commits = read_table(spark, data_dir, "group_offsets").where(
+        (F.col("consumer_group") == consumer_group) & (F.col("topic") == "ad_topic")
+    )
+    partitions = read_table(spark, data_dir, "ad_topic").select("topic_partition").distinct()
+    positions = partitions.join(resume_offsets(commits), "topic_partition", "left")
+    return positions.select("topic_partition", "resume_offset")
+
+
 def _stored_by_topic_partition(job: AdLogIngest) -> DataFrame:
     return count_side_by_side(["topic_partition"], n_stored=job.sink.landed_rows())
 

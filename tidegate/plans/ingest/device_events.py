@@ -109,7 +109,7 @@ def read_during_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     next(stages)
     job.catch_up()
-    slow_reader, old_versions = job.table.read(), job.table.current_versions()
+    slow_reader, old_files = job.table.read(), job.table.stored_files(job.table.partitions())
     before = materialize(job.table.catalog.read().groupBy(HOUR).count())
 
     next(stages)
@@ -118,7 +118,8 @@ def read_during_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_side_by_side(
         HOUR, rows_before=before, rows_in_old_read=slow_reader, rows_after=job.table.catalog.read()
     )
-    republished = dict(old_versions.items() - job.table.current_versions().items())
+    new_files = job.table.stored_files(old_files)
+    republished = [hour for hour in old_files if old_files[hour] != new_files[hour]]
     return flag_partitions(counts, HOUR, republished, "was_republished")
 
 

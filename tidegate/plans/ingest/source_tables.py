@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidegate.functions.time_layout import MINUTELY
+from tidegate.jobs.catalog_source import CatalogSource, ingest_between
 from tidegate.operators.decode import decode, decode_strict
+from tidegate.plans.common import playback
 from tidegate.sources.datasets import table_path
 from tidegate.sources.file_logs import FileLog
 from tidegate.sources.formats import AD_EVENT, DEVICE_EVENT, TOPIC_MESSAGE
 from tidegate.sources.positions import StartPosition
 from tidegate.storage.files import literal_glob
 from tidegate.storage.scratch import Workspace
+from tidegate.storage.table import PartitionedTable
 from tidegate.streaming.source_table import declare_source_table, typed_events
 
 
@@ -26,6 +31,34 @@ def device_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _select_all(Workspace(spark, "device_source"), typed_events(decoded, DEVICE_EVENT))
 
 
+def reopen_catalog_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the ad source and its table, and let another session ingest by their names alone.
+
+    Returns the rows, distinct ids and extreme timestamps of each minute that is then committed.
+    """
+    work = Workspace(spark, "catalog_source")
+    topic, source_name = playback(work, data_dir, "ad_topic"), f"{work.name}_source"
+    CatalogSource(
+        source=topic.path,
+        consumer_group="ad_ingest",
+        fields=AD_EVENT.fields.toDDL(),
+        time_field=AD_EVENT.time_field,
+    ).declare(spark, source_name)
+    path = work.claim("table")
+    table = PartitionedTable.declare(spark, work.name, path, AD_EVENT.fields, MINUTELY.keys)
+
+    topic.deliver_rest()
+    ingest_between(spark.newSession(), source_name, work.name).catch_up()
+    work.discard(topic.path)
+    minutes = table.catalog.read().groupBy(*MINUTELY.keys)
+    return minutes.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("uuid").alias("n_uuids"),
+        F.min("timestamp").alias("min_timestamp_ms"),
+        F.max("timestamp").alias("max_timestamp_ms"),
+    )
+
+
 def _topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return FileLog(table_path(data_dir, name), TOPIC_MESSAGE).read(spark, StartPosition())
 

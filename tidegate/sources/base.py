@@ -25,6 +25,13 @@ class Source(ABC):
     def read(self, spark: SparkSession, start: StartPosition) -> DataFrame:
         """The stream from a position on."""
 
+    def backlog(self, spark: SparkSession, checkpoint: str) -> dict[int, int] | None:
+        """How many messages lie beyond a checkpoint's latest batch; None if the source can't tell.
+
+        They are counted by topic partition, and under 0 for a source without any.
+        """
+        return None
+
     def _prepare_first_start(
         self, stream: DataFrame, checkpoint: str, start: StartPosition
     ) -> None:

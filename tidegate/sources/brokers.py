@@ -12,17 +12,30 @@ from pyspark.sql import functions as F
 from tidegate.execution import cores
 from tidegate.functions.json_members import utf8_text
 from tidegate.sources.base import Source
+from tidegate.sources.formats import STREAM_RECORD
+from tidegate.sources.groups import KafkaGroup
 from tidegate.sources.positions import AT_TIMESTAMP, GROUP_OFFSETS, LATEST, StartPosition
+from tidegate.storage.files import FileSystem
 
 _KAFKA_EARLIEST = -2
 _BATCH_MESSAGES_PER_CORE = 2_000_000
 
+# What the connectors of hosted streams usually call the parts of a record.
+_RECORD_COLUMNS = {
+    "shard_id": "shardId",
+    "sequence_no": "sequenceNumber",
+    "arrived_at": "approximateArrivalTimestamp",
+    "partition_key": "partitionKey",
+    "payload": "data",
+}
+
 
 @dataclass(frozen=True)
 class KafkaTopic(Source):
     """A Kafka topic, read through Spark's Kafka connector.
 
-    Progress lives in the job's checkpoint. The consumer group names the job to the brokers.
+    Progress lives in the job's checkpoint. Each query reads under an id of its own that starts with
+    the consumer group's name, so that queries don't disturb each other or the group's positions.
     """
 
     brokers: str
@@ -39,7 +52,7 @@ class KafkaTopic(Source):
             "maxOffsetsPerTrigger": str(n_cores * _BATCH_MESSAGES_PER_CORE),
         }
         if self.consumer_group:
-            options["kafka.group.id"] = self.consumer_group
+            options["groupIdPrefix"] = self.consumer_group
         if start.kind == AT_TIMESTAMP:
             options["startingTimestamp"] = f"{start.time.timestamp() * 1000:.0f}"
             options["startingOffsetsByTimestampStrategy"] = "latest"
@@ -54,9 +67,31 @@ class KafkaTopic(Source):
         return options | dict(self.extra_options)
 
     def read(self, spark: SparkSession, start: StartPosition) -> DataFrame:
-        options = self.options(start, cores(spark))
+        options = self.options(self.in_all_partitions(spark, start), cores(spark))
         return self.as_messages(spark.readStream.format("kafka").options(**options).load())
 
+    def in_all_partitions(self, spark: SparkSession, start: StartPosition) -> StartPosition:
+        """The connector wants an offset for each partition; absent ones start at their oldest."""
+        if start.kind != GROUP_OFFSETS:
+            return start
+        return StartPosition.at_offsets(dict.fromkeys(self.group(spark).end_offsets()) | start.offsets)
+
+    def group(self, spark: SparkSession) -> KafkaGroup:
+        options = self.options(StartPosition(), n_cores=1)
+        client = {name[len("kafka.") :]: options[name] for name in options if name.startswith("kafka.")}
+        member = {"group.id": self.consumer_group} if self.consumer_group else {}
+        return KafkaGroup(spark, client | member, self.topic)
+
+    def backlog(self, spark: SparkSession, checkpoint: str) -> dict[int, int] | None:
+        files = FileSystem(spark, checkpoint)
+        batches = [int(name) for name in files.names(f"{checkpoint}/offsets") if name.isdigit()]
+        if not batches:
+            return None
+        latest = files.read_text(f"{checkpoint}/offsets/{max(batches)}").splitlines()[-1]
+        taken, ends = json.loads(latest)[self.topic], self.group(spark).end_offsets()
+        behind = {partition: end - taken.get(str(partition), 0) for partition, end in ends.items()}
+        return {partition: n for partition, n in behind.items() if n > 0}
+
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """The connector's rows in the envelope that all topics have here."""
@@ -74,6 +109,7 @@ class HostedStream(Source):
     """A sharded stream of a cloud service, read through the Spark connector named `connector`.
 
     Connectors differ in how they spell their options; `extra_options` adds or overrides any.
+    Likewise `record_columns` gives a SQL expression for any part of a record.
     """
 
     connector: str
@@ -81,7 +117,7 @@ class HostedStream(Source):
     region: str
     access_key: str | None = field(default=None, repr=False)
     secret_key: str | None = field(default=None, repr=False)
-    payload_column: str = "data"
+    record_columns: Mapping[str, str] = field(default_factory=dict)
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self, start: StartPosition) -> dict[str, str]:
@@ -97,4 +133,18 @@ class HostedStream(Source):
 
     def read(self, spark: SparkSession, start: StartPosition) -> DataFrame:
         records = spark.readStream.format(self.connector).options(**self.options(start)).load()
-        return records.withColumnRenamed(self.payload_column, "payload")
+        return self.as_records(records)
+
+    def as_records(self, rows: DataFrame) -> DataFrame:
+        """The connector's rows in the envelope that all sharded streams have here.
+
+        A part that it lacks is null, and so is a sequence number beyond 64 bits.
+        """
+        usual = {part: name for part, name in _RECORD_COLUMNS.items() if name in rows.columns}
+        parts = {"payload": _RECORD_COLUMNS["payload"]} | usual | dict(self.record_columns)
+        return rows.select(
+            [
+                F.expr(parts.get(each.name, "NULL")).try_cast(each.dataType).alias(each.name)
+                for each in STREAM_RECORD
+            ]
+        )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -15,13 +17,41 @@ from tidegate.storage.files import FileSystem, literal_glob
 # A backlog is read in batches that the cluster can hold decoded.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
+# By default Spark ignores a file that turns up a week older than the newest one.
+ANY_FILE_AGE = "36500d"
+
 
 class _FileSource(Source):
-    """Each file below `path` is read once. Files must appear whole and never change."""
+    """Each file below `path` is read once. Files must appear whole and never change.
+
+    Spark remembers the files that are at most `max_file_age` older than the newest, and ignores
+    older ones. A shorter age bounds its memory, where files never turn up that late.
+    """
 
-    def __init__(self, path: str, max_batch_bytes: int | None = None):
+    def __init__(self, path: str, max_batch_bytes: int | None = None, max_file_age: str = ANY_FILE_AGE):
         self.path = path.rstrip("/")
         self.max_batch_bytes = max_batch_bytes
+        self.max_file_age = max_file_age
+
+    @abstractmethod
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """All that the source holds now, as a batch."""
+
+    def backlog(self, spark: SparkSession, checkpoint: str) -> dict[int, int] | None:
+        """The checkpoint lists the files of each batch, so only the others have to be opened."""
+        log = f"{checkpoint}/sources/0"
+        if not FileSystem(spark, log).exists(log):
+            return None
+        taken = spark.read.schema("path string").json(literal_glob(log))
+        listed = spark.read.load(literal_glob(self.path), "binaryFile", recursiveFileLookup=True)
+        listed = listed.select("_metadata.file_path")
+        unread = listed.join(taken, _uri("file_path") == _uri("path"), "left_anti").collect()
+        if not unread:
+            return {}
+        is_unread = F.col("_metadata.file_path").isin([file.file_path for file in unread])
+        messages = self.snapshot(spark).where(is_unread)
+        partition = "topic_partition" if "topic_partition" in messages.columns else F.lit(0).alias("all")
+        return dict(messages.groupBy(partition).count().collect())
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         default = _BATCH_BYTES_PER_CORE * cores(spark)
@@ -33,8 +63,7 @@ class _FileSource(Source):
         return spark.readStream.options(
             path=pattern,
             recursiveFileLookup=True,
-            # By default Spark ignores a file that turns up a week older than the newest one.
-            maxFileAge="36500d",
+            maxFileAge=self.max_file_age,
             maxBytesPerTrigger=self.max_batch_bytes or default,
         )
 
@@ -50,8 +79,14 @@ class _FileSource(Source):
 class FileLog(_FileSource):
     """A topic or a sharded stream as Parquet files of `envelope` rows."""
 
-    def __init__(self, path: str, envelope: StructType, max_batch_bytes: int | None = None):
-        super().__init__(path, max_batch_bytes)
+    def __init__(
+        self,
+        path: str,
+        envelope: StructType,
+        max_batch_bytes: int | None = None,
+        max_file_age: str = ANY_FILE_AGE,
+    ):
+        super().__init__(path, max_batch_bytes, max_file_age)
         self.envelope = envelope
 
     def read(self, spark: SparkSession, start: StartPosition) -> DataFrame:
@@ -66,7 +101,6 @@ class FileLog(_FileSource):
         return messages
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
-        """All that the log holds now, as a batch."""
         reader = spark.read.schema(self.envelope).option("recursiveFileLookup", True)
         return reader.parquet(literal_glob(self.path))
 
@@ -78,3 +112,12 @@ class TextLines(_FileSource):
         if start.kind in (AT_TIMESTAMP, GROUP_OFFSETS):
             raise ValueError(f"text files have no times or offsets to start {start.kind}")
         return self._reader(spark).format("text").schema("payload string").load()
+
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.schema("payload string").option("recursiveFileLookup", True)
+        return reader.text(literal_glob(self.path))
+
+
+def _uri(name: str) -> Column:
+    """A URI without a host can be spelled with one slash or with three."""
+    return F.regexp_replace(name, r"^(\w+):/+", "$1:/")

@@ -18,6 +18,18 @@ from pyspark.sql.types import (
 
 TEXT, INT, BIGINT, INSTANT = StringType(), IntegerType(), LongType(), TimestampType()
 
+# The columns that a decoded message has besides its fields.
+WORKING_COLUMNS = frozenset(
+    ("topic_partition", "topic_offset", "shard_id", "sequence_no", "arrived_at", "msg_key")
+    + ("partition_key", "payload", "problem", "reason", "event_time", "logday", "h", "m")
+)
+
+
+def working_name(field: str) -> str:
+    """The column that holds a field in a decoded message: its own name, unless that is taken."""
+    is_taken = field.lower() in WORKING_COLUMNS or field.startswith("_")
+    return f"_field_{field}" if is_taken else field
+
 
 def struct_of(**types: DataType) -> StructType:
     """A schema of nullable columns, in the given order."""

@@ -31,7 +31,7 @@ class GeneratedEvents:
     span_seconds: int = DAY
 
     def batch_size(self, spark: SparkSession) -> int:
-        """The events in each batch. The first batch that has fewer ends the sequence."""
+        """The events in each batch, which may differ from one run to the next."""
         most = cores(spark) * _BATCH_EVENTS_PER_CORE
         return min(self.n_events // _MIN_BATCHES + 1, most)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,12 @@ class Playback:
         """Deliver what arrived before a moment."""
         self._deliver(F.col("arrived_at") < utc(moment))
 
+    def deliver_below(self, offsets: Mapping[int, int]) -> None:
+        """Deliver each topic partition up to its offset, or whole if it has none."""
+        limits = F.map_from_arrays(F.lit(list(offsets)), F.lit(list(offsets.values())))
+        limit = F.try_element_at(limits.cast("map<bigint, bigint>"), "topic_partition")
+        self._deliver(F.coalesce(F.col("topic_offset") < limit, F.lit(True)))
+
     def deliver_rest(self) -> None:
         """Deliver all that is left."""
         self._deliver(F.lit(True))

@@ -38,6 +38,21 @@ class CatalogTable:
             f"PARTITIONED BY ({', '.join(map(_identifier, keys))}) {_location_clause(location)}"
         )
 
+    def create_empty_view(self, columns: StructType, properties: Mapping[str, str]) -> None:
+        """Create an entry that has columns and properties but no rows, unless the name is taken."""
+        pairs = ", ".join(f"{_literal(name)} = {_literal(properties[name])}" for name in properties)
+        nulls = ", ".join(
+            f"CAST(NULL AS {each.dataType.simpleString()}) AS {_identifier(each.name)}"
+            for each in columns
+        )
+        self.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self._quoted} TBLPROPERTIES ({pairs}) "
+            f"AS SELECT {nulls} WHERE false"
+        )
+
+    def properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._quoted}").collect())
+
     def check(self, columns: StructType, keys: Sequence[str], location: str) -> None:
         """Raise `TableMismatchError` unless the table is as declared."""
         files = FileSystem(self.spark, location)

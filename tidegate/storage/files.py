@@ -20,6 +20,12 @@ SUCCESS_MARKER = "_SUCCESS"
 _REQUESTS = ThreadPoolExecutor(8, thread_name_prefix="tidegate-files")
 
 
+def set_file_threads(n_threads: int) -> None:
+    """Set how many requests run at a time. Object stores, which rename by copying, want many."""
+    global _REQUESTS
+    _REQUESTS = ThreadPoolExecutor(n_threads, thread_name_prefix="tidegate-files")
+
+
 def literal_glob(path: str) -> str:
     """A glob pattern that matches only `path`; Spark's readers take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -47,12 +53,13 @@ class FileSystem:
     """The Hadoop file system that holds `path`. Rows never pass through this class."""
 
     def __init__(self, spark: SparkSession, path: str):
-        jvm = spark._jvm
+        jvm = self._jvm = spark._jvm
         self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
         self._paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         self._as_sequence = getattr(jvm, "scala.Predef").genericWrapArray
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        if self._fs.getUri().getScheme() == "file" and "getRawFileSystem" in dir(self._fs):
+        self._is_mounted = self._fs.getUri().getScheme() == "file"
+        if self._is_mounted and "getRawFileSystem" in dir(self._fs):
             # On a mounted folder Hadoop would put a checksum file beside every marker.
             self._fs = self._fs.getRawFileSystem()
 
@@ -107,10 +114,17 @@ class FileSystem:
             self._rename(source, target)
             return True
         for name in filter(is_visible, self.names(source)):
-            if not self.exists(f"{target}/{name}"):
-                self._rename(f"{source}/{name}", f"{target}/{name}")
+            self._rename(f"{source}/{name}", f"{target}/{name}")
         return False
 
+    def copy_file(self, source: str, target: str) -> None:
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._fs, self._path(source), self._fs, self._path(target), False, self._fs.getConf())
+
+    def total_bytes(self, folder: str) -> int:
+        """The size of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength() if self.exists(folder) else 0
+
     def _list(self, folder: str) -> tuple[list[str], list]:
         """The names in a folder and their statuses. All names come from the JVM in one call."""
         path = self._path(folder)
@@ -121,5 +135,13 @@ class FileSystem:
         return [each.rpartition("/")[2] for each in paths.split("\0") if each], statuses
 
     def _rename(self, source: str, target: str) -> None:
-        if not self._fs.rename(self._path(source), self._path(target)):
+        """Move a path. A file at `target` is replaced, at once where the file system can do that."""
+        paths = self._path(source), self._path(target)
+        if not self._is_mounted and self.is_file(target):
+            options = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            overwrite = options.values()
+            overwrite[0] = options.OVERWRITE
+            context.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(*paths, overwrite)
+        elif not self._fs.rename(*paths):
             raise OSError(f"could not move {source} to {target}")

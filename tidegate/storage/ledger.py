@@ -63,5 +63,18 @@ class Ledger:
         return f"{self._files.root}/{_name(number, ending)}"
 
 
+class Note:
+    """A small JSON object in a folder, which a single writer replaces whole or not at all."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._ledger = Ledger(spark, folder, publish=lambda plan: None)
+
+    def read(self) -> dict[str, Any]:
+        return self._ledger.last_plan() or {}
+
+    def write(self, content: dict) -> None:
+        self._ledger.commit(content)
+
+
 def _name(number: int, ending: str) -> str:
     return f"{number:012d}.{ending}"

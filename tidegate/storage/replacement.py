@@ -2,13 +2,17 @@
 
 Files that the same run wrote are deleted. Any others are kept in the hidden folder `_retired` of
 their table, from where their owner can restore them or have a lifecycle rule expire them.
+
+Where one file takes the place of one, as when late rows join a partition, it is moved over the old
+one, so a reader finds the old rows or the new at any moment. Several files cannot change at once:
+a folder then lacks its replaced rows between two requests. `VersionedTable` has no such gap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from tidegate.storage.files import for_each
+from tidegate.storage.files import for_each, is_visible
 from tidegate.storage.scratch import Scratch, id_of, unique_id
 
 RETIRED = "_retired"
@@ -26,18 +30,36 @@ def replace_folders(scratch: Scratch, staged: str, root: str, folders: Iterable[
     This is safe to repeat after a crash: staged files carry their staging folder's id, so a target
     that holds one of them has lost its old files already.
     """
-    change_id, occasion = id_of(staged), unique_id()
+    change_id = id_of(staged)
 
     def replace(folder: str) -> None:
-        source, target = f"{staged}/{folder}", f"{root}/{folder}"
+        source = f"{staged}/{folder}"
         if scratch.exists(source):
-            if not any(change_id in name for name in scratch.names(target)):
-                _retire(scratch, root, folder, occasion)
-            scratch.move_data(source, target)
+            present = list(filter(is_visible, scratch.names(f"{root}/{folder}")))
+            old = [] if any(change_id in name for name in present) else present
+            replace_files(scratch, source, root, folder, old, are_all=True)
 
     for_each(replace, folders)
 
 
+def replace_files(
+    scratch: Scratch, source: str, root: str, folder: str, old: Collection[str], are_all: bool = False
+) -> None:
+    """Put the files in `source`, if any, in place of the `old` ones in a folder below `root`."""
+    target, occasion = f"{root}/{folder}", unique_id()
+    new = list(filter(is_visible, scratch.names(source)))
+    paths = [f"{folder}/{name}" for name in old]
+    if len(new) == len(paths) == 1 and scratch.is_file(f"{root}/{paths[0]}"):
+        # Named after the new file, so that a repeat after a crash keeps no second copy.
+        kept = f"{root}/{RETIRED}/before-{new[0].partition('.')[0]}/{paths[0]}"
+        scratch.give_way(f"{root}/{paths[0]}", new[0], keeping_at=kept)
+    else:
+        for path in [folder] if paths and are_all else paths:
+            _retire(scratch, root, path, occasion)
+    if new:
+        scratch.move_data(source, target)
+
+
 def _retire(scratch: Scratch, root: str, path: str, occasion: str) -> None:
     source = f"{root}/{path}"
     if not scratch.discard_published(source) and scratch.exists(source):

@@ -98,6 +98,16 @@ class Scratch(FileSystem):
         is_own = _is_own_file(path.rpartition("/")[2]) or _was_created(path)
         return is_own and holds_own_files and self._delete(path)
 
+    def give_way(self, path: str, new_name: str, keeping_at: str) -> None:
+        """Give a data file the name of the one that is about to be moved over it.
+
+        Unless this run wrote it, a copy is kept first.
+        """
+        folder, _, name = path.rpartition("/")
+        if not _is_own_file(name):
+            self.copy_file(path, keeping_at)
+        self._rename(path, f"{folder}/{new_name}")
+
     def _delete(self, path: str) -> bool:
         _CREATED_PATHS.pop(path, None)
         return self._fs.delete(self._path(path), True)

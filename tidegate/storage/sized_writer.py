@@ -7,6 +7,7 @@ file's worth of rows.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
@@ -25,6 +26,8 @@ from tidegate.storage.partitions import (
 )
 from tidegate.storage.scratch import Scratch, file_writer, id_of
 
+log = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 128 * 2**20
 
 # Files are planned below the target, so that a slightly wrong estimate needs no second write.
@@ -104,18 +107,25 @@ class SizedWriter:
 
     def _even_out(self, rows: DataFrame, folder: str, files: Mapping[str, dict[str, int]]) -> None:
         """Write those partitions of a folder again whose `files` missed the target."""
+        uneven = self._uneven(files)
         for _ in range(_MAX_RECUTS):
-            uneven = {
-                partition: sizes
-                for partition, sizes in files.items()
-                if not is_well_sized(sizes.values(), self.target_bytes)
-            }
             if not uneven:
                 return
             written = read_partitions(rows.sparkSession, folder, rows.schema, uneven)
             writer = self._writer(self._recut(written, uneven), folder)
             writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite")
-            files = self._files_of(folder, uneven)
+            uneven = self._uneven(self._files_of(folder, uneven))
+        # The rows are all there, and some sizes cannot be met, as for a row above the target.
+        for partition, sizes in uneven.items():
+            extent = min(sizes.values()), max(sizes.values()), self.target_bytes
+            log.warning("%s has files of %d to %d bytes for a target of %d", partition, *extent)
+
+    def _uneven(self, files: Mapping[str, dict[str, int]]) -> dict[str, dict[str, int]]:
+        return {
+            partition: sizes
+            for partition, sizes in files.items()
+            if not is_well_sized(sizes.values(), self.target_bytes)
+        }
 
     def _files_of(self, folder: str, partitions: Collection[str]) -> dict[str, dict[str, int]]:
         return for_each(lambda name: self.scratch.data_files(f"{folder}/{name}"), partitions)
@@ -175,10 +185,10 @@ class SizedWriter:
 
         # The input task separates copies of one row, and is the same when that task is retried.
         spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-        own_task = F.col("_first_task") + F.pmod("_spread", "_n_files")
+        own_task = F.col("__first_task") + F.pmod("__spread", "__n_files")
         shared_task = n_own_tasks + F.pmod(F.hash(*self.keys), F.lit(n_shared_tasks))
         planned = self._join_plan(
-            rows.withColumn("_spread", spread), plan, "_first_task int, _n_files int"
+            rows.withColumn("__spread", spread), plan, "__first_task int, __n_files int"
         )
         task = F.coalesce(own_task, shared_task)
         return _to_tasks(planned, rows.columns, task, n_own_tasks + n_shared_tasks)
@@ -194,14 +204,14 @@ class SizedWriter:
                 start += size * n_files / n_bytes
             n_tasks += n_files
 
-        located = written.select(
-            "*", F.col("_metadata.file_name").alias("_file"), "_metadata.row_index"
+        located = written.selectExpr(
+            "*", "_metadata.file_name AS __file", "_metadata.row_index AS __row"
         )
-        planned = self._join_plan(located, plan, "_file string, _start double, _width double")
-        file = Window.partitionBy("_start")
+        planned = self._join_plan(located, plan, "__file string, __start double, __width double")
+        file = Window.partitionBy("__start")
         weight = row_bytes(written.drop(*self.keys).schema)
-        middle = F.sum(weight).over(file.orderBy("row_index")) - weight / 2
-        task = F.floor(F.col("_start") + F.col("_width") * middle / F.sum(weight).over(file))
+        middle = F.sum(weight).over(file.orderBy("__row")) - weight / 2
+        task = F.floor(F.col("__start") + F.col("__width") * middle / F.sum(weight).over(file))
         return _to_tasks(planned, written.columns, task, n_tasks)
 
     def _join_plan(self, rows: DataFrame, plan: Sequence[tuple], columns: str) -> DataFrame:
@@ -219,5 +229,5 @@ def _ratio_of(encoded_bytes: int, raw_bytes: int | None) -> float:
 
 
 def _to_tasks(rows: DataFrame, columns: Sequence[str], task: Column, n_tasks: int) -> DataFrame:
-    numbered = rows.select(*columns, task.cast("int").alias("_task"))
-    return numbered.repartitionById(n_tasks, "_task").drop("_task")
+    numbered = rows.select(*columns, task.cast("int").alias("__task"))
+    return numbered.repartitionById(n_tasks, "__task").drop("__task")

@@ -7,6 +7,7 @@ rows stay in Spark.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, Self, TypedDict
@@ -26,13 +27,17 @@ from tidegate.storage.partitions import (
     partition_values,
     read_partitions,
 )
-from tidegate.storage.replacement import replace_folders, retire
+from tidegate.storage.replacement import RETIRED, replace_files, replace_folders, retire
 from tidegate.storage.scratch import Scratch
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES, SizedWriter, is_small
 
 # The name and size of each data file, by partition.
 StoredFiles = Mapping[str, Mapping[str, int]]
 
+# What the folders cannot tell is noted in this file, unless it is as in `_USUAL_TRAITS`.
+_TRAITS_FILE = "_table.json"
+_USUAL_TRAITS = {"is_versioned": False, "zone": "UTC"}
+
 _FILE_COLUMNS = (
     StructType().add("file_name", "string").add("file_size", "long").add("row_index", "long")
 )
@@ -51,7 +56,7 @@ class Change(TypedDict):
 
     Of the partitions in the staging `folder`, those in `written` go to the table and those in
     `withheld` stay. The partitions in `replaced` lose all that they held, and those in `marked` get
-    their success marker back. Other partitions lose only the files in `merged`.
+    their success marker back. Those in `merged` lose only the files named there.
     """
 
     table: str
@@ -60,18 +65,18 @@ class Change(TypedDict):
     withheld: list[str]
     replaced: list[str]
     marked: list[str]
-    merged: list[str]
+    merged: dict[str, list[str]]
     register: bool
 
 
 class PartitionedTable:
     """Parquet files with `columns` in folders by the text columns `keys`, below `path`.
 
-    With a `catalog` entry, every published change brings that entry in line.
+    With a `catalog` entry, every published change brings that entry in line. `zone` is the time
+    zone in which partition values spell their times.
     """
 
-    # Whether a partition can gain files without being written anew.
-    takes_more_files = True
+    is_versioned = False
 
     def __init__(
         self,
@@ -82,6 +87,7 @@ class PartitionedTable:
         *,
         catalog: CatalogTable | None = None,
         target_bytes: int = TARGET_FILE_BYTES,
+        zone: str = "UTC",
     ):
         self.spark = spark
         self.scratch = Scratch(spark, f"{path}/_staging")
@@ -92,6 +98,7 @@ class PartitionedTable:
         self.schema = StructType([*self.columns, *key_fields(keys)])
         self.catalog = catalog
         self.target_bytes = target_bytes
+        self.zone = zone
         self._writer = SizedWriter(self.scratch, keys, target_bytes)
 
     @classmethod
@@ -110,21 +117,24 @@ class PartitionedTable:
         """
         entry = CatalogTable(spark, name)
         table = cls(spark, path, columns, keys, catalog=entry, **options)
-        if entry.exists():
+        if is_known := entry.exists():
             entry.check(columns, keys, table.path)
         else:
             table._check_stored_files()
+        table._note_traits()
+        if not is_known:
             entry.create(columns, keys, table.path)
         return table
 
     @classmethod
     def named(cls, spark: SparkSession, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Self:
-        """The table that the catalog knows under `name`."""
+        """The table that the catalog knows under `name`. See also `versioned.open_table`."""
         entry = CatalogTable(spark, name)
-        columns = entry.read().drop(*entry.keys).schema
-        return cls(
-            spark, entry.location, columns, entry.keys, catalog=entry, target_bytes=target_bytes
-        )
+        columns, traits = entry.read().drop(*entry.keys).schema, traits_at(spark, entry.location)
+        if traits["is_versioned"] != cls.is_versioned:
+            raise TableMismatchError(f"{name} is {'not ' * cls.is_versioned}a versioned table")
+        options = {"catalog": entry, "target_bytes": target_bytes, "zone": traits["zone"]}
+        return cls(spark, entry.location, columns, entry.keys, **options)
 
     def partitions(self, where: Column | None = None) -> list[str]:
         """The partitions in storage, or those whose values meet a condition."""
@@ -141,9 +151,9 @@ class PartitionedTable:
         chosen = self.partitions() if partitions is None else partitions
         return read_partitions(self.spark, self.path, self.schema, self._folders(chosen).values())
 
-    def read_with_files(self) -> DataFrame:
-        """All rows in storage, each with `file_name`, `file_size` and its `row_index` there."""
-        folders = self._folders(self.partitions()).values()
+    def read_with_files(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all or some files, each with `file_name`, `file_size` and `row_index`."""
+        folders = self._folders(self.partitions()).values() if files is None else files
         return read_partitions(self.spark, self.path, self.schema, folders, _FILE_COLUMNS)
 
     def file_summary(self) -> DataFrame:
@@ -163,6 +173,10 @@ class PartitionedTable:
         listed = for_each(lambda name: self.files.data_files(self._at(folders[name])), folders)
         return {name: files for name, files in listed.items() if files}
 
+    def retired_bytes(self) -> int:
+        """The size of the replaced and expired files that are kept in the table's hidden folder."""
+        return self.files.total_bytes(self._at(RETIRED))
+
     def mark(self, partitions: Iterable[str]) -> None:
         """Write or renew the success markers of partitions."""
         for_each(lambda name: self.files.touch(self._at(name, SUCCESS_MARKER)), partitions)
@@ -214,15 +228,15 @@ class PartitionedTable:
 
         Full files stay, so appending to a partition costs the same however large it has grown.
         """
-        whole_partitions, single_files, n_bytes = [], [], Counter(stored_bytes)
+        whole_partitions, single_files, n_bytes = [], {}, Counter(stored_bytes)
         for partition, files in stored.items():
-            rewritten = [name for name, size in files.items() if self._merges_on_append(size)]
+            rewritten = self._merged_on_append(files)
             n_bytes[partition] += sum(files[name] for name in rewritten)
             if len(rewritten) == len(files):
                 whole_partitions.append(partition)
-            else:
-                single_files += [f"{partition}/{name}" for name in rewritten]
-        if merged := whole_partitions + single_files:
+            elif rewritten:
+                single_files[partition] = rewritten
+        if merged := whole_partitions + file_paths(single_files):
             rows = rows.select(self.schema.names).unionByName(self.read(merged))
         change = self.stage(
             rows,
@@ -246,7 +260,7 @@ class PartitionedTable:
             withheld=[name for name in staged if not publishes(name)],
             replaced=replaced,
             marked=self.marked(replaced),
-            merged=[],
+            merged={},
             register=True,
         )
 
@@ -254,8 +268,12 @@ class PartitionedTable:
         """Make a staged change visible. After a crash it can be repeated until it is through."""
         staged, written, replaced = change["folder"], set(change["written"]), change["replaced"]
         replace_folders(self.scratch, staged, self.path, written.intersection(replaced))
-        retire(self.scratch, self.path, change["merged"])
-        added = written.difference(replaced)
+
+        def merge(name: str) -> None:
+            replace_files(self.scratch, f"{staged}/{name}", self.path, name, change["merged"][name])
+
+        for_each(merge, change["merged"])
+        added = written.difference(replaced, change["merged"])
         move_partitions(self.files, staged, self.path, added, staying=change["withheld"])
         self.drop([name for name in replaced if name not in written])
         self.mark(written.intersection(change["marked"]))
@@ -282,8 +300,15 @@ class PartitionedTable:
         listed = local_frame(self.spark, rows, StructType(key_fields([*self.keys, "_name"])))
         return [row["_name"] for row in listed.where(where).collect()]
 
-    def _merges_on_append(self, file_size: int) -> bool:
-        return is_small(file_size, self.target_bytes) or not self.takes_more_files
+    def _merged_on_append(self, files: Mapping[str, int]) -> list[str]:
+        return [name for name, size in files.items() if is_small(size, self.target_bytes)]
+
+    def _note_traits(self) -> None:
+        declared = {name: getattr(self, name) for name in _USUAL_TRAITS}
+        if not self.files.exists(self._at(_TRAITS_FILE)) and declared != _USUAL_TRAITS:
+            self.files.create_text(self._at(_TRAITS_FILE), json.dumps(declared))
+        if (found := traits_at(self.spark, self.path)) != declared:
+            raise TableMismatchError(f"{self.path} is a table with {found}, not {declared}")
 
     def _existing(self, partitions: Iterable[str]) -> list[str]:
         return list_partitions(self.files, self.path, self.keys, among=partitions)
@@ -306,12 +331,24 @@ class PartitionedTable:
                 raise TableMismatchError(f"{folder} holds {name}, not folders by {key}")
             folder = f"{folder}/{name}"
         if any(map(is_visible, self.files.names(folder))):
-            found = set(self.spark.read.parquet(literal_glob(folder)).dtypes)
+            stored = self.spark.read.parquet(literal_glob(folder), recursiveFileLookup=self.is_versioned)
+            found = set(stored.dtypes)
             declared = {(field.name, field.dataType.simpleString()) for field in self.columns}
             if not found <= declared:
                 raise TableMismatchError(f"{folder} has the columns {sorted(found - declared)}")
 
 
+def traits_at(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Whether the table at a path `is_versioned`, and its `zone`."""
+    files, note = FileSystem(spark, path), f"{path}/{_TRAITS_FILE}"
+    return json.loads(files.read_text(note)) if files.exists(note) else _USUAL_TRAITS
+
+
+def file_paths(names: Mapping[str, Iterable[str]]) -> list[str]:
+    """The paths in their table of files that are listed by partition."""
+    return [f"{partition}/{name}" for partition in names for name in names[partition]]
+
+
 class TableEdit:
     """A one-off change to a table, and to side tables with it, that survives an interruption.
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.sql import SparkSession
+
+from tidegate.storage.catalog import CatalogTable
 from tidegate.storage.files import for_each
 from tidegate.storage.replacement import retire
-from tidegate.storage.table import Change, PartitionedTable
+from tidegate.storage.sized_writer import TARGET_FILE_BYTES
+from tidegate.storage.table import Change, PartitionedTable, traits_at
 
 _PREFIX = "version="
 
+# A partition that would fit one small file is compacted once it has this many.
+_FILES_BEFORE_COMPACTION = 16
+
 
 class VersionedChange(Change):
     """A change that also fixes the version folder of each written partition."""
@@ -20,25 +27,21 @@ class VersionedChange(Change):
 class VersionedTable(PartitionedTable):
     """A catalog table that never changes a file that a reader may have listed.
 
-    Every publication of a partition goes to a new folder `<partition>/version=<n>`, and only when
-    that folder is complete does the catalog entry switch to it. A query through the catalog sees
-    one whole version of each partition, however long it runs. The price is that a partition is
-    rewritten whenever it gains rows, and that old versions stay until `retire_versions`.
+    A partition's files lie in a folder `<partition>/version=<n>`. Late rows are added to it as a
+    file of their own. Whatever replaces files, as compaction does, writes the next version, and
+    only when that is complete does the catalog entry switch to it. So a query through the catalog
+    never misses a committed row, however long it runs. Old versions stay until `retire_versions`.
     """
 
-    takes_more_files = False
+    is_versioned = True
 
     def change_from(
         self, folder: str, publishes: Callable[[str], bool], replacing: Iterable[str] = ()
     ) -> VersionedChange:
         change = super().change_from(folder, publishes, replacing)
-        current = self._folders(change["written"])
-        if appended := sorted(set(current) - set(change["replaced"])):
-            raise ValueError(f"a new version must replace all of its partition: {appended[0]}")
-        numbers = {name: int(folder.rpartition("=")[2]) for name, folder in current.items()}
-        versions = {
-            name: f"{name}/{_PREFIX}{numbers.get(name, 0) + 1:09d}" for name in change["written"]
-        }
+        current, replaced = self._folders(change["written"]), set(change["replaced"])
+        numbers = {name: int(current[name].rpartition("=")[2]) + (name in replaced) for name in current}
+        versions = {name: f"{name}/{_PREFIX}{numbers.get(name, 1):09d}" for name in change["written"]}
         return VersionedChange(**change, versions=versions)
 
     def publish(self, change: VersionedChange) -> None:
@@ -49,6 +52,7 @@ class VersionedTable(PartitionedTable):
         )
         self.catalog.point_partitions(folders, moved=sorted(replaced & set(folders)))
         self.drop(sorted(replaced - set(folders)))
+        self.mark(set(folders).intersection(change["marked"]))
 
     def register(self, partitions: Iterable[str]) -> None:
         folders = {name: self._at(folder) for name, folder in self._folders(partitions).items()}
@@ -70,6 +74,10 @@ class VersionedTable(PartitionedTable):
         retire(self.scratch, self.path, superseded)
         return superseded
 
+    def _merged_on_append(self, files: Mapping[str, int]) -> list[str]:
+        is_due = len(files) >= _FILES_BEFORE_COMPACTION and sum(files.values()) <= self.target_bytes / 2
+        return list(files) if is_due else []
+
     def _versions(self, partition: str) -> list[str]:
         names = self.files.names(self._at(partition))
         return [f"{partition}/{name}" for name in names if name.startswith(_PREFIX)]
@@ -77,3 +85,11 @@ class VersionedTable(PartitionedTable):
     def _folders(self, partitions: Iterable[str]) -> dict[str, str]:
         listed = for_each(self._versions, partitions)
         return {name: versions[-1] for name, versions in listed.items() if versions}
+
+
+def open_table(
+    spark: SparkSession, name: str, target_bytes: int = TARGET_FILE_BYTES
+) -> PartitionedTable:
+    """The catalog's table of that name, versioned or not and in its zone, as it was declared."""
+    is_versioned = traits_at(spark, CatalogTable(spark, name).location)["is_versioned"]
+    return (VersionedTable if is_versioned else PartitionedTable).named(spark, name, target_bytes)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import batched
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +22,9 @@ from tidegate.storage.partitions import (
     partition_name,
     partition_values,
 )
-from tidegate.storage.replacement import retire
-from tidegate.storage.scratch import Scratch
-from tidegate.storage.sized_writer import TARGET_FILE_BYTES, SizedWriter
+from tidegate.storage.replacement import replace_files
+from tidegate.storage.scratch import Scratch, id_of
+from tidegate.storage.sized_writer import TARGET_FILE_BYTES, SizedWriter, is_small
 from tidegate.streaming.sink import Batch, Sink
 
 # One folder level for each entry, in order: `<key>=<the expression's value for the record>`.
@@ -83,25 +83,26 @@ class BucketSink(Sink):
     def compact(self, files_per_commit: int = 100_000) -> list[str]:
         """Merge the small files of each folder that has several, and return those folders.
 
-        Call it between two batches, or while the job is stopped.
+        Call it between two batches, or while the job is stopped. A commit takes whole folders,
+        until they have about `files_per_commit` small files.
         """
         before = self._ledger.recover()
         small = self.files().where(2 * F.col("length") < self._writer.target_bytes)
-        crowded = small.groupBy("bucket").count().where("count > 1")
-        files = sorted(small.join(crowded, "bucket", "left_semi").collect())
-        for some in batched(files, files_per_commit):
-            self._commit(before["batch_id"] if before else -1, self._stage_merged(some))
-        return sorted({file.bucket for file in files})
-
-    def _stage_merged(self, files: Sequence[Row]) -> Plan:
-        paths, n_bytes = [], Counter()
-        for bucket, name, length in files:
-            paths.append(f"{bucket}/{name}")
-            n_bytes[self._staged_name(bucket)] += length
-        spellings = values_in_name("bucket", self._keys).values()
-        rows = self.read(paths).withColumns(dict(zip(self._levels, spellings, strict=True)))
-        folder = self._writer.write(rows.drop("bucket"), stored_bytes=n_bytes)
-        return {"folder": folder, "merged": paths}
+        folders = small.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("length").alias("size"))
+        crowded = sorted(folders.where("n > 1").collect())
+        commits: dict[int, dict[str, int]] = defaultdict(dict)
+        for folder, n_before in zip(crowded, accumulate((each.n for each in crowded), initial=0)):
+            commits[n_before // files_per_commit][folder.bucket] = folder.size
+        for sizes in commits.values():
+            self._commit(before["batch_id"] if before else -1, self._stage_merged(sizes))
+        return [folder.bucket for folder in crowded]
+
+    def _stage_merged(self, small_bytes: Mapping[str, int]) -> Plan:
+        is_in_small_file = 2 * F.col("_metadata.file_size") < self._writer.target_bytes
+        levels = dict(zip(self._levels, values_in_name("bucket", self._keys).values(), strict=True))
+        rows = self.read(small_bytes).where(is_in_small_file).withColumns(levels)
+        n_bytes = {self._staged_name(bucket): size for bucket, size in small_bytes.items()}
+        return {"folder": self._writer.write(rows.drop("bucket"), stored_bytes=n_bytes), "merged": True}
 
     def _with_bucket(self, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
@@ -113,16 +114,24 @@ class BucketSink(Sink):
 
     def _prepare(self, batch: Batch, before: Plan | None) -> Plan:
         rows = batch.rows.withColumns(self._levels).select(*self.columns.names, *self._levels)
-        return {"folder": self._writer.write(rows, raw_bytes=batch.n_bytes), "merged": []}
+        return {"folder": self._writer.write(rows, raw_bytes=batch.n_bytes), "merged": False}
 
     def _publish(self, plan: Plan) -> None:
         def add(staged: str) -> None:
-            bucket = f"{self.path}/{self._bucket_name(staged)}"
-            self._scratch.move_data(f"{plan['folder']}/{staged}", bucket)
+            source, bucket = f"{plan['folder']}/{staged}", self._bucket_name(staged)
+            if plan["merged"]:
+                self._replace_small_files(source, bucket, id_of(plan["folder"]))
+            else:
+                self._scratch.move_data(source, f"{self.path}/{bucket}")
 
-        retire(self._scratch, self.path, plan["merged"])
         for_each(add, list_partitions(self._scratch, plan["folder"], list(self._levels)))
 
+    def _replace_small_files(self, source: str, bucket: str, change_id: str) -> None:
+        """No batch comes between a plan and its end, so all other small files were merged."""
+        files, target = self._scratch.data_files(f"{self.path}/{bucket}"), self._writer.target_bytes
+        old = [name for name in files if is_small(files[name], target) and change_id not in name]
+        replace_files(self._scratch, source, self.path, bucket, old, are_all=len(old) == len(files))
+
     def _tidy(self, plan: Plan) -> None:
         self._scratch.discard(plan["folder"])
 

@@ -75,6 +75,7 @@ class Flow:
         self.checkpoint = checkpoint
         self.trigger_seconds = trigger_seconds
         self.observers: list[Callable[[BatchReport], None]] = [_log_problems]
+        self.before_batch: list[Callable[[int], None]] = []
         self._open_stream = open_stream
         self._routes: list[_Route] = []
         self._failure: Exception | None = None
@@ -111,6 +112,8 @@ class Flow:
     def process(self, rows: DataFrame, batch_id: int) -> BatchReport:
         """Commit one batch to all sinks."""
         started = time.time()
+        for announce in self.before_batch:
+            announce(batch_id)
         # Decoded rows are worth keeping; raw ones are as cheap to read again.
         with cached(rows) if "problem" in rows.columns else nullcontext(rows) as kept:
             batch = Batch(batch_id, kept, _tally(kept, [route.sink for route in self._routes]))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.storage.files import FileSystem, literal_glob
+from tidegate.storage.files import literal_glob
+from tidegate.storage.scratch import Scratch
 from tidegate.streaming.flow import BatchReport
 from tidegate.streaming.partition_commit import PartitionCommitSink
 
@@ -20,15 +21,18 @@ _RECORD = """
     is_stalled boolean
 """
 
+# The hidden folder with a note for each batch that has begun and not ended.
+_RUNNING = "_running/batches"
+
 
 class MetricsRecorder:
     """An observer of a flow that writes one JSON line per batch into `folder`.
 
-    The backlog is what `source_size` counts beyond the messages read so far, and `seconds_behind`
-    is the age of the newest one read. The commit latency is the longest wait, on the broker's clock
-    and including the batch's own work, from the moment that something could be committed: a
-    partition's end, or without `partitions` a record's arrival. A job counts as stalled if a batch
-    takes more than `stall_seconds`, or if it has a backlog while its watermark stands still.
+    The backlog is what the source holds beyond the batch, and `seconds_behind` is the age of the
+    newest message read. The commit latency is the longest wait, on the broker's clock and including
+    the batch's own work, from the moment that something could be committed: a partition's end, or
+    without `partitions` a record's arrival. A job counts as stalled if a batch has taken more than
+    `stall_seconds`, ended or not, or if it has a backlog while its watermark stands still.
     """
 
     def __init__(
@@ -37,26 +41,36 @@ class MetricsRecorder:
         folder: str,
         job: str,
         *,
-        source_size: Callable[[], int] | None = None,
+        backlog: Callable[[], Mapping[int, int] | None],
         partitions: PartitionCommitSink | None = None,
         stall_seconds: float = 300,
     ):
-        self._files = FileSystem(spark, folder)
-        self._files.make_folder(folder)
+        self._files = Scratch(spark, f"{folder}/{_RUNNING}")
+        self._files.make_folder(self._files.root)
         self._folder = folder
         self._job = job
-        self._source_size = source_size
+        self._backlog = backlog
         self._partitions = partitions
         self._stall_seconds = stall_seconds
 
+    def begin(self, batch_id: int) -> None:
+        """Note that a batch has begun. A repeat after a crash counts from the first attempt."""
+        if not self._files.exists(f"{self._files.root}/{self._name(batch_id)}"):
+            note = {"job": self._job, "batch_id": batch_id, "started": time.time()}
+            note["stall_seconds"] = self._stall_seconds
+            self._files.create_text(self._files.claim(self._name(batch_id)), json.dumps(note))
+
     def __call__(self, report: BatchReport) -> None:
-        if self._files.exists(self._path(report.batch_id)):
-            return
+        if not self._files.exists(self._path(report.batch_id)):
+            self._record(report)
+        self._files.discard(f"{self._files.root}/{self._name(report.batch_id)}")
+
+    def _record(self, report: BatchReport) -> None:
         duration = time.time() - report.started
         earlier = self._path(report.batch_id - 1)
         before = json.loads(self._files.read_text(earlier)) if self._files.exists(earlier) else {}
         n_read = before.get("n_read_so_far", 0) + report.n_messages
-        backlog = self._source_size() - n_read if self._source_size else None
+        backlog = None if (unread := self._backlog()) is None else sum(unread.values())
         record = {
             "job": self._job,
             "batch_id": report.batch_id,
@@ -83,10 +97,23 @@ class MetricsRecorder:
         self._files.create_text(self._path(report.batch_id), json.dumps(record) + "\n")
 
     def _path(self, batch_id: int) -> str:
-        return f"{self._folder}/{self._job}-{batch_id:09d}.json"
+        return f"{self._folder}/{self._name(batch_id)}"
+
+    def _name(self, batch_id: int) -> str:
+        return f"{self._job}-{batch_id:09d}.json"
 
 
 def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each job and batch that has been recorded in a folder."""
+    """One row for each job and batch that has begun; one that hasn't ended has only a duration."""
     records = spark.read.schema(_RECORD).json(literal_glob(folder))
-    return records.withColumn("watermark", F.timestamp_seconds("watermark"))
+    notes = spark.read.schema("job string, batch_id bigint, started double, stall_seconds double")
+    begun = notes.option("ignoreMissingFiles", True).json(literal_glob(f"{folder}/{_RUNNING}"))
+    so_far = time.time() - F.col("started")
+    running = begun.join(records, ["job", "batch_id"], "left_anti").select(
+        "job",
+        "batch_id",
+        so_far.alias("duration_seconds"),
+        (so_far > F.col("stall_seconds")).alias("is_stalled"),
+    )
+    batches = records.unionByName(running, allowMissingColumns=True)
+    return batches.withColumn("watermark", F.timestamp_seconds("watermark"))

@@ -10,16 +10,23 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.execution import cached
 from tidegate.functions.time_layout import TimeLayout
 from tidegate.operators.merge import without_repeats
 from tidegate.storage.files import for_each
 from tidegate.storage.ledger import Plan
-from tidegate.storage.partitions import partition_of, read_partitions, sum_by_partition
+from tidegate.storage.partitions import (
+    partition_of,
+    partitions_of,
+    read_partitions,
+    sum_by_partition,
+)
 from tidegate.storage.sized_writer import is_small, row_bytes
 from tidegate.storage.table import Change, PartitionedTable, StoredFiles
 from tidegate.streaming.sink import Batch, TableSink
@@ -56,7 +63,8 @@ class PartitionCommitSink(TableSink):
 
     A partition is due when the watermark reaches its end, or with `commit_delay_seconds` its start
     plus that delay. It is then registered in the catalog and announced by the other `policies`.
-    With `event_id`, equal rows that have an id are stored only once.
+    With `event_id`, equal rows that have an id are stored only once. `row_size` measures a row
+    of the flow, if the table's columns have other names there.
     """
 
     def __init__(
@@ -69,6 +77,7 @@ class PartitionCommitSink(TableSink):
         watermark: WatermarkRule | None = None,
         commit_delay_seconds: int | None = None,
         event_id: str | None = None,
+        row_size: Column | None = None,
     ):
         super().__init__(table, state)
         self.layout = layout
@@ -80,7 +89,7 @@ class PartitionCommitSink(TableSink):
         self.tally_aggregates = [
             (F.unix_seconds(layout.end()) + after_end).alias("due_at"),
             F.expr("max(unix_seconds(event_time)) AS newest"),
-            F.sum(row_bytes(table.columns)).alias("table_bytes"),
+            F.sum(row_bytes(table.columns) if row_size is None else row_size).alias("table_bytes"),
         ]
 
     def state(self) -> CommitState:
@@ -100,6 +109,17 @@ class PartitionCommitSink(TableSink):
         """All stored rows, committed or not."""
         return self.table.read().unionByName(self.open_rows())
 
+    def unfinished(self) -> Plan:
+        """The watermark and the files of open partitions, for a successor to `take_over`."""
+        plan = self._ledger.last_plan()
+        return {name: plan[name] for name in ("watermark", "inputs", "held")}
+
+    def take_over(self, unfinished: Plan) -> None:
+        """Continue what another sink on the table left `unfinished`, unless this one has begun."""
+        if unfinished and self._ledger.last_plan() is None:
+            nothing = self._plan(Batch(-1, self.table.read([]), []), held=[], closed_until=None)
+            self._commit(-1, nothing | unfinished)
+
     def drain(self) -> list[str]:
         """Commit every open partition, for a job that has stopped for good. Returns them."""
         before = self._ledger.recover()
@@ -120,7 +140,7 @@ class PartitionCommitSink(TableSink):
         due_at = {piece.partition: piece.due_at for piece in held}
         due_at |= {partition_of(tally, table.keys): tally.due_at for tally in batch.tallies}
         arrived = sum_by_partition(batch.tallies, table.keys, "table_bytes")
-        due = {name for name in due_at if due_at[name] <= closed_until}
+        due = {name for name in due_at if closed_until is not None and due_at[name] <= closed_until}
         stored = table.stored_files(due)
 
         released = [piece for piece in held if piece.partition in due]
@@ -150,8 +170,7 @@ class PartitionCommitSink(TableSink):
     def _stays_as_is(self, piece: _Piece, n_sources: Mapping[str, int]) -> bool:
         """Whether a piece needs no rewrite: it is all that its partition has, or is large."""
         is_large = not is_small(piece.n_bytes, self.table.target_bytes)
-        may_join_others = self.table.takes_more_files and not self._event_id
-        return n_sources[piece.partition] == 1 or (is_large and may_join_others)
+        return n_sources[piece.partition] == 1 or (is_large and not self._event_id)
 
     def _stage(
         self,
@@ -168,11 +187,18 @@ class PartitionCommitSink(TableSink):
             merged_bytes[piece.partition] += piece.n_bytes
         if merged:
             rows = rows.unionByName(self._read(merged))
-        if self._event_id:
-            rows = without_repeats(rows, self._event_id, table.read(stored))
-        return table.stage_append(
-            rows, stored, raw_bytes=raw_bytes, stored_bytes=merged_bytes, withholding=still_open
-        )
+        stage = partial(table.stage_append, stored_bytes=merged_bytes, withholding=still_open)
+        if not self._event_id:
+            return stage(rows, stored, raw_bytes=raw_bytes)
+        if not stored:
+            return stage(without_repeats(rows, self._event_id), stored, raw_bytes=raw_bytes)
+        with cached(without_repeats(rows, self._event_id, table.read(stored))) as unseen:
+            gaining = set(partitions_of(unseen, table.keys))
+            return stage(
+                unseen,
+                {name: stored[name] for name in gaining.intersection(stored)},
+                raw_bytes={name: raw_bytes[name] for name in gaining.intersection(raw_bytes)},
+            )
 
     def _withheld_pieces(self, change: Change, due_at: Mapping[str, int]) -> list[_Piece]:
         folder, files = change["folder"], self.table.files

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Sequence
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.execution import cached
-from tidegate.functions.time_layout import DAILY
+from tidegate.functions.time_layout import DAILY, HOURLY
 from tidegate.storage.table import PartitionedTable, TableEdit
 
 
-def daily_name_totals(events: DataFrame) -> DataFrame:
-    """The rows, distinct devices and distinct hours of each day and name."""
+def daily_name_totals(counts: DataFrame) -> DataFrame:
+    """The rows, distinct devices and distinct hours of each day and name, from hourly `count`s."""
     hour_bit = F.expr("shiftleft(1, int(h))")
-    per_device = events.groupBy("logday", "name", "deviceId").agg(
-        F.count("*").alias("n_rows"), F.bit_or(hour_bit).alias("hours")
+    per_device = counts.groupBy("logday", "name", "deviceId").agg(
+        F.sum("count").alias("n_rows"), F.bit_or(hour_bit).alias("hours")
     )
     return per_device.groupBy("logday", "name").agg(
         F.sum("n_rows").alias("n_rows"),
@@ -30,16 +29,19 @@ def daily_name_totals(events: DataFrame) -> DataFrame:
 class DailyRollup:
     """Keeps `summary` in step with the marked hours of a table.
 
-    A day is summarised anew, and whole, when its marked hours hold other files than last time. So
-    an hour that is published again counts once, and a day without a new commit is not read.
+    An hour's events are read only when it holds other files than last time. Their counts by name
+    and device replace that hour's in a side table, from which its day is folded anew. So an hour
+    that is published again counts once, and a day without a new commit is not touched.
 
     The ingest can call `after_commit` as the policy after its markers. If late rows keep reopening
-    large days, call `refresh` on a schedule instead, from any process.
+    large hours, call `refresh` on a schedule instead, from any process.
     """
 
     def __init__(self, hourly: PartitionedTable, path: str):
         columns = "name string, n_rows bigint, n_devices bigint, n_hours bigint"
+        counts = "name string, deviceId string, count bigint"
         self._hourly = hourly
+        self._counts = PartitionedTable(hourly.spark, f"{path}/_hours", counts, HOURLY.keys)
         self.summary = PartitionedTable(hourly.spark, path, columns, DAILY.keys)
 
     def refresh(self) -> list[str]:
@@ -52,20 +54,22 @@ class DailyRollup:
         self._refresh([f"{day}/h={hour:02d}" for day in days for hour in range(24)])
 
     def _refresh(self, hours: Sequence[str]) -> list[str]:
-        edit = TableEdit(self.summary)
-        summarised = edit.last_note or {}
+        edit = TableEdit(self.summary, self._counts)
+        counted = edit.last_note or {}
         files = self._hourly.stored_files(self._hourly.marked(hours))
-        digests = {
-            day: _digest(f"{hour}/{name}" for hour in of_day for name in files[hour])
-            for day, of_day in groupby(sorted(files), key=_day_of)
-        }
-        changed = sorted(day for day in digests if digests[day] != summarised.get(day))
+        digests = {hour: _digest(names) for hour, names in files.items()}
+        changed = {hour for hour in digests if digests[hour] != counted.get(hour)}
+        days = set(map(_day_of, changed))
         if changed:
-            events = self._hourly.read(hour for hour in files if _day_of(hour) in changed)
-            with cached(daily_name_totals(events)) as totals:
-                change = self.summary.stage(totals, replacing=changed)
-            edit.commit(change, note=summarised | digests)
-        return changed
+            others = self._counts.read(hour for hour in files.keys() - changed if _day_of(hour) in days)
+            events = self._hourly.read(changed)
+            with (
+                cached(events.groupBy("name", "deviceId", *HOURLY.keys).count()) as counts,
+                cached(daily_name_totals(others.unionByName(counts))) as totals,
+            ):
+                hourly = self._counts.stage(counts, replacing=changed)
+                edit.commit(hourly, self.summary.stage(totals, replacing=days), note=counted | digests)
+        return sorted(days)
 
 
 def _day_of(partition: str) -> str:
@@ -73,4 +77,4 @@ def _day_of(partition: str) -> str:
 
 
 def _digest(file_names: Iterable[str]) -> str:
-    return hashlib.sha256("\n".join(sorted(file_names)).encode()).hexdigest()
+    return hashlib.sha256("\n".join(sorted(file_names)).encode()).hexdigest()[:16]

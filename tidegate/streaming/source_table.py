@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidegate.functions.clock import WATERMARK_DELAY_SECONDS
-from tidegate.operators.decode import is_bad
+from tidegate.operators.decode import declared_columns, is_bad
 from tidegate.sources.formats import TOPIC_POSITION, MessageFormat
 
 
 def typed_events(decoded: DataFrame, message_format: MessageFormat) -> DataFrame:
     """The position, fields and event time of each good message of a topic."""
-    columns = [*TOPIC_POSITION.names, *message_format.fields.names, "event_time"]
+    own = {*TOPIC_POSITION.names, "event_time"}
+    if taken := [name for name in message_format.fields.names if name.lower() in own]:
+        raise ValueError(f"a source table has a column {taken[0]} of its own")
+    columns = [*TOPIC_POSITION.names, *declared_columns(message_format.fields), "event_time"]
     return decoded.where(~is_bad()).select(columns)
 
 

@@ -11,8 +11,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.execution import cached, lookup_frame, run_together
-from tidegate.functions.time_layout import HOURLY
+from tidegate.execution import broadcast_if_small, cached, run_together
+from tidegate.functions.time_layout import HOURLY, MINUTELY
 from tidegate.storage.ledger import Plan
 from tidegate.storage.partitions import partition_of, sum_by_partition
 from tidegate.storage.sized_writer import row_bytes
@@ -52,23 +52,25 @@ class TotalsSink(TableSink):
 class AdCountsSink(TableSink):
     """Counts ad events and their distinct ids by minute of event time and ad type, exactly.
 
-    It takes rows with the epoch second of their `minute` and the values of their hour partition.
-    The ids that have been counted are added to a side table in the same commit.
+    It takes rows with the epoch second of their `minute` and the values of its partition.
+    The ids that have been counted are added in the same commit to a side table, which is
+    partitioned by minute, so that a late row reads the ids of no other.
     """
 
-    tally_keys = (*HOURLY.keys, "minute")
+    tally_keys = MINUTELY.keys
 
     def __init__(self, spark: SparkSession, path: str, state: str):
         counts = "minute_start timestamp, ad_type int, n_events bigint, n_uuids bigint"
         ids = "minute bigint, ad_type int, uuid string"
-        self._seen = PartitionedTable(spark, f"{path}/_seen", ids, HOURLY.keys)
+        self._seen = PartitionedTable(spark, f"{path}/_seen", ids, MINUTELY.keys)
         super().__init__(PartitionedTable(spark, path, counts, HOURLY.keys), state, self._seen)
 
     def _prepare(self, batch: Batch, before: Plan | None) -> Plan:
-        raw_bytes = sum_by_partition(batch.tallies, HOURLY.keys, "n_bytes")
+        raw_bytes = sum_by_partition(batch.tallies, MINUTELY.keys, "n_bytes")
         touched = self._seen.stored_files(raw_bytes)
-        minutes = lookup_frame(self.spark, [(row.minute,) for row in batch.tallies], "minute long")
-        known = self._seen.read(touched).join(minutes, "minute", "left_semi")
+        known = self._seen.read(touched)
+        if touched:
+            known = known.join(broadcast_if_small(batch.rows.select("uuid")), "uuid", "left_semi")
 
         # One aggregation does the work of an anti join, with copies combined before the shuffle.
         identity = self._seen.columns.names
@@ -82,7 +84,7 @@ class AdCountsSink(TableSink):
         )
         with cached(ids):
             minute_start = F.timestamp_seconds("minute")
-            placed = ids.withColumns({"minute_start": minute_start, **HOURLY.values(minute_start)})
+            placed = ids.withColumns({"minute_start": minute_start, **MINUTELY.values(minute_start)})
             new_ids = placed.where("n_uuids = 1")
             changes = run_together(
                 self.spark,

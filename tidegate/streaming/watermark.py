@@ -6,7 +6,7 @@ a batch and would leave the last partitions of a run uncommitted.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import TypedDict
 
@@ -30,14 +30,16 @@ class WatermarkRule:
     """The watermark is the greatest event time minus `delay_seconds`, and never falls.
 
     With `follows_slowest`, each topic partition has its own watermark and the least one counts, so
-    that a partition that is read late doesn't find its hours closed. A topic partition holds
-    nothing back before its first message, nor once others have had arrivals for `idle_seconds`
-    after its last one.
+    that a partition that is read late doesn't find its hours closed. A topic partition stops
+    holding it back once others have had arrivals for `idle_seconds` after its last one. One that
+    `backlog` lists, for having messages beyond the current batch, is never idle, and holds
+    everything back until its first event has been read.
     """
 
     delay_seconds: int = WATERMARK_DELAY_SECONDS
     follows_slowest: bool = False
     idle_seconds: int | None = None
+    backlog: Callable[[], Iterable[int] | None] = tuple
 
     @property
     def tally_keys(self) -> list[str]:
@@ -50,14 +52,15 @@ class WatermarkRule:
             name = str(tally.topic_partition) if self.follows_slowest else "all"
             seen = (tally.newest, tally.last_arrival or 0)
             inputs[name] = tuple(map(max, seen, inputs.get(name, seen)))
-        if not inputs:
-            return NO_PROGRESS
+        unread = set(map(str, self.backlog() or ())) if self.follows_slowest else set()
+        if not inputs or not unread.issubset(inputs):
+            return Progress(watermark=before["watermark"], inputs=inputs)
 
         now = max(arrival for _, arrival in inputs.values())
         slowest = min(
             newest
-            for newest, arrival in inputs.values()
-            if not self.idle_seconds or now - arrival < self.idle_seconds
+            for name, (newest, arrival) in inputs.items()
+            if name in unread or not self.idle_seconds or now - arrival < self.idle_seconds
         )
         marks = (slowest - self.delay_seconds, before["watermark"])
         return Progress(watermark=max(mark for mark in marks if mark is not None), inputs=inputs)
