@@ -1,9 +1,9 @@
-"""Turn buckets of candidates into components of verified links, without listing all their pairs.
+"""Turn buckets of candidates into components of verified links, without listing their pairs.
 
 First each bucket's members are compared with one hub. That settles a bucket of near copies, however
-large. In a bucket that still spans several components, some members from outside its largest one
-become pivots: they are compared with all members of other components, and leave the bucket. Each
-pass takes more pivots, until every bucket is down to one component.
+large. In a bucket that still spans several components, the members outside its largest one are then
+compared with all others. Both happen in tiles of bounded size, which return only enough links to
+connect what they found.
 
 So two members of a bucket have either been compared or are connected anyway. The components are
 exactly those that verifying all pairs would give, and no bucket is capped.
@@ -11,110 +11,114 @@ exactly those that verifying all pairs would give, and no bucket is capped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from itertools import count
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.execution import broadcast_if_small, cores, local_frame
-from tidegate.llm.components import COMPONENTS, connected_components
+from tidegate.execution import broadcast_if_small
+from tidegate.llm.components import COMPONENTS, connected_components, stars
 from tidegate.llm.frames import with_facts
+from tidegate.llm.tiles import in_tiles
+from tidegate.llm.words import Ragged
 from tidegate.storage.scratch import Workspace
 
-# Gives the similarity of each pair from two equally long arrays of payloads.
-Similarity = Callable[[pa.Array, pa.Array], np.ndarray]
-
-_FIRST_PIVOTS, _PIVOT_GROWTH = 32, 8
-_PAIRS_AT_ONCE = 256
+# Turns payloads into vectors: the distinct features of each, at least one, and their weights.
+AsVectors = Callable[[pa.Array], tuple[Ragged, np.ndarray]]
 
 # Similarities are sums of floating-point weights, so one at the threshold may fall just short.
 ROUNDING = 1e-9
 
+# A member loads a block with its total weight plus this, so that short texts fill blocks too.
+_MEMBER_LOAD = 256
+
 
 def link_buckets(
     work: Workspace,
     members: DataFrame,
     payloads: DataFrame,
-    similarity: Similarity,
+    as_vectors: AsVectors,
     threshold: float,
+    block_load: int = 2**17,
 ) -> DataFrame:
     """The `connected_components` of all pairs that share a bucket and reach a Jaccard threshold.
 
     `members` has `bucket`, `node`, the node's `total` weight, and the most of it that can be
     `shared` with another node. `payloads` has each `node` and its `payload`. Both are stored.
     """
-    members, links = members.withColumn("component", F.col("node")), []
-    components = local_frame(work.spark, [], COMPONENTS)
-    for number in count():
-        buckets = work.materialize(_unsettled(members))
-        if buckets.isEmpty():
-            return components
-        members = with_facts(members, "bucket", buckets, spread_by="node")
-        members = work.materialize(members.where("main IS NOT NULL"))
-        is_pivot = F.col("component") == F.col("main")
-        if number:
-            draw = F.pmod(F.xxhash64("node", F.lit(number)), F.col("n_outside"))
-            is_pivot = ~is_pivot & (draw < _FIRST_PIVOTS * _PIVOT_GROWTH ** (number - 1))
-
-        pairs = work.materialize(_candidate_pairs(members, members.where(is_pivot), threshold))
-        found = work.materialize(_verified(pairs, payloads, similarity, threshold))
-        work.release(pairs)
-        if not found.isEmpty():
-            links.append(found)
-            components = connected_components(work, reduce(DataFrame.union, links))
-        members = with_facts(members.where(~is_pivot), "node", components)
-        members = members.withColumn("component", F.coalesce("component", "node"))
-
-
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The buckets that span components, their `main` one, and how many members lie outside it.
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_links_in(tile, as_vectors, threshold)])
+
+    def verified(tiles: DataFrame) -> DataFrame:
+        tiles = work.materialize(tiles.select("tile", "node", "component", "is_probe"))
+        needed = payloads.join(broadcast_if_small(tiles.select("node")), "node", "left_semi")
+        loaded = tiles.join(needed.hint("merge"), "node")
+        return work.materialize(loaded.groupBy("tile").applyInArrow(compare, COMPONENTS))
+
+    members = members.withColumn("load", (F.col("total") + _MEMBER_LOAD) / block_load)
+    alone = work.materialize(_unsettled(work, members.withColumn("component", F.col("node"))))
+    components = connected_components(work, verified(_around_hubs(alone)))
+
+    rest = with_facts(alone.where("node <> main"), "node", components)
+    rest = _unsettled(work, rest.withColumn("component", F.coalesce("component", "node")))
+    is_main = F.col("component") == F.col("main")
+    tiles = in_tiles(rest, is_main).withColumns(
+        {"tile": F.struct("bucket", "tile"), "is_probe": F.col("block") <= F.col("other")}
+    )
+    return connected_components(work, components.union(verified(tiles)))
+
+
+def _unsettled(work: Workspace, members: DataFrame) -> DataFrame:
+    """The members of buckets that span components, with the `main` one and the blocks they fill.
 
     Among single nodes the one with the least of its own is the likeliest original, so the best hub.
     """
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.max(F.col("shared") / F.col("total")).alias("commonness")
+        F.expr("count(*) AS n"),
+        F.expr("max(shared / total) AS common"),
+        F.expr("sum(load) AS load"),
     )
+    main = F.max(F.struct("n", "common", "component", "load"))
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("n", "commonness", "component")).component.alias("main"),
-        (F.sum("n") - F.max("n")).alias("n_outside"),
-    )
-    return buckets.where("n_outside > 0")
-
-
-def _candidate_pairs(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
-    """Pivots with the members of other components, unless their weights alone rule a link out."""
-    pivots = pivots.select("bucket", F.struct("node", "component", "shared", "total").alias("pivot"))
-    pairs = members.join(broadcast_if_small(pivots), "bucket").where("component <> pivot.component")
-    overlap = F.least("shared", "pivot.shared")
-    at_best = overlap / (F.col("total") + F.col("pivot.total") - overlap)
-    ends = F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")
-    return pairs.where(at_best >= threshold - ROUNDING).select(*ends).distinct()
-
-
-def _verified(
-    pairs: DataFrame, payloads: DataFrame, similarity: Similarity, threshold: float
-) -> DataFrame:
-    """The pairs that reach the threshold. A hub is in many, so each end is salted by the other."""
-    n_salts = F.lit(4 * cores(pairs.sparkSession))
-    pairs = loaded = pairs.withColumns(
-        {"a_salt": F.pmod(F.hash("b"), n_salts), "b_salt": F.pmod(F.hash("a"), n_salts)}
+        F.count("*").alias("n_components"),
+        main.component.alias("main"),
+        F.ceil(main.load).alias("n_inner_blocks"),
+        F.ceil(F.sum("load") - main.load).alias("n_outer_blocks"),
     )
-    nodes = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("node")))
-    needed = payloads.join(nodes, "node", "left_semi")
-    for end in "ab":
-        copies = pairs.select(end, f"{end}_salt").repartition(end).distinct()
-        copies = copies.join(needed.toDF(end, f"{end}_payload").hint("merge"), end)
-        loaded = loaded.join(copies.hint("merge"), [end, f"{end}_salt"])
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _PAIRS_AT_ONCE):
-                part = batch.slice(start, _PAIRS_AT_ONCE)
-                likeness = similarity(part["a_payload"], part["b_payload"])
-                yield part.select(["a", "b"]).filter(likeness >= threshold - ROUNDING)
-
-    return loaded.mapInArrow(verify, "a long, b long")
+    buckets = work.materialize(buckets.where("n_components > 1").drop("n_components"))
+    return with_facts(members, "bucket", buckets, spread_by="node").where("main IS NOT NULL")
+
+
+def _around_hubs(members: DataFrame) -> DataFrame:
+    """Tiles of a hub and a block of its members. A member meets it once for all their buckets."""
+    spokes = members.where("node <> main").groupBy("main", "node")
+    spokes = spokes.agg(F.max("n_outer_blocks").alias("n_blocks"))
+    tile = F.expr("struct(main, n_blocks, pmod(xxhash64(node), n_blocks) AS block) AS tile")
+    tiles = spokes.select(tile, F.explode(F.array("main", "node")).alias("node")).distinct()
+    return tiles.selectExpr("*", "node AS component", "node = tile.main AS is_probe")
+
+
+def _links_in(tile: pa.Table, as_vectors: AsVectors, threshold: float) -> pa.RecordBatch:
+    """Compare each probe of a tile with all its members of other components."""
+    nodes, components = tile["node"].to_numpy(), tile["component"].to_numpy().copy()
+    (features, offsets), weights = as_vectors(tile["payload"].combine_chunks())
+    _, features, n_holders = np.unique(features, return_inverse=True, return_counts=True)
+    totals = np.add.reduceat(weights, offsets[:-1])
+    shared = np.add.reduceat(weights * (n_holders[features] > 1), offsets[:-1])
+    least = threshold - ROUNDING
+
+    links = [np.zeros((2, 0), np.int64)]
+    for probe in np.flatnonzero(tile["is_probe"].to_numpy() & (shared >= least * totals)):
+        at_most, is_other = np.minimum(shared, shared[probe]), components != components[probe]
+        if not np.any(is_other & (at_most >= least * (totals + totals[probe] - at_most))):
+            continue
+        own, dense = slice(*offsets[probe : probe + 2]), np.zeros(len(n_holders))
+        dense[features[own]] = weights[own]
+        overlap = np.add.reduceat(np.minimum(dense[features], weights), offsets[:-1])
+        is_linked = is_other & (overlap >= least * (totals + totals[probe] - overlap))
+        links.append(np.stack(np.broadcast_arrays(nodes[probe], nodes[is_linked])))
+        components[np.isin(components, components[is_linked])] = components[probe]
+    return stars(*np.concatenate(links, axis=1))

@@ -26,6 +26,7 @@ from tidegate.execution import column
 from tidegate.llm.components import COMPONENTS, connected_components, stars
 from tidegate.llm.duplicates import classes_of, copies_by_node
 from tidegate.llm.frames import slices, steps, with_facts, with_rank
+from tidegate.llm.tiles import in_tiles
 from tidegate.storage.scratch import Workspace, materialize, unique_id
 
 _KEY_BITS = 63
@@ -144,16 +145,11 @@ def _count_links(
     members = work.materialize(_with_core_flag(work, nodes, components, threshold))
     sizes = members.groupBy("component").agg(
         F.ceil(F.count_if(~F.col("in_core")) / block_vectors).alias("n_outer_blocks"),
-        F.ceil(F.count_if("in_core") / block_vectors).alias("n_core_blocks"),
+        F.ceil(F.count_if("in_core") / block_vectors).alias("n_inner_blocks"),
         F.sum(F.when(F.col("in_core"), F.col("n_copies"))).alias("n_core_rows"),
     )
     members = with_facts(members, "component", work.materialize(sizes), spread_by="node")
-    tiled = members.selectExpr(
-        *("component", "node", "n_copies", "vector"),
-        "if(in_core, n_outer_blocks + pmod(node, n_core_blocks), pmod(node, n_outer_blocks)) block",
-        "explode(sequence(-1, n_outer_blocks + if(in_core, 0, n_core_blocks) - 1)) AS other",
-    ).where("other >= 0")
-    tiled = tiled.withColumn("tile", F.sort_array(F.array("block", "other")))
+    tiled = in_tiles(members, is_inner=F.col("in_core"))
 
     def count(tile: pa.Table) -> pa.Table:
         matrix, copies = _matrix(tile["vector"]), tile["n_copies"].to_numpy()

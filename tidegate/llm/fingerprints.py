@@ -50,12 +50,10 @@ class MinHash(NamedTuple):
         bands = scrambled(signatures + places).reshape(-1, self.n_bands, self.band_rows)
         return bands.sum(axis=2).view(np.int64)
 
-    def jaccard(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """The exact similarity of the shingle sets of pairs of texts."""
-        ours, theirs = self.shingle_sets(left), self.shingle_sets(right)
-        pairs = zip(ours.lists(), theirs.lists(), strict=True)
-        overlap = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
-        return overlap / (np.diff(ours.offsets) + np.diff(theirs.offsets) - overlap)
+    def vectors(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """Shingle sets with weights of 1, whose weighted Jaccard similarity is the plain one."""
+        shingles = self.shingle_sets(texts)
+        return shingles, np.ones(len(shingles.values))
 
     def shingle_sets(self, texts: pa.Array) -> Ragged:
         return shingle_counts(texts, self.shingle_words)[0]
@@ -116,9 +114,13 @@ def fingerprint_classes(
 
     with steps(docs.sparkSession, "fingerprints") as work:
         banded = work.materialize(
-            map_values(texts, texts.payload, band, "total long, buckets array<long>", ["id", "node"])
+            map_values(
+                texts, texts.payload, band, "total long, buckets array<long>", ["id", "node"]
+            )
+        )
+        members = banded.selectExpr(
+            "explode(buckets) AS bucket", "node", "total", "total AS shared"
         )
-        members = banded.selectExpr("explode(buckets) AS bucket", "node", "total", "total AS shared")
         mixed = members.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("is_mixed"))
         members = with_facts(members, "bucket", work.materialize(mixed.where("is_mixed")), "node")
         members = work.materialize(members.where("is_mixed").drop("is_mixed").distinct())
@@ -126,7 +128,7 @@ def fingerprint_classes(
         candidates = broadcast_if_small(work.materialize(members.select("node").distinct()))
         payloads = texts.drop("id").join(candidates, "node", "left_semi").distinct()
         payloads = work.materialize(payloads)
-        components = link_buckets(work, members, payloads, family.jaccard, threshold)
+        components = link_buckets(work, members, payloads, family.vectors, threshold)
         return classes_of(work, work.materialize(copies_by_node(banded)), components)
 
 

@@ -5,7 +5,8 @@
    has. If that lump alone keeps it below the threshold, it can have no partner and goes no further.
 3. Improved consistent weighted sampling (Ioffe, 2010) gives signatures that agree in each place
    with probability equal to the weighted Jaccard similarity. Their bands are the buckets.
-4. Candidates are verified on the whole vectors and joined into classes (`bucket_links`).
+4. Candidates are verified by the exact weighted Jaccard similarity of their vectors, the sum of the
+   smaller weights over that of the larger ones, and joined into classes (`bucket_links`).
 """
 
 from __future__ import annotations
@@ -65,8 +66,8 @@ def near_duplicate_classes(
         weighted = postings.withColumns({"term": term, "weight": term * idf("frequency")})
         vectors = _vectors(work, weighted, nodes.withColumn("own_idf", idf("n_copies")), threshold)
         members = work.materialize(_band_members(vectors, n_bands, band_rows))
-        payloads = vectors.select("node", F.struct("total", "weights", "shingles").alias("payload"))
-        components = link_buckets(work, members, payloads, weighted_jaccard, threshold)
+        payloads = vectors.select("node", F.struct("*").alias("payload"))
+        components = link_buckets(work, members, payloads, _with_own_lump, threshold)
         return classes_of(work, nodes, components)
 
 
@@ -91,20 +92,6 @@ def consistent_samples(features: Ragged, weights: np.ndarray, n_samples: int) ->
     return samples
 
 
-def weighted_jaccard(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
-    """For pairs of vectors, the sum of the smaller weights over the sum of the larger ones."""
-    parts = [
-        ragged(side.field(name)).lists()
-        for side in (left, right)
-        for name in ("shingles", "weights")
-    ]
-    overlap = np.zeros(len(left))
-    for pair, (ours, our_weights, theirs, their_weights) in enumerate(zip(*parts, strict=True)):
-        at = np.minimum(np.searchsorted(theirs, ours), len(theirs) - 1)
-        overlap[pair] = np.minimum(our_weights, their_weights[at])[theirs[at] == ours].sum()
-    return overlap / (left.field("total").to_numpy() + right.field("total").to_numpy() - overlap)
-
-
 def _sum_term_weights(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each `id` and `node` with `all_terms`, the sum of 1 + ln tf over its text's shingles."""
 
@@ -117,7 +104,9 @@ def _sum_term_weights(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _vectors(work: Workspace, postings: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """For each text that can have a partner, its `shared` and `total` weight and sorted vector."""
-    sums = postings.groupBy("node").agg(F.sum("weight").alias("shared"), F.sum("term").alias("terms"))
+    sums = postings.groupBy("node").agg(
+        F.sum("weight").alias("shared"), F.sum("term").alias("terms")
+    )
     totals = sums.join(nodes, "node").selectExpr(
         "node", "shared", "shared + (all_terms - terms) * own_idf AS total"
     )
@@ -133,7 +122,9 @@ def _vectors(work: Workspace, postings: DataFrame, nodes: DataFrame, threshold:
 def _band_members(vectors: DataFrame, n_bands: int, band_rows: int) -> DataFrame:
     def band(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, _FEATURES_AT_ONCE):
-            samples = consistent_samples(*_with_own_lump(part), n_bands * band_rows)
+            samples = consistent_samples(
+                *_with_own_lump(part.to_struct_array()), n_bands * band_rows
+            )
             buckets = samples.reshape(n_bands, band_rows, -1).sum(axis=1).view(np.int64)
             members = part.select(["node", "shared", "total"])
             members = members.take(np.tile(np.arange(len(part)), n_bands))
@@ -142,8 +133,9 @@ def _band_members(vectors: DataFrame, n_bands: int, band_rows: int) -> DataFrame
     return vectors.mapInArrow(band, "node long, shared double, total double, bucket long")
 
 
-def _with_own_lump(vectors: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
+def _with_own_lump(payloads: pa.StructArray) -> tuple[Ragged, np.ndarray]:
     """Features and weights, where one feature named after the text stands for all its own ones."""
+    vectors = pa.RecordBatch.from_struct_array(payloads)
     shingles, offsets = ragged(vectors["shingles"])
     own = np.maximum(vectors["total"].to_numpy() - vectors["shared"].to_numpy(), ROUNDING)
     features = np.insert(shingles, offsets[1:], vectors["node"].to_numpy()).view(np.uint64)
