@@ -47,16 +47,19 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def found(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda each: each[field].isin(*values))
 
+    def counts(field: str, *values: str) -> list[Column]:
+        return [F.size(found(field, value)).cast("long").alias(f"n_{value}") for value in values]
+
     def listed(secrets: Column) -> Column:
         spans = F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.end))
         return F.array_join(spans, ",")
 
     return scan_secrets(docs).select(
         "doc_id",
-        *(F.size(found("kind", name)).cast("long").alias(f"n_{name}") for name in base_kinds),
+        *counts("kind", *base_kinds),
         F.sha2(listed(found("kind", *base_kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
-        *(F.size(found("status", name)).cast("long").alias(f"n_{name}") for name in (LIVE, EXAMPLE)),
+        *counts("status", LIVE, EXAMPLE),
     )
 
 
@@ -72,7 +75,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's links at a cosine of 0.9, their component, and whether it is the one kept."""
+    """Each embedding's links at a cosine of 0.9, their component, and whether it is kept."""
     marked = mark_near_vectors(read_corpus_table(spark, data_dir, "embeddings"))
     return marked.select("vec_id", "n_links", "component_id", "kept")
 
@@ -92,7 +95,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages of 200 bytes, and a digest of the rest."""
+    """How much of each document lies in repeats of 200 bytes, and a digest of the rest."""
     n_bytes = F.octet_length(text_of("text")).cast("long")
     return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",

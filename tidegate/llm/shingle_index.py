@@ -47,7 +47,9 @@ def shared_shingles(
         shards.mapInArrow(_count_shard, "node long, shingle long, count int, frequency long")
     )
     summaries = postings.where("count = 0").select("shingle", "frequency")
-    crowded = with_facts(postings.where("frequency IS NULL"), "shingle", summaries, spread_by="node")
+    crowded = with_facts(
+        postings.where("frequency IS NULL"), "shingle", summaries, spread_by="node"
+    )
     # A shingle can crowd one slice and not another that holds a copy of the same text.
     counted = postings.where("count > 0 AND frequency IS NOT NULL").unionByName(crowded)
     result = work.materialize(counted.repartition("node").distinct().sortWithinPartitions("node"))
@@ -81,7 +83,9 @@ def _by_shard(postings: dict[str, np.ndarray], n_shards: int) -> pa.RecordBatch:
     order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
     starts = run_starts(shards[order])
     offsets = np.append(starts, len(order))
-    lists = {name: pa.ListArray.from_arrays(offsets, each[order]) for name, each in postings.items()}
+    lists = {
+        name: pa.ListArray.from_arrays(offsets, each[order]) for name, each in postings.items()
+    }
     return pa.record_batch({"shard": shards[order[starts]].astype(np.int32), **lists})
 
 

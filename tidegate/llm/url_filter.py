@@ -144,7 +144,7 @@ def _frequent_combinations(
 
     bad = pages.where("is_bad").groupBy("url_tokens").count()
     bad = bad.selectExpr("xxhash64(url_tokens) AS basket", "count", "explode(url_tokens) AS token")
-    # An item starts with its token's frequency, so that sorting a combination puts the rarest first.
+    # An item starts with its token's frequency, so that sorting puts the rarest first.
     item = F.struct("confidence", F.format_string("%020d %s", "n_pages", "token").alias("item"))
     suspects = F.slice(F.sort_array(F.collect_set(item), asc=False), 1, max_basket_tokens)
     baskets = bad.join(broadcast_if_small(tokens), "token").groupBy("basket", "count")

@@ -47,7 +47,9 @@ def _runs_from(data: np.ndarray, first: int, window: int) -> np.ndarray:
     block, length = data[first : first + _WINDOWS_AT_ONCE + window - 1], (window + 1) // 2
     seed_length = min(length, 8)
     seeds = eight_byte_windows(block)[: len(block) - seed_length + 1] << 64 - 8 * seed_length
-    hashes = _widened(scrambled(seeds), seed_length, length, lambda a, b: (a ^ a >> 29) * GOLDEN + b)
+    hashes = _widened(
+        scrambled(seeds), seed_length, length, lambda a, b: (a ^ a >> 29) * GOLDEN + b
+    )
     # A position in the low bits breaks ties to the left and tells where the minimum lies.
     low_bits = np.uint64(2 ** (_WINDOWS_AT_ONCE + window).bit_length() - 1)
     ranked = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)

@@ -82,7 +82,8 @@ class Words:
         at = np.repeat(self.starts - 8 * first_chunk, n_chunks) + 8 * np.arange(n_chunks.sum())
         n_left = (np.repeat(self.ends, n_chunks) - at).view(np.uint64)
         chunks = eight_byte_windows(self.data)[at] << 64 - 8 * np.minimum(n_left, 8)
-        return Ragged(np.add.reduceat(scrambled(chunks ^ n_left * GOLDEN), first_chunk), self.offsets)
+        hashes = np.add.reduceat(scrambled(chunks ^ n_left * GOLDEN), first_chunk)
+        return Ragged(hashes, self.offsets)
 
 
 def shingle_hashes(texts: pa.Array, n_words: int) -> Ragged:
