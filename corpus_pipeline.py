@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential but published examples by a marker. All rows stay, null texts too."""
+    """Replace credentials, but not published examples, by a marker. All rows stay."""
 
     def redact(rows: DataFrame) -> DataFrame:
         redacted = redact_secrets(scan_secrets(rows))
