@@ -134,7 +134,9 @@ def test_repairs(spark):
 def test_decimals_in_text_fields_keep_their_digits(spark):
     numbers = ["1e999", "-1E+999", "12345678901234567890.123", "1.50", "-0.0", "1e-400", "2.5e3"]
     values = [*numbers, *(f'[{each},"1.0 \\" 2e0",{{"k":{each}}},7,true]' for each in numbers)]
-    payloads = [f'{{"date":"3.10", "x":0.1, "uuid": {each} ,"timestamp":-5}} 1.0' for each in values]
+    payloads = [
+        f'{{"date":"3.10", "x":0.1, "uuid": {each} ,"timestamp":-5}} 1.0' for each in values
+    ]
     decoded = decode(messages(spark, payloads), AD_EVENT).select("uuid", "date", "timestamp")
     assert rows_of(decoded) == [(each, "3.10", -5) for each in values]
     assert_decodes_like_python(spark, ['{"uuid":1.5,"date":01.5}', '{"uuid":1.5,"timestamp":1.0}'])

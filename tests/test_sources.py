@@ -46,7 +46,9 @@ def test_kafka_partitions_without_an_offset_start_at_their_oldest(work, monkeypa
     brokers = SimpleNamespace(end_offsets=lambda: {0: 50, 1: 20, 2: 0})
     monkeypatch.setattr(KafkaTopic, "group", lambda topic, spark: brokers)
     topic = KafkaTopic("broker:9092", "ads", "g")
-    options = topic.options(topic.in_all_partitions(work.spark, StartPosition.at_offsets({0: 17})), 1)
+    options = topic.options(
+        topic.in_all_partitions(work.spark, StartPosition.at_offsets({0: 17})), 1
+    )
     assert json.loads(options["startingOffsets"]) == {"ads": {"0": 17, "1": -2, "2": -2}}
     assert "kafka.group.id" not in options
 
@@ -59,7 +61,9 @@ def test_kafka_partitions_without_an_offset_start_at_their_oldest(work, monkeypa
 
 def test_another_session_reopens_a_source_table_by_name(work, topic):
     fields = "uuid string, timestamp bigint"
-    source = CatalogSource(source=topic.path, consumer_group="g", fields=fields, time_field="timestamp")
+    source = CatalogSource(
+        source=topic.path, consumer_group="g", fields=fields, time_field="timestamp"
+    )
     source.declare(work.spark, work.name)
     replace(source, source="elsewhere").declare(work.spark, work.name)
     topic.send(ad("10:00", "a"), "bad")

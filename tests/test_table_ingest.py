@@ -9,7 +9,14 @@ from dataclasses import replace
 import pytest
 
 from tests.compare import assert_same_rows, rows_of, select
-from tests.disk import after_every_step, begin_another_run, crash_at_every_step, data_files, local, reads_of
+from tests.disk import (
+    after_every_step,
+    begin_another_run,
+    crash_at_every_step,
+    data_files,
+    local,
+    reads_of,
+)
 from tests.logs import DAY, ad, device, hour, ms
 from tidegate.execution import local_frame
 from tidegate.jobs.backlog import drain_backlog
@@ -315,8 +322,11 @@ def test_an_unread_topic_partition_holds_commits_back(work, topic):
 @pytest.mark.parametrize("versioned", [False, True])
 @pytest.mark.parametrize("n_rows", [1, 1500])
 def test_a_reader_sees_the_old_rows_or_the_new_at_every_step(work, topic, versioned, n_rows):
-    job, noise = hourly(work, topic, versioned=versioned, target_file_bytes=40_000), random.Random(1)
-    topic.send(*(device("09:10", noise.randbytes(40).hex()) for _ in range(n_rows)), device("12:00"))
+    job = hourly(work, topic, versioned=versioned, target_file_bytes=40_000)
+    noise = random.Random(1)
+    topic.send(
+        *(device("09:10", noise.randbytes(40).hex()) for _ in range(n_rows)), device("12:00")
+    )
     job.catch_up()
     full = {name for name, size in data_files(job.table.path).items() if size > 20_000}
     for n_before in (n_rows, n_rows + 1):

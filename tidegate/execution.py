@@ -107,7 +107,7 @@ def lookup_frame(
 def broadcast_if_small(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Rows marked for a broadcast join if they take few bytes, else left to a shuffle join.
 
-    Unless their `broadcast_bytes` have been summed already, they are read once more to measure them.
+    Unless their `broadcast_bytes` have been summed already, they are read once more for that.
     """
     if n_bytes is None:
         n_bytes = rows.agg(F.sum(broadcast_bytes(rows.schema))).first()[0] or 0

@@ -32,7 +32,8 @@ class Job(ABC):
         self._start = start or settings.start()
         self.group = settings.open_group(spark) if isinstance(settings, TopicSettings) else None
         if self.group:
-            if not start and self._start.kind != GROUP_OFFSETS and (stored := self.group.positions()):
+            is_told = start or self._start.kind == GROUP_OFFSETS
+            if not is_told and (stored := self.group.positions()):
                 self._start = StartPosition.at_offsets(stored)
             state = self.flow.state_folder("offsets")
             self._offsets = HighWaterSink(spark, state, "topic_offset", by="topic_partition")
@@ -57,7 +58,9 @@ class Job(ABC):
 
     def _hand_over(self, report: BatchReport) -> None:
         """Once a batch is stored, leave what a successor without the checkpoint needs."""
-        self.group.commit({partition: last + 1 for partition, last in self._offsets.marks().items()})
+        self.group.commit(
+            {partition: last + 1 for partition, last in self._offsets.marks().items()}
+        )
 
     def _open(self) -> DataFrame:
         return self.prepare(self._read_source())

@@ -42,7 +42,9 @@ class CatalogSource:
     def declare(self, spark: SparkSession, name: str) -> None:
         """Keep the definition as a view with the events' columns and no rows, unless one exists."""
         events = self._events(local_frame(spark, [], TOPIC_MESSAGE))
-        CatalogTable(spark, name).create_empty_view(events.schema, {_PROPERTY: json.dumps(asdict(self))})
+        CatalogTable(spark, name).create_empty_view(
+            events.schema, {_PROPERTY: json.dumps(asdict(self))}
+        )
 
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> Self:

@@ -57,7 +57,9 @@ class DeclaredIngest(TableIngest):
         if not self.settings.select:
             return super().prepare(messages)
         rows = self._with_selection(messages)
-        columns = {working_name(name): F.col("_selected")[name] for name in self.table.columns.names}
+        columns = {
+            working_name(name): F.col("_selected")[name] for name in self.table.columns.names
+        }
         return rows.withColumns(columns).drop("_selected")
 
     def _stored_columns(self, added: StructType) -> StructType:
@@ -65,7 +67,7 @@ class DeclaredIngest(TableIngest):
             return super()._stored_columns(added)
         no_rows = self._with_selection(local_frame(self.spark, [], TOPIC_MESSAGE))
         columns = no_rows.schema["_selected"].dataType.toNullable()
-        reserved = WORKING_COLUMNS.intersection(no_rows.columns).difference(self.message_format.fields.names)
+        reserved = (WORKING_COLUMNS & set(no_rows.columns)) - set(self.message_format.fields.names)
         if taken := sorted(reserved.intersection(columns.names)):
             raise SettingsError(f"select must give another name to {', '.join(taken)}")
         return columns

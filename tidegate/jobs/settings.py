@@ -189,7 +189,7 @@ class StreamSettings(LogSettings):
 def open_topic(
     source: str, brokers: str | None, group: str | None, options: Mapping[str, str], **limits: Any
 ) -> Source:
-    """A Kafka topic with its connector's `options`, or without brokers files with their `limits`."""
+    """A Kafka topic with its connector's `options`, or else files with their `limits`."""
     if brokers:
         return KafkaTopic(brokers, source, group, options)
     return FileLog(source, TOPIC_MESSAGE, **limits)

@@ -117,7 +117,9 @@ class TableIngest(Job):
         self.message_format = self.declared_format.with_fields(added)
         self.layout = self.utc_layout.in_zone(settings.zone)
         self.table = self._declare_table(added)
-        in_flow = struct_of(**{working_name(each.name): each.dataType for each in self.table.columns})
+        in_flow = struct_of(
+            **{working_name(each.name): each.dataType for each in self.table.columns}
+        )
         self.sink = PartitionCommitSink(
             self.table,
             self.layout,

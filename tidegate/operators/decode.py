@@ -89,12 +89,14 @@ def _decoding_steps(
     }
     values = {name: F.col("_typed")[name] for name in message_format.fields.names}
     # So are those with a decimal in a text field, to keep its digits.
-    if texts := [each for each in message_format.fields if each not in message_format.integer_fields]:
+    if texts := message_format.text_fields:
         has_decimal = reduce(or_, (values[each.name].rlike(_RESPELLED_DECIMAL) for each in texts))
         exact = F.from_json(with_quoted_decimals("payload"), StructType(texts), STANDARD_JSON)
         parsing["_exact"] = F.when(has_decimal, exact)
         for name in (each.name for each in texts):
-            values[name] = F.nvl2("_exact", with_unquoted_decimals(F.col("_exact")[name]), values[name])
+            values[name] = F.nvl2(
+                "_exact", with_unquoted_decimals(F.col("_exact")[name]), values[name]
+            )
     is_good = F.isnull("problem")
     return parsing, {working_name(name): F.when(is_good, value) for name, value in values.items()}
 
@@ -168,13 +170,11 @@ def decode_with_sentinel(messages: DataFrame, message_format: MessageFormat) ->
 
 def decode_with_repairs(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Like `decode`, but quoted integers are accepted and times in microseconds are scaled down."""
-    integers = message_format.integer_fields
-    texts = StructType([field for field in message_format.fields if field not in integers])
-    rows = decode(messages, MessageFormat(texts))
+    rows = decode(messages, MessageFormat(StructType(message_format.text_fields)))
     rows = with_column_once(rows, "_members", parse_members(F.col("payload")))
 
     repaired, unrepairable = {}, F.lit(False)
-    for field in integers:
+    for field in message_format.integer_fields:
         value = member(F.col("_members"), field.name)
         number = exact_integer(F.coalesce(string_content(value), value), field.dataType)
         unrepairable |= value.isNotNull() & number.isNull()

@@ -81,7 +81,9 @@ class KeyedTable:
             with cached(self._improvements(winners, in_range, key_bytes)) as changes:
                 return self._stage_changes(changes, stored, key_bytes)
 
-    def _stage_changes(self, changes: DataFrame, stored: StoredFiles, key_bytes: int) -> Change | None:
+    def _stage_changes(
+        self, changes: DataFrame, stored: StoredFiles, key_bytes: int
+    ) -> Change | None:
         table = self.table
         origins = F.collect_set("_from").alias("origins")
         gains = changes.groupBy(*table.keys).agg(self._n_bytes(), self._slots(), origins).collect()
@@ -93,8 +95,12 @@ class KeyedTable:
 
         updated = broadcast_if_small(changes.where("_from IS NOT NULL").select(self.key), key_bytes)
         kept = table.read(file_paths(rewritten)).join(updated, self.key, "left_anti")
-        folder = stage_by_key(table, kept.unionByName(changes.select(kept.columns)), self.key, sizes)
-        partly = {name: files for name, files in rewritten.items() if len(files) < len(stored[name])}
+        folder = stage_by_key(
+            table, kept.unionByName(changes.select(kept.columns)), self.key, sizes
+        )
+        partly = {
+            name: files for name, files in rewritten.items() if len(files) < len(stored[name])
+        }
         change = table.change_from(folder, lambda name: True, replacing=rewritten.keys() - partly)
         return change | {"merged": partly}
 
@@ -115,7 +121,8 @@ class KeyedTable:
     def _improvements(self, winners: DataFrame, files: Sequence[str], key_bytes: int) -> DataFrame:
         """The winners that beat the stored row or have none, with that row's file in `_from`."""
         origin = F.struct(*self.table.keys, "file_name").alias("_from")
-        rivals = self.table.read_with_files(files).select(self.key, self._rank().alias("_held"), origin)
+        held = self._rank().alias("_held")
+        rivals = self.table.read_with_files(files).select(self.key, held, origin)
         if fits_broadcast(key_bytes):
             # Few keys are looked up while the files are scanned, so that those aren't shuffled.
             rivals = rivals.join(F.broadcast(winners.select(self.key)), self.key, "left_semi")

@@ -90,7 +90,7 @@ def number_segments(
 def _number_small(
     rows: DataFrame, keys: list[str], order: Sequence[str], rule: RollRule
 ) -> DataFrame:
-    """Like `_number`, but where only size counts, a group that fits one segment stays in the JVM."""
+    """Like `_number`, but a group that is one segment by its size alone stays in the JVM."""
     if rule.max_age_seconds is not None or rule.max_idle_seconds is not None:
         return _number(rows, keys, order, rule)
     fits = F.sum("_size").over(Window.partitionBy(*keys)) <= rule.max_bytes

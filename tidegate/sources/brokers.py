@@ -74,11 +74,15 @@ class KafkaTopic(Source):
         """The connector wants an offset for each partition; absent ones start at their oldest."""
         if start.kind != GROUP_OFFSETS:
             return start
-        return StartPosition.at_offsets(dict.fromkeys(self.group(spark).end_offsets()) | start.offsets)
+        return StartPosition.at_offsets(
+            dict.fromkeys(self.group(spark).end_offsets()) | start.offsets
+        )
 
     def group(self, spark: SparkSession) -> KafkaGroup:
         options = self.options(StartPosition(), n_cores=1)
-        client = {name[len("kafka.") :]: options[name] for name in options if name.startswith("kafka.")}
+        client = {
+            name[len("kafka.") :]: options[name] for name in options if name.startswith("kafka.")
+        }
         member = {"group.id": self.consumer_group} if self.consumer_group else {}
         return KafkaGroup(spark, client | member, self.topic)
 

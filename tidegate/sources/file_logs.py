@@ -28,7 +28,9 @@ class _FileSource(Source):
     older ones. A shorter age bounds its memory, where files never turn up that late.
     """
 
-    def __init__(self, path: str, max_batch_bytes: int | None = None, max_file_age: str = ANY_FILE_AGE):
+    def __init__(
+        self, path: str, max_batch_bytes: int | None = None, max_file_age: str = ANY_FILE_AGE
+    ):
         self.path = path.rstrip("/")
         self.max_batch_bytes = max_batch_bytes
         self.max_file_age = max_file_age
@@ -50,8 +52,9 @@ class _FileSource(Source):
             return {}
         is_unread = F.col("_metadata.file_path").isin([file.file_path for file in unread])
         messages = self.snapshot(spark).where(is_unread)
-        partition = "topic_partition" if "topic_partition" in messages.columns else F.lit(0).alias("all")
-        return dict(messages.groupBy(partition).count().collect())
+        if "topic_partition" not in messages.columns:
+            return {0: messages.count()}
+        return dict(messages.groupBy("topic_partition").count().collect())
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         default = _BATCH_BYTES_PER_CORE * cores(spark)

@@ -54,6 +54,10 @@ class MessageFormat:
     def integer_fields(self) -> list[StructField]:
         return [field for field in self.fields if isinstance(field.dataType, IntegralType)]
 
+    @property
+    def text_fields(self) -> list[StructField]:
+        return [field for field in self.fields if isinstance(field.dataType, StringType)]
+
     def with_fields(self, added: StructType) -> MessageFormat:
         """The format with more fields."""
         return replace(self, fields=StructType([*self.fields, *added]))

@@ -123,7 +123,9 @@ class FileSystem:
 
     def total_bytes(self, folder: str) -> int:
         """The size of all files below a folder."""
-        return self._fs.getContentSummary(self._path(folder)).getLength() if self.exists(folder) else 0
+        return self._fs.getContentSummary(
+            self._path(folder)
+        ).getLength() if self.exists(folder) else 0
 
     def _list(self, folder: str) -> tuple[list[str], list]:
         """The names in a folder and their statuses. All names come from the JVM in one call."""
@@ -135,7 +137,7 @@ class FileSystem:
         return [each.rpartition("/")[2] for each in paths.split("\0") if each], statuses
 
     def _rename(self, source: str, target: str) -> None:
-        """Move a path. A file at `target` is replaced, at once where the file system can do that."""
+        """Move a path. A file at `target` is replaced, at once if the file system can."""
         paths = self._path(source), self._path(target)
         if not self._is_mounted and self.is_file(target):
             options = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")

@@ -43,7 +43,12 @@ def replace_folders(scratch: Scratch, staged: str, root: str, folders: Iterable[
 
 
 def replace_files(
-    scratch: Scratch, source: str, root: str, folder: str, old: Collection[str], are_all: bool = False
+    scratch: Scratch,
+    source: str,
+    root: str,
+    folder: str,
+    old: Collection[str],
+    are_all: bool = False,
 ) -> None:
     """Put the files in `source`, if any, in place of the `old` ones in a folder below `root`."""
     target, occasion = f"{root}/{folder}", unique_id()

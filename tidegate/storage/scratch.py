@@ -165,7 +165,7 @@ class Workspace(Scratch):
         return stored
 
     def release(self, *stored: DataFrame) -> None:
-        """Remove the files of rows that this workspace materialized and that nothing reads again."""
+        """Remove the files of rows that were materialized here and aren't read again."""
         for rows in stored:
             if id(rows) in self._folder_of:
                 self.discard(self._folder_of.pop(id(rows))[1])

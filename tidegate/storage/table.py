@@ -331,8 +331,8 @@ class PartitionedTable:
                 raise TableMismatchError(f"{folder} holds {name}, not folders by {key}")
             folder = f"{folder}/{name}"
         if any(map(is_visible, self.files.names(folder))):
-            stored = self.spark.read.parquet(literal_glob(folder), recursiveFileLookup=self.is_versioned)
-            found = set(stored.dtypes)
+            reader = self.spark.read.option("recursiveFileLookup", self.is_versioned)
+            found = set(reader.parquet(literal_glob(folder)).dtypes)
             declared = {(field.name, field.dataType.simpleString()) for field in self.columns}
             if not found <= declared:
                 raise TableMismatchError(f"{folder} has the columns {sorted(found - declared)}")

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tidegate.storage.catalog import CatalogTable
 from tidegate.storage.files import for_each
 from tidegate.storage.replacement import retire
-from tidegate.storage.sized_writer import TARGET_FILE_BYTES
+from tidegate.storage.sized_writer import TARGET_FILE_BYTES, is_small
 from tidegate.storage.table import Change, PartitionedTable, traits_at
 
 _PREFIX = "version="
@@ -40,8 +40,12 @@ class VersionedTable(PartitionedTable):
     ) -> VersionedChange:
         change = super().change_from(folder, publishes, replacing)
         current, replaced = self._folders(change["written"]), set(change["replaced"])
-        numbers = {name: int(current[name].rpartition("=")[2]) + (name in replaced) for name in current}
-        versions = {name: f"{name}/{_PREFIX}{numbers.get(name, 1):09d}" for name in change["written"]}
+        numbers = {
+            name: int(current[name].rpartition("=")[2]) + (name in replaced) for name in current
+        }
+        versions = {
+            name: f"{name}/{_PREFIX}{numbers.get(name, 1):09d}" for name in change["written"]
+        }
         return VersionedChange(**change, versions=versions)
 
     def publish(self, change: VersionedChange) -> None:
@@ -75,8 +79,8 @@ class VersionedTable(PartitionedTable):
         return superseded
 
     def _merged_on_append(self, files: Mapping[str, int]) -> list[str]:
-        is_due = len(files) >= _FILES_BEFORE_COMPACTION and sum(files.values()) <= self.target_bytes / 2
-        return list(files) if is_due else []
+        fits_one = is_small(sum(files.values()), self.target_bytes)
+        return list(files) if fits_one and len(files) >= _FILES_BEFORE_COMPACTION else []
 
     def _versions(self, partition: str) -> list[str]:
         names = self.files.names(self._at(partition))

@@ -88,7 +88,9 @@ class BucketSink(Sink):
         """
         before = self._ledger.recover()
         small = self.files().where(2 * F.col("length") < self._writer.target_bytes)
-        folders = small.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("length").alias("size"))
+        folders = small.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.sum("length").alias("size")
+        )
         crowded = sorted(folders.where("n > 1").collect())
         commits: dict[int, dict[str, int]] = defaultdict(dict)
         for folder, n_before in zip(crowded, accumulate((each.n for each in crowded), initial=0)):
@@ -102,7 +104,9 @@ class BucketSink(Sink):
         levels = dict(zip(self._levels, values_in_name("bucket", self._keys).values(), strict=True))
         rows = self.read(small_bytes).where(is_in_small_file).withColumns(levels)
         n_bytes = {self._staged_name(bucket): size for bucket, size in small_bytes.items()}
-        return {"folder": self._writer.write(rows.drop("bucket"), stored_bytes=n_bytes), "merged": True}
+        return {
+            "folder": self._writer.write(rows.drop("bucket"), stored_bytes=n_bytes), "merged": True
+        }
 
     def _with_bucket(self, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)

@@ -61,14 +61,18 @@ class DailyRollup:
         changed = {hour for hour in digests if digests[hour] != counted.get(hour)}
         days = set(map(_day_of, changed))
         if changed:
-            others = self._counts.read(hour for hour in files.keys() - changed if _day_of(hour) in days)
+            others = self._counts.read(
+                hour for hour in files.keys() - changed if _day_of(hour) in days
+            )
             events = self._hourly.read(changed)
             with (
                 cached(events.groupBy("name", "deviceId", *HOURLY.keys).count()) as counts,
                 cached(daily_name_totals(others.unionByName(counts))) as totals,
             ):
                 hourly = self._counts.stage(counts, replacing=changed)
-                edit.commit(hourly, self.summary.stage(totals, replacing=days), note=counted | digests)
+                edit.commit(
+                    hourly, self.summary.stage(totals, replacing=days), note=counted | digests
+                )
         return sorted(days)
 
 

@@ -84,7 +84,9 @@ class AdCountsSink(TableSink):
         )
         with cached(ids):
             minute_start = F.timestamp_seconds("minute")
-            placed = ids.withColumns({"minute_start": minute_start, **MINUTELY.values(minute_start)})
+            placed = ids.withColumns(
+                {"minute_start": minute_start, **MINUTELY.values(minute_start)}
+            )
             new_ids = placed.where("n_uuids = 1")
             changes = run_together(
                 self.spark,
