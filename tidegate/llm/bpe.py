@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidegate.execution import column
-from tidegate.llm.frames import map_values, text_of
+from tidegate.llm.batches import map_values
+from tidegate.llm.frames import text_of
 
 _CACHED_WORDS, _CACHED_PIECES = 2**17, 2**19
 

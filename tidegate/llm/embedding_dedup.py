@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.execution import column
+from tidegate.llm.batches import slices
 from tidegate.llm.components import COMPONENTS, connected_components, stars
 from tidegate.llm.duplicates import classes_of, copies_by_node
-from tidegate.llm.frames import slices, steps, with_facts, with_rank
+from tidegate.llm.frames import steps, with_facts, with_rank
 from tidegate.llm.tiles import in_tiles
 from tidegate.storage.scratch import Workspace, materialize, unique_id
 

@@ -1,4 +1,4 @@
-"""The DataFrame steps that the corpus operators share."""
+"""The DataFrame steps that the corpus operators share. None of them runs Python in a task."""
 
 from __future__ import annotations
 
@@ -6,19 +6,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidegate.execution import broadcast_bytes, column, cores, default_setting, fits_broadcast
 from tidegate.storage.scratch import Workspace, unique_id
 
-# Text is handed to numpy in slices of about this size, which bounds a worker's memory.
-SLICE_BYTES = 2**20
-
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # `monotonically_increasing_id` keeps a row's number in these low bits and its task's above them.
@@ -44,6 +37,12 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(column(id_column).alias("id"), F.hash(text_of(text_column)).alias("text_hash"))
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few settings, such as rules or weights, that is part of the query itself."""
+    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -85,39 +84,3 @@ def with_rank(work: Workspace, rows: DataFrame, *order: Column | str) -> DataFra
     starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
     first_rank = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[task]
     return numbered.withColumn("rank", first_rank + F.col("rank") % 2**_ROW_NUMBER_BITS)
-
-
-def map_values(
-    rows: DataFrame,
-    value: Column,
-    compute: Callable[[pa.Array], Sequence[pa.Array]],
-    schema: str,
-    keep: Sequence[str],
-    slice_size: int = SLICE_BYTES,
-) -> DataFrame:
-    """The `keep` columns of each row, and those of `schema` that `compute` makes of its `value`.
-
-    `compute` gets a slice of non-null texts or lists at a time and returns one array per column.
-    """
-    made = StructType.fromDDL(schema)
-    keep = [name for name in keep if name.lower() not in made.names]
-    inputs = rows.select([each.alias(unique_id()) for each in (*map(column, keep), value)])
-    output = StructType([*inputs.schema.fields[:-1], *made.fields])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, slice_size):
-            yield pa.record_batch([*part.columns[:-1], *compute(part.columns[-1])], output.names)
-
-    return inputs.mapInArrow(run, output).toDF(*keep, *made.names)
-
-
-def slices(
-    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that the last column of a part has about `size` items."""
-    for batch in batches:
-        values = batch.columns[-1]
-        measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-        part_of_row = np.cumsum(measure(values).to_numpy(), dtype=np.int64) // size
-        _, starts, lengths = np.unique(part_of_row, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, lengths)

@@ -20,7 +20,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidegate.llm.frames import map_values, text_of
+from tidegate.llm.batches import map_values
+from tidegate.llm.frames import text_of
 from tidegate.llm.license_templates import TEMPLATES, Template
 
 # Letters go to lower case, digits and all beyond ASCII stay, and the rest separates words.

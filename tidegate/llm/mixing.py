@@ -16,8 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.execution import column, local_frame
-from tidegate.llm.frames import steps, text_of, with_facts, with_rank
+from tidegate.execution import column
+from tidegate.llm.frames import literal_table, steps, text_of, with_facts, with_rank
 from tidegate.storage.scratch import materialize, unique_id
 
 # Expected copies are fixed-point numbers, so that their sums don't depend on the order of adding.
@@ -63,7 +63,7 @@ def mix_sources(
     documents, ties are broken by a hash of the id, and an empty table gives an empty result.
     """
     if isinstance(weights, Mapping):
-        weights = local_frame(docs.sparkSession, weights.items(), "source string, weight double")
+        weights = literal_table(docs.sparkSession, weights.items(), "source string, weight double")
     source = _source_key(source_column)
     size = F.greatest(column(size_column).cast("long"), F.lit(0))
     shuffled = F.xxhash64(column(id_column), F.lit(seed))

@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tidegate.llm.frames import shuffle_partitions, slices, with_facts
+from tidegate.llm.batches import slices
+from tidegate.llm.frames import shuffle_partitions, with_facts
 from tidegate.llm.words import run_starts, shingle_counts
 from tidegate.storage.scratch import Workspace
 

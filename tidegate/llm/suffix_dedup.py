@@ -25,11 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.execution import broadcast_if_small
+from tidegate.llm.batches import slices
 from tidegate.llm.difference_cover import suffix_array, suffix_ranks
 from tidegate.llm.frames import (
     document_key,
     shuffle_partitions,
-    slices,
     steps,
     text_of,
     with_facts,

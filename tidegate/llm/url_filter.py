@@ -14,8 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.execution import broadcast_if_small, column, local_frame
-from tidegate.llm.frames import steps, text_of, with_facts
+from tidegate.execution import broadcast_if_small, column
+from tidegate.llm.frames import literal_table, steps, text_of, with_facts
 from tidegate.storage.scratch import Workspace, materialize, unique_id
 
 ALLOW, BLOCK = "allow", "block"
@@ -82,7 +82,7 @@ def mine_block_rules(
         n_bad = pages.where("is_bad").count()
         needed = max(min_count, min_support * n_bad, 1)
         if n_bad < needed:
-            return local_frame(spark, [], _MINED_RULE)
+            return literal_table(spark, [], _MINED_RULE)
         proposed = _frequent_combinations(work, pages, needed, max_basket_tokens)
         measured = _fitting(pages, proposed).groupBy("tokens").agg(*_evidence())
         is_strong = (F.col("n_bad") >= needed) & (F.col("confidence") >= min_confidence)
@@ -108,7 +108,7 @@ def judge_urls(
     """
     if not isinstance(listed_rules, DataFrame):
         schema = "host string, path string, verdict string"
-        listed_rules = local_frame(pages.sparkSession, listed_rules, schema)
+        listed_rules = literal_table(pages.sparkSession, listed_rules, schema)
     url, fits = text_of(url_column), unique_id()
     urls = pages.select(url.alias("url"))
     mined = _fitting(urls.withColumn("url_tokens", tokens_of(F.col("url"))), mined_rules)
@@ -154,7 +154,7 @@ def _frequent_combinations(
 
     n_baskets = baskets.count()
     if n_baskets < needed:
-        return local_frame(work.spark, [], "tokens array<string>")
+        return literal_table(work.spark, [], "tokens array<string>")
     frequent = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets).freqItemsets
     names = F.transform(F.sort_array("items"), lambda each: F.substring_index(each, " ", -1))
     return work.materialize(frequent.select(names.alias("tokens")))

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.execution import broadcast_if_small, column
+from tidegate.llm.batches import map_values, slices
 from tidegate.llm.bucket_links import ROUNDING, link_buckets
 from tidegate.llm.duplicates import classes_of, copies_by_node, text_node
-from tidegate.llm.frames import map_values, slices, steps, text_of
+from tidegate.llm.frames import steps, text_of
 from tidegate.llm.shingle_index import shared_shingles
 from tidegate.llm.words import GOLDEN, Ragged, ragged, scrambled, shingle_counts
 from tidegate.storage.scratch import Workspace
