@@ -3,10 +3,11 @@
 Each source gets a target size, and so each of its documents an expected number of copies. These are
 laid end to end on a line, shifted by one random offset, and a document is emitted once for every
 integer that its stretch crosses. Unlike independent draws this never misses a source's expected
-count by a whole copy, and since documents are lined up by size, it meets the target size too.
+count by a whole copy. Documents are lined up by size, so it also misses the target size by less
+than the source's largest document.
 
-No task sees a whole source: its documents are dealt into blocks, and each block is told where on
-the line it starts.
+No task sees a whole source. The line is summed over counts by size, and documents of equal size are
+dealt into blocks, each of which is told where on the line it starts.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def mix_sources(
     size_column: str = "size",
     source_column: str = "source",
     id_column: str = "doc_id",
-    block_rows: int = 2**16,
+    block_rows: int = 2**10,
 ) -> DataFrame:
     """Add `source_size`, the source's `target` size, and the `copies` of each row in the mix.
 
@@ -64,25 +65,28 @@ def mix_sources(
     """
     if isinstance(weights, Mapping):
         weights = literal_table(docs.sparkSession, weights.items(), "source string, weight double")
-    source = _source_key(source_column)
     size = F.greatest(column(size_column).cast("long"), F.lit(0))
+    peers = F.struct(_source_key(source_column), size.alias("size"))
     shuffled = F.xxhash64(column(id_column), F.lit(seed))
     plan, block, start = unique_id(), unique_id(), unique_id()
 
-    sources = _targets(docs.select(source, size.alias("size")), weights, share, max_repeats)
-    plans = sources.select("source", _sampling_plan(seed, block_rows).alias(plan))
-    planned = with_facts(docs, source, plans, spread_by=shuffled).withColumn(
-        block, F.struct(source, F.pmod(shuffled, F.col(plan).n_blocks).alias("number"))
-    )
-    expected = F.when(size > 0, F.col(plan).expected).otherwise(0)
-    starts = _block_starts(planned.select(F.col(block).alias("block"), expected.alias("expected")))
+    groups = materialize(docs.groupBy(peers.alias("peers")).count())
+    sources = _targets(groups.select("peers.*", "count"), weights, share, max_repeats)
+    groups = with_facts(groups, "peers.source", sources, spread_by="peers.size")
+    plans = materialize(groups.select("peers", _sampling_plan(seed, block_rows).alias(plan)))
+    number = F.pmod(shuffled, F.col(plan).n_blocks).alias("number")
+    planned = with_facts(docs, peers, plans, spread_by=shuffled)
+    planned = planned.withColumn(block, F.struct(peers.alias("peers"), number))
+    expected = F.col(plan).expected
+    split = planned.where(F.col(plan).n_blocks > 1).select(block, expected)
+    starts = _block_starts(split.toDF("block", "expected"))
     placed = with_facts(planned, block, starts.toDF("block", start))
 
-    line = Window.partitionBy(block).orderBy(size, shuffled)
+    line = Window.partitionBy(block).orderBy(shuffled)
     end = F.sum(expected).over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    end += F.col(start) + F.col(plan).offset
+    end += F.col(plan).start + F.zeroifnull(start)
     crossed = F.shiftright(end, _FRACTION_BITS) - F.shiftright(end - expected, _FRACTION_BITS)
-    results = {"source_size": F.col(plan).size, "target": F.col(plan).target, "copies": crossed}
+    results = {name: F.col(plan)[name] for name in ("source_size", "target")} | {"copies": crossed}
     return placed.withColumns(results).drop(plan, block, start)
 
 
@@ -96,18 +100,18 @@ def _source_key(name: str) -> Column:
     return F.struct(column(name).cast("string").alias("name")).alias("source")
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: float) -> DataFrame:
-    """One row per source with its `size`, `n_rows` and `target`."""
+def _targets(groups: DataFrame, weights: DataFrame, share: float, max_repeats: float) -> DataFrame:
+    """Each `source` with its `source_size` and `target`, from each `size`'s `count`."""
     name, weight = weights.columns
     weights = weights.groupBy(_source_key(name)).agg(F.sum(column(weight)).alias("weight"))
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
-    sources = materialize(
-        totals.join(weights, "source", "left").withColumns(
-            {"weight": F.greatest("weight", F.lit(0.0)), "cap": F.col("size") * float(max_repeats)}
-        )
-    )
-    level = _size_per_weight(sources, share)
-    return sources.withColumn("target", F.least("cap", F.col("weight") * level))
+    totals = groups.groupBy("source").agg(F.expr("sum(size * count) AS source_size"))
+    limits = {
+        "weight": F.greatest("weight", F.lit(0.0)),
+        "cap": F.col("source_size") * float(max_repeats),
+    }
+    sources = materialize(totals.join(weights, "source", "left").withColumns(limits))
+    target = F.least("cap", F.col("weight") * _size_per_weight(sources, share))
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def _size_per_weight(sources: DataFrame, share: float) -> float:
@@ -117,7 +121,7 @@ def _size_per_weight(sources: DataFrame, share: float) -> float:
         is_capped = F.col("weight") * level >= F.col("cap")
         now_capped, to_share, free_weight = sources.agg(
             F.count_if(is_capped),
-            F.sum("size") * share - F.sum(F.when(is_capped, F.col("cap")).otherwise(0)),
+            F.sum("source_size") * share - F.sum(F.when(is_capped, F.col("cap")).otherwise(0)),
             F.sum(F.when(~is_capped, F.col("weight"))),
         ).first()
         if now_capped == n_capped or not free_weight:
@@ -126,18 +130,23 @@ def _size_per_weight(sources: DataFrame, share: float) -> float:
 
 
 def _sampling_plan(seed: int, block_rows: int) -> Column:
-    rate = F.coalesce(F.try_divide("target", "size"), F.lit(0.0))
+    """For rows of one source and size: the copies `expected` of each, and their `start`."""
+    rate = F.when(F.col("peers.size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
+    expected = F.round(rate * 2**_FRACTION_BITS).cast("long")
+    of_all = expected * F.col("count")
+    before = F.sum(of_all).over(Window.partitionBy("peers.source").orderBy("peers.size")) - of_all
+    offset = F.pmod(F.xxhash64("peers.source", F.lit(seed)), F.lit(2**_FRACTION_BITS))
     return F.struct(
-        "size",
+        "source_size",
         "target",
-        F.round(rate * 2**_FRACTION_BITS).cast("long").alias("expected"),
-        F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(2**_FRACTION_BITS)).alias("offset"),
-        F.ceil(F.col("n_rows") / block_rows).alias("n_blocks"),
+        expected.alias("expected"),
+        (offset + before).alias("start"),
+        F.ceil(F.col("count") / block_rows).alias("n_blocks"),
     )
 
 
 def _block_starts(rows: DataFrame) -> DataFrame:
-    """The expected copies in all earlier blocks of each block's source."""
+    """The expected copies in the earlier blocks of the same source and size."""
     blocks = rows.groupBy("block").agg(F.sum("expected").alias("expected"))
-    so_far = F.sum("expected").over(Window.partitionBy("block.source").orderBy("block.number"))
+    so_far = F.sum("expected").over(Window.partitionBy("block.peers").orderBy("block.number"))
     return materialize(blocks.select("block", (so_far - F.col("expected")).alias("start")))
