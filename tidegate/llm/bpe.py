@@ -1,20 +1,15 @@
 """Encode texts with a byte-pair vocabulary and decode them again, as `tokenizers` would.
 
-The merges of a piece are driven by a segment tree over the ranks of its adjacent pairs. The root is
-the leftmost pair of lowest rank, and a merge changes three leaves, so a piece of n symbols takes
-O(n log n) steps. A run of a million letters is therefore no threat to a task.
-
-A `tokenizer.json` file is read on the driver and broadcast; its size doesn't depend on the corpus.
+Texts are split into pieces, and the distinct pieces of each slice of texts are merged once, by the
+segment trees of `merge_trees`. A `tokenizer.json` file is read where the job is submitted and then
+broadcast; its size doesn't depend on the corpus.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Mapping, Sequence
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -28,20 +23,23 @@ from tokenizers import Tokenizer
 from tidegate.execution import column
 from tidegate.llm.batches import map_values
 from tidegate.llm.frames import text_of
+from tidegate.llm.merge_trees import Merges
+from tidegate.llm.words import Ragged, bytes_of, ragged
 
-_CACHED_WORDS, _CACHED_PIECES = 2**17, 2**19
-
-# A leaf holds a pair's rank above its position, so the minimum is the leftmost of the lowest rank.
-_POSITION_BITS = 32
-_NO_PAIR = 1 << 62
+# Larger slices repeat more of their words, and so have fewer to merge for their size.
+_SLICE_BYTES = 2**22
 
 # Byte-level vocabularies write printable bytes as themselves and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _STAND_INS = {byte: 0x100 + n for n, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 _ORIGINAL_BYTES = {stand_in: byte for byte, stand_in in _STAND_INS.items()}
 
+# No UTF-8 text has this byte, so it can mark a piece as a special token.
+_SPECIAL = b"\xff"
+
 # On Latin letters and common punctuation, all versions of Unicode agree in form, case and class.
-_PLAIN_WORD = re.compile("[!-~\xa1-\u017f\u2010-\u2027]*")
+# Such words can skip the general normalizer and splitter, unless `<` may start a special token.
+_PLAIN_WORD = re.compile("[!-;=-~\xa1-\u017f\u2010-\u2027]*")
 _LOWER_CASE_WORDS = {
     "type": "Sequence",
     "normalizers": [
@@ -50,13 +48,13 @@ _LOWER_CASE_WORDS = {
         {"type": "Lowercase"},
     ],
 }
-_WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 _SPLIT_INTO_WORD_PIECES = {
     "type": "Sequence",
     "pretokenizers": [
         {
             "type": "Split",
-            "pattern": {"Regex": _WORD_PIECES},
+            "pattern": {"Regex": _WORD_PIECE.pattern},
             "behavior": "Removed",
             "invert": True,
         },
@@ -82,11 +80,11 @@ def encode(
     codec = _on_executors(docs.sparkSession, tokenizer_file)
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        ids = codec().encode(texts.to_pylist())
+        ids = codec().encode(texts)
         return [ids, codec().decode(ids)] if with_decoded else [ids]
 
     schema = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    return map_values(docs, text_of(text_column), run, schema, keep)
+    return map_values(docs, text_of(text_column), run, schema, keep, _SLICE_BYTES)
 
 
 def decode(
@@ -106,82 +104,46 @@ def decode(
     return map_values(rows, ids, lambda lists: [codec().decode(lists)], "decoded string", keep)
 
 
-def merge_pairs(
-    symbols: list[int], ranks: Mapping[tuple[int, int], int], results: Sequence[int]
-) -> list[int]:
-    """Merge the leftmost pair of lowest rank into `results[rank]` until no pair has a rank."""
-    n = len(symbols)
-    if n < 2:
-        return symbols
-    rank_of, unranked = ranks.get, _NO_PAIR >> _POSITION_BITS
-    # Node i covers nodes 2i and 2i + 1, and leaf n + i is the pair that starts at symbol i.
-    tree = [_NO_PAIR] * (2 * n)
-    for at, pair in enumerate(pairwise(symbols)):
-        tree[n + at] = rank_of(pair, unranked) << _POSITION_BITS | at
-    for node in range(n - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    def update(at: int, least: int) -> None:
-        node = n + at
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    # The None after the last symbol pairs with nothing; so does each symbol that has been merged.
-    symbols = [*symbols, None]
-    following, previous = list(range(1, n + 1)), list(range(-1, n))
-    while tree[1] < _NO_PAIR:
-        rank, at = divmod(tree[1], 1 << _POSITION_BITS)
-        before, gone = previous[at], following[at]
-        after = following[at] = following[gone]
-        merged = results[rank]
-        previous[after], symbols[at], symbols[gone] = at, merged, None
-        update(gone, _NO_PAIR)
-        if before >= 0:
-            update(before, rank_of((symbols[before], merged), unranked) << _POSITION_BITS | before)
-        update(at, rank_of((merged, symbols[after]), unranked) << _POSITION_BITS | at)
-    return [symbol for symbol in symbols if symbol is not None]
-
-
 class Codec:
     """A byte-level BPE tokenizer. Its normalizer and splitter are those of `tokenizers`."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        _check_supported(spec)
-        model = spec["model"]
-        self._vocabulary: dict[str, int] = model["vocab"]
-        self._word_end: str = model.get("end_of_word_suffix") or ""
+        model, vocabulary = spec["model"], spec["model"]["vocab"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        id_of = self._vocabulary.__getitem__
-        self._ranks = {tuple(map(id_of, pair)): rank for rank, pair in enumerate(pairs)}
-        self._results = [id_of("".join(pair)) for pair in pairs]
+        self._merges = Merges(
+            {(vocabulary[left], vocabulary[right]): n for n, (left, right) in enumerate(pairs)},
+            [vocabulary[left + right] for left, right in pairs],
+        )
+        self._inner_ids, self._last_ids = (
+            np.array([vocabulary[chr(byte).translate(_STAND_INS) + ending] for byte in range(256)])
+            for ending in ("", model.get("end_of_word_suffix") or "")
+        )
 
-        self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+        self._around_special = re.compile(f"({longest_first or '(?!)'})")
+        self._special_pieces = pa.array([_SPECIAL + each.encode() for each in special], pa.binary())
+        self._special_ids = np.array(list(special.values()), np.int64)
         self._front = Tokenizer.from_str(
             json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
         )
         front_end = spec["normalizer"], spec["pre_tokenizer"]
         self._drops_white_space = front_end == (_LOWER_CASE_WORDS, _SPLIT_INTO_WORD_PIECES)
-        self._word_pieces = regex.compile(_WORD_PIECES)
-        self._word_ids = lru_cache(_CACHED_WORDS)(self._encode_word)
-        self._piece_ids = lru_cache(_CACHED_PIECES)(self._encode_piece)
+        self._drops_white_space &= all(re.fullmatch(r"<\S+", each) for each in special)
 
         self._restores_bytes = spec["decoder"] is not None
-        tokens = {number: token for token, number in (self._vocabulary | self._special).items()}
+        tokens = {number: token for token, number in (vocabulary | special).items()}
         spell = _bytes_of if self._restores_bytes else str.encode
         spelled = [spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 2)]
         self._tokens = pa.array(spelled, pa.binary())
 
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        packed = [self._encode_text(text) for text in texts]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._drops_white_space:
+            ids = _once_each(pc.ascii_split_whitespace(texts), self._encode_words)
+        else:
+            ids = self._encode_split(texts, self._pieces)
+        return pa.ListArray.from_arrays(ids.offsets, ids.values)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         unknown = len(self._tokens) - 1
@@ -189,43 +151,53 @@ class Codec:
         tokens = self._tokens.take(np.where(ids < 0, unknown, np.minimum(ids, unknown)))
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         if tokens.null_count:
-            n_known = np.cumsum([0, *tokens.is_valid().to_pylist()])
-            offsets, tokens = n_known[offsets], tokens.drop_null()
+            offsets = np.searchsorted(np.flatnonzero(tokens.is_valid()), offsets)
+            tokens = tokens.drop_null()
         per_text = pa.ListArray.from_arrays(offsets, tokens)
         if not self._restores_bytes:
             return pc.binary_join(per_text, b" ").cast(pa.string())
         joined = pc.binary_join(per_text, b"").to_pylist()
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
-        """Ids travel as packed 32-bit integers, which are cheap to cache and to join."""
-        return b"".join(
-            array("i", [self._special[part]]).tobytes() if at % 2 else self._encode_ordinary(part)
-            for at, part in enumerate(self._around_special.split(text))
-        )
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        return self._encode_split(words, self._pieces_of_word)
 
-    def _encode_ordinary(self, text: str) -> bytes:
-        if self._drops_white_space:
-            return b"".join(map(self._word_ids, text.replace("\n", " ").split(" ")))
-        return b"".join(map(self._piece_ids, self._pieces(text)))
+    def _encode_split(self, texts: pa.Array, split: Callable[[str], list]) -> Ragged:
+        pieces = pa.array(map(split, texts.to_numpy(False)), pa.list_(pa.binary()), size=len(texts))
+        return _once_each(pieces, self._encode_pieces)
 
-    def _encode_word(self, word: str) -> bytes:
+    def _pieces_of_word(self, word: str) -> list[str] | list[bytes]:
         if not _PLAIN_WORD.fullmatch(word):
-            return b"".join(map(self._piece_ids, self._pieces(word)))
+            return self._pieces(word)
         word = word.lower()
-        pieces = [word] if word.isalpha() else self._word_pieces.findall(word)
-        if not word.isascii():
-            pieces = [piece.encode().decode("latin-1").translate(_STAND_INS) for piece in pieces]
-        return b"".join(map(self._piece_ids, pieces))
-
-    def _pieces(self, text: str) -> list[str]:
-        if self._front.normalizer is not None:
-            text = self._front.normalizer.normalize_str(text)
-        return [piece for piece, _ in self._front.pre_tokenizer.pre_tokenize_str(text) if piece]
-
-    def _encode_piece(self, piece: str) -> bytes:
-        symbols = list(map(self._vocabulary.__getitem__, [*piece[:-1], piece[-1] + self._word_end]))
-        return array("i", merge_pairs(symbols, self._ranks, self._results)).tobytes()
+        return [word] if word.isalpha() else _WORD_PIECE.findall(word)
+
+    def _pieces(self, text: str) -> list[bytes]:
+        pieces, normalizer = [], self._front.normalizer
+        for at, part in enumerate(self._around_special.split(text)):
+            if at % 2:
+                pieces.append(_SPECIAL + part.encode())
+            else:
+                part = part if normalizer is None else normalizer.normalize_str(part)
+                split = self._front.pre_tokenizer.pre_tokenize_str(part)
+                pieces += [_bytes_of(piece) for piece, _ in split if piece]
+        return pieces
+
+    def _encode_pieces(self, pieces: pa.Array) -> Ragged:
+        special = pc.index_in(pieces, self._special_pieces).fill_null(-1).to_numpy()
+        data, offsets = bytes_of(pc.if_else(special >= 0, _SPECIAL, pieces))
+        symbols, last = self._inner_ids[data].astype(np.int32), offsets[1:] - 1
+        symbols[last] = self._last_ids[data[last]]
+        symbols[last[special >= 0]] = self._special_ids[special[special >= 0]]
+        return self._merges.apply(Ragged(symbols, offsets))
+
+
+def _once_each(parts: pa.ListArray, encode_distinct: Callable[[pa.Array], Ragged]) -> Ragged:
+    """For each list, the ids of its parts laid end to end. Equal parts are encoded once."""
+    coded = parts.flatten().dictionary_encode()
+    distinct = encode_distinct(coded.dictionary)
+    ids = ragged(pa.ListArray.from_arrays(distinct.offsets, distinct.values).take(coded.indices))
+    return Ragged(ids.values, ids.offsets[parts.offsets.to_numpy()])
 
 
 def _bytes_of(token: str) -> bytes:
@@ -248,7 +220,7 @@ def _check_supported(spec: dict) -> None:
 
 
 def _on_executors(spark: SparkSession, tokenizer_file: str) -> Callable[[], Codec]:
-    """A function that gives a task its codec, which the worker keeps, caches and all."""
+    """A function that gives a task its codec, which the worker keeps for later tasks."""
     definition = Path(tokenizer_file).read_text("utf-8")
     _check_supported(json.loads(definition))
     shared = spark.sparkContext.broadcast({"definition": definition})
