@@ -57,6 +57,10 @@ def test_a_table_can_lie_on_another_file_system(work, tmp_path):
     assert_same_rows(table.read(table.marked()), [(1, "a")])
     assert len(data_files(str(tmp_path))) == 2
 
+    table.publish(table.stage_append(rows, table.stored_files(table.partitions()), raw_bytes={}))
+    assert_same_rows(table.read(), rows.union(rows))
+    assert len(data_files(str(tmp_path))) == 2
+
 
 def test_scratch_removes_only_what_it_made(spark, tmp_path):
     (tmp_path / "theirs").mkdir()

@@ -54,6 +54,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = self._jvm = spark._jvm
+        self._new_array = spark.sparkContext._gateway.new_array
         self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
         self._paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         self._as_sequence = getattr(jvm, "scala.Predef").genericWrapArray
@@ -142,7 +143,7 @@ class FileSystem:
         if not self._is_mounted and self.is_file(target):
             options = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
             context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
-            overwrite = options.values()
+            overwrite = self._new_array(options, 1)
             overwrite[0] = options.OVERWRITE
             context.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(*paths, overwrite)
         elif not self._fs.rename(*paths):
