@@ -1,4 +1,4 @@
-"""Connected components of a table of links, which never passes through the Spark driver.
+"""Connected components of a table of links of any size.
 
 Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond")
 alternate until every node links straight to the smallest of its component. As in that paper, a

@@ -114,11 +114,8 @@ def fingerprint_classes(
         return pa.array(np.diff(shingles.offsets)), _as_lists(buckets)
 
     with steps(docs.sparkSession, "fingerprints") as work:
-        banded = work.materialize(
-            map_values(
-                texts, texts.payload, band, "total long, buckets array<long>", ["id", "node"]
-            )
-        )
+        schema = "total long, buckets array<long>"
+        banded = work.materialize(map_values(texts, texts.payload, band, schema, ["id", "node"]))
         members = banded.selectExpr(
             "explode(buckets) AS bucket", "node", "total", "total AS shared"
         )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidegate.execution import column
 from tidegate.llm.frames import literal_table, steps, text_of, with_facts, with_rank
-from tidegate.storage.scratch import materialize, unique_id
+from tidegate.storage.scratch import Workspace, materialize, unique_id
 
 # Expected copies are fixed-point numbers, so that their sums don't depend on the order of adding.
 _FRACTION_BITS = 24
@@ -69,19 +69,23 @@ def mix_sources(
     peers = F.struct(_source_key(source_column), size.alias("size"))
     shuffled = F.xxhash64(column(id_column), F.lit(seed))
     plan, block, start = unique_id(), unique_id(), unique_id()
-
-    groups = materialize(docs.groupBy(peers.alias("peers")).count())
-    sources = _targets(groups.select("peers.*", "count"), weights, share, max_repeats)
-    groups = with_facts(groups, "peers.source", sources, spread_by="peers.size")
-    plans = materialize(groups.select("peers", _sampling_plan(seed, block_rows).alias(plan)))
-    number = F.pmod(shuffled, F.col(plan).n_blocks).alias("number")
-    planned = with_facts(docs, peers, plans, spread_by=shuffled)
-    planned = planned.withColumn(block, F.struct(peers.alias("peers"), number))
     expected = F.col(plan).expected
-    split = planned.where(F.col(plan).n_blocks > 1).select(block, expected)
-    starts = _block_starts(split.toDF("block", "expected"))
-    placed = with_facts(planned, block, starts.toDF("block", start))
 
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        number = F.pmod(shuffled, F.col(plan).n_blocks).alias("number")
+        planned = with_facts(rows, peers, plans, spread_by=shuffled)
+        return planned.withColumn(block, F.struct(peers.alias("peers"), number))
+
+    with steps(docs.sparkSession, "mix") as work:
+        sizes = work.materialize(docs.select(*map(column, (id_column, source_column, size_column))))
+        groups = work.materialize(sizes.groupBy(peers.alias("peers")).count())
+        sources = _targets(work, groups.select("peers.*", "count"), weights, share, max_repeats)
+        groups = with_facts(groups, "peers.source", sources, spread_by="peers.size")
+        plans = materialize(groups.select("peers", _sampling_plan(seed, block_rows).alias(plan)))
+        split = in_blocks(sizes).where(F.col(plan).n_blocks > 1).select(block, expected)
+        starts = _block_starts(split.toDF("block", "expected"))
+
+    placed = with_facts(in_blocks(docs), block, starts.toDF("block", start))
     line = Window.partitionBy(block).orderBy(shuffled)
     end = F.sum(expected).over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     end += F.col(plan).start + F.zeroifnull(start)
@@ -100,7 +104,9 @@ def _source_key(name: str) -> Column:
     return F.struct(column(name).cast("string").alias("name")).alias("source")
 
 
-def _targets(groups: DataFrame, weights: DataFrame, share: float, max_repeats: float) -> DataFrame:
+def _targets(
+    work: Workspace, groups: DataFrame, weights: DataFrame, share: float, max_repeats: float
+) -> DataFrame:
     """Each `source` with its `source_size` and `target`, from each `size`'s `count`."""
     name, weight = weights.columns
     weights = weights.groupBy(_source_key(name)).agg(F.sum(column(weight)).alias("weight"))
@@ -109,7 +115,7 @@ def _targets(groups: DataFrame, weights: DataFrame, share: float, max_repeats: f
         "weight": F.greatest("weight", F.lit(0.0)),
         "cap": F.col("source_size") * float(max_repeats),
     }
-    sources = materialize(totals.join(weights, "source", "left").withColumns(limits))
+    sources = work.materialize(totals.join(weights, "source", "left").withColumns(limits))
     target = F.least("cap", F.col("weight") * _size_per_weight(sources, share))
     return sources.select("source", "source_size", target.alias("target"))
 
