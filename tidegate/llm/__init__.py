@@ -7,6 +7,7 @@ Nothing else in the library depends on this package. Its operators share these r
   No other column can clash with its working columns.
 * Intermediate tables go to the folder in `spark.checkpoint.dir`, so a lost executor costs only its
   running tasks. They are removed when the operator returns, except those that its result reads.
+* The only setting that stays changed is a smaller default size of the batches sent to Python.
 """
 
 import sys

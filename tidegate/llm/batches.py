@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from tidegate.execution import column
+from tidegate.llm.frames import prefer_small_batches
 from tidegate.storage.scratch import unique_id
 
 SLICE_BYTES = 2**20
@@ -28,6 +29,7 @@ def map_values(
 
     `compute` gets a slice of non-null texts or lists at a time and returns one array per column.
     """
+    prefer_small_batches(rows.sparkSession)
     made = StructType.fromDDL(schema)
     keep = [name for name in keep if name.lower() not in made.names]
     inputs = rows.select([each.alias(unique_id()) for each in (*map(column, keep), value)])
@@ -50,3 +52,4 @@ def slices(
         part_of_row = np.cumsum(measure(values).to_numpy(), dtype=np.int64) // size
         _, starts, lengths = np.unique(part_of_row, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, lengths)
+    pa.default_memory_pool().release_unused()

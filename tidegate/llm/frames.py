@@ -14,6 +14,9 @@ from tidegate.storage.scratch import Workspace, unique_id
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# By default Spark sends Python 64 MiB at a time, which both sides hold outside the JVM's heap.
+_BATCH_BYTES, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 # `monotonically_increasing_id` keeps a row's number in these low bits and its task's above them.
 _ROW_NUMBER_BITS = 33
 
@@ -24,10 +27,17 @@ def steps(spark: SparkSession, label: str) -> Iterator[Workspace]:
 
     Each step reads tables and writes one, so its shuffle files are dropped as soon as it ends.
     """
+    prefer_small_batches(spark)
     with Workspace(spark, label) as work, default_setting(spark, _DROP_FINISHED_SHUFFLES, "true"):
         yield work
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Set the session's batch size, unless the user has. It lasts, since results are lazy."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
+
+
 def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 

@@ -21,7 +21,7 @@ from tidegate.llm.frames import shuffle_partitions, with_facts
 from tidegate.llm.words import run_starts, shingle_counts
 from tidegate.storage.scratch import Workspace
 
-_POSTINGS_PER_SHARD = 2**21
+_POSTINGS_PER_SHARD = 2**20
 _SLICE_BYTES = 2**21
 _CROWDED_TEXTS = 8
 
@@ -97,14 +97,16 @@ def _count_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not parts:
         return
     postings = pa.Table.from_batches(parts)
-    passing = postings.filter(pc.field("n_docs") == 0).select(["node", "shingle", "count"])
+    shingles, is_counted = postings["shingle"].to_numpy(), postings["n_docs"].to_numpy() > 0
+    passing = postings.select(["node", "shingle", "count"]).filter(~is_counted)
     yield from passing.append_column("frequency", pa.nulls(len(passing), pa.int64())).to_batches()
 
-    ordered = np.sort(postings["shingle"].to_numpy())
-    recurs = pc.field("shingle").isin(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
-    postings = postings.filter((pc.field("n_docs") > 0) & (recurs | (pc.field("count") == 0)))
-    postings = postings.sort_by([("shingle", "ascending"), ("node", "ascending")])
-    shingles, nodes, counts, n_docs = (postings[name].to_numpy() for name in names)
+    order, may_be_shared = np.argsort(shingles), postings["count"].to_numpy() == 0
+    recurring = np.flatnonzero(np.diff(shingles[order]) == 0)
+    may_be_shared[order[recurring]] = may_be_shared[order[recurring + 1]] = True
+    postings = postings.filter(is_counted & may_be_shared)
+    order = np.lexsort((postings["node"].to_numpy(), postings["shingle"].to_numpy()))
+    shingles, nodes, counts, n_docs = (postings[name].to_numpy()[order] for name in names)
 
     starts, distinct = run_starts(shingles), run_starts(shingles, nodes)
     group = np.searchsorted(starts, distinct, "right") - 1
