@@ -94,7 +94,8 @@ def _number_small(
     if rule.max_age_seconds is not None or rule.max_idle_seconds is not None:
         return _number(rows, keys, order, rule)
     fits = F.sum("_size").over(Window.partitionBy(*keys)) <= rule.max_bytes
-    rows = rows.withColumn("_fits", fits)
+    # With the clock set only here, both branches need the same columns and share their shuffle.
+    rows = rows.withColumns({"_fits": fits, "_clock": F.lit(0)})
     whole = rows.where("_fits").withColumn("segment_no", F.lit(1).cast("long"))
     return whole.union(_number(rows.where("NOT _fits"), keys, order, rule))
 
