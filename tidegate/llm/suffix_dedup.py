@@ -21,8 +21,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidegate.execution import broadcast_if_small
 from tidegate.llm.batches import slices
@@ -55,7 +56,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add the `removed` spans of each text, the `kept_bytes` outside them, and those as `kept_text`.
+    """Add each text's `removed` spans, the `kept_bytes` outside them, and those as `kept_text`.
 
     A byte of UTF-8 is removed if it lies in a string of `min_bytes` bytes that also starts anywhere
     else, in the same or another document. All occurrences go, and they may overlap. Spans are
@@ -72,7 +73,7 @@ def remove_repeats(
         distinct = work.materialize(stretches.groupBy("shard", "digest", "data").count())
         spans = work.materialize(_repeated_spans(work, distinct, min_bytes, task_bytes))
         placed = stretches.select("key", "offset", "digest").join(spans, "digest")
-        removed = materialize(placed.groupBy("key").agg(_maximal_spans().alias("removed")))
+        removed = materialize(_maximal_spans(placed))
 
     marked = with_facts(docs, key, removed).withColumns(
         {"removed": F.coalesce("removed", F.array()), "kept_bytes": data}
@@ -86,6 +87,10 @@ def remove_repeats(
     return kept.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
+def _after_key(texts: DataFrame, columns: str) -> StructType:
+    return StructType([texts.schema["key"], *StructType.fromDDL(columns)])
+
+
 def _candidate_runs(work: Workspace, texts: DataFrame, window: int) -> DataFrame:
     """For each document `key`, the sorted `runs` of windows whose anchor recurs, with shards."""
 
@@ -94,9 +99,8 @@ def _candidate_runs(work: Workspace, texts: DataFrame, window: int) -> DataFrame
             runs = anchor_runs(part["data"], window)
             yield pa.record_batch({"key": part["key"].take(runs.pop("row")), **runs})
 
-    numbers = {"start": "int", "stop": "int", "anchor": "long", "n_places": "int"}
-    schema = texts.select("key", *(F.lit(0).cast(kind).alias(name) for name, kind in numbers.items()))
-    runs = work.materialize(texts.mapInArrow(winnow, schema.schema))
+    schema = _after_key(texts, "start int, stop int, anchor long, n_places int")
+    runs = work.materialize(texts.mapInArrow(winnow, schema))
 
     first_place = F.min(F.xxhash64("key", F.expr(f"start div {_STRETCH_WINDOWS}")))
     shard = F.when(F.count("*") > _POPULAR_RUNS, F.col("anchor")).otherwise(first_place)
@@ -119,9 +123,10 @@ def _stretches(work: Workspace, texts: DataFrame, runs: DataFrame, window: int)
             n_skipped = np.cumsum(starts - np.roll(stops, 1))
             first = run_starts(rows, shards, n_skipped)
             last = np.append(first[1:], len(rows)) - 1
+            joined = zip(rows[first], shards[first], starts[first], stops[last], strict=True)
             pieces = [
                 (row, shard, at, texts[row][at : min(at + _STRETCH_WINDOWS, stop) + window - 1])
-                for row, shard, start, stop in zip(rows[first], shards[first], starts[first], stops[last])
+                for row, shard, start, stop in joined
                 for at in range(start, stop, _STRETCH_WINDOWS)
             ]
             rows, shards, offsets, data = zip(*pieces, strict=True)
@@ -129,12 +134,14 @@ def _stretches(work: Workspace, texts: DataFrame, runs: DataFrame, window: int)
             yield pa.record_batch(columns, ["key", "shard", "offset", "data"])
 
     concerned = texts.join(broadcast_if_small(runs.select("key")), "key", "left_semi")
-    schema = texts.selectExpr("key", "0L AS shard", "0 AS offset", "data").schema
+    schema = _after_key(texts, "shard long, `offset` int, data binary")
     pieces = concerned.join(runs, "key").select("key", "runs", "data").mapInArrow(cut, schema)
     return work.materialize(pieces.withColumn("digest", F.unhex(F.sha2("data", 256))))
 
 
-def _repeated_spans(work: Workspace, stretches: DataFrame, window: int, task_bytes: int) -> DataFrame:
+def _repeated_spans(
+    work: Workspace, stretches: DataFrame, window: int, task_bytes: int
+) -> DataFrame:
     """The spans of distinct stretches that repeated windows cover, by the stretch's `digest`."""
 
     def sort_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,17 +222,20 @@ def _spans_on_cluster(
     in_order = with_rank(work, work.materialize(windows), "suffix")
     # Neighbours meet in the gap between them: each window looks into the one on either side.
     gaps = in_order.withColumn("gap", F.explode(F.array("rank", F.col("rank") + 1)))
-    met = gaps.groupBy("gap", "prefix").agg(F.collect_list(F.struct("digest", "start")).alias("both"))
+    met = gaps.groupBy("gap", "prefix").agg(
+        F.collect_list(F.struct("digest", "start")).alias("both")
+    )
     equal = met.where("size(both) = 2").select(F.inline("both"))
     return equal.withColumn("end", F.col("start") + window)
 
 
-def _maximal_spans() -> Column:
-    """An aggregate that joins the spans that overlap or touch, shifted by their `offset`."""
-    starts, ends = (
-        F.sort_array(F.collect_list(F.col("offset") + F.col(name))) for name in ("start", "end")
+def _maximal_spans(spans: DataFrame) -> DataFrame:
+    """For each `key`, its spans shifted by their `offset`, and joined if they overlap or touch."""
+    borders = spans.groupBy("key").agg(
+        F.expr("sort_array(collect_list(`offset` + start)) AS starts"),
+        F.expr("sort_array(collect_list(`offset` + `end`)) AS ends"),
     )
     # With starts and ends sorted apart, a gap lies wherever an end precedes the next start.
-    opening = F.filter(starts, lambda start, at: F.coalesce(F.get(ends, at - 1) < start, F.lit(True)))
-    closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
-    return F.arrays_zip(opening.alias("start"), closing.alias("end"))
+    opening = F.expr("filter(starts, (it, at) -> coalesce(get(ends, at - 1) < it, true)) AS start")
+    closing = F.expr("filter(ends, (it, at) -> coalesce(it < get(starts, at + 1), true)) AS `end`")
+    return borders.select("key", F.arrays_zip(opening, closing).alias("removed"))
