@@ -29,6 +29,17 @@ def listed(url):
     return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, ALLOW))
 
 
+def shortest_rules(baskets):
+    """The `n_bad` and confidence of each rule, by trying every combination of every basket."""
+    tried = (c for b, _ in baskets for n in range(len(b)) for c in combinations(b, n + 1))
+    strong = {}
+    for tokens in set(map(frozenset, tried)):
+        labels = [is_bad for basket, is_bad in baskets if tokens <= basket]
+        if sum(labels) >= 10 and sum(labels) / len(labels) >= 0.8:
+            strong[tokens] = (sum(labels), pytest.approx(sum(labels) / len(labels)))
+    return {rule: strong[rule] for rule in strong if not any(other < rule for other in strong)}
+
+
 def pages(spark, rows):
     return with_clashing_columns(local_frame(spark, rows, "page_id long, url string"))
 
@@ -63,15 +74,9 @@ def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark):
         )
         rows.append((f"https://{site}.{zone}/{topic}/{draw.randrange(999)}", is_bad))
         baskets.append(({f"host:{site}", f"host:{zone}", f"path:{topic}"}, is_bad))
-    strong = {}
-    for tokens in {frozenset(c) for b, _ in baskets for n in (1, 2, 3) for c in combinations(b, n)}:
-        labels = [is_bad for basket, is_bad in baskets if tokens <= basket]
-        if sum(labels) >= max(10, 0.8 * len(labels)):
-            strong[tokens] = (sum(labels), pytest.approx(sum(labels) / len(labels)))
-    minimal = {rule: strong[rule] for rule in strong if not any(other < rule for other in strong)}
 
     rules = mine_block_rules(labelled(spark, rows))
-    assert {frozenset(row.tokens): row[1:] for row in rules.collect()} == minimal
+    assert {frozenset(row.tokens): row[1:] for row in rules.collect()} == shortest_rules(baskets)
     expected = {
         "http://CHEAP.io/new/pills": BLOCK,
         "http://cheap.io/books": ALLOW,
@@ -83,6 +88,27 @@ def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark):
     assert dict(judged.select("url", "verdict").collect()) == expected
 
 
+@pytest.mark.parametrize("max_basket_tokens", [2, 6, 20])
+def test_long_urls_lose_no_rule(spark, max_basket_tokens):
+    draw, rows, baskets = random.Random(5), [], []
+    for _ in range(400):
+        words = [word for word in "abcdefghi" if draw.random() < 0.6]
+        is_bad = draw.random() < (0.9 if {"a", "b", "c"} <= set(words) else 0.3)
+        rows.append((f"http://site/{'/'.join(words)}", is_bad))
+        baskets.append(({"host:site", *(f"path:{word}" for word in words)}, is_bad))
+    expected = shortest_rules(baskets)
+    assert max(map(len, expected)) > 2
+
+    rules = mine_block_rules(labelled(spark, rows), max_basket_tokens=max_basket_tokens).collect()
+    assert len(rules) == len(expected)
+    assert {frozenset(row.tokens): row[1:] for row in rules} == expected
+
+
+def test_a_hot_url_with_mixed_labels_gives_no_rule(spark):
+    hot = "http://forum.com/" + "/".join(f"word{n}" for n in range(2000))
+    assert mine_block_rules(labelled(spark, [(hot, True), (hot, False)] * 20)).isEmpty()
+
+
 def test_a_hot_url_of_many_tokens_does_not_explode_the_search(spark):
     hot = "http://spam.com/" + "/".join(f"word{n}" for n in range(60))
     rules = mine_block_rules(labelled(spark, [(hot, True)] * 50 + [("http://ok.com/", False)] * 50))

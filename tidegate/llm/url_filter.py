@@ -3,11 +3,16 @@
 FP-growth finds the combinations of URL tokens that are frequent among bad pages. Those that are bad
 with enough support and confidence become block rules. Each is filed under its rarest token, so that
 a URL is checked only against the rules filed under one of its own.
+
+A much-repeated URL of n tokens would make 2**n combinations frequent. So FP-growth gets only the
+most suspicious tokens of a long URL, and its other combinations are grown a token at a time, for as
+long as they can still lead to a rule. No rule is lost that way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -67,8 +72,8 @@ def mine_block_rules(
     """Block rules as `tokens` (rarest first), the `n_bad` pages they fit, and their `confidence`.
 
     A rule fits `min_support` of the bad pages and `min_count` of them at least, and contains no
-    shorter rule. A page of n tokens has 2**n combinations, so it proposes only those of its
-    `max_basket_tokens` most suspicious tokens; rules are then measured on all tokens of all pages.
+    shorter rule. All such rules are found, and measured on all pages. A URL with more than
+    `max_basket_tokens` frequent tokens counts as long, which changes the work but not the result.
 
     Rows without a label are ignored, and repeated rows count. Too few bad pages give no rules.
     """
@@ -83,10 +88,17 @@ def mine_block_rules(
         needed = max(min_count, min_support * n_bad, 1)
         if n_bad < needed:
             return literal_table(spark, [], _MINED_RULE)
-        proposed = _frequent_combinations(work, pages, needed, max_basket_tokens)
-        measured = _fitting(pages, proposed).groupBy("tokens").agg(*_evidence())
+        counts = F.count_if("is_bad").alias("n_bad"), F.count("*").alias("n_pages")
+        urls = work.materialize(pages.groupBy("url_tokens").agg(*counts))
+        baskets = _baskets(work, urls, needed, max_basket_tokens)
+        long_urls = baskets.where("size(url_tokens) > size(items)").select("url_tokens")
+        found = [
+            _measured(urls, _frequent_combinations(work, pages, baskets, needed)),
+            *_grown_combinations(work, urls, long_urls.distinct(), needed, min_confidence),
+        ]
+        found = [each.select("tokens", "n_bad", "confidence") for each in found]
         is_strong = (F.col("n_bad") >= needed) & (F.col("confidence") >= min_confidence)
-        strong = work.materialize(measured.where(is_strong))
+        strong = work.materialize(reduce(DataFrame.union, found).where(is_strong).distinct())
         nested = _fitting(strong.selectExpr("tokens AS url_tokens"), strong.select("tokens"))
         implied = nested.where("size(tokens) < size(url_tokens)").selectExpr("url_tokens AS tokens")
         return materialize(strong.join(implied, "tokens", "left_anti"))
@@ -130,34 +142,78 @@ def judge_urls(
 
 
 def _evidence() -> list[Column]:
-    n_bad = F.count_if("is_bad")
-    return [n_bad.alias("n_bad"), (n_bad / F.count("*")).alias("confidence")]
+    """Over distinct URLs. No choice among them has a higher confidence than the `ceiling`."""
+    return [
+        F.expr("sum(n_bad) AS n_bad"),
+        F.expr("sum(n_pages) AS n_pages"),
+        F.expr("sum(n_bad) / sum(n_pages) AS confidence"),
+        F.expr("max(n_bad / n_pages) AS ceiling"),
+    ]
 
 
-def _frequent_combinations(
-    work: Workspace, pages: DataFrame, needed: float, max_basket_tokens: int
-) -> DataFrame:
-    """The combinations of `tokens`, rarest first, that `needed` bad pages propose."""
-    postings = pages.select("*", F.explode("url_tokens").alias("token"))
-    tokens = postings.groupBy("token").agg(*_evidence(), F.count("*").alias("n_pages"))
+def _measured(urls: DataFrame, combinations: DataFrame) -> DataFrame:
+    return _fitting(urls, combinations).groupBy(*combinations.columns).agg(*_evidence())
+
+
+def _rarest_first(items: Column | str) -> Column:
+    """The tokens of items. An item starts with its token's frequency, so that it sorts by that."""
+    return F.transform(F.sort_array(items), lambda each: F.substring_index(each, " ", -1))
+
+
+def _baskets(work: Workspace, urls: DataFrame, needed: float, max_items: int) -> DataFrame:
+    """Each bad URL's frequent `url_tokens`, rarest first, and the most suspicious as `items`."""
+    postings = urls.select("*", F.explode("url_tokens").alias("token"))
+    tokens = postings.groupBy("token").agg(*_evidence())
     tokens = work.materialize(tokens.where(F.col("n_bad") >= needed))
 
-    bad = pages.where("is_bad").groupBy("url_tokens").count()
-    bad = bad.selectExpr("xxhash64(url_tokens) AS basket", "count", "explode(url_tokens) AS token")
-    # An item starts with its token's frequency, so that sorting puts the rarest first.
+    bad = urls.where("n_bad > 0").withColumn("basket", F.xxhash64("url_tokens"))
+    bad = bad.select("basket", F.explode("url_tokens").alias("token"))
     item = F.struct("confidence", F.format_string("%020d %s", "n_pages", "token").alias("item"))
-    suspects = F.slice(F.sort_array(F.collect_set(item), asc=False), 1, max_basket_tokens)
-    baskets = bad.join(broadcast_if_small(tokens), "token").groupBy("basket", "count")
-    baskets = baskets.agg(suspects.getField("item").alias("items"))
+    by_suspicion = F.sort_array(F.collect_set(item), asc=False).getField("item").alias("all")
+    baskets = bad.join(broadcast_if_small(tokens), "token").groupBy("basket").agg(by_suspicion)
+    items = F.slice("all", 1, max_items).alias("items")
+    return work.materialize(
+        baskets.select("basket", items, _rarest_first("all").alias("url_tokens"))
+    )
+
+
+def _frequent_combinations(
+    work: Workspace, pages: DataFrame, baskets: DataFrame, needed: float
+) -> DataFrame:
+    """The combinations of `tokens`, rarest first, in the baskets of `needed` bad pages."""
     bad_pages = pages.where("is_bad").select(F.xxhash64("url_tokens").alias("basket"))
     baskets = work.materialize(bad_pages.join(baskets, "basket").select("items"))
-
     n_baskets = baskets.count()
     if n_baskets < needed:
         return literal_table(work.spark, [], "tokens array<string>")
     frequent = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets).freqItemsets
-    names = F.transform(F.sort_array("items"), lambda each: F.substring_index(each, " ", -1))
-    return work.materialize(frequent.select(names.alias("tokens")))
+    return work.materialize(frequent.select(_rarest_first("items").alias("tokens")))
+
+
+def _grown_combinations(
+    work: Workspace, urls: DataFrame, long_urls: DataFrame, needed: float, min_confidence: float
+) -> Iterator[DataFrame]:
+    """The frequent combinations in `long_urls` that may be shortest rules, measured, by length.
+
+    Every part of such a rule is frequent, below `min_confidence` but able to reach it, and fits
+    fewer pages than its own parts do. Only combinations made of such parts are tried.
+    """
+    long_urls = work.materialize(long_urls)
+    singles = long_urls.select(F.explode("url_tokens").alias("token")).distinct()
+    tried = singles.selectExpr("array(token) AS tokens", "bigint(NULL) AS n_part_pages")
+    can_improve = (F.col("confidence") < min_confidence) & (F.col("ceiling") >= min_confidence)
+    is_narrower = F.expr("n_pages IS DISTINCT FROM n_part_pages")
+    longer = F.expr("filter(url_tokens, it -> it = added OR array_contains(tokens, it))")
+    while not (tried := work.materialize(tried)).isEmpty():
+        frequent = work.materialize(_measured(urls, tried).where(F.col("n_bad") >= needed))
+        yield frequent
+        parts = frequent.where(can_improve & is_narrower).select("tokens", "n_pages")
+        added = F.explode(F.array_except("url_tokens", "tokens"))
+        grown = _fitting(long_urls, parts).withColumn("added", added).withColumn("tokens", longer)
+        grown = grown.groupBy("tokens").agg(
+            F.count_distinct("added").alias("n_parts"), F.min("n_pages").alias("n_part_pages")
+        )
+        tried = grown.where("n_parts = size(tokens)").drop("n_parts")
 
 
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
