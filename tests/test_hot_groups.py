@@ -72,6 +72,23 @@ def test_segments_do_not_depend_on_how_a_group_is_split(spark, rule, block_rows)
     assert_same_rows(found.drop("t"), expected)
 
 
+@pytest.mark.parametrize("block_rows", [30, 10_000])
+def test_segment_totals_do_not_depend_on_how_a_group_is_split(spark, block_rows):
+    sizes = {"hot": [0] * 70 + [15, 41, 0] * 20, "cut": [15] * 7, "whole": [1, 2]}
+    rows = [(group, at, size, 0) for group in sizes for at, size in enumerate(sizes[group])]
+    frame = local_frame(spark, rows, "g string, p bigint, size bigint, micros bigint")
+    rule, totals = RollRule(40), {"n": F.count("*"), "held": F.sum("size")}
+    found = number_segments(
+        frame, ["g"], ["p"], rule, size="size", totals=totals, block_rows=block_rows
+    )
+    expected = [
+        (*row, number, len(cut), sum(each[2] for each in cut))
+        for number, cut in brute_force.segments(rows, rule)
+        for row in cut
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_missing_offsets_are_found_inside_and_between_bitmaps(spark):
     offsets = sorted({-70, -65, -64, -1, *range(0, 200), 256, 319, 2**40, 2**62} - {63, 64, 130})
     rows = [("t", partition, offset, offset) for partition in (0, 1) for offset in offsets]

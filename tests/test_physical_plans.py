@@ -53,6 +53,11 @@ def test_reports_combine_rows_before_the_shuffle_and_join_on_keys(spark, data_di
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 
+def test_planning_the_compaction_of_ordinary_folders_takes_no_join(spark, data_dir, explain):
+    plan = explain(listings.compaction_plan(spark, data_dir))
+    assert "file_listing" in plan and "Join" not in plan
+
+
 def test_no_payload_goes_through_python_to_be_cut_into_segments(work, data_dir, monkeypatch):
     records, sent = read_table(work.spark, data_dir, "device_stream"), set()
     map_in_arrow = type(records).mapInArrow

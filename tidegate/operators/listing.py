@@ -22,7 +22,6 @@ from tidegate.functions.time_layout import HOURLY, MINUTELY, TimeLayout
 from tidegate.operators.running import lower_median
 from tidegate.operators.segments import RollRule, number_segments
 from tidegate.operators.spread import with_group_facts
-from tidegate.storage.scratch import materialize
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES
 from tidegate.storage.table import SUCCESS_MARKER
 
@@ -49,20 +48,17 @@ def merge_groups(listing: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> D
     A file joins the current group unless that would overfill it, so only a group of one file can
     exceed the target. Files of equal age go by path.
     """
+    totals = {"group_files": F.count("*"), "group_bytes": F.sum("size_bytes")}
     numbered = number_segments(
         _data_files(listing),
         ["folder"],
         ["modified_at", "file_path"],
         RollRule(target_bytes),
         size="size_bytes",
+        totals=totals,
     )
-    files = materialize(numbered.withColumnRenamed("segment_no", "group_no"))
-    group = ["folder", "group_no"]
-    totals = files.groupBy(*group).agg(
-        F.count("*").alias("group_files"), F.sum("size_bytes").alias("group_bytes")
-    )
-    return with_group_facts(files, totals, group, ["file_path"]).select(
-        "file_path", *group, "group_files", "group_bytes", F.expr("group_files > 1 AS needs_merge")
+    return numbered.selectExpr(
+        "file_path", "folder", "segment_no AS group_no", *totals, "group_files > 1 AS needs_merge"
     )
 
 

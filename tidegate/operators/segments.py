@@ -13,9 +13,9 @@ block, or the numbers that describe two segments' rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from tidegate.execution import lookup_frame, parallelism
 from tidegate.operators import segment_walk
 from tidegate.operators.segment_walk import number_sorted_rows, summarise, walk
+from tidegate.operators.spread import with_group_facts
 from tidegate.storage.scratch import materialize
 
 # Tasks receive the helper's code, so executors don't need this package installed.
@@ -59,13 +60,15 @@ def number_segments(
     *,
     size: str,
     time: str | None = None,
+    totals: Mapping[str, Column] | None = None,
     block_rows: int = _BLOCK_ROWS,
 ) -> DataFrame:
-    """Add `segment_no`, counted from 1 in each group.
+    """Add `segment_no`, counted from 1 in each group, and any `totals`: aggregates of the segment.
 
     Keys are never null, and `order` is unique within a group.
     """
-    spark, keys, result = rows.sparkSession, list(keys), [*rows.columns, "segment_no"]
+    spark, keys, totals = rows.sparkSession, list(keys), totals or {}
+    segment, result = [*keys, "segment_no"], [*rows.columns, "segment_no", *totals]
     clock = F.unix_micros(time) if time else F.lit(0)
     rows = rows.withColumns({"_size": F.col(size), "_clock": clock})
 
@@ -75,29 +78,38 @@ def number_segments(
     large_group = F.when(F.col("count") > block_rows, F.struct(*keys))
     sizes = dict(rows.groupBy(keys).count().groupBy(large_group).sum("count").collect())
     n_small_tasks = n_tasks(sizes.pop(None, 0))
+
+    def number_small(groups: DataFrame) -> DataFrame:
+        parts = _number_small(groups.repartition(n_small_tasks, *keys), keys, order, rule)
+        windows = {name: total.over(Window.partitionBy(segment)) for name, total in totals.items()}
+        return reduce(DataFrame.union, (part.withColumns(windows).select(result) for part in parts))
+
     if not sizes:
-        together = rows.repartition(n_small_tasks, *keys)
-        return _number_small(together, keys, order, rule).select(result)
+        return number_small(rows)
 
     ids = [(*key, number) for number, key in enumerate(sizes)]
     large = lookup_frame(spark, ids, rows.selectExpr(*keys, "0 AS _group").schema)
-    in_small = rows.join(large, keys, "left_anti").repartition(n_small_tasks, *keys)
     n_blocks = n_tasks(sum(sizes.values()))
     by_block = _number_by_block(rows.join(large, keys), order, rule, n_blocks, block_rows)
-    return _number_small(in_small, keys, order, rule).select(result).union(by_block.select(result))
+    if totals:
+        # A segment of a large group can hold any number of empty rows, so it gets no window.
+        by_block = materialize(by_block)
+        summed = by_block.groupBy(segment).agg(*(totals[name].alias(name) for name in totals))
+        by_block = with_group_facts(by_block, summed, segment, order)
+    return number_small(rows.join(large, keys, "left_anti")).union(by_block.select(result))
 
 
 def _number_small(
     rows: DataFrame, keys: list[str], order: Sequence[str], rule: RollRule
-) -> DataFrame:
-    """Like `_number`, but a group that is one segment by its size alone stays in the JVM."""
+) -> list[DataFrame]:
+    """`_number` in parts: a group that is one segment by its size alone stays in the JVM."""
     if rule.max_age_seconds is not None or rule.max_idle_seconds is not None:
-        return _number(rows, keys, order, rule)
+        return [_number(rows, keys, order, rule)]
     fits = F.sum("_size").over(Window.partitionBy(*keys)) <= rule.max_bytes
     # With the clock set only here, both branches need the same columns and share their shuffle.
     rows = rows.withColumns({"_fits": fits, "_clock": F.lit(0)})
     whole = rows.where("_fits").withColumn("segment_no", F.lit(1).cast("long"))
-    return whole.union(_number(rows.where("NOT _fits"), keys, order, rule))
+    return [whole, _number(rows.where("NOT _fits"), keys, order, rule)]
 
 
 def _number(rows: DataFrame, keys: list[str], order: Sequence[str], rule: RollRule) -> DataFrame:
