@@ -289,12 +289,15 @@ class PartitionedTable:
         """
         if partitions and self.catalog and not self.catalog.is_managed:
             self.catalog.drop_partitions(partitions)
-        retire(self.scratch, self.path, partitions)
+        self._retire(partitions)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in one commit."""
         TableEdit(self).commit(self.stage(rows))
 
+    def _retire(self, partitions: Sequence[str]) -> None:
+        retire(self.scratch, self.path, partitions)
+
     def _matching(self, partitions: Iterable[str], where: Column) -> list[str]:
         rows = [(*partition_values(name).values(), name) for name in partitions]
         listed = local_frame(self.spark, rows, StructType(key_fields([*self.keys, "_name"])))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -73,7 +73,16 @@ class VersionedTable(PartitionedTable):
         """
         if keep < 1:
             raise ValueError("the current version has to stay")
-        listed = for_each(self._versions, self.partitions())
+        return self._retire_superseded(self.partitions(), keep)
+
+    def _retire(self, partitions: Sequence[str]) -> None:
+        """Old versions go first, so that a crash cannot make one of them the current one."""
+        self._retire_superseded(partitions, keep=1)
+        retire(self.scratch, self.path, self._folders(partitions).values())
+        super()._retire(partitions)
+
+    def _retire_superseded(self, partitions: Iterable[str], keep: int) -> list[str]:
+        listed = for_each(self._versions, partitions)
         superseded = [folder for versions in listed.values() for folder in versions[:-keep]]
         retire(self.scratch, self.path, superseded)
         return superseded
