@@ -48,6 +48,17 @@ def test_upkeep_learns_from_the_table_how_it_is_laid_out(work, topic, traits):
         DeviceHourlyIngest(work.spark, usual)
 
 
+def test_erase_listed_devices(work, topic, capsys):
+    job, ids = DeviceHourlyIngest(work.spark, device_settings(work, topic.path)), work.claim("ids")
+    topic.send(device("08:10", "a"), device("09:10", "gone"), device("09:20", "b"))
+    job.catch_up()
+    job.drain()
+    work.spark.sql("SELECT 'gone' AS deviceId").write.parquet(ids)
+    main(["table", "erase", job.settings.table, "--id-column", "deviceId", "--ids-path", ids])
+    assert capsys.readouterr().out == f"logday={DAY}/h=09\n"
+    assert sorted(row.deviceId for row in job.table.catalog.read().collect()) == ["a", "b"]
+
+
 def test_ingest_by_name(work, stream):
     stream.send(record("early"), arrival="11:59:59")
     stream.send(record("on_time"), arrival="12:00")

@@ -17,6 +17,7 @@ from tidegate.jobs.bucket_ingest import BucketIngest, BucketSettings
 from tidegate.jobs.counters import AdCounts, DecodeQuality
 from tidegate.jobs.dead_letters import DeadLetters
 from tidegate.jobs.declared_ingest import DeclaredIngest, DeclaredSettings
+from tidegate.jobs.erasure import erase_from_table
 from tidegate.jobs.generated import GeneratedIngest, GeneratedSettings
 from tidegate.jobs.monitoring import record_metrics
 from tidegate.jobs.record_ingest import RecordIngest
@@ -126,6 +127,7 @@ def _add_upkeep(parser: argparse.ArgumentParser) -> None:
     add(_register)
     add(_expire, cutoff="an ISO time")
     add(_refile, time_field="holds epoch milliseconds", quarantine_path="for rows without a time")
+    add(_erase, id_column="the column that is compared", ids_path="Parquet with that column")
     add(_summarise, summary_path="where the summary is kept")
     add(_retire_versions, keep="how many versions of each partition stay")
 
@@ -182,6 +184,16 @@ def _refile(arguments: argparse.Namespace) -> None:
     maintenance.refile(table, layout, arguments.time_field, arguments.quarantine_path).show()
 
 
+def _erase(arguments: argparse.Namespace) -> None:
+    """Remove all rows of the listed ids."""
+    table = _table(arguments)
+    ids = table.spark.read.parquet(arguments.ids_path).select(arguments.id_column)
+    folders, retired_bytes = erase_from_table(table, arguments.id_column, ids)
+    print(*folders, sep="\n")
+    if retired_bytes:
+        print(f"to finish, purge {retired_bytes} bytes in {table.path}/{RETIRED}", file=sys.stderr)
+
+
 def _summarise(arguments: argparse.Namespace) -> None:
     """Bring the daily summary of an hourly device table up to date."""
     print(*DailyRollup(_table(arguments), arguments.summary_path).refresh(), sep="\n")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.plans.audit import delivery, payloads, timing, traffic
 from tidegate.plans.ingest import ad_events, device_events, keyed_tables, source_tables
 from tidegate.plans.records import name_buckets, text_archives, whole_records
-from tidegate.plans.upkeep import listings, tables
+from tidegate.plans.upkeep import erasures, listings, tables
 
 _MODULES = (
     ad_events,
@@ -26,6 +26,7 @@ _MODULES = (
     traffic,
     listings,
     tables,
+    erasures,
 )
 
 

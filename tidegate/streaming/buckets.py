@@ -22,9 +22,10 @@ from tidegate.storage.partitions import (
     partition_name,
     partition_values,
 )
-from tidegate.storage.replacement import replace_files
+from tidegate.storage.replacement import RETIRED, replace_files
 from tidegate.storage.scratch import Scratch, id_of
 from tidegate.storage.sized_writer import TARGET_FILE_BYTES, SizedWriter, is_small
+from tidegate.storage.table import StoredFiles
 from tidegate.streaming.sink import Batch, Sink
 
 # One folder level for each entry, in order: `<key>=<the expression's value for the record>`.
@@ -80,13 +81,29 @@ class BucketSink(Sink):
         listed = self._with_bucket(self.spark.read.format("binaryFile"), [""])
         return listed.select("bucket", file_name_of("path").alias("file"), "length")
 
+    def retired_bytes(self) -> int:
+        """The size of the replaced files that are kept in the output's hidden folder."""
+        return self._scratch.total_bytes(f"{self.path}/{RETIRED}")
+
+    def recover(self) -> int:
+        """Finish an interrupted commit, and return the id of the last batch; -1 without one."""
+        before = self._ledger.recover()
+        return before["batch_id"] if before else -1
+
+    def replace(self, files: StoredFiles, rows: DataFrame) -> None:
+        """Put rows, each in its `bucket`, in place of some files, while the job is stopped."""
+        batch_id = self.recover()
+        n_bytes = {bucket: sum(sizes.values()) for bucket, sizes in files.items()}
+        replaced = {bucket: sorted(sizes) for bucket, sizes in files.items()}
+        self._commit(batch_id, {"folder": self._stage_stored(rows, n_bytes), "replaced": replaced})
+
     def compact(self, files_per_commit: int = 100_000) -> list[str]:
         """Merge the small files of each folder that has several, and return those folders.
 
         Call it between two batches, or while the job is stopped. A commit takes whole folders,
         until they have about `files_per_commit` small files.
         """
-        before = self._ledger.recover()
+        batch_id = self.recover()
         small = self.files().where(2 * F.col("length") < self._writer.target_bytes)
         folders = small.groupBy("bucket").agg(
             F.count("*").alias("n"), F.sum("length").alias("size")
@@ -96,17 +113,19 @@ class BucketSink(Sink):
         for folder, n_before in zip(crowded, accumulate((each.n for each in crowded), initial=0)):
             commits[n_before // files_per_commit][folder.bucket] = folder.size
         for sizes in commits.values():
-            self._commit(before["batch_id"] if before else -1, self._stage_merged(sizes))
+            self._commit(batch_id, self._stage_merged(sizes))
         return [folder.bucket for folder in crowded]
 
     def _stage_merged(self, small_bytes: Mapping[str, int]) -> Plan:
         is_in_small_file = 2 * F.col("_metadata.file_size") < self._writer.target_bytes
+        rows = self.read(small_bytes).where(is_in_small_file)
+        return {"folder": self._stage_stored(rows, small_bytes), "merged": True}
+
+    def _stage_stored(self, rows: DataFrame, n_bytes: Mapping[str, int]) -> str:
+        """Stage rows that come from `n_bytes` of files in each `bucket`, for the same buckets."""
         levels = dict(zip(self._levels, values_in_name("bucket", self._keys).values(), strict=True))
-        rows = self.read(small_bytes).where(is_in_small_file).withColumns(levels)
-        n_bytes = {self._staged_name(bucket): size for bucket, size in small_bytes.items()}
-        return {
-            "folder": self._writer.write(rows.drop("bucket"), stored_bytes=n_bytes), "merged": True
-        }
+        sizes = {self._staged_name(bucket): size for bucket, size in n_bytes.items()}
+        return self._writer.write(rows.withColumns(levels).drop("bucket"), stored_bytes=sizes)
 
     def _with_bucket(self, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
@@ -128,7 +147,16 @@ class BucketSink(Sink):
             else:
                 self._scratch.move_data(source, f"{self.path}/{bucket}")
 
-        for_each(add, list_partitions(self._scratch, plan["folder"], list(self._levels)))
+        def replace(bucket: str) -> None:
+            source = f"{plan['folder']}/{self._staged_name(bucket)}"
+            files = self._scratch.data_files(f"{self.path}/{bucket}").keys()
+            old = files & plan["replaced"][bucket]
+            replace_files(self._scratch, source, self.path, bucket, old, are_all=old == files)
+
+        if "replaced" in plan:
+            for_each(replace, plan["replaced"])
+        else:
+            for_each(add, list_partitions(self._scratch, plan["folder"], list(self._levels)))
 
     def _replace_small_files(self, source: str, bucket: str, change_id: str) -> None:
         """No batch comes between a plan and its end, so all other small files were merged."""
