@@ -42,6 +42,26 @@ def test_links_and_components_equal_brute_force(spark, no_broadcasts):
     ]
 
 
+def test_links_inside_a_loose_cluster_equal_brute_force(spark):
+    random = np.random.default_rng(6)
+    seeds = [vector / np.linalg.norm(vector) for vector in random.normal(size=(1300, 128))]
+    # A third of the rows share a direction, at cosines near 0.8. Among them are 100 pairs at 0.901
+    # and a group of near copies that fills more than a block.
+    crowd = seeds[:300] + [turned(seed, 0.505, random) for seed in seeds[:100]]
+    crowd += [turned(seeds[0], 0.9999, random) for _ in range(100)]
+    vectors = [np.append(math.sqrt(0.2) * each, math.sqrt(0.8)) for each in crowd]
+    unit = np.array(vectors + [np.append(seed, 0) for seed in seeds[300:]])
+    is_near = unit @ unit.T >= 0.9
+    roots = smallest_reachable(range(len(unit)), np.argwhere(is_near).tolist())
+
+    rows = embeddings(spark, list(enumerate(unit.tolist())))
+    marked = mark_near_vectors(rows, window=4, recall=0.9999, block_vectors=20)
+    found = sorted(marked.select("vec_id", "n_links", "component_id", "kept").collect())
+    assert found == [
+        (n, is_near[n].sum() - 1, root, root == n) for n, root in sorted(roots.items())
+    ]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [*enumerate(unusable * 2), (20, [1e200, 1e200]), (21, [1e-200, 1e-200])]

@@ -4,6 +4,10 @@ In each pass every vector gets a key: its sides of 63 random hyperplanes, read a
 by that key, vectors at a small angle tend to lie close together, so each is compared only with a
 bounded window of its successors. The verified pairs of all passes are joined into components.
 
+The number of passes assumes that two vectors meet whenever their keys share a prefix. Where many
+vectors point the same way, the run of one prefix is longer than a window, so its pairs are also
+compared exactly, in tiles. Only those inside its largest component need no second look.
+
 A window sees only part of a large cluster, which connects it but undercounts its links. So the
 links are then counted exactly inside each component. Vectors within half the threshold angle of the
 component's root all link with each other, so only those outside that core are compared, in tiles.
@@ -51,7 +55,8 @@ def mark_near_vectors(
     """Add `n_links`, `component_id` (the smallest id that links lead to) and `kept`.
 
     Two rows link if their cosine, in double precision, is `threshold` or more. There are as many
-    passes as it takes to find a pair right at the threshold with probability `recall`.
+    passes as it takes to find a pair right at the threshold with probability `recall`, however
+    densely the vectors lie. Time grows with the square of a crowd of similar but unlinked vectors.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Repeated rows link with each other and share their
@@ -63,12 +68,18 @@ def mark_near_vectors(
     with steps(vectors.sparkSession, "near_vectors") as work:
         usable = items.where("node IS NOT NULL")
         nodes = work.materialize(copies_by_node(usable, F.first("vector").alias("vector")))
-        passes = range(passes_needed(nodes.count(), threshold, window, recall))
-        links = [
-            _window_links(work, nodes, passes[at : at + _PASSES_AT_ONCE], threshold, window, seed)
+        n_vectors = nodes.count()
+        passes = range(passes_needed(n_vectors, threshold, window, recall))
+        keys = [
+            _keys(work, nodes, passes[at : at + _PASSES_AT_ONCE], seed)
             for at in passes[::_PASSES_AT_ONCE]
         ]
+        links = [_window_links(work, nodes, some, threshold, window) for some in keys]
         components = connected_components(work, reduce(DataFrame.union, links))
+        runs = _runs(reduce(DataFrame.union, keys), _prefix_bits(n_vectors, window))
+        tiled = _crowded_tiles(work, runs, components, window, block_vectors)
+        if links := _tile_links(work, nodes, tiled, threshold, _PASSES_AT_ONCE * n_vectors):
+            components = connected_components(work, reduce(DataFrame.union, links, components))
         degrees = _count_links(work, nodes, components, threshold, block_vectors)
         classes = classes_of(work, nodes, components).join(degrees, "node", "left")
         facts = F.expr("struct(keeper.id, coalesce(n_reached, size) - 1 AS n_links)")
@@ -84,12 +95,16 @@ def mark_near_vectors(
 
 
 def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
-    """A pass finds a pair whose keys share so many bits that under a window of others do too."""
-    n_bits = 1 + math.log2(max(n_vectors / window, 1))
-    found_by_one = (1 - math.acos(threshold) / math.pi) ** n_bits
+    """A pass finds every pair whose keys have the same prefix."""
+    found_by_one = (1 - math.acos(threshold) / math.pi) ** _prefix_bits(n_vectors, window)
     return 1 if found_by_one >= recall else math.ceil(math.log(1 - recall, 1 - found_by_one))
 
 
+def _prefix_bits(n_vectors: int, window: int) -> int:
+    """So many leading bits that evenly spread keys share them with half a window at most."""
+    return 1 + math.ceil(math.log2(max(n_vectors / window, 1)))
+
+
 def _is_usable(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     return is_finite & F.exists(vector, lambda x: x != 0)
@@ -105,10 +120,8 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
 
-def _window_links(
-    work: Workspace, nodes: DataFrame, passes: range, threshold: float, window: int, seed: int
-) -> DataFrame:
-    """Links that connect what the windows of some passes connect."""
+def _keys(work: Workspace, nodes: DataFrame, passes: range, seed: int) -> DataFrame:
+    """The `key` of each `node` in each `pass`, and its vector's `length`."""
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -121,6 +134,16 @@ def _window_links(
                     keyed = rest.append_column("pass", pa.array(np.full(len(part), number)))
                     yield keyed.append_column("key", pa.array(keys))
 
+    vectors = nodes.select("node", F.size("vector").alias("length"), "vector")
+    keys = vectors.mapInArrow(project, "node long, length int, pass long, key long")
+    return work.materialize(keys)
+
+
+def _window_links(
+    work: Workspace, nodes: DataFrame, keys: DataFrame, threshold: float, window: int
+) -> DataFrame:
+    """Links that connect what the windows of some passes connect."""
+
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("rank")
         names, matrix, ends = tile["node"].to_numpy(), _matrix(tile["vector"]), []
@@ -130,8 +153,7 @@ def _window_links(
         return pa.Table.from_batches([stars(*names[np.concatenate(ends)].T)])
 
     vectors = nodes.select("node", F.size("vector").alias("length"), "vector")
-    keys = vectors.mapInArrow(project, "node long, length int, pass long, key long")
-    ranked = with_rank(work, work.materialize(keys), "length", "pass", "key", "node")
+    ranked = with_rank(work, keys, "length", "pass", "key", "node")
     # A tile also gets the first window of the next one, so no window is cut by a border.
     size = _WINDOWS_PER_TILE * window
     tiles = F.expr(f"explode(sequence((rank - {window}) div {size}, rank div {size})) AS tile")
@@ -139,6 +161,57 @@ def _window_links(
     return work.materialize(placed.groupBy("length", "tile").applyInArrow(compare, COMPONENTS))
 
 
+def _runs(keys: DataFrame, n_bits: int) -> DataFrame:
+    """Each `node` with its `run` in each pass: the keys that begin with the same `n_bits` bits."""
+    prefix = F.shiftright("key", _KEY_BITS - n_bits).alias("prefix")
+    return keys.select("node", F.struct("length", "pass", prefix).alias("run"))
+
+
+def _crowded_tiles(
+    work: Workspace, runs: DataFrame, components: DataFrame, window: int, block_vectors: int
+) -> DataFrame:
+    """The nodes of each run longer than a window, in tiles where all its unconnected pairs meet."""
+    members = with_facts(runs, "node", components)
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    parts = members.groupBy("run", "component").agg(F.count("*").alias("n"))
+    # Setting a component apart takes a block of its own, which pays only if it fills one.
+    large = F.when(F.col("n") >= block_vectors, F.struct("n", "component"))
+    totals = parts.groupBy("run").agg(F.sum("n").alias("n"), F.max(large).alias("largest"))
+    n_inner = F.zeroifnull(F.col("largest.n"))
+    sizes = totals.where(F.col("n") > window).select(
+        "run",
+        F.col("largest.component").alias("largest"),
+        F.ceil((F.col("n") - n_inner) / block_vectors).alias("n_outer_blocks"),
+        F.ceil(n_inner / block_vectors).alias("n_inner_blocks"),
+    )
+    members = with_facts(members, "run", work.materialize(sizes), spread_by="node")
+    members = work.materialize(members.where("n_outer_blocks > 0"))
+    tiled = in_tiles(members, is_inner=F.col("component").eqNullSafe(F.col("largest")))
+    return tiled.select("run", "tile", "block", "node", "component")
+
+
+def _tile_links(
+    work: Workspace, nodes: DataFrame, tiled: DataFrame, threshold: float, rows_at_once: int
+) -> list[DataFrame]:
+    """Links between the components that all tiles connect, from shuffles of `rows_at_once` rows."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        names, blocks = tile["component"].to_numpy(), tile["block"].to_numpy()
+        left, right = blocks == blocks.min(), blocks == blocks.max()
+        matrix = _matrix(tile["vector"])
+        is_near = _cosines(matrix[left], matrix[right]) >= threshold
+        ours, theirs = np.nonzero(is_near & (names[left, None] != names[right]))
+        return pa.Table.from_batches([stars(names[left][ours], names[right][theirs])])
+
+    n_rows, links = tiled.count(), []
+    n_shuffles = n_rows and math.ceil(n_rows / rows_at_once)
+    for number in range(n_shuffles):
+        due = tiled.where(F.pmod(F.xxhash64("run", "tile"), n_shuffles) == number)
+        tiles = due.join(nodes.select("node", "vector"), "node").groupBy("run", "tile")
+        links.append(work.materialize(tiles.applyInArrow(compare, COMPONENTS)))
+    return links
+
+
 def _count_links(
     work: Workspace, nodes: DataFrame, components: DataFrame, threshold: float, block_vectors: int
 ) -> DataFrame:
