@@ -68,6 +68,34 @@ def test_perplexities_equal_the_textbook_whatever_is_broadcast(work, order):
     assert few == many == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_perplexities_equal_the_textbook_when_frequent_words_span_shards(work, monkeypatch, order):
+    monkeypatch.setattr("tidegate.llm.gram_shards.SHARD_TOKENS", 800)
+    training, texts = [prose(n, 150) for n in range(40)], [prose(n, 150) for n in range(38, 44)]
+    model = kneser_ney.train(work, documents(work.spark, enumerate(training)), order)
+    _, split_bigrams = model.counts
+    assert split_bigrams.isEmpty() == (order == 1)
+
+    tokens = model.vocabulary.token_ids(pa.array(training + texts))
+    sequences = [ids.tolist() for ids in tokens.lists()]
+    textbook = TextbookModel(sequences[:40], order, model.vocabulary.n_outcomes)
+    expected = dict(enumerate(map(textbook.perplexity, sequences[40:])))
+    rows = local_frame(work.spark, enumerate(texts), "node long, text string")
+    found = dict(kneser_ney.perplexities(model, rows, max_broadcast=0).collect())
+    assert found == pytest.approx(expected, rel=1e-5)
+
+
+def test_every_trusted_text_counts_in_the_scores_of_other_texts(spark):
+    # Each trusted text has a word of its own, and "wx" has the shape of them all.
+    ids = range(9000)
+    trusted = [(n, f"w{n}x and w{n}x") for n in ids]
+    docs = documents(spark, [*trusted, *((-2 - n, f"w{n}x") for n in ids), (-1, "wx")])
+    judged = classify_quality(docs, ids_table(spark, ids))
+    scores = dict(judged.where("doc_id < 0").select("text", "perplexity").collect())
+    unknown = scores.pop("wx")
+    assert sum(score < unknown for score in scores.values()) == len(ids)
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert kneser_ney.discounts({1: 60, 2: 20, 3: 10, 4: 5}) == pytest.approx((0.6, 1.1, 1.8))
     assert kneser_ney.discounts({1: 60}) == kneser_ney.discounts({1: 1, 2: 1, 3: 99, 4: 1})

@@ -1,115 +1,157 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) as a Spark table.
 
-Counts, discounts and interpolation are aggregations and joins. The result is folded into a single
-weight per n-gram: how much it gains over backing off, plus what backing off from it costs. A text's
-log-probability is then a constant per token plus the weights of all its n-grams, where unseen ones
-weigh nothing. So scoring is one join of each text's n-gram counts with the sharded model.
-
-Frequent n-grams would be the hot keys of that join. A broadcast table of fixed size keeps them out
-of it: each slot answers for its most frequent n-gram, and holds a small Bloom filter of its others,
-so that most unseen n-grams aren't shuffled either. Its size changes no result.
+Training shuffles every n-gram of the text to its shard (see `gram_shards`) and counts it there. A
+shard derives its lower orders itself. What spans shards is summed by aggregations: the discounts,
+the counts of single words, and the bigrams of tokens that are split over several shards.
+
+Scoring sends the n-grams of each batch of texts to the same shards, gathers their answers by batch
+and sums them by text. A task holds one shard and streams the questions to it. No n-gram is pruned.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.llm.batches import slices
-from tidegate.llm.vocabulary import Vocabulary, learn_vocabulary
-from tidegate.llm.words import Ragged, run_starts, scrambled
+from tidegate.llm.frames import shuffle_partitions
+from tidegate.llm.gram_shards import Layout, by_shard, pack, plan_layout, unpack
+from tidegate.llm.vocabulary import END, Vocabulary, learn_vocabulary
+from tidegate.llm.words import run_starts
 from tidegate.storage.scratch import Workspace
 
-# A slot takes 24 bytes.
-BROADCAST_SLOTS = 2**20
+BROADCAST_GRAMS = 2**18
+
+_DEALT_BYTES = 2**23
 
 # The discounts of counts 1, 2 and 3 or more, for a text too small to estimate them from.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# Weights are multiples of this, so their sums are exact and don't depend on the order of adding.
+# Log-probabilities are multiples of this, so their sums are exact in any order of adding.
 _RESOLUTION = 2.0**-20
 
+# A row has `size` packed keys with a number each. Counts of the highest order and of the bigrams of
+# split tokens make up the model. A question comes from one `batch` of texts, and its numbers say
+# which of the `nodes` asks.
+_ROWS = "shard long, kind long, size long, keys binary, numbers binary, batch long, nodes binary"
+_COUNTS, _BIGRAMS, _QUESTIONS = range(3)
+
+_SUMS = {"node": "long", "log_probability": "double", "n_tokens": "long", "n_copies": "long"}
+_ANSWERS = "batch long, " + ", ".join(f"{name} array<{kind}>" for name, kind in _SUMS.items())
+
+# Ascending keys and their counts.
+_Counts = tuple[np.ndarray, np.ndarray]
+
 
 class Model(NamedTuple):
-    """`weights` has each `gram`, its `weight` and its `frequency` in the training text."""
+    """`counts` holds the shards and `unigrams` each id's probability. `discounts` start at 2."""
 
     vocabulary: Vocabulary
-    order: int
-    token_weight: float
-    weights: DataFrame
+    layout: Broadcast[Layout]
+    unigrams: Broadcast[np.ndarray]
+    discounts: list[tuple[float, ...]]
+    n_grams: int
+    counts: tuple[DataFrame, DataFrame]
 
 
-def train(work: Workspace, texts: DataFrame, order: int = 3, max_words: int | None = None) -> Model:
-    """Fit a model on a stored column `text`. Its table lies in `work`."""
-    vocabulary = learn_vocabulary(texts, max_words)
-    bits = vocabulary.id_bits
-    if order * bits > 63:
-        raise ValueError(f"{order} ids of {bits} bits don't fit a long: lower order or max_words")
+class _Level(NamedTuple):
+    """N-grams of one order, whose probability is `own` plus `backoff` times the lower order's."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            *_, (grams, offsets) = vocabulary.ngrams(part["text"], order)
-            counts = np.unique(np.delete(grams, offsets[:-1]), return_counts=True)
-            yield pa.record_batch(list(counts), ["gram", "n"])
-
-    highest = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram")
-    levels = [work.materialize(highest.agg(F.sum("n").alias("n"), F.sum("n").alias("frequency")))]
-    for n in range(order - 1, 0, -1):
-        # Below the highest order, an n-gram counts once for each token that it was seen to follow.
-        shorter = levels[0].groupBy((F.col("gram") % 2 ** (n * bits)).alias("gram"))
-        shorter = shorter.agg(F.count("*").alias("n"), F.sum("frequency").alias("frequency"))
-        levels.insert(0, work.materialize(shorter))
-
-    estimates: list[DataFrame] = []
-    for n, counts in enumerate(levels):
-        if n:
-            below = estimates[-1].selectExpr("gram AS suffix", "probability AS lower")
-            suffix = F.col("gram") % 2 ** (n * bits)
-            grams = counts.withColumn("suffix", suffix).join(below, "suffix")
-        else:
-            grams = counts.withColumn("lower", F.lit(1 / vocabulary.n_outcomes))
-        estimates.append(work.materialize(_interpolated(counts, grams, bits)))
-        work.release(counts)
-
-    unseen = (estimates[0].agg(F.max("backoff")).first()[0] or 1) / vocabulary.n_outcomes
-    weights = work.materialize(_weights(reduce(DataFrame.union, estimates)))
-    work.release(*estimates)
-    return Model(vocabulary, order, math.log(unseen), weights)
-
-
-def perplexities(model: Model, texts: DataFrame, n_slots: int = BROADCAST_SLOTS) -> DataFrame:
-    """Each `node` of rows of `node` and `text` with its `perplexity`; null if it has no words."""
-    vocabulary, order = model.vocabulary, model.order
-    slots = texts.sparkSession.sparkContext.broadcast(_slots(model.weights, n_slots))
+    keys: np.ndarray
+    own: np.ndarray
+    backoff: np.ndarray
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            nodes, first = np.unique(part["node"].to_numpy(), return_index=True)
-            ngrams = list(vocabulary.ngrams(part["text"].take(first), order))
-            yield from _terms(nodes, ngrams, slots.value)
-
-    schema = "node long, gram long, count long, answered double"
-    terms = texts.select("node", "text").mapInArrow(count, schema)
-    terms = terms.join(model.weights, "gram", "left")
-    is_summary = F.col("answered").isNotNull()
-    sums = terms.groupBy("node").agg(
-        F.sum(F.coalesce("answered", F.col("count") * F.col("weight"))).alias("weight"),
-        F.sum(F.when(is_summary, F.col("count"))).alias("n_tokens"),
-        F.count("answered").alias("n_copies"),
-    )
-    perplexity = F.exp(-model.token_weight - F.col("weight") / F.col("n_tokens"))
-    return sums.select(
-        "node", F.when(F.expr("n_tokens > n_copies"), perplexity).alias("perplexity")
+
+def train(work: Workspace, texts: DataFrame, order: int = 3, max_words: int | None = None) -> Model:
+    """Fit a model on all of a stored column `text`. Its tables lie in `work`."""
+    vocabulary, context = learn_vocabulary(work, texts, max_words), work.spark.sparkContext
+    plan = plan_layout(vocabulary, max(order, 2), shuffle_partitions(work.spark))
+    layout = context.broadcast(plan)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, _DEALT_BYTES):
+            shards, (keys, _) = layout.value.place(part["text"])
+            counted = ((n, np.unique(keys[at], return_counts=True)) for n, at in by_shard(shards))
+            yield pa.RecordBatch.from_pylist([_row(n, _COUNTS, *each) for n, each in counted])
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in groupby(_rows_of(batches), itemgetter("shard")):
+            yield pa.RecordBatch.from_pylist([_row(shard, _COUNTS, *_merged(map(_opened, rows)))])
+
+    dealt = _in_shards(texts.select("text").mapInArrow(deal, _ROWS), plan.n_shards)
+    highest = work.materialize(dealt.mapInArrow(add_up, _ROWS))
+    sums = work.materialize(_sums_over_shards(highest, layout, order))
+    bigrams = sums.where("part = 'bigram'").selectExpr("a AS token", "b AS word", "n")
+    copied = work.materialize(_copied_to_shards(bigrams, layout))
+
+    words = sums.where("part = 'word'").selectExpr("b AS word", "n")
+    words = words.union(bigrams.select("word", F.lit(1))).groupBy("word").agg(F.sum("n"))
+    unigrams = _unigrams(*(each.to_numpy() for each in words.toArrow().columns), vocabulary)
+    tallies = sums.where("part = 'tally'").select("a", "b", "n")
+    tallies = tallies.union(bigrams.where("n <= 4").select(F.lit(2), "n", F.lit(1)))
+    tallies = tallies.groupBy("a", "b").sum("n").collect()
+    by_order = [
+        discounts({count: n for of, count, n in tallies if of == each})
+        for each in range(2, order + 1)
+    ]
+    work.release(sums)
+    n_grams = highest.union(copied).agg(F.sum("size")).first()[0] or 0
+    return Model(
+        vocabulary, layout, context.broadcast(unigrams), by_order, n_grams, (highest, copied)
     )
 
 
+def perplexities(model: Model, texts: DataFrame, max_broadcast: int = BROADCAST_GRAMS) -> DataFrame:
+    """Each `node` of rows of `node` and `text` with its `perplexity`; null if it has no words.
+
+    A model of at most `max_broadcast` n-grams is sent to the texts instead, with the same result.
+    """
+    layout, unigrams, by_order = model.layout, model.unigrams, model.discounts
+    bits, counts = model.vocabulary.id_bits, DataFrame.union(*model.counts)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, _DEALT_BYTES):
+            yield pa.RecordBatch.from_pylist(list(_questions(part, layout.value)))
+
+    def answer_in_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(_rows_of(batches), itemgetter("shard")):
+            levels = []
+            for is_question, some in groupby(rows, lambda row: row["kind"] == _QUESTIONS):
+                if is_question:
+                    yield from (_answers(row, levels, unigrams.value, bits) for row in some)
+                else:
+                    levels = _levels(list(some), by_order, bits)
+
+    def answer_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels: Callable[[int], list[_Level]] = cache(
+            lambda n: _levels([row for row in whole.value if row["shard"] == n], by_order, bits)
+        )
+        for row in _rows_of(ask(batches)):
+            yield _answers(row, levels(row["shard"]), unigrams.value, bits)
+
+    texts = texts.select("node", "text")
+    if model.n_grams <= max_broadcast:
+        whole = texts.sparkSession.sparkContext.broadcast(counts.toArrow().to_pylist())
+        answers = texts.mapInArrow(answer_in_place, _ANSWERS)
+    else:
+        both = _in_shards(counts.union(texts.mapInArrow(ask, _ROWS)), layout.value.n_shards)
+        answers = both.mapInArrow(answer_in_shards, _ANSWERS)
+        answers = answers.repartition("batch").sortWithinPartitions("batch")
+    sums = answers.mapInArrow(_summed, ", ".join(map(" ".join, _SUMS.items())))
+    n_tokens = F.sum("n_tokens")
+    perplexity = F.when(n_tokens > F.sum("n_copies"), F.exp(-F.sum("log_probability") / n_tokens))
+    return sums.groupBy("node").agg(perplexity.alias("perplexity"))
+
+
 def discounts(n_grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     """What is taken off counts of 1, 2 and more, from how many n-grams have each count up to 4."""
     n = [n_grams_by_count.get(count, 0) for count in range(5)]
@@ -120,80 +162,162 @@ def discounts(n_grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _interpolated(counts: DataFrame, grams: DataFrame, bits: int) -> DataFrame:
-    """One order's `grams`, which know their `lower` estimate, with `backoff` and `probability`."""
-    by_count = discounts(dict(counts.where("n <= 4").groupBy("n").count().collect()))
-    discount = F.element_at(F.lit(list(by_count)), F.least("n", F.lit(3)).cast("int"))
-    context = F.shiftright("gram", bits).alias("context")
-    taken = sum(each * F.count_if(discount == each) for each in sorted(set(by_count)))
-    contexts = counts.groupBy(context).agg(
-        F.sum("n").alias("total"), (taken / F.sum("n")).alias("backoff")
-    )
-    probability = (F.col("n") - discount) / F.col("total") + F.col("backoff") * F.col("lower")
-    joined = grams.select("*", context).join(contexts, "context")
-    return joined.select(
-        "gram", "context", "frequency", "lower", "backoff", probability.alias("probability")
-    )
+def _row(shard: int, kind: int, keys: np.ndarray, numbers: np.ndarray) -> dict:
+    packed = {"size": len(keys), "keys": pack(keys), "numbers": pack(numbers)}
+    return {"shard": shard, "kind": kind, **packed, "batch": 0, "nodes": b""}
 
 
-def _weights(estimates: DataFrame) -> DataFrame:
-    gain = F.log(F.col("probability") / (F.col("backoff") * F.col("lower")))
-    as_gram = estimates.select("gram", "frequency", gain.alias("gain"))
-    as_context = estimates.where("context > 0").selectExpr("context AS gram", "ln(backoff) AS cost")
-    parts = as_gram.unionByName(as_context, allowMissingColumns=True).groupBy("gram")
-    weight = F.zeroifnull(F.max("gain")) + F.zeroifnull(F.max("cost"))
-    # Only the contexts at the start of a text have no frequency, and every text asks for them.
-    return parts.agg(
-        (F.rint(weight / _RESOLUTION) * _RESOLUTION).alias("weight"),
-        F.coalesce(F.max("frequency"), F.lit(2**62)).alias("frequency"),
-    )
+def _opened(row: dict) -> _Counts:
+    return unpack(row["keys"]), unpack(row["numbers"])
 
 
-def _slot_and_bits(grams: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each n-gram, and the two bits that it sets in that slot's filter."""
-    hashed = scrambled(grams.view(np.uint64))
-    slots, bits = (hashed >> 32) * n_slots >> 32, 1 << (hashed & 63) | 1 << (hashed >> 6 & 63)
-    return slots.view(np.int64), bits.view(np.int64)
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
-def _slots(weights: DataFrame, n_slots: int) -> np.ndarray:
-    """For each slot its most frequent n-gram, that one's weight, and the slot's filter."""
+def _in_shards(rows: DataFrame, n_shards: int) -> DataFrame:
+    """One shard for each task, in which the model comes before the questions."""
+    dealt = rows.repartitionById(n_shards, F.col("shard").cast("int"))
+    return dealt.sortWithinPartitions("shard", "kind")
+
+
+def _merged(parts: Iterable[_Counts], combine: np.ufunc = np.add) -> _Counts:
+    keys, counts = map(np.concatenate, zip(np.zeros((2, 0), np.int64), *parts))
+    ascending = np.argsort(keys)
+    keys = keys[ascending]
+    starts = run_starts(keys)
+    return keys[starts], combine.reduceat(counts[ascending], starts)
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = _slot_and_bits(batch["gram"].to_numpy(), n_slots)
-            yield pa.record_batch([*batch.columns, *places], [*batch.schema.names, "slot", "bits"])
-
-    placed = weights.mapInArrow(place, f"{weights.schema.toDDL()}, slot long, bits long")
-    dealt = placed.repartition("slot").groupBy("slot")
-    filled = dealt.agg(
-        F.max(F.struct("frequency", "gram", "weight")).alias("top"),
-        F.bit_or("bits").alias("filter"),
-    )
-    table = filled.select("slot", "top.gram", "top.weight", "filter").toArrow()
-    slot, *fields = (each.to_numpy() for each in table.columns)
-    slots = np.zeros((n_slots, 3), np.int64)
-    slots[slot] = np.column_stack([field.view(np.int64) for field in fields])
-    return slots
 
+def _shortened(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The keys of n-grams without their first token."""
+    return keys >> 2 * bits << bits | keys & (1 << bits) - 1
 
-def _terms(nodes: np.ndarray, ngrams: list[Ragged], slots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The counts of each text's n-grams that may be in the model's shards, and then a summary.
 
-    A summary counts the text's tokens and holds the weight that the slots have `answered` for. Its
-    gram is negative, so it finds no partner, and varies by text, so summaries spread evenly.
+def _all_orders(highest: _Counts, order: int, bits: int) -> list[_Counts]:
+    """From order 2 up. Below the highest, an n-gram counts once for each token that it follows."""
+    orders = [highest]
+    for _ in range(order - 2):
+        orders.insert(0, np.unique(_shortened(orders[0][0], bits), return_counts=True))
+    return orders
+
+
+def _sums_over_shards(highest: DataFrame, layout: Broadcast[Layout], order: int) -> DataFrame:
+    """What no shard can count alone, as a number `n` for each `part`, `a` and `b`.
+
+    * bigram: the count of a split token a and the word b. The other parts leave these out.
+    * word: the count of the single word b.
+    * tally: how many n-grams of order a have the count b.
     """
-    names = ["node", "gram", "count", "answered"]
-    owners, answered = ngrams[0].owners(), np.zeros(len(nodes))
-    for grams, offsets in ngrams:
-        slot, bits = _slot_and_bits(grams, len(slots))
-        top, weight, in_slot = slots.take(slot, axis=0).T
-        answered += np.add.reduceat(np.where(top == grams, weight.view(float), 0), offsets[:-1])
-        asking = np.flatnonzero((top != grams) & (in_slot & bits == bits))
-        asking = asking[np.lexsort((grams[asking], owners[asking]))]
-        starts = run_starts(grams[asking], owners[asking])
-        counts, first = np.diff(starts, append=len(asking)), asking[starts]
-        unanswered = pa.nulls(len(first), pa.float64())
-        yield pa.record_batch([nodes[owners[first]], grams[first], counts, unanswered], names)
-    n_tokens = np.diff(ngrams[0].offsets) - 1
-    yield pa.record_batch([nodes, nodes | np.int64(-(2**63)), n_tokens, answered], names)
+
+    def part(name: str, a: np.ndarray | int, b: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.repeat(name, len(n)), np.full(len(n), a), b, n]
+        return pa.record_batch(columns, ["part", "a", "b", "n"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows_of(batches):
+            plan = layout.value
+            (keys, counts), *higher = _all_orders(_opened(row), order, plan.vocabulary.id_bits)
+            tokens, words = plan.bigrams(row["shard"], keys)
+            is_split = plan.n_cells(tokens) > 1
+            yield part("bigram", tokens[is_split], words[is_split], counts[is_split])
+            words, counts = words[~is_split], counts[~is_split]
+            yield part("word", 0, *_merged([(words, np.sign(counts) if order > 1 else counts)]))
+            for n, of_order in enumerate([counts, *(each for _, each in higher)], 2):
+                yield part("tally", n, *np.unique(of_order[of_order <= 4], return_counts=True))
+
+    parts = highest.mapInArrow(count, "part string, a long, b long, n long")
+    return parts.groupBy("part", "a", "b").agg(F.sum("n").alias("n"))
+
+
+def _copied_to_shards(bigrams: DataFrame, layout: Broadcast[Layout]) -> DataFrame:
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, words, counts = (each.to_numpy() for each in batch.columns)
+            shards, keys, which = layout.value.place_everywhere(tokens, words)
+            rows = [_row(n, _BIGRAMS, keys[at], counts[which[at]]) for n, at in by_shard(shards)]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    return bigrams.mapInArrow(copy, _ROWS)
+
+
+def _discounted(counted: _Counts, by_count: Sequence[float], bits: int) -> _Level:
+    keys, counts = counted
+    taken, starts = np.array(by_count)[np.minimum(counts, 3) - 1], run_starts(keys >> bits)
+    totals, sizes = np.add.reduceat(counts, starts), np.diff(starts, append=len(keys))
+    backoff = np.add.reduceat(taken, starts) / totals
+    return _Level(keys, (counts - taken) / np.repeat(totals, sizes), np.repeat(backoff, sizes))
+
+
+def _unigrams(words: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The probability of each id without a context, which backs off to equal shares."""
+    by_count = discounts(dict(enumerate(np.bincount(counts[counts <= 4]).tolist())))
+    words, own, backoff = _discounted(_merged([(words, counts)]), by_count, vocabulary.id_bits)
+    unseen = (backoff[0] if len(words) else 1) / vocabulary.n_outcomes
+    probabilities = np.full(END + vocabulary.n_outcomes, unseen)
+    probabilities[words] += own
+    return probabilities
+
+
+def _levels(rows: list[dict], by_order: list[tuple[float, ...]], bits: int) -> list[_Level]:
+    """The orders from 2 up of the shard that these rows make up."""
+    highest = _merged(_opened(row) for row in rows if row["kind"] == _COUNTS)
+    orders = _all_orders(highest, len(by_order) + 1, bits)
+    # A bigram's count over all shards is at least this shard's part of it, which it replaces.
+    copied = (_opened(row) for row in rows if row["kind"] == _BIGRAMS)
+    orders[0] = _merged([orders[0], *copied], np.maximum)
+    return [_discounted(counts, by_count, bits) for counts, by_count in zip(orders, by_order)]
+
+
+def _questions(part: pa.RecordBatch, layout: Layout) -> Iterator[dict]:
+    """The n-grams of some texts by shard. Copies of a text among them ask once."""
+    nodes, first = np.unique(part["node"].to_numpy(), return_index=True)
+    shards, grams = layout.place(part["text"].take(first))
+    owners = grams.owners()
+    for shard, at in by_shard(shards):
+        keys, starts = grams.values[at], run_starts(owners[at])
+        numbers = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(at)))
+        ascending, asking = np.argsort(keys), nodes[owners[at[starts]]].astype("<i8")
+        row = _row(shard, _QUESTIONS, keys[ascending], numbers[ascending])
+        yield row | {"batch": int(nodes[0]), "nodes": asking.tobytes()}
+
+
+def _answers(row: dict, levels: list[_Level], unigrams: np.ndarray, bits: int) -> pa.RecordBatch:
+    """The sums over the n-grams of each text in a question. Each copy of a text has one end."""
+    (keys, numbers), nodes = _opened(row), np.frombuffer(row["nodes"], "<i8")
+    logs = np.rint(np.log(_probabilities(keys, levels, unigrams, bits)) / _RESOLUTION)
+    ends = numbers[keys & (1 << bits) - 1 == END]
+    sums = {
+        "node": nodes,
+        "log_probability": np.bincount(numbers, logs) * _RESOLUTION,
+        "n_tokens": np.bincount(numbers),
+        "n_copies": np.bincount(ends, minlength=len(nodes)),
+    }
+    lists = {name: pa.ListArray.from_arrays([0, len(nodes)], each) for name, each in sums.items()}
+    return pa.record_batch({"batch": [row["batch"]], **lists})
+
+
+def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text in a batch of answers, however many shards have answered it."""
+    for batch in batches:
+        nodes, *values = (batch[name].flatten().to_numpy() for name in _SUMS)
+        ascending = np.argsort(nodes)
+        starts = run_starts(nodes[ascending])
+        sums = (np.add.reduceat(each[ascending], starts) for each in values)
+        yield pa.record_batch([nodes[ascending[starts]], *sums], list(_SUMS))
+
+
+def _probabilities(
+    asked: np.ndarray, levels: list[_Level], unigrams: np.ndarray, bits: int
+) -> np.ndarray:
+    if not levels:
+        return unigrams[asked & (1 << bits) - 1]
+    *below, (keys, own, backoff) = levels
+    lower = _probabilities(_shortened(asked, bits), below, unigrams, bits)
+    if not len(keys):
+        return lower
+    # If the model knows a context, one of its n-grams lies on either side of the asked key.
+    at, contexts = np.minimum(np.searchsorted(keys, asked), len(keys) - 1), asked >> bits
+    at -= keys[at] >> bits != contexts
+    found = keys[at]
+    return own[at] * (found == asked) + np.where(found >> bits == contexts, backoff[at], 1) * lower

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.execution import broadcast_if_small, column
+from tidegate.execution import column
 from tidegate.llm import kneser_ney
 from tidegate.llm.duplicates import text_node
 from tidegate.llm.frames import steps, text_of, with_facts
-from tidegate.storage.scratch import materialize
+from tidegate.storage.scratch import Workspace, materialize
 
 # Quantiles come from a histogram of log-perplexities, which is exact to a thousandth.
 _BINS_PER_UNIT = 1000
 
+# A sharded model scores the texts in this many parts, to keep only one part's shuffle on disk.
+_SCORED_PARTS = 3
+
 
 def classify_quality(
     docs: DataFrame,
@@ -21,7 +26,7 @@ def classify_quality(
     *,
     quantile: float = 0.99,
     tolerance: float = 1.25,
-    max_training_docs: int | None = 4000,
+    max_training_docs: int | None = None,
     max_words: int | None = None,
     min_language_docs: int = 30,
     order: int = 3,
@@ -31,38 +36,48 @@ def classify_quality(
 ) -> DataFrame:
     """Add each row's `perplexity`, its language's `max_perplexity`, and whether it is `kept`.
 
-    `trusted_ids` has one column with the ids of good documents. A Kneser-Ney model is fitted on a
-    sample of their distinct texts: about half of them, and `max_training_docs` at most. All other
-    trusted texts are held out, and a language's limit is `tolerance` times the `quantile` of their
-    perplexities. So the limit follows what good text looks like, not how much junk there is. A
-    language with under `min_language_docs` of them takes the limit of all languages together.
-    With `max_training_docs=None` the model grows with the trusted text, and so does the share of
-    n-grams that scoring has to shuffle.
+    `trusted_ids` has one column with the ids of good documents. All their distinct texts are used
+    both for training and for the limits, by cross-fitting: they are dealt into two halves, and the
+    Kneser-Ney model of each half scores every text outside it. So a trusted text has the perplexity
+    of the model that hasn't seen it, and any other text the geometric mean of both. Give
+    `max_training_docs` to train on only that many texts.
+
+    A language's limit is `tolerance` times the `quantile` of its trusted texts' perplexities. So it
+    follows what good text looks like, not how much junk there is. A language with under
+    `min_language_docs` of them takes the limit of all languages together.
 
-    The model knows every word that its sample holds twice or more, and reads others by their shape.
-    Give `max_words` to keep only that many of the most frequent. The ids of an n-gram must fit 63
-    bits, which allows about 2 million words at `order` 3 and 31,000 at 4; more raise a ValueError.
+    A model knows every word that its half holds twice or more, and reads others by their shape.
+    Those words are broadcast; give `max_words` to keep only that many of the most frequent. An
+    n-gram must fit 63 bits in its shard, which allows at least 2 million words at `order` 3 and
+    31,000 at 4, and more for a longer training text; beyond that a ValueError is raised.
 
     A null or blank text has no perplexity and is rejected. A null language is one of its own. Equal
-    texts score the same and count once, and one at the limit is kept. Without any held-out text
-    there is no limit. An empty table gives an empty result.
+    texts score the same and count once, and one at the limit is kept. If the trusted texts are so
+    few that a half is empty, one model scores all and there is no limit. An empty table gives an
+    empty result.
     """
     node, language = text_node(text_column), F.struct(column(language_column).alias("name"))
-    texts = docs.select(node, text_of(text_column).alias("text"))
+    texts = docs.select(column(id_column).alias("id"), node, text_of(text_column).alias("text"))
     index = docs.select(column(id_column).alias("id"), node, language.alias("language"))
 
     with steps(docs.sparkSession, "quality") as work:
         trusted = index.join(trusted_ids.toDF("id"), "id", "left_semi")
         trusted = work.materialize(trusted.drop("id").distinct())
-        sample = trusted.where("node % 2 = 0").select("node").distinct()
+        training = trusted.select("node").distinct()
         if max_training_docs is not None:
-            sample = sample.orderBy("node").limit(max_training_docs)
-        sample = broadcast_if_small(work.materialize(sample))
-        training = work.materialize(texts.join(sample, "node", "left_semi").distinct())
-        model = kneser_ney.train(work, training, order, max_words)
-        scores = materialize(kneser_ney.perplexities(model, texts))
+            training = training.orderBy("node").limit(max_training_docs)
+        training = work.materialize(training.selectExpr("node", "pmod(node, 2) AS half"))
+        halves = sorted(row.half for row in training.select("half").distinct().collect()) or [0]
+        is_crossed = F.lit(len(halves) > 1)
+        texts, parts = with_facts(texts, "node", training, spread_by="id"), []
+        for half in halves:
+            is_inside = F.col("half").eqNullSafe(half)
+            inside, outside = texts.where(is_inside), texts.where(~(is_inside & is_crossed))
+            parts += _perplexities(work, inside, outside, order, max_words)
+        mean = F.exp(F.avg(F.log("perplexity"))).alias("perplexity")
+        scores = materialize(reduce(DataFrame.union, parts).groupBy("node").agg(mean))
 
-        held_out = trusted.join(sample, "node", "left_anti").join(scores.dropna(), "node")
+        held_out = trusted.where(is_crossed).join(scores.dropna(), "node")
         bins = F.ceil(F.log("perplexity") * _BINS_PER_UNIT).alias("bin")
         histogram = work.materialize(held_out.groupBy("language", bins).count())
         limits = materialize(_limits(histogram, quantile, tolerance, min_language_docs))
@@ -76,6 +91,20 @@ def classify_quality(
     return limited.withColumns({"max_perplexity": limit, "kept": is_kept})
 
 
+def _perplexities(
+    work: Workspace, training: DataFrame, texts: DataFrame, order: int, max_words: int | None
+) -> list[DataFrame]:
+    """The perplexities of `texts` under a model of the `training` ones, in stored parts."""
+    training = work.materialize(training.select("node", "text").distinct())
+    model = kneser_ney.train(work, training, order, max_words)
+    work.release(training)
+    n_parts = _SCORED_PARTS if model.n_grams > kneser_ney.BROADCAST_GRAMS else 1
+    parts = (texts.where(F.pmod("node", F.lit(n_parts)) == n) for n in range(n_parts))
+    scores = [work.materialize(kneser_ney.perplexities(model, part)) for part in parts]
+    work.release(*model.counts)
+    return scores
+
+
 def _limits(histogram: DataFrame, quantile: float, tolerance: float, min_docs: int) -> DataFrame:
     """The `max_perplexity` of each language that has enough documents."""
     language = Window.partitionBy("language")

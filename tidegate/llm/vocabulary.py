@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tidegate.llm.batches import slices
 from tidegate.llm.words import Ragged, Words, run_starts
+from tidegate.storage.scratch import Workspace
 
 # Bytes of no group below, which are those beyond ASCII and lower-case letters, have class 0.
 _GROUPS = (string.ascii_uppercase, string.digits, "".join(map(chr, range(32))), *string.punctuation)
@@ -31,16 +32,17 @@ _CLASS_OF_BYTE = np.array(
 _N_CLASSES = len(_GROUPS) + 1
 _MAX_REPEAT = 5
 
-# No id is 0, so n-grams of different orders never pack into the same number.
 START, END = 1, 2
 _FIRST_SHAPE = END + _MAX_REPEAT + 1
 _FIRST_WORD = _FIRST_SHAPE + _N_CLASSES**2
 
 
 class Vocabulary(NamedTuple):
-    """The hashes of the known words. An n-gram is its ids packed into a long, the last lowest."""
+    """The hashes of the known words, and their `counts` among the training text's `n_tokens`."""
 
-    words: np.ndarray
+    words: pd.Index
+    counts: np.ndarray
+    n_tokens: int
 
     @property
     def n_outcomes(self) -> int:
@@ -51,10 +53,14 @@ class Vocabulary(NamedTuple):
     def id_bits(self) -> int:
         return (_FIRST_WORD + len(self.words)).bit_length()
 
+    def frequencies(self) -> np.ndarray:
+        """About how often each id occurs. Any one shape may stand for all unknown words."""
+        return np.append(np.full(_FIRST_WORD, self.n_tokens - self.counts.sum()), self.counts)
+
     def token_ids(self, texts: pa.Array) -> Ragged:
         words = Words(texts)
         hashes = words.hashes()
-        known = pd.Index(self.words).get_indexer(hashes.values.view(np.int64))
+        known = self.words.get_indexer(hashes.values.view(np.int64))
         first, last = (_CLASS_OF_BYTE[words.data[at]] for at in (words.starts, words.ends - 1))
         ids = np.where(known >= 0, _FIRST_WORD + known, _FIRST_SHAPE + first * _N_CLASSES + last)
         runs = run_starts(hashes.values, hashes.owners())
@@ -62,24 +68,20 @@ class Vocabulary(NamedTuple):
         return Ragged(np.where(repeat, END + np.minimum(repeat, _MAX_REPEAT), ids), words.offsets)
 
     def ngrams(self, texts: pa.Array, order: int) -> Iterator[Ragged]:
-        """For n = 1 to `order`, the n-grams that end at each text's `START`, tokens and `END`.
+        """Each text's tokens and `END`, and then the ids 1 to `order` - 1 places before those.
 
         A text is preceded by as many `START`s as an n-gram needs.
         """
         ids, offsets = self.token_ids(texts)
-        borders = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
-        ids = np.insert(ids, borders, np.tile([START, END], len(texts)))
-        offsets = offsets + 2 * np.arange(len(offsets))
-        grams = ids
+        ids, offsets = np.insert(ids, offsets[1:], END), offsets + np.arange(len(offsets))
+        yield Ragged(ids, offsets)
         for _ in range(order - 1):
-            yield Ragged(grams, offsets)
-            context = np.roll(grams, 1)
-            context[offsets[:-1]] = grams[offsets[:-1]]
-            grams = context << self.id_bits | ids
-        yield Ragged(grams, offsets)
+            ids = np.roll(ids, 1)
+            ids[offsets[:-1]] = START
+            yield Ragged(ids, offsets)
 
 
-def learn_vocabulary(texts: DataFrame, max_words: int | None = None) -> Vocabulary:
+def learn_vocabulary(work: Workspace, texts: DataFrame, max_words: int | None = None) -> Vocabulary:
     """The words of a column `text`, or only the `max_words` most frequent if that is given.
 
     Those seen once stay out, to train the shapes.
@@ -91,8 +93,11 @@ def learn_vocabulary(texts: DataFrame, max_words: int | None = None) -> Vocabula
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
 
     counts = texts.select("text").mapInArrow(count, "word long, n long")
-    counts = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    frequent = counts.orderBy(F.desc("n"), "word")
+    counts = work.materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word")
     if max_words is not None:
         frequent = frequent.limit(max_words)
-    return Vocabulary(frequent.toArrow()["word"].to_numpy())
+    words, of_words = (each.to_numpy() for each in frequent.toArrow().columns)
+    n_tokens = counts.agg(F.sum("n")).first()[0] or 0
+    work.release(counts)
+    return Vocabulary(pd.Index(words), of_words, n_tokens)
