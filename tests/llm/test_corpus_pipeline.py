@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.corpus import collect_intact, documents, edited, prose
 from tidegate.execution import local_frame
+from tidegate.llm import kneser_ney
 from tidegate.llm.tables import tokenizer_file
 from tidegate.storage.scratch import materialize, temporary_results
 
@@ -61,3 +62,20 @@ def test_an_empty_corpus_goes_through_and_only_the_result_stays(spark, labelled_
     with temporary_results(spark) as work:
         assert corpus_pipeline.run(spark, labelled_dir).collect() == []
         assert len(list(Path(work.root.removeprefix("file:")).rglob("step_*"))) == 1
+
+
+def test_the_quality_filter_learns_from_every_good_text_once(spark, tmp_path, monkeypatch):
+    texts, learned, train = [f"good text number {n}" for n in range(9000)], [], kneser_ney.train
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "1 AS quality")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+
+    def recording_train(work, training, *options):
+        learned.extend(row.text for row in training.collect())
+        return train(work, training, *options)
+
+    monkeypatch.setattr(kneser_ney, "train", recording_train)
+    # The junk is made up for the test.
+    docs = documents(spark, [*enumerate(texts), (-1, "good text number 9999"), (-2, "WIN!! $$$")])
+    kept = corpus_pipeline.filter_quality(spark, docs, str(tmp_path))
+    assert {row.doc_id for row in kept.collect()} == set(range(-1, len(texts)))
+    assert len(learned) == len(texts) and set(learned) == set(texts)
