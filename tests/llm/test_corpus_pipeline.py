@@ -79,3 +79,17 @@ def test_the_quality_filter_learns_from_every_good_text_once(spark, tmp_path, mo
     kept = corpus_pipeline.filter_quality(spark, docs, str(tmp_path))
     assert {row.doc_id for row in kept.collect()} == set(range(-1, len(texts)))
     assert len(learned) == len(texts) and set(learned) == set(texts)
+
+
+def test_the_quality_filter_counts_over_all_good_texts_together(spark, labelled_dir, monkeypatch):
+    # Each of 50 words stands once in each of two texts, so no part of the texts repeats them all.
+    docs = documents(spark, [(n, f"w{n // 2}x {n}") for n in range(100)])
+    models, train = [], kneser_ney.train
+
+    def recording_train(*arguments):
+        models.append(train(*arguments))
+        return models[-1]
+
+    monkeypatch.setattr(kneser_ney, "train", recording_train)
+    assert corpus_pipeline.filter_quality(spark, docs, labelled_dir).count() == 100
+    assert [model.vocabulary.counts.tolist() for model in models] == [[2] * 50]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -85,6 +86,31 @@ def test_perplexities_equal_the_textbook_when_frequent_words_span_shards(work, m
     assert found == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_a_left_out_text_scores_as_in_the_textbook_model_of_the_others(work, monkeypatch, order):
+    monkeypatch.setattr("tidegate.llm.gram_shards.SHARD_TOKENS", 400)
+    texts = [prose(n, 150) for n in range(20)]
+    texts += [f"{texts[0]} {texts[0]}", "Own!! ta Own!! ta ta ta", "ta", ""]
+    rows = work.materialize(local_frame(work.spark, enumerate(texts), "node long, text string"))
+    model = kneser_ney.train(work, rows, order)
+    _, split_bigrams = model.counts
+    assert split_bigrams.isEmpty() == (order < 3)
+
+    known = model.vocabulary
+    sequences = [ids.tolist() for ids in known.token_ids(pa.array(texts)).lists()]
+    shapes = known._replace(words=known.words[:0]).token_ids(pa.array(texts)).lists()
+    whole, expected = TextbookModel(sequences, order, known.n_outcomes), {}
+    for n, text in enumerate(texts[:-1]):
+        textbook = TextbookModel(sequences[:n] + sequences[n + 1 :], order, known.n_outcomes)
+        textbook.discounts = whole.discounts
+        elsewhere = Counter(" ".join(texts[:n] + texts[n + 1 :]).split())
+        ids = np.where([elsewhere[word] > 1 for word in text.split()], sequences[n], shapes[n])
+        expected[n] = textbook.perplexity(ids.tolist())
+    found = dict(kneser_ney.left_out_perplexities(model, rows.union(rows)).collect())
+    assert found.pop(texts.index("")) is None
+    assert found == pytest.approx(expected, rel=1e-5)
+
+
 def test_every_trusted_text_counts_in_the_scores_of_other_texts(spark):
     # Each trusted text has a word of its own, and "wx" has the shape of them all.
     ids = range(9000)

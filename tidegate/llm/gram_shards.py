@@ -37,10 +37,10 @@ class Layout(NamedTuple):
     n_shards: int
     first_cell: np.ndarray
 
-    def place(self, texts: pa.Array) -> tuple[np.ndarray, Ragged]:
+    def place(self, texts: pa.Array, left_out: bool = False) -> tuple[np.ndarray, Ragged]:
         """The shards and the keys of the n-grams that end at each text's tokens and its end."""
         parts = slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
-        placed = [self._place(part["text"]) for part in parts]
+        placed = [self._place(part["text"], left_out) for part in parts]
         shards, keys, lengths = map(np.concatenate, zip(*placed))
         return shards, Ragged(keys, np.append(0, np.cumsum(lengths)))
 
@@ -57,11 +57,18 @@ class Layout(NamedTuple):
         cells, words = np.divmod(keys, 1 << self.vocabulary.id_bits)
         return np.searchsorted(self.first_cell, cells * self.n_shards + shard, "right") - 1, words
 
+    def ngrams(self, shard: int, keys: np.ndarray) -> list[np.ndarray]:
+        """The words that a shard's keys of the highest order end in, and then the ids before."""
+        bits = self.vocabulary.id_bits
+        words, *earlier = (keys >> n * bits & (1 << bits) - 1 for n in range(self.order - 1))
+        last, _ = self.bigrams(shard, keys >> (self.order - 2) * bits)
+        return [words, last, *reversed(earlier)]
+
     def n_cells(self, tokens: np.ndarray) -> np.ndarray:
         return self.first_cell[tokens + 1] - self.first_cell[tokens]
 
-    def _place(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        (words, offsets), (last, _), *earlier = self.vocabulary.ngrams(texts, self.order)
+    def _place(self, texts: pa.Array, left_out: bool) -> tuple[np.ndarray, ...]:
+        (words, offsets), (last, _), *earlier = self.vocabulary.ngrams(texts, self.order, left_out)
         cells = self.first_cell[last]
         if earlier:
             cells += earlier[0].values % self.n_cells(last)

@@ -6,17 +6,21 @@ the counts of single words, and the bigrams of tokens that are split over severa
 
 Scoring sends the n-grams of each batch of texts to the same shards, gathers their answers by batch
 and sums them by text. A task holds one shard and streams the questions to it. No n-gram is pruned.
+
+A training text can be scored as if it had been left out. The shards then answer with their counts,
+and the text's own share is taken off these where the answers are gathered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -33,6 +37,9 @@ BROADCAST_GRAMS = 2**18
 
 _DEALT_BYTES = 2**23
 
+# Batches of left-out texts are smaller, since each of their tokens is answered by several counts.
+_LEFT_OUT_BYTES = 2**21
+
 # The discounts of counts 1, 2 and 3 or more, for a text too small to estimate them from.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -45,6 +52,11 @@ _RESOLUTION = 2.0**-20
 _ROWS = "shard long, kind long, size long, keys binary, numbers binary, batch long, nodes binary"
 _COUNTS, _BIGRAMS, _QUESTIONS = range(3)
 
+# The low bits of a left-out text's numbers say whether it gave the n-gram to the model, is scored
+# by it, or both. The two differ around the words that the model knows only thanks to this text.
+_GIVEN, _SCORED, _ROLE_BITS = 1, 2, 2
+_COUNTED = "batch long, shard long, keys binary, numbers binary, nodes binary, counts array<binary>"
+
 _SUMS = {"node": "long", "log_probability": "double", "n_tokens": "long", "n_copies": "long"}
 _ANSWERS = "batch long, " + ", ".join(f"{name} array<{kind}>" for name, kind in _SUMS.items())
 
@@ -53,22 +65,31 @@ _Counts = tuple[np.ndarray, np.ndarray]
 
 
 class Model(NamedTuple):
-    """`counts` holds the shards and `unigrams` each id's probability. `discounts` start at 2."""
+    """`counts` holds the shards, and `discounts` start at order 2.
+
+    `unigrams` holds each id's probability, and `word_counts` the counts that it comes from.
+    """
 
     vocabulary: Vocabulary
     layout: Broadcast[Layout]
     unigrams: Broadcast[np.ndarray]
+    word_counts: Broadcast[np.ndarray]
     discounts: list[tuple[float, ...]]
     n_grams: int
     counts: tuple[DataFrame, DataFrame]
 
 
 class _Level(NamedTuple):
-    """N-grams of one order, whose probability is `own` plus `backoff` times the lower order's."""
+    """N-grams of one order, whose probability is `own` plus `backoff` times the lower order's.
+
+    `totals` has the sum of the `counts` in each one's context.
+    """
 
     keys: np.ndarray
     own: np.ndarray
     backoff: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
 
 
 def train(work: Workspace, texts: DataFrame, order: int = 3, max_words: int | None = None) -> Model:
@@ -95,7 +116,10 @@ def train(work: Workspace, texts: DataFrame, order: int = 3, max_words: int | No
 
     words = sums.where("part = 'word'").selectExpr("b AS word", "n")
     words = words.union(bigrams.select("word", F.lit(1))).groupBy("word").agg(F.sum("n"))
-    unigrams = _unigrams(*(each.to_numpy() for each in words.toArrow().columns), vocabulary)
+    ids, counts = (each.to_numpy() for each in words.toArrow().columns)
+    word_counts = np.zeros(END + vocabulary.n_outcomes, np.int64)
+    word_counts[ids] = counts
+    unigrams, word_counts = map(context.broadcast, (_unigrams(word_counts), word_counts))
     tallies = sums.where("part = 'tally'").select("a", "b", "n")
     tallies = tallies.union(bigrams.where("n <= 4").select(F.lit(2), "n", F.lit(1)))
     tallies = tallies.groupBy("a", "b").sum("n").collect()
@@ -105,9 +129,7 @@ def train(work: Workspace, texts: DataFrame, order: int = 3, max_words: int | No
     ]
     work.release(sums)
     n_grams = highest.union(copied).agg(F.sum("size")).first()[0] or 0
-    return Model(
-        vocabulary, layout, context.broadcast(unigrams), by_order, n_grams, (highest, copied)
-    )
+    return Model(vocabulary, layout, unigrams, word_counts, by_order, n_grams, (highest, copied))
 
 
 def perplexities(model: Model, texts: DataFrame, max_broadcast: int = BROADCAST_GRAMS) -> DataFrame:
@@ -122,36 +144,66 @@ def perplexities(model: Model, texts: DataFrame, max_broadcast: int = BROADCAST_
         for part in slices(batches, _DEALT_BYTES):
             yield pa.RecordBatch.from_pylist(list(_questions(part, layout.value)))
 
-    def answer_in_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in groupby(_rows_of(batches), itemgetter("shard")):
-            levels = []
-            for is_question, some in groupby(rows, lambda row: row["kind"] == _QUESTIONS):
-                if is_question:
-                    yield from (_answers(row, levels, unigrams.value, bits) for row in some)
-                else:
-                    levels = _levels(list(some), by_order, bits)
+    def answer(row: dict, levels: list[_Level]) -> pa.RecordBatch:
+        return _answers(row, levels, unigrams.value, bits)
 
     def answer_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels: Callable[[int], list[_Level]] = cache(
             lambda n: _levels([row for row in whole.value if row["shard"] == n], by_order, bits)
         )
         for row in _rows_of(ask(batches)):
-            yield _answers(row, levels(row["shard"]), unigrams.value, bits)
+            yield answer(row, levels(row["shard"]))
 
     texts = texts.select("node", "text")
     if model.n_grams <= max_broadcast:
         whole = texts.sparkSession.sparkContext.broadcast(counts.toArrow().to_pylist())
         answers = texts.mapInArrow(answer_in_place, _ANSWERS)
     else:
-        both = _in_shards(counts.union(texts.mapInArrow(ask, _ROWS)), layout.value.n_shards)
-        answers = both.mapInArrow(answer_in_shards, _ANSWERS)
-        answers = answers.repartition("batch").sortWithinPartitions("batch")
+        answers = _ask_shards(model, texts.mapInArrow(ask, _ROWS), answer, _ANSWERS)
     sums = answers.mapInArrow(_summed, ", ".join(map(" ".join, _SUMS.items())))
     n_tokens = F.sum("n_tokens")
     perplexity = F.when(n_tokens > F.sum("n_copies"), F.exp(-F.sum("log_probability") / n_tokens))
     return sums.groupBy("node").agg(perplexity.alias("perplexity"))
 
 
+def left_out_perplexities(model: Model, texts: DataFrame) -> DataFrame:
+    """Like `perplexities`, for texts that the model learned once, by the counts of the others.
+
+    A text's own n-grams are taken off at every order, and it reads by their shape the words that
+    the others don't hold twice. The discounts and the others' tokens stay those of the model.
+    """
+    layout, word_counts, higher = model.layout, model.word_counts, model.discounts
+    bits, schema = model.vocabulary.id_bits, "node long, perplexity double"
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, _LEFT_OUT_BYTES):
+            yield pa.RecordBatch.from_pylist(list(_left_out_questions(part, layout.value)))
+
+    def answer(row: dict, levels: list[_Level]) -> pa.RecordBatch:
+        asked = {name: row[name] for name in ("batch", "shard", "keys", "numbers", "nodes")}
+        counts = [pack(each) for each in _counts_of(unpack(row["keys"]), levels, bits)]
+        return pa.RecordBatch.from_pylist([asked | {"counts": counts}])
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_count, total, taken = _word_totals(word_counts.value)
+        for _, rows in groupby(_rows_of(batches), itemgetter("batch")):
+            nodes, roles, tokens, counts = _gathered(rows, layout.value)
+            counts.append((word_counts.value[tokens[0]], total, taken))
+            owners, nodes = pd.factorize(nodes)
+            own, backoff = _without_own(owners, roles, tokens, counts, [by_count, *higher])
+            is_scored, n_outcomes = roles & _SCORED > 0, layout.value.vocabulary.n_outcomes
+            logs = np.rint(np.log(own + backoff / n_outcomes) / _RESOLUTION) * _RESOLUTION
+            n_tokens = np.bincount(owners, is_scored)
+            scores = np.exp(-np.bincount(owners, logs * is_scored) / n_tokens)
+            scores = pa.array(scores, mask=n_tokens == 1)
+            yield pa.record_batch({"node": nodes, "perplexity": scores})
+
+    # Sorted, so that a task that is run again cuts the same batches.
+    texts = texts.select("node", "text").distinct().sortWithinPartitions("node")
+    answers = _ask_shards(model, texts.mapInArrow(ask, _ROWS), answer, _COUNTED)
+    return answers.mapInArrow(score, schema)
+
+
 def discounts(n_grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     """What is taken off counts of 1, 2 and more, from how many n-grams have each count up to 4."""
     n = [n_grams_by_count.get(count, 0) for count in range(5)]
@@ -181,6 +233,29 @@ def _in_shards(rows: DataFrame, n_shards: int) -> DataFrame:
     return dealt.sortWithinPartitions("shard", "kind")
 
 
+def _ask_shards(
+    model: Model,
+    questions: DataFrame,
+    answer: Callable[[dict, list[_Level]], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """The `answer` of each question's shard, with those to one batch of texts side by side."""
+    by_order, bits = model.discounts, model.vocabulary.id_bits
+
+    def answer_in_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(_rows_of(batches), itemgetter("shard")):
+            levels = _levels([], by_order, bits)
+            for is_question, some in groupby(rows, lambda row: row["kind"] == _QUESTIONS):
+                if is_question:
+                    yield from (answer(row, levels) for row in some)
+                else:
+                    levels = _levels(list(some), by_order, bits)
+
+    both = _in_shards(DataFrame.union(*model.counts).union(questions), model.layout.value.n_shards)
+    answers = both.mapInArrow(answer_in_shards, schema)
+    return answers.repartition("batch").sortWithinPartitions("batch")
+
+
 def _merged(parts: Iterable[_Counts], combine: np.ufunc = np.add) -> _Counts:
     keys, counts = map(np.concatenate, zip(np.zeros((2, 0), np.int64), *parts))
     ascending = np.argsort(keys)
@@ -243,20 +318,36 @@ def _copied_to_shards(bigrams: DataFrame, layout: Broadcast[Layout]) -> DataFram
 
 def _discounted(counted: _Counts, by_count: Sequence[float], bits: int) -> _Level:
     keys, counts = counted
-    taken, starts = np.array(by_count)[np.minimum(counts, 3) - 1], run_starts(keys >> bits)
+    taken, starts = _taken(counts, by_count), run_starts(keys >> bits)
     totals, sizes = np.add.reduceat(counts, starts), np.diff(starts, append=len(keys))
     backoff = np.add.reduceat(taken, starts) / totals
-    return _Level(keys, (counts - taken) / np.repeat(totals, sizes), np.repeat(backoff, sizes))
+    backoff, totals = np.repeat(backoff, sizes), np.repeat(totals, sizes)
+    return _Level(keys, (counts - taken) / totals, backoff, counts, totals)
 
 
-def _unigrams(words: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """The probability of each id without a context, which backs off to equal shares."""
+def _taken(counts: np.ndarray, by_count: Sequence[float]) -> np.ndarray:
+    return np.array([0, *by_count])[np.minimum(counts, 3)]
+
+
+def _word_totals(counts: np.ndarray) -> tuple[tuple[float, ...], int, float]:
+    """The discounts of single words, the sum of their counts, and what is taken off that sum."""
     by_count = discounts(dict(enumerate(np.bincount(counts[counts <= 4]).tolist())))
-    words, own, backoff = _discounted(_merged([(words, counts)]), by_count, vocabulary.id_bits)
-    unseen = (backoff[0] if len(words) else 1) / vocabulary.n_outcomes
-    probabilities = np.full(END + vocabulary.n_outcomes, unseen)
-    probabilities[words] += own
-    return probabilities
+    return by_count, counts.sum(), _taken(counts, by_count).sum()
+
+
+def _unigrams(counts: np.ndarray) -> np.ndarray:
+    """The probability of each id without a context, which backs off to equal shares."""
+    by_count, total, taken = _word_totals(counts)
+    own, backoff = _shares(counts, total, taken, by_count)
+    return own + backoff / (len(counts) - END)
+
+
+def _shares(
+    counts: np.ndarray, totals: np.ndarray, taken: np.ndarray, by_count: Sequence[float]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Own probabilities and weights of the lower order, which has all in an unknown context."""
+    divisor = np.maximum(totals, 1)
+    return (counts - _taken(counts, by_count)) / divisor, np.where(totals, taken / divisor, 1)
 
 
 def _levels(rows: list[dict], by_order: list[tuple[float, ...]], bits: int) -> list[_Level]:
@@ -273,10 +364,36 @@ def _questions(part: pa.RecordBatch, layout: Layout) -> Iterator[dict]:
     """The n-grams of some texts by shard. Copies of a text among them ask once."""
     nodes, first = np.unique(part["node"].to_numpy(), return_index=True)
     shards, grams = layout.place(part["text"].take(first))
-    owners = grams.owners()
+    return _question_rows(nodes, grams.owners(), shards, grams.values)
+
+
+def _left_out_questions(part: pa.RecordBatch, layout: Layout) -> Iterator[dict]:
+    """By shard, the n-grams that some texts gave to the model and those that they are scored by."""
+    shards, given = layout.place(part["text"])
+    scored_shards, scored = layout.place(part["text"], left_out=True)
+    differs = (shards != scored_shards) | (given.values != scored.values)
+    at, owners = np.flatnonzero(differs), given.owners()
+    return _question_rows(
+        part["node"].to_numpy(),
+        np.insert(owners, at, owners[at]),
+        np.insert(shards, at, scored_shards[at]),
+        np.insert(given.values, at, scored.values[at]),
+        np.insert(np.where(differs, _GIVEN, _GIVEN | _SCORED), at, _SCORED),
+    )
+
+
+def _question_rows(
+    nodes: np.ndarray,
+    owners: np.ndarray,
+    shards: np.ndarray,
+    grams: np.ndarray,
+    roles: np.ndarray | None = None,
+) -> Iterator[dict]:
     for shard, at in by_shard(shards):
-        keys, starts = grams.values[at], run_starts(owners[at])
+        keys, starts = grams[at], run_starts(owners[at])
         numbers = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(at)))
+        if roles is not None:
+            numbers = numbers << _ROLE_BITS | roles[at]
         ascending, asking = np.argsort(keys), nodes[owners[at[starts]]].astype("<i8")
         row = _row(shard, _QUESTIONS, keys[ascending], numbers[ascending])
         yield row | {"batch": int(nodes[0]), "nodes": asking.tobytes()}
@@ -312,12 +429,79 @@ def _probabilities(
 ) -> np.ndarray:
     if not levels:
         return unigrams[asked & (1 << bits) - 1]
-    *below, (keys, own, backoff) = levels
+    *below, (keys, own, backoff, *_) = levels
     lower = _probabilities(_shortened(asked, bits), below, unigrams, bits)
     if not len(keys):
         return lower
+    at, has_gram, has_context = _find(keys, asked, bits)
+    return own[at] * has_gram + np.where(has_context, backoff[at], 1) * lower
+
+
+def _find(keys: np.ndarray, asked: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
+    """For each asked key a place among `keys`, and whether it has that n-gram and its context."""
     # If the model knows a context, one of its n-grams lies on either side of the asked key.
     at, contexts = np.minimum(np.searchsorted(keys, asked), len(keys) - 1), asked >> bits
     at -= keys[at] >> bits != contexts
     found = keys[at]
-    return own[at] * (found == asked) + np.where(found >> bits == contexts, backoff[at], 1) * lower
+    return at, found == asked, found >> bits == contexts
+
+
+def _counts_of(asked: np.ndarray, levels: list[_Level], bits: int) -> Iterator[np.ndarray]:
+    """From the highest order down: counts, their contexts' totals, and what is taken off those."""
+    for level in reversed(levels):
+        if len(level.keys):
+            at, has_gram, has_context = _find(level.keys, asked, bits)
+            totals = level.totals[at] * has_context
+            taken = np.rint(level.backoff[at] * totals / _RESOLUTION)
+            yield from (level.counts[at] * has_gram, totals, taken)
+        else:
+            yield from np.zeros((3, len(asked)), np.int64)
+        asked = _shortened(asked, bits)
+
+
+def _gathered(rows: Iterable[dict], layout: Layout) -> tuple[np.ndarray, np.ndarray, list, list]:
+    """The nodes, roles, tokens and counts by order of the n-grams in the answers to one batch."""
+
+    def opened(row: dict) -> list[np.ndarray]:
+        keys, numbers = _opened(row)
+        nodes = np.frombuffer(row["nodes"], "<i8")[numbers >> _ROLE_BITS]
+        roles = (numbers & (_GIVEN | _SCORED)).astype(np.int8)
+        return [nodes, roles, *layout.ngrams(row["shard"], keys), *map(unpack, row["counts"])]
+
+    nodes, roles, *columns = map(np.concatenate, zip(*map(opened, rows)))
+    by_order = batched(columns[layout.order :], 3)
+    counts = [(counts, totals, taken * _RESOLUTION) for counts, totals, taken in by_order]
+    return nodes, roles, columns[: layout.order], counts
+
+
+def _without_own(
+    owners: np.ndarray,
+    roles: np.ndarray,
+    tokens: list[np.ndarray],
+    counted: list[tuple[np.ndarray, ...]],
+    by_order: list[tuple[float, ...]],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's probability by the counts of the other texts, and its weight of equal shares.
+
+    Below the highest order, a text takes off one for each longer n-gram that no other text has.
+    """
+    (words, *before), contexts = tokens, [owners]
+    for ids in before[: len(by_order) - 1]:
+        contexts.append(_numbered(contexts[-1], ids))
+    probabilities, weights, is_own = 0, 1, roles & _GIVEN > 0
+    for context, (counts, totals, taken), by_count in zip(contexts[::-1], counted, by_order[::-1]):
+        grams = _numbered(context, words)
+        is_first = np.diff(np.maximum.accumulate(grams), prepend=-1) > 0
+        left = counts - np.bincount(grams[is_own], minlength=len(words))[grams]
+        totals = totals - np.bincount(context[is_own], minlength=len(words))[context]
+        spared = (_taken(counts, by_count) - _taken(left, by_count)) * is_first
+        taken = np.maximum(taken - np.bincount(context, spared)[context], min(by_count))
+        own, backoff = _shares(left, totals, taken, by_count)
+        probabilities, weights = probabilities + weights * own, weights * backoff
+        is_own = is_first & (counts > 0) & (left == 0)
+    return probabilities, weights
+
+
+def _numbered(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """A number for each distinct pair, counting up from 0 in the order of their first places."""
+    return pd.factorize(groups * (ids.max() + 1) + ids)[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -36,25 +37,23 @@ def classify_quality(
 ) -> DataFrame:
     """Add each row's `perplexity`, its language's `max_perplexity`, and whether it is `kept`.
 
-    `trusted_ids` has one column with the ids of good documents. All their distinct texts are used
-    both for training and for the limits, by cross-fitting: they are dealt into two halves, and the
-    Kneser-Ney model of each half scores every text outside it. So a trusted text has the perplexity
-    of the model that hasn't seen it, and any other text the geometric mean of both. Give
+    `trusted_ids` has one column with the ids of good documents. One Kneser-Ney model is counted
+    over all their distinct texts and scores every text. A text that it has learned is scored
+    without its own counts, so by all the other trusted texts, just as an unseen one is. Give
     `max_training_docs` to train on only that many texts.
 
     A language's limit is `tolerance` times the `quantile` of its trusted texts' perplexities. So it
     follows what good text looks like, not how much junk there is. A language with under
     `min_language_docs` of them takes the limit of all languages together.
 
-    A model knows every word that its half holds twice or more, and reads others by their shape.
+    The model knows every word that its texts hold twice or more, and reads others by their shape.
     Those words are broadcast; give `max_words` to keep only that many of the most frequent. An
     n-gram must fit 63 bits in its shard, which allows at least 2 million words at `order` 3 and
     31,000 at 4, and more for a longer training text; beyond that a ValueError is raised.
 
     A null or blank text has no perplexity and is rejected. A null language is one of its own. Equal
-    texts score the same and count once, and one at the limit is kept. If the trusted texts are so
-    few that a half is empty, one model scores all and there is no limit. An empty table gives an
-    empty result.
+    texts score the same and count once, and one at the limit is kept. With fewer than two texts to
+    train on, none is left out and there is no limit. An empty table gives an empty result.
     """
     node, language = text_node(text_column), F.struct(column(language_column).alias("name"))
     texts = docs.select(column(id_column).alias("id"), node, text_of(text_column).alias("text"))
@@ -66,18 +65,20 @@ def classify_quality(
         training = trusted.select("node").distinct()
         if max_training_docs is not None:
             training = training.orderBy("node").limit(max_training_docs)
-        training = work.materialize(training.selectExpr("node", "pmod(node, 2) AS half"))
-        halves = sorted(row.half for row in training.select("half").distinct().collect()) or [0]
-        is_crossed = F.lit(len(halves) > 1)
-        texts, parts = with_facts(texts, "node", training, spread_by="id"), []
-        for half in halves:
-            is_inside = F.col("half").eqNullSafe(half)
-            inside, outside = texts.where(is_inside), texts.where(~(is_inside & is_crossed))
-            parts += _perplexities(work, inside, outside, order, max_words)
-        mean = F.exp(F.avg(F.log("perplexity"))).alias("perplexity")
-        scores = materialize(reduce(DataFrame.union, parts).groupBy("node").agg(mean))
-
-        held_out = trusted.where(is_crossed).join(scores.dropna(), "node")
+        training = work.materialize(training.withColumn("learned", F.lit(True)))
+        can_leave_out = training.count() > 1
+        texts = with_facts(texts, "node", training, spread_by="id")
+        learned = work.materialize(texts.where("learned").select("node", "text").distinct())
+        model, parts = kneser_ney.train(work, learned, order, max_words), []
+        work.release(learned)
+        if can_leave_out:
+            parts = _in_parts(work, kneser_ney.left_out_perplexities, model, texts.where("learned"))
+            texts = texts.where("learned IS NULL")
+        parts += _in_parts(work, kneser_ney.perplexities, model, texts)
+        work.release(*model.counts)
+        scores = materialize(reduce(DataFrame.union, parts))
+
+        held_out = trusted.where(F.lit(can_leave_out)).join(scores.dropna(), "node")
         bins = F.ceil(F.log("perplexity") * _BINS_PER_UNIT).alias("bin")
         histogram = work.materialize(held_out.groupBy("language", bins).count())
         limits = materialize(_limits(histogram, quantile, tolerance, min_language_docs))
@@ -91,18 +92,16 @@ def classify_quality(
     return limited.withColumns({"max_perplexity": limit, "kept": is_kept})
 
 
-def _perplexities(
-    work: Workspace, training: DataFrame, texts: DataFrame, order: int, max_words: int | None
+def _in_parts(
+    work: Workspace,
+    score: Callable[[kneser_ney.Model, DataFrame], DataFrame],
+    model: kneser_ney.Model,
+    texts: DataFrame,
 ) -> list[DataFrame]:
-    """The perplexities of `texts` under a model of the `training` ones, in stored parts."""
-    training = work.materialize(training.select("node", "text").distinct())
-    model = kneser_ney.train(work, training, order, max_words)
-    work.release(training)
+    """The perplexities that `score` gives all `texts`, in stored parts."""
     n_parts = _SCORED_PARTS if model.n_grams > kneser_ney.BROADCAST_GRAMS else 1
     parts = (texts.where(F.pmod("node", F.lit(n_parts)) == n) for n in range(n_parts))
-    scores = [work.materialize(kneser_ney.perplexities(model, part)) for part in parts]
-    work.release(*model.counts)
-    return scores
+    return [work.materialize(score(model, part)) for part in parts]
 
 
 def _limits(histogram: DataFrame, quantile: float, tolerance: float, min_docs: int) -> DataFrame:

@@ -57,22 +57,27 @@ class Vocabulary(NamedTuple):
         """About how often each id occurs. Any one shape may stand for all unknown words."""
         return np.append(np.full(_FIRST_WORD, self.n_tokens - self.counts.sum()), self.counts)
 
-    def token_ids(self, texts: pa.Array) -> Ragged:
+    def token_ids(self, texts: pa.Array, left_out: bool = False) -> Ragged:
+        """A training text that is `left_out` knows only the words that the others hold twice."""
         words = Words(texts)
         hashes = words.hashes()
         known = self.words.get_indexer(hashes.values.view(np.int64))
+        if left_out:
+            at = np.flatnonzero(known >= 0)
+            in_text, _ = pd.factorize(hashes.owners()[at] * len(self.words) + known[at])
+            known[at[self.counts[known[at]] - np.bincount(in_text)[in_text] < 2]] = -1
         first, last = (_CLASS_OF_BYTE[words.data[at]] for at in (words.starts, words.ends - 1))
         ids = np.where(known >= 0, _FIRST_WORD + known, _FIRST_SHAPE + first * _N_CLASSES + last)
         runs = run_starts(hashes.values, hashes.owners())
         repeat = np.arange(len(ids)) - np.repeat(runs, np.diff(runs, append=len(ids)))
         return Ragged(np.where(repeat, END + np.minimum(repeat, _MAX_REPEAT), ids), words.offsets)
 
-    def ngrams(self, texts: pa.Array, order: int) -> Iterator[Ragged]:
+    def ngrams(self, texts: pa.Array, order: int, left_out: bool = False) -> Iterator[Ragged]:
         """Each text's tokens and `END`, and then the ids 1 to `order` - 1 places before those.
 
         A text is preceded by as many `START`s as an n-gram needs.
         """
-        ids, offsets = self.token_ids(texts)
+        ids, offsets = self.token_ids(texts, left_out)
         ids, offsets = np.insert(ids, offsets[1:], END), offsets + np.arange(len(offsets))
         yield Ragged(ids, offsets)
         for _ in range(order - 1):
